@@ -1,0 +1,288 @@
+"""Run the jobs and queries from a shell or a scheduler. Each job prints what it did as JSON."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, fields
+from datetime import datetime
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from eventweir.errors import DatasetRejected, EventweirError
+from eventweir.functions.times import naive_utc, utc_now
+from eventweir.models import promotion
+from eventweir.models.fitting import CRITERIA, TreeSettings
+from eventweir.models.registry import CHAMPION, SERVED_MODEL, describe_registry
+from eventweir.operators.rules import MAX_INVALID_FRACTION
+from eventweir.plans import backfill, curation, scoring, training
+from eventweir.plans.archive_import import import_archives
+from eventweir.plans.prediction_events import forward_events
+from eventweir.plans.run_records import SUCCESS
+from eventweir.plans.staged_training import STAGES, StagedTraining
+from eventweir.plans.training import TrainingSettings
+from eventweir.queries.catalog import all_queries, create_views
+from eventweir.session import build_session
+from eventweir.sources import files, topics
+from eventweir.sources.warehouse import Warehouse, open_tables
+from eventweir.streaming import ingest
+from eventweir.tables import EXPORTED_TABLES, SCORE_REQUESTS, TOPIC_MESSAGES, Table, require_columns
+
+# Exit statuses. 2 is a wrong command line; REJECTED means that a gate or the promotion criteria said no.
+DONE, FAILED, REJECTED = 0, 1, 3
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], int]
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("eventweir").setLevel(logging.INFO)
+    try:
+        return arguments.run(SparkSession.getActiveSession() or build_session(arguments.master), arguments)
+    except EventweirError as error:
+        print(f"{type(error).__name__}: {error}", file=sys.stderr)
+        return REJECTED if isinstance(error, DatasetRejected) else FAILED
+
+
+def _init(spark: SparkSession, arguments: Arguments) -> int:
+    """Start a warehouse from the tables in a folder, without copying them."""
+    source = open_tables(spark, arguments.tables).existing()
+    for table in EXPORTED_TABLES:
+        source.verify(table)
+    warehouse = Warehouse(spark, arguments.folder).adopt(source, EXPORTED_TABLES)
+    return _report({"warehouse": warehouse.root, "adopted": [name for name, found in source.tables.items() if found]})
+
+
+def _ingest(spark: SparkSession, arguments: Arguments) -> int:
+    """Land the messages of both topics exactly once, and dead-letter the malformed ones."""
+    warehouse = Warehouse(spark, arguments.folder)
+    if arguments.kafka:
+        messages = topics.kafka_messages(spark, arguments.kafka, arguments.batch_rows)
+    else:
+        messages = topics.replay(
+            _read(spark, arguments.replay, TOPIC_MESSAGES),
+            topics.ARRIVAL_ORDER,
+            batch_rows=arguments.batch_rows,
+            folder=f"{warehouse.root}/replays/{arguments.name}",
+            source=files.qualified(spark, arguments.replay),
+        )
+    ingest.ingest_job(warehouse, messages, name=arguments.name).start(arguments.every).awaitTermination()
+    return _report([row.asDict() for row in ingest.outcome_counts(warehouse.snapshot()).collect()])
+
+
+def _curate(spark: SparkSession, arguments: Arguments) -> int:
+    """Curate what has landed since the watermarks."""
+    upper_bound = arguments.upper_bound or utc_now()
+    record = curation.curate(
+        Warehouse(spark, arguments.folder),
+        arguments.run_id or curation.scheduled_run_id(upper_bound),
+        upper_bound,
+        max_invalid_fraction=arguments.max_invalid_fraction,
+    )
+    return _report(record, accepted=record["status"] == SUCCESS)
+
+
+def _backfill(spark: SparkSession, arguments: Arguments) -> int:
+    """Fill the online store from the curated readings, going on where the last backfill ended."""
+    spans = backfill.backfill(Warehouse(spark, arguments.folder), arguments.end or utc_now(), arguments.window_rows)
+    return _report([asdict(span) for span in spans])
+
+
+def _train(spark: SparkSession, arguments: Arguments) -> int:
+    """Train a tree and register it as candidate."""
+    return _report(training.train(Warehouse(spark, arguments.folder), _training_settings(arguments)).summary())
+
+
+def _stage(spark: SparkSession, arguments: Arguments) -> int:
+    """Run one of the six training stages, or all that are not finished."""
+    stages = StagedTraining(Warehouse(spark, arguments.folder), arguments.run_folder, _training_settings(arguments))
+    return _report(stages.run_all() if arguments.stage == "all" else stages.run(arguments.stage))
+
+
+def _promote(spark: SparkSession, arguments: Arguments) -> int:
+    """Make a version champion if it meets the criteria."""
+    decision = promotion.promote(
+        Warehouse(spark, arguments.folder),
+        arguments.decided_by,
+        model_name=arguments.model_name,
+        version=arguments.version,
+        force=arguments.force,
+        criteria=_from_arguments(promotion.Criteria, arguments),
+    )
+    return _report(decision.asDict(), accepted=decision.outcome in promotion.PROMOTED)
+
+
+def _registry(spark: SparkSession, arguments: Arguments) -> int:
+    """Show every model's candidate and champion."""
+    return _report(describe_registry(open_tables(spark, arguments.folder)))
+
+
+def _score(spark: SparkSession, arguments: Arguments) -> int:
+    """Answer a table of scoring requests."""
+    counts = scoring.score_requests(
+        Warehouse(spark, arguments.folder),
+        _read(spark, arguments.requests, SCORE_REQUESTS),
+        arguments.model_name,
+        arguments.alias,
+        sources=arguments.sources,
+        strict_signature=not arguments.allow_signature_drift,
+    )
+    return _report(counts)
+
+
+def _forward(spark: SparkSession, arguments: Arguments) -> int:
+    """Send the prediction events in the outbox to Kafka."""
+    warehouse = Warehouse(spark, arguments.folder)
+    return _report({"sent": forward_events(warehouse, lambda events: topics.send_to_kafka(events, arguments.kafka))})
+
+
+def _import(spark: SparkSession, arguments: Arguments) -> int:
+    """Import a folder of CSV archives."""
+    result = import_archives(Warehouse(spark, arguments.folder), arguments.archives, arguments.max_rows)
+    return _report({"readings": result.readings.count, "bad_lines": result.bad_lines.count})
+
+
+def _unlisted(spark: SparkSession, arguments: Arguments) -> int:
+    """List the segment folders that no table uses any more."""
+    return _report(Warehouse(spark, arguments.folder).unlisted_segments())
+
+
+def _query(spark: SparkSession, arguments: Arguments) -> int:
+    """Run a named query on a warehouse or on a folder of exported tables."""
+    return _deliver(all_queries()[arguments.name](spark, arguments.folder), arguments)
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> int:
+    """Run a Spark SQL statement on a warehouse or on a folder of exported tables."""
+    create_views(open_tables(spark, arguments.folder).existing())
+    return _deliver(spark.sql(arguments.statement), arguments)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="eventweir", description=__doc__)
+    parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, run: Command) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=inspect.getdoc(run), description=inspect.getdoc(run))
+        command.add_argument("folder", help="the warehouse")
+        command.set_defaults(run=run)
+        return command
+
+    _add_data_commands(add)
+    _add_model_commands(add)
+    _add_query_commands(add)
+    return parser
+
+
+def _add_data_commands(add: Callable[[str, Command], argparse.ArgumentParser]) -> None:
+    add("init", _init).add_argument("tables", help="a folder with one <table>.parquet per table")
+
+    command = add("ingest", _ingest)
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--kafka", metavar="SERVERS")
+    source.add_argument("--replay", metavar="PARQUET", help="a table of captured messages")
+    command.add_argument("--batch-rows", type=int, default=1_000_000)
+    command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '30 seconds'; else stop at the end")
+    command.add_argument("--name", default="ingest", help="under which the position is saved; one name per source")
+
+    command = add("curate", _curate)
+    command.add_argument("--run-id", help="default: made from the upper bound")
+    command.add_argument("--upper-bound", type=_time, help="default: now")
+    command.add_argument("--max-invalid-fraction", type=float, default=MAX_INVALID_FRACTION)
+
+    command = add("backfill", _backfill)
+    command.add_argument("--end", type=_time, help="default: now")
+    command.add_argument("--window-rows", type=int, default=backfill.DEFAULT_WINDOW_ROWS)
+
+    command = add("import", _import)
+    command.add_argument("archives", help="a folder of .csv and .csv.gz files")
+    command.add_argument("--max-rows", type=int)
+
+    add("unlisted", _unlisted)
+
+
+def _add_model_commands(add: Callable[[str, Command], argparse.ArgumentParser]) -> None:
+    _add_training_options(add("train", _train))
+
+    command = add("stage", _stage)
+    command.add_argument("run_folder", help="where the stages of this run keep their files")
+    command.add_argument("stage", choices=[*STAGES, "all"])
+    _add_training_options(command)
+
+    command = add("promote", _promote)
+    command.add_argument("--decided-by", required=True)
+    command.add_argument("--model-name", default=SERVED_MODEL)
+    command.add_argument("--version", help="default: the candidate")
+    command.add_argument("--force", action="store_true", help="promote even if the criteria fail; the audit says so")
+    for criterion in fields(promotion.Criteria):
+        command.add_argument(f"--{criterion.name.replace('_', '-')}", type=float, help=f"default: {criterion.default}")
+
+    add("registry", _registry)
+
+    command = add("score", _score)
+    command.add_argument("requests", help="a Parquet table of requests")
+    command.add_argument("--model-name", default=SERVED_MODEL)
+    command.add_argument("--alias", default=CHAMPION)
+    command.add_argument("--sources", nargs="+", choices=scoring.SOURCES, default=scoring.SOURCES)
+    command.add_argument("--allow-signature-drift", action="store_true")
+
+    add("forward", _forward).add_argument("--kafka", metavar="SERVERS", required=True)
+
+
+def _add_training_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--as-of", type=_time, help="use only the labels up to this time")
+    command.add_argument("--max-rows", type=int, help="use only this many of the newest labels; default: all")
+    command.add_argument("--criterion", choices=CRITERIA)
+    for name in ("--seed", "--max-depth", "--min-samples-leaf", "--max-bins"):
+        command.add_argument(name, type=int)
+    for name in ("--validation-fraction", "--test-fraction"):
+        command.add_argument(name, type=float)
+    command.add_argument("--model-name")
+    command.add_argument("--git-sha", help="the commit to tag the version with")
+
+
+def _add_query_commands(add: Callable[[str, Command], argparse.ArgumentParser]) -> None:
+    query, sql = add("query", _query), add("sql", _sql)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    sql.add_argument("statement")
+    for command in (query, sql):
+        command.add_argument("--output", help="a new folder for the whole result as Parquet; else its head is shown")
+
+
+def _training_settings(arguments: Arguments) -> TrainingSettings:
+    return _from_arguments(TrainingSettings, arguments, tree=_from_arguments(TreeSettings, arguments))
+
+
+def _from_arguments(settings: type, arguments: Arguments, **more: Any) -> Any:
+    """A dataclass from the options named like its fields; those not given keep their defaults."""
+    given = {field.name: getattr(arguments, field.name, None) for field in fields(settings)}
+    return settings(**{name: value for name, value in given.items() if value is not None}, **more)
+
+
+def _time(text: str) -> datetime:
+    return naive_utc(datetime.fromisoformat(text))
+
+
+def _read(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    rows = spark.read.parquet(path)
+    require_columns(rows, table.ddl, path)
+    return rows.select(table.schema.names)
+
+
+def _report(document: Any, accepted: bool = True) -> int:
+    print(files.to_json(document))
+    return DONE if accepted else REJECTED
+
+
+def _deliver(result: DataFrame, arguments: Arguments) -> int:
+    if arguments.output:
+        return _report({"rows": files.write_parquet(result, arguments.output).count, "output": arguments.output})
+    result.show(truncate=False)
+    return DONE

@@ -19,10 +19,11 @@ def bucket_labels(bounds: Sequence[int]) -> Column:
     return F.expr(sql_texts([*map(str, bounds), "+Inf"]))
 
 
-def cumulative_counts(value: str, bounds: Sequence[int], weight: str = "1") -> Column:
-    """Aggregate: an array with the total weight at or below each bound, then that of all rows."""
+def cumulative_counts(value: str, bounds: Sequence[int], weight: str | None = None) -> Column:
+    """Aggregate: an array with the rows, or their total `weight`, at or below each bound, and then in all."""
     conditions = [*(f"{value} <= {bound}" for bound in bounds), "true"]
-    totals = (f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0L)" for condition in conditions)
+    total = f"sum({weight})" if weight else "count(*)"
+    totals = (f"coalesce({total} FILTER (WHERE {condition}), 0L)" for condition in conditions)
     return F.expr(f"array({', '.join(totals)})")
 
 

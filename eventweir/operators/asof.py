@@ -49,7 +49,7 @@ def as_of_join(
     timeline, pieces = stack([facts, questions]), list(keys)
     hot = find_hot_keys(timeline, keys)
     if hot is not None:
-        timeline, pieces = _sliced_timeline(facts, questions, keys, hot), [*keys, "_slice"]
+        timeline, pieces = _sliced_timeline(facts, questions, keys, hot), [*keys, "slice"]
 
     # Ids tend to share their first bytes. With a hash in front, the sort rarely has to compare them.
     per_piece = Window.partitionBy(F.xxhash64(*pieces), *pieces)
@@ -109,21 +109,23 @@ def banded_as_of_join(
 
 
 def _sliced_timeline(facts: DataFrame, questions: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
-    """The timeline with a `_slice`; each slice of a hot key opens with a copy of the last fact before it."""
+    """The timeline with a `slice`; each slice of a hot key opens with a copy of the last fact before it.
+
+    The sliced order starts with the key's hash and is cut only within hot keys, so other keys stay whole.
+    """
     # Probes of one time are told apart by where they were read, so that slices can divide them too.
     questions = questions.withColumn("_tie", F.spark_partition_id().cast(facts.schema["_tie"].dataType))
     facts, questions = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (facts, questions))
     slices = range_slices(stack([facts, questions]).where(hot.holds), ["_key_hash", *_TIMELINE_ORDER], hot.rows)
 
-    hot_facts = facts.where(hot.holds).withColumn("_slice", slices.number)
-    next_with_facts = F.lead("_slice", 1, slices.count).over(Window.partitionBy(*keys).orderBy("_slice"))
+    hot_facts = slices.assign(facts.where(hot.holds))
+    next_with_facts = F.lead("slice", 1, slices.count).over(Window.partitionBy(*keys).orderBy("slice"))
     opening_facts = (
-        last_per_key(hot_facts, [*keys, "_slice"], _TIMELINE_ORDER)
+        last_per_key(hot_facts, [*keys, "slice"], _TIMELINE_ORDER)
         .withColumn("_reach", next_with_facts)
-        .withColumn("_slice", F.explode(F.sequence(F.col("_slice") + 1, "_reach")))
+        .withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "_reach")))
     )
-    sliced = stack([facts, questions]).withColumn("_slice", F.when(hot.holds, slices.number).otherwise(0))
-    return stack([sliced, opening_facts]).drop("_key_hash", "_reach")
+    return stack([slices.assign(stack([facts, questions])), opening_facts]).drop("_key_hash", "_reach")
 
 
 def _near_probes(

@@ -64,7 +64,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str], slices: Slices) -> DataFrame:
     scores = scored.groupBy(*by, "probability").agg(
         F.expr("count_if(target = 1) AS positives"), F.expr("count_if(target = 0) AS negatives")
     )
-    ordered = running_total(scores, by=by, order=["probability"], slice_number=slices.number, weight=F.col("negatives"))
+    ordered = running_total(slices.assign(scores), by=by, order=["probability"], weight=F.col("negatives"))
     return ordered.groupBy(*by).agg(
         F.sum("positives").alias("positives"),
         F.sum("negatives").alias("negatives"),

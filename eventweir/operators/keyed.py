@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventweir.session import estimated_bytes
+
+SMALL_TABLE_BYTES = 8 * 2**20
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
     """Each key's least row by `order`, whole, plus any further aggregates in `totals`.
@@ -26,11 +30,13 @@ def absent_from(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> Da
     """The `rows`, one per key, whose key `existing` does not hold.
 
     An anti-join cannot broadcast its left side, so a small batch would shuffle all keys of a large
-    table. The table is first narrowed to the batch's keys. While those fit Spark's broadcast limit
+    table. Such a table is first narrowed to the batch's keys. While those fit Spark's broadcast limit
     that is a scan of the key columns; beyond it, a shuffle of the table's distinct keys.
     """
     keys = list(keys)
-    taken = existing.select(keys).distinct().join(rows.select(keys), keys, "left_semi")
+    taken = existing.select(keys)
+    if estimated_bytes(taken) > SMALL_TABLE_BYTES:
+        taken = taken.distinct().join(rows.select(keys), keys, "left_semi")
     return rows.join(taken, keys, "left_anti").select(rows.columns)
 
 

@@ -15,53 +15,37 @@ from eventweir.operators.skew import range_slices
 
 
 def running_total(
-    rows: DataFrame,
-    *,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    slice_number: Column,
-    weight: Column,
-    into: str = "running",
+    sliced: DataFrame, *, by: Sequence[str], order: Sequence[Column | str], weight: Column, into: str = "running"
 ) -> DataFrame:
     """Add `into`, the sum of `weight` in the row's group up to and including it, and `group_total`.
 
-    The columns in `by` hold no nulls, and `slice_number` must not decrease along `order`.
+    The columns in `by` hold no nulls, and the column `slice` must not decrease along `order`.
     """
-    sliced = rows.withColumns({"_slice": slice_number, "_weight": weight})
-    summary = sliced.groupBy(*by, "_slice").agg(F.sum("_weight").alias("_in_slice"))
+    summary = sliced.groupBy(*by, "slice").agg(F.sum(weight).alias("_in_slice"))
     offsets = summary.select(
         *by,
-        "_slice",
-        (F.sum("_in_slice").over(_so_far(by, ["_slice"])) - F.col("_in_slice")).alias("_before"),
+        "slice",
+        (F.sum("_in_slice").over(_so_far(by, ["slice"])) - F.col("_in_slice")).alias("_before"),
         F.sum("_in_slice").over(Window.partitionBy(*by)).alias("group_total"),
     )
-    total = F.col("_before") + F.sum("_weight").over(_so_far([*by, "_slice"], order))
-    return sliced.join(offsets, [*by, "_slice"]).select(*rows.columns, total.alias(into), "group_total")
+    total = F.col("_before") + F.sum(weight).over(_so_far([*by, "slice"], order))
+    return sliced.join(offsets, [*by, "slice"]).select(*sliced.columns, total.alias(into), "group_total")
 
 
-def running_max(
-    rows: DataFrame, *, by: Sequence[str], order: Sequence[str], slice_number: Column, value: str, into: str
-) -> DataFrame:
+def running_max(sliced: DataFrame, *, by: Sequence[str], order: Sequence[str], value: str, into: str) -> DataFrame:
     """As `running_total`, for the greatest `value` so far."""
-    sliced = rows.withColumn("_slice", slice_number)
-    earlier_slices = _so_far(by, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1)
-    summary = sliced.groupBy(*by, "_slice").agg(F.max(value).alias("_in_slice"))
-    carried = summary.select(*by, "_slice", F.max("_in_slice").over(earlier_slices).alias("_before"))
-    greatest = F.greatest("_before", F.max(value).over(_so_far([*by, "_slice"], order)))
-    return sliced.join(carried, [*by, "_slice"]).select(*rows.columns, greatest.alias(into))
+    earlier_slices = _so_far(by, ["slice"]).rowsBetween(Window.unboundedPreceding, -1)
+    summary = sliced.groupBy(*by, "slice").agg(F.max(value).alias("_in_slice"))
+    carried = summary.select(*by, "slice", F.max("_in_slice").over(earlier_slices).alias("_before"))
+    greatest = F.greatest("_before", F.max(value).over(_so_far([*by, "slice"], order)))
+    return sliced.join(carried, [*by, "slice"]).select(*sliced.columns, greatest.alias(into))
 
 
 def rank_descending(rows: DataFrame, order: Sequence[str], into: str) -> DataFrame:
     """Number all rows from 1, the greatest by `order` first."""
-    ranked = running_total(
-        rows,
-        by=[],
-        order=[F.desc(name) for name in order],
-        slice_number=-range_slices(rows, order).number,
-        weight=F.lit(1),
-        into=into,
-    )
-    return ranked.drop("group_total")
+    sliced = range_slices(rows, order).assign(rows).withColumn("slice", -F.col("slice"))
+    ranked = running_total(sliced, by=[], order=[F.desc(name) for name in order], weight=F.lit(1), into=into)
+    return ranked.drop("slice", "group_total")
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], count: int, into: str) -> DataFrame:
@@ -81,9 +65,8 @@ def exact_quantiles(
     Unlike `percentile`, this never gathers a group's values in one task. Further aggregates in `totals`
     see each distinct value once, with its number of rows in `count`.
     """
-    slices = range_slices(rows, [*by, value])
-    distinct = rows.groupBy(*by, value).count()
-    placed = running_total(distinct, by=by, order=[value], slice_number=slices.number, weight=F.col("count"))
+    distinct = range_slices(rows, [*by, value]).assign(rows.groupBy(*by, value).count())
+    placed = running_total(distinct, by=by, order=[value], weight=F.col("count"))
 
     def value_at(index: Column) -> Column:
         return F.min(F.when(F.col("running") > index, F.col(value)))

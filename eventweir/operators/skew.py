@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from eventweir.functions.times import ISO_JSON_TIMES
-from eventweir.session import shuffle_width
+from eventweir.session import estimated_bytes, shuffle_width
 
 # Session setting: the number of rows below which a key or a range is not worth splitting.
 SPLIT_ROWS_SETTING = "spark.eventweir.splitRows"
@@ -25,6 +25,7 @@ MAX_HOT_KEYS = 1_000
 _SAMPLES_PER_PIECE = 40
 _PIECES_PER_TASK = 4
 _SAMPLE_SEED = 1
+_BYTES_PER_KEY = 50
 
 
 @dataclass(frozen=True)
@@ -37,17 +38,29 @@ class HotKeys:
 
 @dataclass(frozen=True)
 class Slices:
-    """Adjoining ranges of a sort order. `number` never decreases along the order and is below `count`."""
+    """`count` adjoining ranges of a sort order, divided at the positions in the sorted array `cuts`."""
 
-    number: Column
+    order: Sequence[str]
+    cuts: Column
     count: int
 
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add `slice`, the number of cuts at or before the row, by a binary search with a projection per step."""
+        searched = rows.withColumns({"slice": F.lit(0), "_position": F.struct(*self.order), "_cuts": self.cuts})
+        for power in reversed(range(self.count.bit_length())):
+            step = f"IF(get(_cuts, slice + {2**power - 1}) <= _position, slice + {2**power}, slice)"
+            searched = searched.withColumn("slice", F.expr(step))
+        return searched.drop("_position", "_cuts")
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Sample the key columns for hot keys; null counts as a key. None if there are none."""
+    """Sample the key columns for hot keys; null counts as a key. None if there are none, or too few rows."""
+    key_columns = rows.select(*keys)
+    if estimated_bytes(key_columns) < _split_rows(rows) * _BYTES_PER_KEY:
+        return None
     fraction = min(1.0, _SAMPLES_PER_PIECE / _split_rows(rows))
     key_hash = f"xxhash64({', '.join(keys)})"
-    sample = rows.select(*keys).sample(fraction, _SAMPLE_SEED)
+    sample = key_columns.sample(fraction, _SAMPLE_SEED)
     frequent = sample.groupBy(F.expr(key_hash)).count().where(F.col("count") >= fraction * _split_rows(rows))
     hot = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
     if not hot:
@@ -58,25 +71,14 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
 def range_slices(rows: DataFrame, order: Sequence[str], row_count: int | None = None) -> Slices:
     """Cut the order of `rows` into ranges of about equal size, a few for each task of a shuffle."""
-    row_count = rows.count() if row_count is None else row_count
-    fraction = min(1.0, _SAMPLES_PER_PIECE * _pieces(rows, row_count) / max(row_count, 1))
-    position = F.struct(*order)
     positions = rows.select(*order)
-    sample = F.sort_array(F.collect_list(position))
-    picked = F.filter(sample, lambda _, index: (index + 1) % _SAMPLES_PER_PIECE == 0)
-    cuts_json, cut_count = (
-        positions.sample(fraction, _SAMPLE_SEED).agg(F.to_json(picked, ISO_JSON_TIMES), F.size(picked)).collect()[0]
-    )
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(positions.schema), ISO_JSON_TIMES)
-
-    # A binary search for the number of cuts at or before the row.
-    strides = F.lit([2**power for power in range(cut_count.bit_length(), -1, -1)])
-    number = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed),
-    )
-    return Slices(number, cut_count + 1)
+    row_count = positions.count() if row_count is None else row_count
+    fraction = min(1.0, _SAMPLES_PER_PIECE * _pieces(rows, row_count) / max(row_count, 1))
+    sample = f"sort_array(collect_list(struct({', '.join(order)})))"
+    picked = F.expr(f"filter({sample}, (_, index) -> (index + 1) % {_SAMPLES_PER_PIECE} = 0)")
+    sampled = positions.sample(fraction, _SAMPLE_SEED).agg(F.to_json(picked, ISO_JSON_TIMES), F.size(picked))
+    cuts, cut_count = sampled.collect()[0]
+    return Slices(order, F.from_json(F.lit(cuts), ArrayType(positions.schema), ISO_JSON_TIMES), cut_count + 1)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -91,7 +91,7 @@ def check_payloads(rows: DataFrame, payload: str, kind: str, schemas: Mapping[st
 
     typed = {f"_typed_{member.name}": member.read(F.col(f"_raw_{member.name}")) for member in scalars}
     if FEATURE_OBJECT.name in members:
-        typed["_vector"] = feature_vector("_features")
+        typed["_vector"] = F.when(F.col("_features").isNotNull(), feature_vector("_features"))
 
     def by_kind(value: Callable[[Sequence[Member]], Column]) -> Column:
         return F.coalesce(*(F.when(F.col(kind) == name, value(schema)) for name, schema in schemas.items()))

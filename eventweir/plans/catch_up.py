@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import MICROSECOND, time_literal, to_micros
-from eventweir.operators.rules import MAX_INVALID_FRACTION, ValidationReport, breaks_any, flatten, row_rules
+from eventweir.operators.events import events_of
+from eventweir.operators.rules import MAX_INVALID_FRACTION, ValidationReport, is_sound
 from eventweir.session import map_concurrently
 from eventweir.sources.warehouse import Snapshot
 from eventweir.tables import DATASETS, Dataset
@@ -81,10 +82,10 @@ def _span_counts(landed: DataFrame, dataset: Dataset, schedule: Schedule, now: d
     period = F.greatest(F.call_function("div", past_first + step - 1, F.lit(step)), F.lit(0))
     backlog = landed.where(F.col("ingested_at") <= time_literal(schedule.bound(schedule.runs - 1)))
     per_id = (
-        flatten(backlog, dataset, "ingested_at")
-        .select("event_id", period.alias("period"), breaks_any(row_rules(dataset, now)).alias("unsound"))
+        events_of(backlog, dataset, "ingested_at")
+        .select("event_id", period.alias("period"), is_sound(dataset, now).alias("sound"))
         .groupBy("event_id", "period")
-        .agg(F.expr("count(*) AS n"), F.expr("count(*) > 1 OR any(unsound) AS invalid"))
+        .agg(F.expr("count(*) AS n"), F.expr("count(*) > 1 OR NOT every(sound) AS invalid"))
     )
     along_id = Window.partitionBy("event_id").orderBy("period")
     neighbours = {"previous": F.lag("period").over(along_id), "next": F.lead("period").over(along_id)}

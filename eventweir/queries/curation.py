@@ -9,9 +9,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.features import FEATURE_NAMES, feature_columns, feature_vector
+from eventweir.functions.features import FEATURE_NAMES, feature_vector
 from eventweir.functions.times import closing_time, time_literal
 from eventweir.operators import rules
+from eventweir.operators.events import events_of, flatten
 from eventweir.operators.keyed import stack
 from eventweir.plans import curation
 from eventweir.plans.training_records import build_gold
@@ -61,7 +62,7 @@ def bronze_extract(spark: SparkSession, data_dir: str, *, upper_bound: datetime
     watermarks, run_id = read_watermarks(tables), curation.scheduled_run_id(upper_bound)
 
     def extract_twice(dataset: Dataset) -> DataFrame:
-        extracted = curation.extract(tables, dataset, watermarks[dataset], upper_bound)
+        extracted = flatten(curation.extract(tables, dataset, watermarks[dataset], upper_bound))
         for _ in range(2):
             lake.write_run(BRONZE, dataset, upper_bound.date(), run_id, extracted)
         return lake.read(BRONZE, dataset, extracted.schema)
@@ -86,7 +87,8 @@ def silver_rebuild(
         landed = tables.read(dataset.landing).withColumn("dt", closing_day)
         if days is not None:
             landed = landed.where(F.col("dt").isin(*days))
-        silver = curation.to_silver(rules.apply_rules(rules.flatten(landed, dataset, "dt"), dataset, now, ["dt"]))
+        checked = rules.apply_rules(events_of(landed, dataset, "dt"), dataset, now, ["dt"])
+        silver = curation.to_silver(rules.valid_rows(checked))
         lake.write_days(SILVER, dataset, "rebuild", silver)
         return lake.read(SILVER, dataset, silver.schema)
 
@@ -101,18 +103,18 @@ def curated_insert_if_absent(
 
     def merge(transaction: Transaction) -> list[str]:
         def insert(dataset: Dataset) -> str:
-            landed = rules.flatten(transaction.snapshot.read(dataset.landing), dataset)
-            with cached(curation.to_silver(rules.apply_rules(landed, dataset, now))) as silver:
-                offered = silver.count()
-                inserted = curation.insert_curated(transaction, dataset, silver, run_id).count
+            landed = events_of(transaction.snapshot.read(dataset.landing), dataset)
+            with cached(rules.valid_rows(rules.apply_rules(landed, dataset, now))) as valid:
+                offered = valid.count()
+                inserted = curation.insert_curated(transaction, dataset, valid, run_id).count
             return f"{dataset.name}: {inserted} inserted, {offered - inserted} skipped"
 
         return map_concurrently(spark, insert, DATASETS)
 
     log.info("; ".join(warehouse.transact(merge)))
     tables = warehouse.snapshot()
-    curated = both_datasets(spark, lambda dataset: rules.flatten(tables.read(dataset.curated), dataset, "source_run_id"))
-    return curated.selectExpr("dataset", *_EVENT_COLUMNS, "source_run_id", "target", *FEATURE_NAMES)
+    curated = both_datasets(spark, lambda dataset: events_of(tables.read(dataset.curated), dataset, "source_run_id"))
+    return flatten(curated.select("dataset", *_EVENT_COLUMNS, "source_run_id", "target", "vector"))
 
 
 def gold_training_records(spark: SparkSession, data_dir: str, *, run_id: str = MANUAL_RUN) -> DataFrame:
@@ -120,7 +122,7 @@ def gold_training_records(spark: SparkSession, data_dir: str, *, run_id: str = M
     readings, labels = map(open_tables(spark, data_dir).read, CURATED_TABLES)
     gold = build_gold(scratch_warehouse(spark, data_dir), readings, labels, run_id).rows
     record = ("entity_id", "feature_event_id", "label_event_id", "event_timestamp", "schema_version", "target")
-    return gold.withColumn("vector", feature_vector("features")).select(*record, *feature_columns())
+    return flatten(gold.select(*record, feature_vector("features").alias("vector")))
 
 
 def late_label_pickup(spark: SparkSession, data_dir: str, *, first_run: datetime = datetime(2025, 3, 6)) -> DataFrame:

@@ -54,17 +54,17 @@ def atomic_curated_publish(
     def validate(batch: tuple[datetime, Dataset]) -> DataFrame:
         bound, dataset = batch
         checked = rules.apply_rules(curation.extract(landed, dataset, EPOCH, bound), dataset, now)
-        return materialize(curation.to_silver(checked))
+        return materialize(rules.valid_rows(checked))
 
     batches = [(bound, dataset) for bound in bounds for dataset in DATASETS]
-    silver = dict(zip(batches, map_concurrently(spark, validate, batches)))
+    valid = dict(zip(batches, map_concurrently(spark, validate, batches)))
 
     def attempt(bound: datetime, crash: bool = False) -> Snapshot:
         def handed_over() -> Iterator[tuple[Dataset, DataFrame]]:
-            yield FEATURES, silver[bound, FEATURES]
+            yield FEATURES, valid[bound, FEATURES]
             if crash:
                 raise DrillStop
-            yield LABELS, silver[bound, LABELS]
+            yield LABELS, valid[bound, LABELS]
 
         # Like a killed process, the crashed attempt leaves its written features lying where they are.
         transaction = Transaction(warehouse)
@@ -89,38 +89,30 @@ def atomic_curated_publish(
 
 
 def overlapping_curation_runs(
-    spark: SparkSession, data_dir: str, *, bounds: Sequence[datetime] = DAILY_BOUNDS, now: datetime = EXPORT_TIME
+    spark: SparkSession, data_dir: str, *, bounds: Sequence[datetime] = DAILY_BOUNDS[::2], now: datetime = EXPORT_TIME
 ) -> DataFrame:
     """Start a curation run for every bound at the same moment, as when retries meet the schedule.
 
-    One row per table that the runs add to, with its rows, its distinct keys and the final watermark.
-    Whichever run wins a race, no key may be there twice, and the watermark must be the greatest bound
-    of a successful run.
+    The quality gate is lifted, so that all runs race to commit. One row per table that they add to:
+    whoever wins, no key may be there twice, and the watermarks must end at the greatest bound.
     """
     warehouse = scratch_warehouse(spark, data_dir, *LANDING_TABLES, *CURATED_TABLES)
 
-    def run(bound: datetime) -> datetime | None:
-        record = curation.curate(warehouse, curation.scheduled_run_id(bound), bound, now=now)
-        return bound if record["status"] == SUCCESS else None
+    def run(bound: datetime) -> str:
+        run_id = curation.scheduled_run_id(bound)
+        return curation.curate(warehouse, run_id, bound, now=now, max_invalid_fraction=1.0)["status"]
 
-    succeeded = [bound for bound in map_concurrently(spark, run, bounds) if bound]
+    statuses = map_concurrently(spark, run, bounds)
     tables = warehouse.snapshot()
-    watermark = min(read_watermarks(tables).values())
 
     def audit(table: Table, key: str) -> DataFrame:
         counts = "count(*) AS total_rows", f"count(DISTINCT {key}) AS distinct_keys"
         return tables.read(table).selectExpr(f"'{table.name}' AS table_name", *counts)
 
     audits = stack([*(audit(table, "event_id") for table in CURATED_TABLES), audit(TRAINING_RECORDS, "entity_id")])
-    return audits.withColumns(
-        {
-            "duplicate_rows": F.expr("total_rows - distinct_keys"),
-            "runs": F.lit(len(bounds)),
-            "successful_runs": F.lit(len(succeeded)),
-            "watermark": time_literal(watermark),
-            "watermark_is_greatest_bound": F.lit(watermark == max(succeeded, default=EPOCH)),
-        }
-    )
+    watermarks = {f"{dataset.name}_watermark": time_literal(mark) for dataset, mark in read_watermarks(tables).items()}
+    findings = {"duplicate_rows": F.expr("total_rows - distinct_keys"), "committed_runs": F.lit(statuses.count(SUCCESS))}
+    return audits.withColumns({**findings, **watermarks})
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str, *, batch_rows: int | None = None) -> DataFrame:

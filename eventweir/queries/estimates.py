@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.features import declared_names, feature_vector
+from eventweir.functions.expressions import computed_once
+from eventweir.functions.features import FEATURE_NAMES, feature_vector
 from eventweir.functions.times import from_micros, seconds_between, to_micros
 from eventweir.operators.keyed import stack
 from eventweir.operators.rules import FEATURE_RANGE
@@ -90,24 +91,30 @@ def approx_label_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the range of each feature's finite values per landing day, to find the one a units fault hit."""
     shares = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
-    values = read(spark, data_dir, LANDING_FEATURES).select(
-        F.expr("date(ingested_at) AS ingest_date"), F.posexplode(feature_vector("features")).alias("position", "value")
-    )
-    return (
-        values.where(F.abs("value") < float("inf"))
-        .groupBy("ingest_date", "position")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(~F.col("value").between(*FEATURE_RANGE)).alias("out_of_range"),
-            _quantiles("value", shares),
+    low, high = FEATURE_RANGE
+
+    def profile(position: int, name: str) -> Column:
+        value = f"IF(abs(vector[{position}]) < double('Infinity'), vector[{position}], NULL)"
+        return F.struct(
+            F.expr(f"'{name}' AS feature"),
+            F.expr(f"count({value}) AS n_values"),
+            F.expr(f"count_if({value} NOT BETWEEN {low}D AND {high}D) AS out_of_range"),
+            _quantiles(value, shares),
         )
-        .withColumn("feature", declared_names()[F.col("position")])
+
+    return (
+        read(spark, data_dir, LANDING_FEATURES)
+        .select(F.expr("date(ingested_at) AS ingest_date"), computed_once(feature_vector("features").alias("vector")))
+        .groupBy("ingest_date")
+        .agg(F.array(*(profile(position, name) for position, name in enumerate(FEATURE_NAMES))).alias("profiles"))
+        .select("ingest_date", F.inline("profiles"))
+        .where("n_values > 0")
         .select("ingest_date", "feature", "n_values", "out_of_range", *_by_name(shares))
     )
 
 
 def _quantiles(value: str, shares: Mapping[str, float]) -> Column:
-    return F.percentile_approx(value, list(shares.values()), QUANTILE_ACCURACY).alias("quantiles")
+    return F.expr(f"percentile_approx({value}, array{tuple(shares.values())}, {QUANTILE_ACCURACY}) AS quantiles")
 
 
 def _by_name(shares: Mapping[str, float]) -> list[Column]:

@@ -11,6 +11,7 @@ from eventweir.functions.expressions import ratio
 from eventweir.functions.features import FEATURE_NAMES, declared_names, feature_vector, is_complete
 from eventweir.functions.times import EPOCH, closing_time
 from eventweir.operators import rules
+from eventweir.operators.events import events_of, flatten
 from eventweir.operators.keyed import stack
 from eventweir.operators.skew import lookup_join
 from eventweir.plans.catch_up import Schedule, gate_backlog
@@ -44,7 +45,7 @@ def validation_report(spark: SparkSession, data_dir: str, *, now: datetime = EXP
     tables = open_tables(spark, data_dir)
 
     def summarize(dataset: Dataset) -> rules.ValidationReport:
-        return rules.summarize(rules.apply_rules(rules.flatten(tables.read(dataset.landing), dataset), dataset, now))
+        return rules.summarize(rules.apply_rules(events_of(tables.read(dataset.landing), dataset), dataset, now))
 
     reports = dict(zip((dataset.name for dataset in DATASETS), map_concurrently(spark, summarize, DATASETS)))
     documents = {name: report.as_json() for name, report in reports.items()}
@@ -76,7 +77,7 @@ def quality_gate(
 
     def checked(dataset: Dataset) -> DataFrame:
         landed = tables.read(dataset.landing).withColumn("window_end", closing_time(F.col("ingested_at"), window))
-        batches = rules.apply_rules(rules.flatten(landed, dataset, "window_end"), dataset, now, ["window_end"])
+        batches = rules.apply_rules(events_of(landed, dataset, "window_end"), dataset, now, ["window_end"])
         return batches.select("window_end", rules.is_invalid().alias("invalid"))
 
     counts = (
@@ -181,8 +182,8 @@ def _quarantine(spark: SparkSession, data_dir: str, dataset: Dataset, now: datet
     """Write a landing table to the subfolders `verdict=valid` and `verdict=quarantined`; read the second."""
     tables, folder = open_tables(spark, data_dir), scratch_folder(spark, "quarantine")
     tables.verify(dataset.landing)
-    landed = rules.flatten(tables.read(dataset.landing), dataset, *dataset.origin)
+    landed = events_of(tables.read(dataset.landing), dataset, *dataset.origin)
     verdict = F.when(rules.is_invalid(), "quarantined").otherwise("valid")
-    sorted_out = rules.apply_rules(landed, dataset, now).withColumn("verdict", verdict)
+    sorted_out = flatten(rules.apply_rules(landed, dataset, now)).withColumn("verdict", verdict)
     sorted_out.write.partitionBy("verdict").parquet(folder)
     return spark.read.schema(sorted_out.schema).parquet(folder).where("verdict = 'quarantined'")

@@ -5,10 +5,11 @@ from eventweir.queries.common_sql import MISSING_NAMES, NAMES, UNEXPECTED_NAMES,
 
 _CURRENT = """(FROM run_metrics QUALIFY row_number() OVER (
     PARTITION BY run_id, metric_name ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1)"""
+# NaN is told by its text: DuckDB drops an `isnan` test when Parquet statistics, which skip NaN, show none.
 _MEASURED = f"""(FROM model_versions LEFT JOIN (
     SELECT run_id, max(metric_value) FILTER (metric_name = 'test_accuracy') AS test_accuracy,
         max(metric_value) FILTER (metric_name = 'test_roc_auc') AS test_roc_auc
-    FROM {_CURRENT} WHERE NOT isnan(metric_value) GROUP BY run_id) USING (run_id))"""
+    FROM {_CURRENT} WHERE metric_value::VARCHAR != 'nan' GROUP BY run_id) USING (run_id))"""
 _PASSES = """coalesce(test_accuracy >= 0.66::DOUBLE AND test_roc_auc >= 0.70::DOUBLE
     AND (champion IS NULL OR test_accuracy >= accuracy - 0.005::DOUBLE), false)"""
 

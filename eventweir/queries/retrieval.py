@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from eventweir.feature_view import READINGS
 from eventweir.functions.features import count_differing, feature_columns, feature_vector
 from eventweir.functions.times import interval
-from eventweir.operators.rules import flatten
+from eventweir.operators.events import events_of, flatten
 from eventweir.operators.skew import lookup_join
 from eventweir.plans.scoring import ENTITY
 from eventweir.queries.workspace import read
@@ -24,7 +24,7 @@ LIFETIMES = (timedelta(minutes=1), timedelta(hours=1), timedelta(days=1), READIN
 
 def flatten_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated readings with one typed column per feature."""
-    return flatten(read(spark, data_dir, CURATED_FEATURES), FEATURES)
+    return flatten(events_of(read(spark, data_dir, CURATED_FEATURES), FEATURES))
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:

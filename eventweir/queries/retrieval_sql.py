@@ -36,7 +36,11 @@ LEFT JOIN (SELECT entity_id, max(event_timestamp) AS newest FROM curated_feature
 GROUP BY label_date
 """
 
-_SERVED = retrieved(f"(SELECT *, {VALUES} AS served FROM served_predictions WHERE source = 'entity')", "created_at")
+_SERVED = retrieved(
+    f"""(SELECT prediction_id, entity_id, model_name, model_version, created_at, {VALUES} AS served
+        FROM served_predictions WHERE source = 'entity')""",
+    "created_at",
+)
 
 TRAIN_SERVE_SKEW = f"""
 SELECT prediction_id, entity_id, model_name, model_version, feature_event_id,

@@ -35,14 +35,8 @@ def watermark_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.transact(store_final)
     proposed = [F.col(f"{dataset.name}_watermark_after").alias(dataset.name) for dataset in DATASETS]
     commits = updates.where(F.col("status") == SUCCESS).unpivot(["write_id", "run_id"], proposed, "dataset", "proposed")
-    history = running_max(
-        commits.where("proposed IS NOT NULL"),
-        by=["dataset"],
-        order=["write_id"],
-        slice_number=F.shiftright("write_id", 16),
-        value="proposed",
-        into="highest",
-    )
+    sliced = commits.where("proposed IS NOT NULL").withColumn("slice", F.shiftright("write_id", 16))
+    history = running_max(sliced, by=["dataset"], order=["write_id"], value="proposed", into="highest")
     return history.withColumn("watermark", F.greatest("highest", time_literal(EPOCH))).selectExpr(
         "dataset", "write_id", "run_id", "proposed", "watermark", "proposed < watermark AS stale"
     )

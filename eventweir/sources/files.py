@@ -69,6 +69,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that a glob pattern matches."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
 def to_json(document: Any) -> str:
     """JSON text with dates and times in ISO 8601."""
     return json.dumps(document, indent=2, default=_iso_text)

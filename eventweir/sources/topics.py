@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventweir.errors import EventweirError
 from eventweir.sources import files
 from eventweir.tables import DATASETS
 
@@ -47,6 +48,11 @@ def kafka_messages(spark: SparkSession, servers: str, batch_rows: int) -> DataFr
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
+def send_to_kafka(messages: DataFrame, servers: str) -> None:
+    """Produce rows with a `topic`, a `key` and a `value`. Needs Spark's Kafka connector on the class path."""
+    messages.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+
 def replay(
     rows: DataFrame,
     order: Sequence[str],
@@ -54,12 +60,13 @@ def replay(
     batch_rows: int | None = None,
     batches: int = DEFAULT_REPLAY_BATCHES,
     folder: str | None = None,
+    source: str | None = None,
 ) -> DataFrame:
     """Stream all `rows` in micro-batches that follow `order`.
 
     There are `batches` of them, or as many as `batch_rows` calls for. The rows are range-partitioned
     into files, several per batch, so that a batch is written and read by many tasks. A `folder` that
-    holds a replay already is streamed as it is, which lets a new process resume a stopped stream.
+    holds a replay of the same `source` is streamed as it is, which lets a new process resume.
     """
     spark = rows.sparkSession
     folder = folder or files.scratch_folder(spark, "replay")
@@ -70,8 +77,10 @@ def replay(
         files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, total // batches // _MIN_ROWS_PER_FILE))
         path = files.fresh_path(folder, "rows")
         _write_in_order(rows, order, batches * files_per_batch, path)
-        files.publish_json(spark, marker, {"path": path, "files_per_batch": files_per_batch})
+        files.publish_json(spark, marker, {"source": source, "path": path, "files_per_batch": files_per_batch})
     staged = files.read_json(spark, marker)
+    if staged["source"] != source:
+        raise EventweirError(f"{folder} holds a replay of {staged['source']}, not of {source}")
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", staged["files_per_batch"])
     return reader.parquet(staged["path"])
 

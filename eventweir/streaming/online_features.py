@@ -8,9 +8,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.features import vector_of_columns
+from eventweir.functions.expressions import computed_once
+from eventweir.functions.features import feature_vector
 from eventweir.functions.times import utc_now
-from eventweir.operators.rules import breaks_any, flatten, row_rules
+from eventweir.operators.rules import is_sound
 from eventweir.plans import online_store
 from eventweir.sources.warehouse import Transaction, Warehouse
 from eventweir.streaming.runner import StreamJob, commit_each_batch
@@ -23,13 +24,13 @@ def online_features_job(
     """Merge each batch's plausible readings into the store. No reading is too late; an old one just loses."""
 
     def work(transaction: Transaction, batch: DataFrame) -> None:
-        flat = flatten(batch, FEATURES, "kafka_partition", "kafka_offset")
-        readings = flat.where(~breaks_any(row_rules(FEATURES, clock()))).select(
+        events = batch.select("*", computed_once(feature_vector("features").alias("vector")))
+        readings = events.where(is_sound(FEATURES, clock())).select(
             "entity_id",
             *online_store.NEWEST_ORDER,
             # Of two copies of an event, the one from the lesser partition and offset wins.
             F.expr("array(~kafka_partition, ~kafka_offset) AS precedence"),
-            vector_of_columns().cast("array<float>").alias("vector"),
+            F.col("vector").cast("array<float>"),
         )
         online_store.merge(transaction, readings)
 

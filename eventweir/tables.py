@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,26 +14,31 @@ from eventweir.session import parse_schema
 
 @dataclass(frozen=True)
 class Table:
-    """A named table. `arrival` is a time column by which incremental readers can skip whole writes."""
+    """A named table.
+
+    `arrival` is a time column by which incremental readers can skip whole writes. Files made elsewhere
+    may lack the `optional` columns, which then read as null.
+    """
 
     name: str
     ddl: str
     arrival: str | None = None
     file_format: str = "parquet"
+    optional: tuple[str, ...] = ()
 
     @property
     def schema(self) -> StructType:
         return parse_schema(self.ddl)
 
 
-def require_columns(rows: DataFrame, ddl: str, what: str) -> None:
+def require_columns(rows: DataFrame, ddl: str, what: str, optional: Container[str] = ()) -> None:
     """Raise `SchemaMismatch`, naming every declared column that `rows` lacks or types differently."""
     found = dict(rows.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in parse_schema(ddl)}
     problems = [
         f"{name} is {found[name]}, not {kind}" if name in found else f"{name} is missing"
         for name, kind in declared.items()
-        if found.get(name) != kind
+        if found.get(name) != kind and (name in found or name not in optional)
     ]
     if problems:
         raise SchemaMismatch(f"{what}: {'; '.join(problems)}")
@@ -80,13 +86,13 @@ SCORE_REQUESTS = Table(
     "score_requests",
     "request_id bigint, source string, entity_id string, body string, trace_id string, received_at timestamp_ntz",
 )
-# The last two columns are null in predictions that were served by something other than the scoring jobs.
 SERVED_PREDICTIONS = Table(
     "served_predictions",
     """prediction_id string, entity_id string, source string, model_name string, model_version string,
     model_run_id string, features map<string, double>, prediction smallint, probability double,
     latency_ms double, trace_id string, created_at timestamp_ntz, request_id bigint, feature_event_id string""",
     arrival="created_at",
+    optional=("request_id", "feature_event_id"),
 )
 RUN_RECORDS = Table(
     "run_records",
