@@ -8,7 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +28,7 @@ from eventweir.plans.training import TrainingSettings
 from eventweir.queries.catalog import all_queries, create_views
 from eventweir.session import build_session
 from eventweir.sources import files, topics
-from eventweir.sources.warehouse import Warehouse, open_tables
+from eventweir.sources.warehouse import Snapshot, Warehouse, open_tables
 from eventweir.streaming import ingest
 from eventweir.tables import EXPORTED_TABLES, SCORE_REQUESTS, TOPIC_MESSAGES, Table, require_columns
 
@@ -51,8 +51,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _init(spark: SparkSession, arguments: Arguments) -> int:
-    """Start a warehouse from the tables in a folder, without copying them."""
-    source = open_tables(spark, arguments.tables).existing()
+    """Start a warehouse: empty, or from the tables in a folder, which are not copied."""
+    source = open_tables(spark, arguments.tables).existing() if arguments.tables else Snapshot(spark)
     for table in EXPORTED_TABLES:
         source.verify(table)
     warehouse = Warehouse(spark, arguments.folder).adopt(source, EXPORTED_TABLES)
@@ -61,7 +61,7 @@ def _init(spark: SparkSession, arguments: Arguments) -> int:
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> int:
     """Land the messages of both topics exactly once, and dead-letter the malformed ones."""
-    warehouse = Warehouse(spark, arguments.folder)
+    warehouse = _warehouse(spark, arguments)
     if arguments.kafka:
         messages = topics.kafka_messages(spark, arguments.kafka, arguments.batch_rows)
     else:
@@ -72,7 +72,8 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> int:
             folder=f"{warehouse.root}/replays/{arguments.name}",
             source=files.qualified(spark, arguments.replay),
         )
-    ingest.ingest_job(warehouse, messages, name=arguments.name).start(arguments.every).awaitTermination()
+    job = ingest.ingest_job(warehouse, messages, name=arguments.name, id_horizon=arguments.id_horizon_days)
+    job.start(arguments.every).awaitTermination()
     return _report([row.asDict() for row in ingest.outcome_counts(warehouse.snapshot()).collect()])
 
 
@@ -80,7 +81,7 @@ def _curate(spark: SparkSession, arguments: Arguments) -> int:
     """Curate what has landed since the watermarks."""
     upper_bound = arguments.upper_bound or utc_now()
     record = curation.curate(
-        Warehouse(spark, arguments.folder),
+        _warehouse(spark, arguments),
         arguments.run_id or curation.scheduled_run_id(upper_bound),
         upper_bound,
         max_invalid_fraction=arguments.max_invalid_fraction,
@@ -90,25 +91,25 @@ def _curate(spark: SparkSession, arguments: Arguments) -> int:
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> int:
     """Fill the online store from the curated readings, going on where the last backfill ended."""
-    spans = backfill.backfill(Warehouse(spark, arguments.folder), arguments.end or utc_now(), arguments.window_rows)
+    spans = backfill.backfill(_warehouse(spark, arguments), arguments.end or utc_now(), arguments.window_rows)
     return _report([asdict(span) for span in spans])
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> int:
     """Train a tree and register it as candidate."""
-    return _report(training.train(Warehouse(spark, arguments.folder), _training_settings(arguments)).summary())
+    return _report(training.train(_warehouse(spark, arguments), _training_settings(arguments)).summary())
 
 
 def _stage(spark: SparkSession, arguments: Arguments) -> int:
     """Run one of the six training stages, or all that are not finished."""
-    stages = StagedTraining(Warehouse(spark, arguments.folder), arguments.run_folder, _training_settings(arguments))
+    stages = StagedTraining(_warehouse(spark, arguments), arguments.run_folder, _training_settings(arguments))
     return _report(stages.run_all() if arguments.stage == "all" else stages.run(arguments.stage))
 
 
 def _promote(spark: SparkSession, arguments: Arguments) -> int:
     """Make a version champion if it meets the criteria."""
     decision = promotion.promote(
-        Warehouse(spark, arguments.folder),
+        _warehouse(spark, arguments),
         arguments.decided_by,
         model_name=arguments.model_name,
         version=arguments.version,
@@ -126,7 +127,7 @@ def _registry(spark: SparkSession, arguments: Arguments) -> int:
 def _score(spark: SparkSession, arguments: Arguments) -> int:
     """Answer a table of scoring requests."""
     counts = scoring.score_requests(
-        Warehouse(spark, arguments.folder),
+        _warehouse(spark, arguments),
         _read(spark, arguments.requests, SCORE_REQUESTS),
         arguments.model_name,
         arguments.alias,
@@ -138,19 +139,19 @@ def _score(spark: SparkSession, arguments: Arguments) -> int:
 
 def _forward(spark: SparkSession, arguments: Arguments) -> int:
     """Send the prediction events in the outbox to Kafka."""
-    warehouse = Warehouse(spark, arguments.folder)
+    warehouse = _warehouse(spark, arguments)
     return _report({"sent": forward_events(warehouse, lambda events: topics.send_to_kafka(events, arguments.kafka))})
 
 
 def _import(spark: SparkSession, arguments: Arguments) -> int:
     """Import a folder of CSV archives."""
-    result = import_archives(Warehouse(spark, arguments.folder), arguments.archives, arguments.max_rows)
+    result = import_archives(_warehouse(spark, arguments), arguments.archives, arguments.max_rows)
     return _report({"readings": result.readings.count, "bad_lines": result.bad_lines.count})
 
 
 def _unlisted(spark: SparkSession, arguments: Arguments) -> int:
     """List the segment folders that no table uses any more."""
-    return _report(Warehouse(spark, arguments.folder).unlisted_segments())
+    return _report(_warehouse(spark, arguments).unlisted_segments())
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> int:
@@ -182,7 +183,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_data_commands(add: Callable[[str, Command], argparse.ArgumentParser]) -> None:
-    add("init", _init).add_argument("tables", help="a folder with one <table>.parquet per table")
+    add("init", _init).add_argument("tables", nargs="?", help="a folder with one <table>.parquet per table")
 
     command = add("ingest", _ingest)
     source = command.add_mutually_exclusive_group(required=True)
@@ -190,6 +191,7 @@ def _add_data_commands(add: Callable[[str, Command], argparse.ArgumentParser]) -
     source.add_argument("--replay", metavar="PARQUET", help="a table of captured messages")
     command.add_argument("--batch-rows", type=int, default=1_000_000)
     command.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '30 seconds'; else stop at the end")
+    command.add_argument("--id-horizon-days", type=_days, help="look for repeated event ids only this far back")
     command.add_argument("--name", default="ingest", help="under which the position is saved; one name per source")
 
     command = add("curate", _curate)
@@ -270,6 +272,17 @@ def _time(text: str) -> datetime:
     return naive_utc(datetime.fromisoformat(text))
 
 
+def _days(text: str) -> timedelta:
+    return timedelta(days=float(text))
+
+
+def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
+    warehouse = Warehouse(spark, arguments.folder)
+    if not warehouse.snapshot().version:
+        raise EventweirError(f"{warehouse.root} is no warehouse; start one with `init`")
+    return warehouse
+
+
 def _read(spark: SparkSession, path: str, table: Table) -> DataFrame:
     rows = spark.read.parquet(path)
     require_columns(rows, table.ddl, path)

@@ -10,8 +10,13 @@ from eventweir.tables import FEATURES, Dataset
 
 def events_of(stored: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
     """The event columns of landed or curated rows and those in `keep`; a reading's features are its `vector`."""
-    content = feature_vector("features").alias("vector") if dataset is FEATURES else "target"
-    return stored.select("event_id", "entity_id", dataset.time_column, "schema_version", *keep, content)
+    content = "vector" if dataset is FEATURES else "target"
+    return with_vector(stored).select("event_id", "entity_id", dataset.time_column, "schema_version", *keep, content)
+
+
+def with_vector(stored: DataFrame) -> DataFrame:
+    """Add the `vector` of the `features` map, if there is one."""
+    return stored.withColumn("vector", feature_vector("features")) if "features" in stored.columns else stored
 
 
 def flatten(events: DataFrame) -> DataFrame:

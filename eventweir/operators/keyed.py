@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from eventweir.session import estimated_bytes
 
-SMALL_TABLE_BYTES = 8 * 2**20
+LARGE_TABLE_BYTES = 256 * 2**20
+MAX_BROADCAST_BYTES = 128 * 2**20
+_BROADCAST_BYTES_PER_KEY = 64
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
@@ -27,17 +29,23 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *to
 
 
 def absent_from(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows`, one per key, whose key `existing` does not hold.
+    """The `rows` whose key `existing` does not hold. Both have one row per key."""
+    taken = narrowed(existing.select(*keys), rows, keys)
+    return rows.join(taken, list(keys), "left_anti").select(rows.columns)
 
-    An anti-join cannot broadcast its left side, so a small batch would shuffle all keys of a large
-    table. Such a table is first narrowed to the batch's keys. While those fit Spark's broadcast limit
-    that is a scan of the key columns; beyond it, a shuffle of the table's distinct keys.
+
+def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """At least those rows of `table` whose key is in `batch`, as the other side of a join with that batch.
+
+    An anti-join or left join cannot broadcast its left side, so a small batch would shuffle all of a large
+    table. The batch's keys are measured instead, and if they fit a broadcast, filter the table as it is
+    scanned. A small table, or one that meets a large batch, is left as it is.
     """
-    keys = list(keys)
-    taken = existing.select(keys)
-    if estimated_bytes(taken) > SMALL_TABLE_BYTES:
-        taken = taken.distinct().join(rows.select(keys), keys, "left_semi")
-    return rows.join(taken, keys, "left_anti").select(rows.columns)
+    if estimated_bytes(table) < LARGE_TABLE_BYTES:
+        return table
+    wanted = batch.select(*keys).distinct()
+    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BROADCAST_BYTES_PER_KEY)).collect()[0][0]
+    return table if (size or 0) > MAX_BROADCAST_BYTES else table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

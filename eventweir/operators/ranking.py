@@ -6,11 +6,14 @@ total of those before it from a summary with one row per slice, and windows run
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from eventweir.functions.expressions import constant
 from eventweir.operators.skew import range_slices
 
 
@@ -41,11 +44,17 @@ def running_max(sliced: DataFrame, *, by: Sequence[str], order: Sequence[str], v
     return sliced.join(carried, [*by, "slice"]).select(*sliced.columns, greatest.alias(into))
 
 
-def rank_descending(rows: DataFrame, order: Sequence[str], into: str) -> DataFrame:
-    """Number all rows from 1, the greatest by `order` first."""
-    sliced = range_slices(rows, order).assign(rows).withColumn("slice", -F.col("slice"))
-    ranked = running_total(sliced, by=[], order=[F.desc(name) for name in order], weight=F.lit(1), into=into)
-    return ranked.drop("slice", "group_total")
+def rank_descending(rows: DataFrame, order: Sequence[str], into: str, limit: int | None = None) -> DataFrame:
+    """Number the rows from 1, the greatest by `order` first. Slices beyond a `limit` are never shuffled."""
+    slices = range_slices(rows, order)
+    sliced = slices.assign(rows).withColumn("slice", slices.count - 1 - F.col("slice"))
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    offsets = list(accumulate((sizes.get(number, 0) for number in range(slices.count)), initial=0))
+    if limit is not None:
+        sliced = sliced.where(F.col("slice") < bisect_left(offsets, limit))
+    in_slice = F.row_number().over(_so_far(["slice"], [F.desc(name) for name in order]))
+    ranked = sliced.select(*rows.columns, (constant(offsets, "array<bigint>")[F.col("slice")] + in_slice).alias(into))
+    return ranked if limit is None else ranked.where(F.col(into) <= limit)
 
 
 def top_rows(rows: DataFrame, order: Sequence[str], count: int, into: str) -> DataFrame:

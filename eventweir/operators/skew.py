@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from eventweir.functions.expressions import computed_once
 from eventweir.functions.times import ISO_JSON_TIMES
 from eventweir.session import estimated_bytes, shuffle_width
 
@@ -50,7 +51,7 @@ class Slices:
         for power in reversed(range(self.count.bit_length())):
             step = f"IF(get(_cuts, slice + {2**power - 1}) <= _position, slice + {2**power}, slice)"
             searched = searched.withColumn("slice", F.expr(step))
-        return searched.drop("_position", "_cuts")
+        return searched.select(*rows.columns, computed_once("slice"))
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:

@@ -53,7 +53,7 @@ def gate_backlog(
     """Decide every run of the schedule. A failed run leaves the watermark, so the next takes its rows too."""
 
     def summarize(dataset: Dataset) -> np.ndarray:
-        return _span_counts(tables.read_after(dataset.landing, schedule.watermark), dataset, schedule, now)
+        return _span_counts(tables.read(dataset.landing, after=schedule.watermark), dataset, schedule, now)
 
     summaries = dict(zip(DATASETS, map_concurrently(tables.spark, summarize, DATASETS)))
     runs, first_open = [], 0

@@ -117,6 +117,7 @@ SELECT *, CASE WHEN payload IS NULL THEN 'empty_message_value' WHEN doc IS NULL
     WHEN error_count > 0 THEN 'schema_validation_failed' ELSE 'valid' END AS status
 FROM counted)"""
 
+FAILURE_REASON = "coalesce(status || ': ' || error_count || ' error(s)', status)"
 ARRIVAL = "broker_timestamp, kafka_partition, kafka_offset"
 LANDED_IDS = """(SELECT 'features.v1' AS topic, event_id FROM landing_features
     UNION SELECT 'labels.v1', event_id FROM landing_labels)"""

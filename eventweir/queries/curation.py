@@ -9,10 +9,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.functions.features import FEATURE_NAMES, feature_vector
+from eventweir.functions.features import FEATURE_NAMES
 from eventweir.functions.times import closing_time, time_literal
 from eventweir.operators import rules
-from eventweir.operators.events import events_of, flatten
+from eventweir.operators.events import events_of, flatten, with_vector
 from eventweir.operators.keyed import stack
 from eventweir.plans import curation
 from eventweir.plans.training_records import build_gold
@@ -122,7 +122,7 @@ def gold_training_records(spark: SparkSession, data_dir: str, *, run_id: str = M
     readings, labels = map(open_tables(spark, data_dir).read, CURATED_TABLES)
     gold = build_gold(scratch_warehouse(spark, data_dir), readings, labels, run_id).rows
     record = ("entity_id", "feature_event_id", "label_event_id", "event_timestamp", "schema_version", "target")
-    return flatten(gold.select(*record, feature_vector("features").alias("vector")))
+    return flatten(with_vector(gold).select(*record, "vector"))
 
 
 def late_label_pickup(spark: SparkSession, data_dir: str, *, first_run: datetime = datetime(2025, 3, 6)) -> DataFrame:

@@ -12,6 +12,7 @@ from eventweir.operators.keyed import first_per_key, stack
 from eventweir.operators.skew import spread
 from eventweir.queries.workspace import both_datasets, read
 from eventweir.sources import files
+from eventweir.sources.topics import ARRIVAL_ORDER
 from eventweir.sources.warehouse import open_tables
 from eventweir.tables import (
     CURATED_TABLES,
@@ -40,6 +41,23 @@ def validate_label_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validated(spark, data_dir, LABELS, ("event_id", "entity_id", "target", "label_timestamp", "schema_version"))
 
 
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and reason: how many waiting messages will be dead letters, their share, and the first of them."""
+    checked = wire.check_messages(spread(read(spark, data_dir, TOPIC_MESSAGES)))
+    messages = checked.select("topic", *ARRIVAL_ORDER, "status", wire.failure_reason().alias("reason")).distinct()
+    reasons = first_per_key(messages, ["topic", "status", "reason"], ARRIVAL_ORDER, F.count("*").alias("messages"))
+    shares = reasons.withColumn("share", F.col("messages") / F.sum("messages").over(Window.partitionBy("topic")))
+    return shares.where(F.col("status") != wire.VALID).selectExpr(
+        "topic",
+        "reason",
+        "messages",
+        "share",
+        "broker_timestamp AS first_seen",
+        "kafka_partition AS first_partition",
+        "kafka_offset AS first_offset",
+    )
+
+
 def feature_name_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature names that producers leave out or add: in how many messages, and from when to when."""
     checked = wire.check_messages(spread(read(spark, data_dir, TOPIC_MESSAGES)), [FEATURES])

@@ -1,6 +1,14 @@
 """What the queries on topics and landing tables must return, in DuckDB's SQL."""
 
-from eventweir.queries.common_sql import LANDED, LANDED_IDS, MESSAGES, MISSING_NAMES, UNEXPECTED_NAMES
+from eventweir.queries.common_sql import (
+    ARRIVAL,
+    FAILURE_REASON,
+    LANDED,
+    LANDED_IDS,
+    MESSAGES,
+    MISSING_NAMES,
+    UNEXPECTED_NAMES,
+)
 
 _CHECKED = f"""(WITH messages AS {MESSAGES}
     SELECT m.topic, m.kafka_partition, m.kafka_offset, m.status, m.error_count,
@@ -19,6 +27,14 @@ SELECT kafka_partition, kafka_offset, status, error_count, event_id, entity_id,
 FROM {_CHECKED} WHERE topic = 'labels.v1'
 """
 
+DEAD_LETTER_SUMMARY = f"""
+SELECT topic, {FAILURE_REASON} AS reason, count(*) OVER alike AS messages,
+    count(*) OVER alike / count(*) OVER (PARTITION BY topic) AS share,
+    broker_timestamp AS first_seen, kafka_partition AS first_partition, kafka_offset AS first_offset
+FROM {MESSAGES} WINDOW alike AS (PARTITION BY topic, status, error_count)
+QUALIFY status != 'valid' AND row_number() OVER (alike ORDER BY {ARRIVAL}) = 1
+"""
+
 FEATURE_NAME_DRIFT = f"""
 WITH objects AS (FROM {MESSAGES} WHERE topic = 'features.v1' AND names IS NOT NULL)
 SELECT problem, feature_name, count(*) AS messages,

@@ -11,7 +11,7 @@ from eventweir.functions.expressions import ratio
 from eventweir.functions.features import FEATURE_NAMES, declared_names, feature_vector, is_complete
 from eventweir.functions.times import EPOCH, closing_time
 from eventweir.operators import rules
-from eventweir.operators.events import events_of, flatten
+from eventweir.operators.events import events_of, with_vector
 from eventweir.operators.keyed import stack
 from eventweir.operators.skew import lookup_join
 from eventweir.plans.catch_up import Schedule, gate_backlog
@@ -151,10 +151,7 @@ def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feature is absent, null or NaN in the landed and in the curated readings."""
     tables = open_tables(spark, data_dir)
     profiled = (FEATURES.landing, FEATURES.curated)
-    readings = stack(
-        tables.read(table).select(F.lit(table.name).alias("table_name"), "features", feature_vector("features").alias("vector"))
-        for table in profiled
-    )
+    readings = stack(with_vector(tables.read(table)).withColumn("table_name", F.lit(table.name)) for table in profiled)
     # Rows are first counted by their pattern of gaps, one letter per feature; nearly all share the empty one.
     letter = """CASE WHEN isnan(value) THEN 'n' WHEN value IS NOT NULL THEN '.'
         WHEN map_contains_key(features, name) THEN '0' ELSE '-' END"""
@@ -182,8 +179,7 @@ def _quarantine(spark: SparkSession, data_dir: str, dataset: Dataset, now: datet
     """Write a landing table to the subfolders `verdict=valid` and `verdict=quarantined`; read the second."""
     tables, folder = open_tables(spark, data_dir), scratch_folder(spark, "quarantine")
     tables.verify(dataset.landing)
-    landed = events_of(tables.read(dataset.landing), dataset, *dataset.origin)
-    verdict = F.when(rules.is_invalid(), "quarantined").otherwise("valid")
-    sorted_out = flatten(rules.apply_rules(landed, dataset, now)).withColumn("verdict", verdict)
+    checked = rules.apply_rules(with_vector(tables.read(dataset.landing)), dataset, now).drop("vector")
+    sorted_out = checked.withColumn("verdict", F.when(rules.is_invalid(), "quarantined").otherwise("valid"))
     sorted_out.write.partitionBy("verdict").parquet(folder)
     return spark.read.schema(sorted_out.schema).parquet(folder).where("verdict = 'quarantined'")

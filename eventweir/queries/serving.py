@@ -4,17 +4,18 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventweir.functions.histograms import LATENCY_BOUNDS_MS, bucket_labels, cumulative_counts
+from eventweir.models.registry import CHAMPION
 from eventweir.operators import classification
 from eventweir.operators.keyed import last_per_key, stack
 from eventweir.operators.ranking import exact_quantiles
 from eventweir.operators.skew import lookup_join, range_slices
 from eventweir.queries.workspace import EXPORT_TIME, read
 from eventweir.sources.warehouse import Snapshot, open_tables
-from eventweir.tables import CURATED_LABELS, LANDING_FEATURES, LANDING_ORDER, SERVED_PREDICTIONS
+from eventweir.tables import CURATED_LABELS, LANDING_FEATURES, LANDING_ORDER, MODEL_VERSIONS, SERVED_PREDICTIONS
 
 _MODEL = ("model_name", "model_version")
 
@@ -23,7 +24,7 @@ def predictions_per_version(
     spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME, period: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """The volume, mean latency and mean probability of each model version over the last day."""
-    recent = open_tables(spark, data_dir).read_after(SERVED_PREDICTIONS, now - period)
+    recent = open_tables(spark, data_dir).read(SERVED_PREDICTIONS, after=now - period)
     return recent.groupBy(*_MODEL).agg(
         F.count("*").alias("predictions"),
         F.round(F.avg("latency_ms"), 2).alias("avg_latency_ms"),
@@ -31,6 +32,26 @@ def predictions_per_version(
     )
 
 
+def served_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each version served. `stale` marks one that answered its model's last request without being champion."""
+    tables = open_tables(spark, data_dir)
+    periods = (
+        tables.read(SERVED_PREDICTIONS)
+        .groupBy(*_MODEL)
+        .agg(
+            F.count("*").alias("predictions"),
+            F.min("created_at").alias("first_served"),
+            F.max("created_at").alias("last_served"),
+        )
+    )
+    champions = tables.read(MODEL_VERSIONS).where(F.array_contains("aliases", CHAMPION)).select("model_name", "version")
+    served_last = F.col("last_served") == F.max("last_served").over(Window.partitionBy("model_name"))
+    is_champion = F.col("model_version").eqNullSafe(F.col("version"))
+    return periods.join(champions, "model_name", "left").select(
+        *periods.columns, is_champion.alias("is_champion"), (served_last & ~is_champion).alias("stale")
+    )
+
+
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request source, the latencies in cumulative buckets beside their exact median and 95th percentile."""
     per_source = exact_quantiles(

@@ -11,6 +11,15 @@ SELECT model_name, model_version, count(*) AS predictions, round(avg(latency_ms)
 FROM served_predictions WHERE created_at > TIMESTAMP '2025-03-14' GROUP BY ALL
 """
 
+SERVED_MODEL_HISTORY = """
+SELECT model_name, model_version, count(*) AS predictions, min(created_at) AS first_served,
+    max(created_at) AS last_served, count(version) > 0 AS is_champion, NOT is_champion AND bool_or(is_last) AS stale
+FROM (SELECT *, created_at = max(created_at) OVER (PARTITION BY model_name) AS is_last FROM served_predictions)
+LEFT JOIN (SELECT model_name AS name, version FROM model_versions WHERE list_contains(aliases, 'champion'))
+    ON name = model_name AND version = model_version
+GROUP BY model_name, model_version
+"""
+
 LATENCY_HISTOGRAM = """
 SELECT source, upper_bound_ms, count(*) FILTER (latency_ms <= upper_bound_ms::DOUBLE) AS predictions,
     quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.95) AS p95_ms

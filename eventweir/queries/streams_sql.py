@@ -2,6 +2,7 @@
 
 from eventweir.queries.common_sql import (
     ARRIVAL,
+    FAILURE_REASON,
     LANDED,
     MESSAGE_OUTCOMES,
     MESSAGES,
@@ -20,11 +21,17 @@ FROM {MESSAGE_OUTCOMES} WHERE outcome = 'persisted'
 DEAD_LETTERS = f"""
 SELECT replace(topic, '.v1', '.dlq') AS dlq_topic, topic AS original_topic, kafka_partition AS original_partition,
     kafka_offset AS original_offset, status AS reason_class,
-    coalesce(status || ': ' || error_count || ' error(s)', status) AS reason,
+    {FAILURE_REASON} AS reason,
     coalesce(to_base64(payload), '') AS raw_value_base64
 FROM {MESSAGES} WHERE status != 'valid'
 """
 
+INGEST_OUTCOMES = f"""
+SELECT topic, count(*) AS messages, count(*) FILTER (outcome = 'persisted') AS persisted,
+    count(*) FILTER (outcome = 'duplicate_skipped') AS duplicate_skipped, count(*) FILTER (outcome = 'dlq') AS dlq
+FROM {MESSAGE_OUTCOMES} GROUP BY ALL
+"""
+
 INGEST_RATES = f"""
 SELECT date_trunc('minute', broker_timestamp) AS window_start, topic, outcome, count(*) AS messages,
     count(*) / 60 AS per_second

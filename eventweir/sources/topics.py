@@ -15,7 +15,7 @@ from eventweir.tables import DATASETS
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("broker_timestamp", "kafka_partition", "kafka_offset")
 
-DEFAULT_REPLAY_BATCHES = 2
+DEFAULT_BATCH_ROWS_PER_CORE = 1_000_000
 _MIN_ROWS_PER_FILE = 2_000
 
 
@@ -58,13 +58,12 @@ def replay(
     order: Sequence[str],
     *,
     batch_rows: int | None = None,
-    batches: int = DEFAULT_REPLAY_BATCHES,
     folder: str | None = None,
     source: str | None = None,
 ) -> DataFrame:
-    """Stream all `rows` in micro-batches that follow `order`.
+    """Stream all `rows` in micro-batches of about `batch_rows` that follow `order`.
 
-    There are `batches` of them, or as many as `batch_rows` calls for. The rows are range-partitioned
+    By default a batch is sized to the cluster, and there are at least two. The rows are range-partitioned
     into files, several per batch, so that a batch is written and read by many tasks. A `folder` that
     holds a replay of the same `source` is streamed as it is, which lets a new process resume.
     """
@@ -73,8 +72,9 @@ def replay(
     marker = f"{folder}/replay.json"
     if not files.exists(spark, marker):
         total = rows.count()
-        batches = max(1, math.ceil(total / batch_rows)) if batch_rows else batches
-        files_per_batch = max(1, min(spark.sparkContext.defaultParallelism, total // batches // _MIN_ROWS_PER_FILE))
+        cores = spark.sparkContext.defaultParallelism
+        batches = max(1 if batch_rows else 2, math.ceil(total / (batch_rows or cores * DEFAULT_BATCH_ROWS_PER_CORE)))
+        files_per_batch = max(1, min(cores, total // batches // _MIN_ROWS_PER_FILE))
         path = files.fresh_path(folder, "rows")
         _write_in_order(rows, order, batches * files_per_batch, path)
         files.publish_json(spark, marker, {"source": source, "path": path, "files_per_batch": files_per_batch})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.times import MICROSECOND, time_literal, time_text
 from eventweir.operators.asof import banded_as_of_join
-from eventweir.operators.keyed import stack
+from eventweir.operators.keyed import narrowed, stack
 from eventweir.session import map_concurrently
 from eventweir.sources.warehouse import Transaction, Warehouse
 from eventweir.streaming.runner import StreamJob, commit_each_batch
@@ -83,10 +83,10 @@ class LabelJoin:
         settled = datetime.fromisoformat(transaction.get(_SETTLED_UNTIL, time_text(datetime.min)))
         if until <= settled:
             return
-        due = transaction.read_after(WAITING_LABELS, settled).where(F.col("loaded_at") <= time_literal(until))
+        due = transaction.read(WAITING_LABELS, after=settled).where(F.col("loaded_at") <= time_literal(until))
         pairs = banded_as_of_join(
             due,
-            transaction.read(WAITING_READINGS),
+            narrowed(transaction.read(WAITING_READINGS), due, ["entity_id"]),
             keys=["entity_id"],
             probe_id="label_event_id",
             probe_time="label_timestamp",

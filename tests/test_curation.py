@@ -12,7 +12,7 @@ import pytest
 from eventweir.errors import SchemaMismatch
 from eventweir.functions.features import FEATURE_NAMES
 from eventweir.functions.times import EPOCH
-from eventweir.plans import curation, online_store
+from eventweir.plans import curation, online_store, training_records
 from eventweir.plans.run_records import upsert_records
 from eventweir.plans.training_records import build_gold
 from eventweir.plans.watermarks import close_landing_write, open_landing_write, read_watermarks
@@ -20,6 +20,7 @@ from eventweir.queries.curation import silver_rebuild
 from eventweir.queries.drills import overlapping_curation_runs
 from eventweir.queries.quality import quarantine_labels
 from eventweir.queries.runs import lake_object_keys
+from eventweir.session import local_rows
 from eventweir.sources.lake import run_key
 from eventweir.sources.warehouse import Warehouse, open_tables
 from eventweir.tables import (
@@ -190,6 +191,21 @@ def test_a_second_gold_build_adds_nothing_and_gets_no_folder(warehouse_with):
     assert [path.name for path in lake(warehouse).glob("gold/training/*")] == ["run_id=one.parquet"]
 
 
+def test_entities_that_got_their_record_are_cleared_from_the_waiting_table(spark, warehouse_with, monkeypatch):
+    monkeypatch.setattr(training_records, "MAX_SEGMENTS", 1)
+    warehouse = warehouse_with()
+    runs = {
+        "one": ([reading("f1", "a"), reading("f2", "b")], []),
+        "two": ([reading("earlier", "b", event_timestamp=hour(-1))], [label("l1", "a")]),
+    }
+    for run_id, sides in runs.items():
+        frames = (local_rows(spark, rows, table.ddl) for rows, table in zip(sides, CURATED_TABLES))
+        build_gold(warehouse, *frames, run_id)
+    waiting = warehouse.read(training_records.WAITING_ENTITIES)
+    assert values(waiting, "entity_id", "reading.event_id") == [("b", "earlier")]
+    assert values(warehouse.read(TRAINING_RECORDS), "feature_event_id", "label_was_late") == [("f1", True)]
+
+
 def test_rebuilding_one_silver_day_leaves_the_others_and_files_are_ordered(spark, tmp_path):
     rows = [label(f"l{number * 7 % 20:02d}", ingested_at=hour(24 + number % 2)) for number in range(20)]
     export, zone = write_export(tmp_path / "export", landing_labels=rows), tmp_path / "lake/silver/labels"

@@ -100,6 +100,14 @@ def test_ingest_handles_each_message_once_across_batches_redelivery_and_a_stop(w
     assert sorted(ingest.outcome_counts(tables).collect()) == [("features.v1", 5, 2, 2, 1), ("labels.v1", 1, 1, 0, 0)]
 
 
+def test_with_a_horizon_only_recently_landed_ids_count_as_duplicates(warehouse_with, feed_of):
+    warehouse = warehouse_with(landing_labels=[label("old"), label("recent", ingested_at=hour(90))])
+    feed = feed_of(TOPIC_MESSAGES)
+    feed.add(message(0, label_event("old")), message(1, label_event("recent")))
+    ingest.ingest_job(warehouse, feed.stream, id_horizon=timedelta(days=1), clock=lambda: NOW).drain()
+    assert values(warehouse.read(LANDING_LABELS), "event_id") == ["old", "old", "recent"]
+
+
 def test_an_ingest_batch_that_fails_midway_lands_nothing_until_its_retry(warehouse_with, feed_of, monkeypatch):
     warehouse, feed = warehouse_with(), feed_of(TOPIC_MESSAGES)
     job = ingest.ingest_job(warehouse, feed.stream)
