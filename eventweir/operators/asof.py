@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.times import MICROSECOND, interval, to_micros
 from eventweir.operators.keyed import last_per_key, stack
-from eventweir.operators.skew import HotKeys, find_hot_keys, lookup_join, range_slices
+from eventweir.operators.skew import HotKeys, find_hot_keys, lookup_join, range_slices, scatter
 from eventweir.sources.files import materialize
 
 # History sorts before probes of the same time, which makes "at or before" inclusive.
@@ -113,8 +113,7 @@ def _sliced_timeline(facts: DataFrame, questions: DataFrame, keys: Sequence[str]
 
     The sliced order starts with the key's hash and is cut only within hot keys, so other keys stay whole.
     """
-    # Probes of one time are told apart by where they were read, so that slices can divide them too.
-    questions = questions.withColumn("_tie", F.spark_partition_id().cast(facts.schema["_tie"].dataType))
+    questions = questions.withColumn("_tie", scatter(questions).cast(facts.schema["_tie"].dataType))
     facts, questions = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (facts, questions))
     slices = range_slices(stack([facts, questions]).where(hot.holds), ["_key_hash", *_TIMELINE_ORDER], hot.rows)
 
@@ -147,9 +146,11 @@ def _tile_bands(probe_levels: DataFrame, band_time: str, radius: int) -> DataFra
     return (
         probe_levels.withColumns({"_low": centre - radius, "_high": centre + radius + 1})
         .withColumns({"_first": F.expr("-shiftright(-_low, _level)"), "_end": F.expr("shiftright(_high, _level)")})
-        .withColumn("_step", F.explode(F.expr(f"sequence(-{width}, {width - 1})")))
+        .where("_first < _end")
+        .withColumn("_leading", F.expr(f"least(pmod(-_first, {width}), _end - _first)"))
+        .withColumn("_trailing", F.expr(f"least(pmod(_end, {width}), _end - _first - _leading)"))
+        .where("_leading + _trailing > 0")
+        .withColumn("_step", F.explode(F.expr("sequence(-_trailing, _leading - 1)")))
         .withColumn("_block", F.expr("IF(_step < 0, _end, _first) + _step"))
-        .withColumn("_eldest", F.expr(f"_block - pmod(_block, {width})"))
-        .where(f"_block >= _first AND _block < _end AND (_eldest < _first OR _eldest + {width} > _end)")
         .select(*probe_levels.columns, "_block")
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.expressions import ratio
 from eventweir.operators.ranking import running_total
-from eventweir.operators.skew import Slices
+from eventweir.operators.skew import range_slices
+from eventweir.sources.files import materialize
 
 DECISION_THRESHOLD = 0.5
 # Probabilities are kept this far from 0 and 1, so that a log loss is always finite.
@@ -31,10 +32,10 @@ def predicted_class(probability: Column) -> Column:
     return (probability >= DECISION_THRESHOLD).cast("smallint")
 
 
-def confusion_counts(weight: str = "1") -> list[Column]:
+def confusion_counts() -> list[Column]:
     """Aggregates `tn`, `fp`, `fn` and `tp` over `target` and `prediction`; rows without target are left out."""
     return [
-        F.expr(f"coalesce(sum({weight}) FILTER (WHERE target = {target} AND prediction = {predicted}), 0L) AS {cell}")
+        F.expr(f"count_if(target = {target} AND prediction = {predicted}) AS {cell}")
         for cell, (target, predicted) in CONFUSION_CELLS.items()
     ]
 
@@ -52,55 +53,52 @@ def confusion_ratios() -> dict[str, Column]:
 
 def row_log_loss() -> Column:
     """The negative logarithm of the probability that a row gave to its true `target`."""
-    given = F.expr("IF(target = 1, probability, 1 - probability)")
-    return -F.log(F.least(F.greatest(given, F.lit(PROBABILITY_CLIP)), F.lit(1 - PROBABILITY_CLIP)))
+    return _surprise(F.expr("IF(target = 1, probability, 1 - probability)"))
 
 
-def roc_auc(scored: DataFrame, by: Sequence[str], slices: Slices) -> DataFrame:
-    """`positives`, `negatives` and `roc_auc` per group, for any number of distinct probabilities.
-
-    `slices` cuts the order of `by` and `probability`.
-    """
-    scores = scored.groupBy(*by, "probability").agg(
-        F.expr("count_if(target = 1) AS positives"), F.expr("count_if(target = 0) AS negatives")
-    )
-    ordered = running_total(slices.assign(scores), by=by, order=["probability"], weight=F.col("negatives"))
-    return ordered.groupBy(*by).agg(
-        F.sum("positives").alias("positives"),
-        F.sum("negatives").alias("negatives"),
-        _area_under_curve(F.expr("running - negatives / 2")),
-    )
+def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`positives`, `negatives` and `roc_auc` per group, for any number of distinct probabilities."""
+    scores = materialize(_count_by_probability(scored, by))
+    sliced = range_slices(scores, [*by, "probability"]).assign(scores)
+    ordered = running_total(sliced, by=by, order=["probability"], weight=F.col("negatives"))
+    totals = (F.sum(name).alias(name) for name in ("positives", "negatives"))
+    return ordered.groupBy(*by).agg(*totals, _area_under_curve())
 
 
 def evaluate_discrete(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The confusion counts and all of `METRIC_NAMES` per group, from `target` and `probability`.
 
-    For models such as trees, whose distinct probabilities are bounded by their size: the rows are first
-    counted per probability, and only those counts are ordered.
+    For models such as trees, whose distinct probabilities are bounded by their size. The rows are counted
+    per probability and those counts are summed in order, so the metrics repeat to the last digit.
     """
-    counts = scored.groupBy(*by, "probability", "target").agg(F.expr("count(*) AS n"))
-    counts = counts.withColumns(
-        {
-            "positives": F.expr("IF(target = 1, n, 0)"),
-            "negatives": F.expr("IF(target = 0, n, 0)"),
-            "prediction": predicted_class(F.col("probability")),
-        }
+    probability, negatives, positives = map(F.col, ("probability", "negatives", "positives"))
+    running = F.sum(negatives).over(Window.partitionBy(*by).orderBy(probability))
+    prediction = predicted_class(probability)
+    cells = (
+        F.sum(F.when(prediction == predicted, positives if target else negatives).otherwise(0)).alias(cell)
+        for cell, (target, predicted) in CONFUSION_CELLS.items()
     )
-    by_probability = Window.partitionBy(*by).orderBy("probability")
-    up_to, tied = (F.sum("negatives").over(frame) for frame in (by_probability, by_probability.rangeBetween(0, 0)))
-    totals = (
-        counts.withColumn("beaten", up_to - tied / 2)
+    loss = F.sum(positives * _surprise(probability) + negatives * _surprise(1 - probability))
+    return (
+        _count_by_probability(scored, by)
+        .withColumn("running", running)
         .groupBy(*by)
-        .agg(
-            *confusion_counts("n"),
-            _area_under_curve(F.col("beaten")),
-            (F.sum(row_log_loss() * F.col("n")) / F.sum("n")).alias("log_loss"),
-        )
+        .agg(*cells, _area_under_curve(), (loss / F.sum(positives + negatives)).alias("log_loss"))
+        .withColumns(confusion_ratios())
+        .select(*by, *CONFUSION_CELLS, *METRIC_NAMES)
     )
-    return totals.withColumns(confusion_ratios()).select(*by, *CONFUSION_CELLS, *METRIC_NAMES)
 
 
-def _area_under_curve(negatives_beaten: Column) -> Column:
-    """The share of (positive, negative) pairs that are in order, ties counting half; null without pairs."""
-    pairs = F.sum("positives").cast("double") * F.sum("negatives")
-    return F.try_divide(F.sum(F.col("positives") * negatives_beaten), pairs).alias("roc_auc")
+def _count_by_probability(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    counts = F.expr("count_if(target = 1) AS positives"), F.expr("count_if(target = 0) AS negatives")
+    return scored.groupBy(*by, "probability").agg(*counts)
+
+
+def _area_under_curve() -> Column:
+    """The share of (positive, negative) pairs that are in order, from the `running` total of negatives."""
+    in_order = "sum(positives * (running - negatives / 2))"
+    return F.expr(f"try_divide({in_order}, double(sum(positives)) * sum(negatives)) AS roc_auc")
+
+
+def _surprise(probability: Column) -> Column:
+    return -F.log(F.least(F.greatest(probability, F.lit(PROBABILITY_CLIP)), F.lit(1 - PROBABILITY_CLIP)))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, AtomicType
 
 from eventweir.functions.expressions import computed_once
 from eventweir.functions.times import ISO_JSON_TIMES
@@ -85,24 +85,30 @@ def range_slices(rows: DataFrame, order: Sequence[str], row_count: int | None =
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows`, in which keys may repeat without limit, to a `table` of one row per key.
 
-    Adaptive execution cannot split a skewed join whose other side comes straight from an aggregation,
-    so hot keys are salted here and their one table row is repeated for every salt. The salt is the
-    partition a row comes from: unlike a hash of the row it separates exact copies, and unlike a random
-    number it is the same when a task runs again. `how` is any join that keeps no unmatched table rows.
+    Adaptive execution cannot split a skewed join whose other side comes straight from an aggregation.
+    So the rows of hot keys are not shuffled at all: they meet a broadcast of their keys' table rows, of
+    which there are at most `MAX_HOT_KEYS`. `how` is any join that keeps no unmatched table rows.
     """
-    hot = find_hot_keys(rows, keys)
+    keys, hot = list(keys), find_hot_keys(rows, keys)
     if hot is None:
-        return rows.join(table, list(keys), how)
-    salts = F.when(hot.holds, _pieces(rows, hot.rows)).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(table, keys, how)
+    in_place = rows.where(hot.holds).join(F.broadcast(table.where(hot.holds)), keys, how)
+    return in_place.union(rows.where(~hot.holds).join(table, keys, how))
+
+
+def scatter(rows: DataFrame) -> Column:
+    """A number that tells apart rows which tie in a sort order, so that ranges can divide them.
+
+    Unlike a random number, it is the same when a task runs again.
+    """
+    plain = (field.name for field in rows.schema if isinstance(field.dataType, AtomicType))
+    return F.hash(F.spark_partition_id(), *plain)
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a scan of a few small files among all cores before costly work on each row."""
+    """Share a small scan, which may be a single row group or gzip file, among all cores before costly work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() * 2 <= cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
 def _split_rows(rows: DataFrame) -> int:

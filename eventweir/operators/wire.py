@@ -84,6 +84,7 @@ def check_payloads(rows: DataFrame, payload: str, kind: str, schemas: Mapping[st
 
     Adds `status`, `error_count` and one typed column per member, null unless the payload is valid. The
     feature object gives two columns instead: `vector`, and `feature_names`, which invalid payloads have too.
+    An object that repeats a member name has no defined meaning, and may be taken or refused.
     """
     members = {member.name: member for schema in schemas.values() for member in schema}
     scalars = [member for member in members.values() if member is not FEATURE_OBJECT]

@@ -13,6 +13,7 @@ from eventweir.feature_view import READINGS
 from eventweir.functions.features import count_differing, feature_columns, feature_vector
 from eventweir.functions.times import interval
 from eventweir.operators.events import events_of, flatten
+from eventweir.operators.keyed import stack
 from eventweir.operators.skew import lookup_join
 from eventweir.plans.scoring import ENTITY
 from eventweir.queries.workspace import read
@@ -39,24 +40,30 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feature_ttl_coverage(spark: SparkSession, data_dir: str, *, lifetimes: Sequence[timedelta] = LIFETIMES) -> DataFrame:
+def feature_ttl_coverage(
+    spark: SparkSession, data_dir: str, *, lifetimes: Sequence[timedelta] = LIFETIMES
+) -> DataFrame:
     """For each feature lifetime: how many labels would find a reading, and why the others would not."""
     readings, labels = map(open_tables(spark, data_dir).read, CURATED_TABLES)
-    spine = labels.select("entity_id", "label_timestamp")
+    spine = labels.select("event_id", "entity_id", "label_timestamp")
     matched = replace(READINGS, ttl=None).retrieve(spine, "label_timestamp", READINGS.times(readings))
-    ages = _with_newest_reading(matched.selectExpr("entity_id", "label_timestamp - match.event_timestamp AS age"), readings)
+    ages = matched.selectExpr("event_id", "label_timestamp - match.event_timestamp AS age")
+    per_entity = labels.groupBy("entity_id").agg(F.count("*").alias("strangers"))
+    strangers = per_entity.join(readings.select("entity_id").distinct(), "entity_id", "left_anti").drop("entity_id")
+    unknown = F.coalesce(F.sum("strangers"), F.lit(0))
 
     def coverage(lifetime: timedelta) -> Column:
         return F.struct(
             F.lit(int(lifetime.total_seconds())).cast("bigint").alias("ttl_seconds"),
-            F.count("*").alias("n_labels"),
+            F.count("event_id").alias("n_labels"),
             F.count_if(F.col("age") <= interval(lifetime)).alias("matched"),
             F.count_if(F.col("age") > interval(lifetime)).alias("expired"),
-            F.expr("count_if(age IS NULL AND newest_reading IS NOT NULL) AS only_later"),
-            F.expr("count_if(newest_reading IS NULL) AS unknown_entity"),
+            (F.count("event_id") - F.count("age") - unknown).alias("only_later"),
+            unknown.alias("unknown_entity"),
         )
 
-    return ages.agg(F.array(*map(coverage, lifetimes)).alias("lifetimes")).select(F.inline("lifetimes"))
+    totals = stack([ages, strangers]).agg(F.array(*map(coverage, lifetimes)).alias("lifetimes"))
+    return totals.select(F.inline("lifetimes"))
 
 
 def point_in_time_leak_check(spark: SparkSession, data_dir: str, *, shift: timedelta = timedelta(days=1)) -> DataFrame:
@@ -65,20 +72,20 @@ def point_in_time_leak_check(spark: SparkSession, data_dir: str, *, shift: timed
     Also counts, per day, the labels for which simply taking the entity's latest reading would leak.
     """
     readings, labels = map(open_tables(spark, data_dir).read, CURATED_TABLES)
+    spine = labels.select("event_id", "entity_id", "label_timestamp")
     times = F.array("label_timestamp", F.col("label_timestamp") - interval(shift))
-    probes = labels.select("entity_id", F.expr("date(label_timestamp) AS label_date"), F.posexplode(times).alias("earlier", "asked"))
-    retrieved = READINGS.retrieve(probes, "asked", READINGS.times(readings)).selectExpr(
-        *probes.columns, "match.event_timestamp AS found"
-    )
+    probes = spine.select("*", F.posexplode(times).alias("earlier", "asked"))
+    retrieved = READINGS.retrieve(probes, "asked", READINGS.times(readings))
+    latest = readings.groupBy("entity_id").agg(F.max("event_timestamp").alias("latest"))
     counts = (
-        _with_newest_reading(retrieved, readings)
-        .groupBy("label_date")
+        stack([retrieved, lookup_join(spine, latest, ["entity_id"])])
+        .groupBy(F.expr("date(label_timestamp) AS label_date"))
         .agg(
             F.expr("count_if(earlier = 0) AS n_labels"),
-            F.expr("count_if(earlier = 0 AND found IS NOT NULL) AS matched"),
-            F.expr("count_if(earlier = 1 AND found IS NOT NULL) AS matched_day_earlier"),
-            F.expr("count_if(found > asked) AS leaked"),
-            F.expr("count_if(earlier = 0 AND newest_reading > asked) AS latest_would_leak"),
+            F.expr("count_if(earlier = 0 AND match IS NOT NULL) AS matched"),
+            F.expr("count_if(earlier = 1 AND match IS NOT NULL) AS matched_day_earlier"),
+            F.expr("count_if(match.event_timestamp > asked) AS leaked"),
+            F.expr("count_if(latest > label_timestamp) AS latest_would_leak"),
         )
     )
     alarm = "raise_error('retrieval returned future readings for labels of ' || label_date)"
@@ -98,8 +105,3 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
         count_differing("served", "match.vector").alias("differing_features"),
     )
     return compared.withColumn("skewed", F.col("differing_features") > 0)
-
-
-def _with_newest_reading(rows: DataFrame, readings: DataFrame) -> DataFrame:
-    newest = readings.groupBy("entity_id").agg(F.max("event_timestamp").alias("newest_reading"))
-    return lookup_join(rows, newest, ["entity_id"])

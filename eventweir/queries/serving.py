@@ -12,7 +12,7 @@ from eventweir.models.registry import CHAMPION
 from eventweir.operators import classification
 from eventweir.operators.keyed import last_per_key, stack
 from eventweir.operators.ranking import exact_quantiles
-from eventweir.operators.skew import lookup_join, range_slices
+from eventweir.operators.skew import lookup_join
 from eventweir.queries.workspace import EXPORT_TIME, read
 from eventweir.sources.warehouse import Snapshot, open_tables
 from eventweir.tables import CURATED_LABELS, LANDING_FEATURES, LANDING_ORDER, MODEL_VERSIONS, SERVED_PREDICTIONS
@@ -76,9 +76,8 @@ def served_classification_metrics(spark: SparkSession, data_dir: str) -> DataFra
 
 def served_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of each served version, ties counting half."""
-    tables = open_tables(spark, data_dir)
-    slices = range_slices(tables.read(SERVED_PREDICTIONS), [*_MODEL, "probability"])
-    return classification.roc_auc(_with_targets(tables, "probability").where("target IS NOT NULL"), _MODEL, slices)
+    labelled = _with_targets(open_tables(spark, data_dir), "probability").where("target IS NOT NULL")
+    return classification.roc_auc(labelled, _MODEL)
 
 
 def served_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:

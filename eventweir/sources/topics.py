@@ -6,9 +6,9 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventweir.errors import EventweirError
+from eventweir.operators.skew import scatter
 from eventweir.sources import files
 from eventweir.tables import DATASETS
 
@@ -86,7 +86,6 @@ def replay(
 
 
 def _write_in_order(rows: DataFrame, order: Sequence[str], file_count: int, path: str) -> None:
-    # Rows that tie in the order are told apart by where they were read, so no file has to take them all.
-    ranged = rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(file_count, *order, "_origin")
-    written = files.write_parquet(ranged.drop("_origin"), path).rows.inputFiles()
+    ranged = rows.withColumn("_tie", scatter(rows)).repartitionByRange(file_count, *order, "_tie")
+    written = files.write_parquet(ranged.drop("_tie"), path).rows.inputFiles()
     files.date_in_order(rows.sparkSession, sorted(written, key=lambda uri: (len(uri), uri)))

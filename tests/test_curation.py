@@ -110,7 +110,8 @@ def test_a_run_that_dies_after_its_commit_only_makes_up_for_gold(spark, warehous
         run(warehouse, "only", 1)
     bronze_files = set(lake(warehouse).glob("bronze/**/part-*"))
 
-    record = run(warehouse, "only", 1)
+    record = run(warehouse, "only", 2)
+    assert watermarks(warehouse) == {hour(1)}
     assert (record["status"], record["training_records_new"], warehouse.read(CURATED_FEATURES).count()) == ("success", 1, 1)
     assert set(lake(warehouse).glob("bronze/**/part-*")) == bronze_files
     assert spark.read.parquet(str(lake(warehouse) / "gold/training")).count() == 1
