@@ -135,7 +135,7 @@ def _parse(rows: DataFrame, payload: str, members: Sequence[Member]) -> DataFram
         .withColumn("_quick", F.from_json(F.expr(sealed), typed_schema, _STRICT_JSON))
         .withColumn("_settled", F.expr("_quick.error IS NULL AND get(_quick.items, 1)._seal <=> _seal"))
         .withColumn("_thorough", F.expr(f"IF(_settled, NULL, try_parse_json({sealed}))"))
-        .withColumn("_is_json", F.expr("_settled OR try_variant_get(_thorough, '$.items[1]._seal', 'bigint') <=> _seal"))
+        .withColumn("_is_json", F.expr("_settled OR try_variant_get(_thorough, '$.items[1]._seal', 'long') <=> _seal"))
     )
 
     columns = {"_names": F.expr(f"IF(_is_json, json_object_keys({text}), NULL)")}

@@ -19,7 +19,7 @@ from eventweir.models.tree import Tree
 from eventweir.operators import training_sets
 from eventweir.operators.split import Split
 from eventweir.plans import training
-from eventweir.plans.training import TrainingSettings
+from eventweir.plans.training import DEFAULT_SETTINGS, TrainingSettings
 from eventweir.sources import files
 from eventweir.sources.warehouse import Warehouse
 from eventweir.tables import CURATED_TABLES
@@ -32,7 +32,7 @@ Document = dict[str, Any]
 class StagedTraining:
     """The stages of the run kept in `folder`. The settings given to `load` hold for all later stages."""
 
-    def __init__(self, warehouse: Warehouse, folder: str, settings: TrainingSettings = TrainingSettings()) -> None:
+    def __init__(self, warehouse: Warehouse, folder: str, settings: TrainingSettings = DEFAULT_SETTINGS) -> None:
         self._warehouse = warehouse
         self._spark = warehouse.spark
         self._folder = files.qualified(self._spark, str(folder))

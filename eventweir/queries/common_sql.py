@@ -95,7 +95,8 @@ MESSAGES = f"""(WITH documents AS (
     SELECT *, json_extract_string(doc, '$.event_id') AS event_id, json_extract_string(doc, '$.entity_id') AS entity_id,
         json_extract_string(doc, '$.trace_id') AS trace_id,
         coalesce(json_extract_string(doc, '$.schema_version'), '1.0.0') AS schema_version,
-        CASE topic WHEN 'features.v1' THEN coalesce(json_extract_string(doc, '$.source'), 'source_simulator') END AS source,
+        CASE topic WHEN 'features.v1'
+            THEN coalesce(json_extract_string(doc, '$.source'), 'source_simulator') END AS source,
         json_extract_string(doc, IF(topic = 'labels.v1', '$.label_timestamp', '$.event_timestamp')) AS time_text,
         CASE WHEN {_is_number("json_extract(doc, '$.target')")}
             THEN list_position([0, 1], TRY_CAST(json_extract_string(doc, '$.target') AS DOUBLE)) - 1 END AS target,
@@ -141,18 +142,20 @@ REQUESTS = f"""(SELECT request_id, source, received_at, servable, v FROM {RAW_RE
 
 def holder(alias: str, column: str = "version") -> str:
     """A column of the served model's version that holds an alias."""
-    return f"(SELECT {column} FROM model_versions WHERE model_name = 'signal_tree' AND list_contains(aliases, '{alias}'))"
+    return f"""(SELECT {column} FROM model_versions
+        WHERE model_name = 'signal_tree' AND list_contains(aliases, '{alias}'))"""
 
 
 def tree_walks(inputs: str) -> str:
     """The `probability` for each `id`, `model_name` and `version` of inputs that also have values `v`."""
-    return f"""(WITH RECURSIVE tree AS (SELECT model_name, version, unnest(nodes, recursive := true) FROM model_versions),
+    tested = f"v[list_position({NAMES}, feature)]"
+    return f"""(WITH RECURSIVE
+    tree AS (SELECT model_name, version, unnest(nodes, recursive := true) FROM model_versions),
     walk AS (
         SELECT id, model_name, version, v, 0 AS node_id FROM ({inputs})
         UNION ALL
         SELECT id, model_name, version, v,
-            IF(coalesce(TRY_CAST(v[list_position({NAMES}, feature)] AS FLOAT)::DOUBLE, v[list_position({NAMES}, feature)])
-                <= threshold, left_id, right_id)
+            IF(coalesce(TRY_CAST({tested} AS FLOAT)::DOUBLE, {tested}) <= threshold, left_id, right_id)
         FROM walk JOIN tree USING (model_name, version, node_id) WHERE feature IS NOT NULL
     )
     SELECT id, model_name, version, n_positive / n_rows AS probability, (probability >= 0.5)::SMALLINT AS prediction
@@ -165,8 +168,10 @@ def served_walks(rows: str, id_column: str, version: str) -> str:
 
 
 # Aggregates over rows with `target`, `prediction` and `probability`.
-CONFUSION = f"""count(*) FILTER (target = 0 AND prediction = 0) AS tn, count(*) FILTER (target = 0 AND prediction = 1) AS fp,
-    count(*) FILTER (target = 1 AND prediction = 0) AS fn, count(*) FILTER (target = 1 AND prediction = 1) AS tp,
+CONFUSION = f"""count(*) FILTER (target = 0 AND prediction = 0) AS tn,
+    count(*) FILTER (target = 0 AND prediction = 1) AS fp,
+    count(*) FILTER (target = 1 AND prediction = 0) AS fn,
+    count(*) FILTER (target = 1 AND prediction = 1) AS tp,
     {share("tp + tn", "tn + fp + fn + tp")} AS accuracy, {share("tp", "tp + fp")} AS "precision",
     {share("tp", "tp + fn")} AS recall, {share("2 * tp", "2 * tp + fp + fn")} AS f1"""
 LOG_LOSS = """avg(-ln(least(greatest(IF(target = 1, probability, 1 - probability), pow(2, -52)), 1 - pow(2, -52))))

@@ -22,7 +22,7 @@ from eventweir.session import cached, local_rows, map_concurrently
 from eventweir.sources.files import scratch_folder
 from eventweir.sources.lake import BRONZE, SILVER, Lake
 from eventweir.sources.warehouse import Transaction, open_tables
-from eventweir.tables import CURATED_TABLES, DATASETS, FEATURES, LABELS, LANDING_TABLES, TRAINING_RECORDS, Dataset
+from eventweir.tables import CURATED_TABLES, DATASETS, LABELS, LANDING_TABLES, TRAINING_RECORDS, Dataset
 
 log = logging.getLogger(__name__)
 
@@ -157,5 +157,5 @@ def unmatched_entities(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("loaded_at").alias("waiting_since"),
         )
         .where("labels IN (0, n_rows)")
-        .selectExpr("entity_id", f"IF(labels = 0, 'label', '{FEATURES.name}') AS waiting_for", "n_rows", "waiting_since")
+        .selectExpr("entity_id", "IF(labels = 0, 'label', 'features') AS waiting_for", "n_rows", "waiting_since")
     )

@@ -71,7 +71,8 @@ def _earliest_pairs(where: str = "true") -> str:
     FROM (FROM curated_features WHERE {where}
         QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY event_timestamp, event_id) = 1) f
     JOIN (FROM curated_labels WHERE {where}
-        QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY label_timestamp, event_id) = 1) l USING (entity_id))"""
+        QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY label_timestamp, event_id) = 1) l
+    USING (entity_id))"""
 
 
 GOLD_RECORDS = f"SELECT * EXCLUDE (v), {columns()} FROM {_earliest_pairs()}"

@@ -14,7 +14,7 @@ from eventweir.functions.features import feature_columns, is_complete
 from eventweir.functions.times import time_literal
 from eventweir.operators import training_sets
 from eventweir.plans import training
-from eventweir.plans.training import TrainingSettings
+from eventweir.plans.training import DEFAULT_SETTINGS, TrainingSettings
 from eventweir.queries.workspace import EXPORT_TIME, read
 from eventweir.session import local_rows
 from eventweir.sources import files
@@ -34,7 +34,7 @@ def label_spine_newest(
     return newest.select("label_event_id", "recency", "entity_id", "event_timestamp", "target")
 
 
-def training_frame(spark: SparkSession, data_dir: str, *, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def training_frame(spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Write the leak-free training table, every label with its complete point-in-time features, and read it."""
     readings, labels = map(open_tables(spark, data_dir).read, CURATED_TABLES)
     folder = files.scratch_folder(spark, "frame")
@@ -91,7 +91,7 @@ def dataset_gate(
     )
 
 
-def stratified_split(spark: SparkSession, data_dir: str, *, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def stratified_split(spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Write the train, validation and test sets of the training frame, and show which row went where."""
     split = training.split_frame(training_frame(spark, data_dir, settings=settings), settings)
     written = training.write_split(split, files.scratch_folder(spark, "split"))

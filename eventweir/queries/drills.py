@@ -111,7 +111,8 @@ def overlapping_curation_runs(
 
     audits = stack([*(audit(table, "event_id") for table in CURATED_TABLES), audit(TRAINING_RECORDS, "entity_id")])
     watermarks = {f"{dataset.name}_watermark": time_literal(mark) for dataset, mark in read_watermarks(tables).items()}
-    findings = {"duplicate_rows": F.expr("total_rows - distinct_keys"), "committed_runs": F.lit(statuses.count(SUCCESS))}
+    committed = statuses.count(SUCCESS)
+    findings = {"duplicate_rows": F.expr("total_rows - distinct_keys"), "committed_runs": F.lit(committed)}
     return audits.withColumns({**findings, **watermarks})
 
 

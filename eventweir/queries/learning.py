@@ -21,7 +21,7 @@ from eventweir.operators import training_sets
 from eventweir.operators.classification import EMPTY_EVALUATION, EVALUATION_DDL, predicted_class
 from eventweir.plans import training
 from eventweir.plans.staged_training import StagedTraining
-from eventweir.plans.training import TrainingSettings
+from eventweir.plans.training import DEFAULT_SETTINGS, TrainingSettings
 from eventweir.queries.datasets import PINNED_TIME
 from eventweir.queries.workspace import scratch_warehouse
 from eventweir.session import local_rows, run_concurrently
@@ -31,7 +31,6 @@ from eventweir.tables import CURATED_TABLES, DATASETS, MODEL_VERSIONS, RUN_METRI
 
 log = logging.getLogger(__name__)
 
-DEFAULT_SETTINGS = TrainingSettings()
 TOP_FEATURES = 15
 
 
@@ -45,7 +44,9 @@ def training_job(spark: SparkSession, data_dir: str, *, settings: TrainingSettin
     )
 
 
-def staged_training_job(spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def staged_training_job(
+    spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Run the six training stages. The status is `rejected` if the dataset gate stops them before any fitting."""
     warehouse = scratch_warehouse(spark, data_dir, *CURATED_TABLES, MODEL_VERSIONS)
     stages = StagedTraining(warehouse, f"{warehouse.root}/stages", settings)
@@ -65,7 +66,9 @@ def staged_training_job(spark: SparkSession, data_dir: str, *, settings: Trainin
     )
 
 
-def tree_fit_and_score(spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def tree_fit_and_score(
+    spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Fit a tree, save it, and score every row of the training frame with the copy that is loaded back."""
     warehouse = scratch_warehouse(spark, data_dir, *CURATED_TABLES)
     data = training.prepare_from(warehouse.snapshot(), settings)
@@ -113,7 +116,9 @@ def tree_depth_comparison(
     )
 
 
-def retrain_and_promote(spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Train a new candidate and make it champion only if its logged metrics meet the promotion criteria."""
     warehouse = scratch_warehouse(spark, data_dir, *CURATED_TABLES, MODEL_VERSIONS, RUN_METRICS)
     result = training.train(warehouse, settings)
@@ -134,7 +139,8 @@ def pinned_retraining(spark: SparkSession, data_dir: str, *, as_of: datetime = P
     """
     warehouse = scratch_warehouse(spark, data_dir, *CURATED_TABLES)
     tables = warehouse.snapshot()
-    then = (tables.read(dataset.curated).where(F.col(dataset.time_column) <= time_literal(as_of)) for dataset in DATASETS)
+    pin = time_literal(as_of)
+    then = (tables.read(dataset.curated).where(F.col(dataset.time_column) <= pin) for dataset in DATASETS)
     first = training.prepare(*then, TrainingSettings(as_of=as_of))
     logged = TrainingSettings.from_json(training.start_run(warehouse, first).logged("settings"))
     reordered = [tables.read(table).repartition("event_id") for table in CURATED_TABLES]

@@ -2,7 +2,9 @@
 
 from eventweir.queries.common_sql import CONFUSION, LOG_LOSS, ROC_AUC, TRAINING_FRAME, mid_rank, tree_walks
 
-_WALKS = tree_walks("SELECT event_id AS id, model_name, version, v FROM frame, (SELECT DISTINCT model_name, version FROM held)")
+_WALKS = tree_walks(
+    "SELECT event_id AS id, model_name, version, v FROM frame, (SELECT DISTINCT model_name, version FROM held)"
+)
 
 ALIASED_MODEL_METRICS = f"""
 WITH frame AS MATERIALIZED {TRAINING_FRAME}, held AS MATERIALIZED (

@@ -13,7 +13,7 @@ from eventweir.operators.skew import spread
 from eventweir.queries.workspace import both_datasets, read
 from eventweir.sources import files
 from eventweir.sources.topics import ARRIVAL_ORDER
-from eventweir.sources.warehouse import open_tables
+from eventweir.sources.warehouse import Snapshot, open_tables
 from eventweir.tables import (
     CURATED_TABLES,
     DATASETS,
@@ -93,9 +93,8 @@ def duplicate_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "broker_timestamp",
         "unhex(sha2(payload, 256)) AS digest",
     )
-    landed = (tables.read(dataset.landing).selectExpr(f"'{dataset.topic}' AS topic", "event_id") for dataset in DATASETS)
     return (
-        stack([messages.distinct(), *landed])
+        stack([messages.distinct(), _landed_by_topic(tables).select("topic", "event_id")])
         .groupBy("topic", "event_id")
         .agg(
             F.count("digest").alias("messages"),
@@ -117,21 +116,18 @@ def landing_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
         kept = first_per_key(identified, ["event_id"], LANDING_ORDER, F.expr("count(*) - 1 AS skipped_rows"))
         return files.write_parquet(kept, f"{folder}/{dataset.landing.name}.parquet").rows
 
+    origin = ("kafka_partition", "kafka_offset", "ingested_at")
     return both_datasets(spark, keep_first).select(
-        "dataset", "event_id", "entity_id", "event_time", "kafka_partition", "kafka_offset", "ingested_at", "skipped_rows"
+        "dataset", "event_id", "entity_id", "event_time", *origin, "skipped_rows"
     )
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many offsets the ingest is behind the end of each partition, and of each topic."""
     tables = open_tables(spark, data_dir)
-    position = ("kafka_partition", "kafka_offset")
     waiting = tables.read(TOPIC_MESSAGES).where(F.col("topic").isin([dataset.topic for dataset in DATASETS]))
-    offsets = [waiting.selectExpr("topic", *position, "false AS landed")]
-    for dataset in DATASETS:
-        offsets.append(tables.read(dataset.landing).selectExpr(f"'{dataset.topic}' AS topic", *position, "true AS landed"))
     return (
-        stack(offsets)
+        stack([waiting, _landed_by_topic(tables).withColumn("landed", F.lit(True))])
         .groupBy("topic", "kafka_partition")
         .agg(
             F.expr("coalesce(max(kafka_offset) FILTER (WHERE landed) + 1, min(kafka_offset)) AS next_offset"),
@@ -188,3 +184,7 @@ def ingest_batch_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame
 def _validated(spark: SparkSession, data_dir: str, dataset: Dataset, members: tuple[str, ...]) -> DataFrame:
     checked = wire.check_messages(spread(read(spark, data_dir, TOPIC_MESSAGES)), [dataset])
     return checked.select("kafka_partition", "kafka_offset", "status", "error_count", *members).distinct()
+
+
+def _landed_by_topic(tables: Snapshot) -> DataFrame:
+    return stack(tables.read(dataset.landing).withColumn("topic", F.lit(dataset.topic)) for dataset in DATASETS)

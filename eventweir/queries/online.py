@@ -56,7 +56,9 @@ def materialize_plan(
     return windows.selectExpr("chunk_rows", "plan = 1 AS resumed", *_WINDOW_COLUMNS)
 
 
-def materialize_run_windows(spark: SparkSession, data_dir: str, *, window_sizes: Sequence[int] = WINDOW_SIZES) -> DataFrame:
+def materialize_run_windows(
+    spark: SparkSession, data_dir: str, *, window_sizes: Sequence[int] = WINDOW_SIZES
+) -> DataFrame:
     """Row-balanced time windows over the readings that each curation run inserted."""
     times = read(spark, data_dir, CURATED_FEATURES).selectExpr("source_run_id", "event_timestamp AS time")
     end = F.max("time") + interval(MICROSECOND)

@@ -46,7 +46,8 @@ RUN_WINDOWS = _windows(
 )
 
 MERGED_STORE = f"""
-SELECT entity_id, CASE WHEN stored.event_id IS NULL THEN 'inserted' WHEN stored.event_id != merged.event_id THEN 'replaced'
+SELECT entity_id,
+    CASE WHEN stored.event_id IS NULL THEN 'inserted' WHEN stored.event_id != merged.event_id THEN 'replaced'
         WHEN entity_id IN (SELECT entity_id FROM curated_features WHERE loaded_at > TIMESTAMP '2025-03-06') THEN 'kept'
         ELSE 'untouched' END AS outcome,
     merged.event_id, merged.event_timestamp, {columns("merged.v", "FLOAT")}

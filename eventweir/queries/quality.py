@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.expressions import ratio
-from eventweir.functions.features import FEATURE_NAMES, declared_names, feature_vector, is_complete
+from eventweir.functions.features import FEATURE_NAMES, feature_vector
 from eventweir.functions.times import EPOCH, closing_time
 from eventweir.operators import rules
 from eventweir.operators.events import events_of, with_vector
@@ -150,28 +150,25 @@ def landing_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feature is absent, null or NaN in the landed and in the curated readings."""
     tables = open_tables(spark, data_dir)
-    profiled = (FEATURES.landing, FEATURES.curated)
-    readings = stack(with_vector(tables.read(table)).withColumn("table_name", F.lit(table.name)) for table in profiled)
-    # Rows are first counted by their pattern of gaps, one letter per feature; nearly all share the empty one.
-    letter = """CASE WHEN isnan(value) THEN 'n' WHEN value IS NOT NULL THEN '.'
-        WHEN map_contains_key(features, name) THEN '0' ELSE '-' END"""
-    gaps = F.when(is_complete(), "").otherwise(F.expr(f"array_join(zip_with(names, vector, (name, value) -> {letter}), '')"))
-    patterns = readings.withColumn("names", declared_names()).groupBy("table_name", gaps.alias("gaps")).count()
-    even_if_empty = local_rows(
-        spark, ({"table_name": table.name, "count": 0} for table in profiled), "table_name string, count bigint"
+    gaps = (
+        f"""struct('{name}' AS feature, count(*) AS n_rows,
+            count_if(vector[{position}] IS NULL AND NOT map_contains_key(features, '{name}')) AS absent_rows,
+            count(vector[{position}]) AS with_value, count_if(isnan(vector[{position}])) AS nan_rows)"""
+        for position, name in enumerate(FEATURE_NAMES)
     )
-    return (
-        stack([patterns, even_if_empty])
-        .select("*", F.posexplode(F.lit(list(FEATURE_NAMES))).alias("position", "feature"))
-        .withColumn("gap", F.expr("substr(gaps, position + 1, 1)"))
-        .groupBy("table_name", "feature")
-        .agg(
-            F.expr("sum(count) AS n_rows"),
-            F.expr("sum(IF(gap = '-', count, 0)) AS absent_rows"),
-            F.expr("sum(IF(gap = '0', count, 0)) AS null_rows"),
-            F.expr("sum(IF(gap = 'n', count, 0)) AS nan_rows"),
-        )
-        .withColumn("missing_fraction", ratio(F.expr("absent_rows + null_rows + nan_rows"), "n_rows"))
+    profile = F.expr(f"array({', '.join(gaps)}) AS profile")
+    profiles = stack(
+        with_vector(tables.read(table)).agg(F.lit(table.name).alias("table_name"), profile)
+        for table in (FEATURES.landing, FEATURES.curated)
+    )
+    return profiles.select("table_name", F.inline("profile")).select(
+        "table_name",
+        "feature",
+        "n_rows",
+        "absent_rows",
+        F.expr("n_rows - with_value - absent_rows AS null_rows"),
+        "nan_rows",
+        ratio(F.expr("n_rows - with_value + nan_rows"), "n_rows").alias("missing_fraction"),
     )
 
 

@@ -69,7 +69,8 @@ runs AS (
         ) GROUP BY bound, watermark
     )
 )
-SELECT upper_bound, status, watermark_before, watermark_after, feature_rows, invalid_features, label_rows, invalid_labels
+SELECT upper_bound, status, watermark_before, watermark_after,
+    feature_rows, invalid_features, label_rows, invalid_labels
 FROM runs WHERE status IS NOT NULL
 """
 

@@ -9,7 +9,7 @@ from eventweir.feature_view import READINGS
 from eventweir.functions.expressions import constant, ratio, sorted_list
 from eventweir.functions.features import declared_names, missing_names, unexpected_names
 from eventweir.models import promotion
-from eventweir.models.promotion import Criteria
+from eventweir.models.promotion import DEFAULT_CRITERIA, Criteria
 from eventweir.models.registry import VERSION_NUMBER, resolve_aliases
 from eventweir.models.tracking import LOGGED_METRICS, current_metric_columns, current_metric_maps
 from eventweir.operators.keyed import last_per_key
@@ -30,7 +30,7 @@ _TREE_DEPTH = """aggregate(nodes, named_struct('level', array(0), 'depth', -1),
     walk -> walk.depth)"""
 
 
-def model_promotion_job(spark: SparkSession, data_dir: str, *, criteria: Criteria = Criteria()) -> DataFrame:
+def model_promotion_job(spark: SparkSession, data_dir: str, *, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
     """Apply the pending promotion requests in order, and show each one's outcome and the champion around it."""
     warehouse = scratch_warehouse(spark, data_dir, PROMOTION_REQUESTS, MODEL_VERSIONS, RUN_METRICS)
     decisions = promotion.apply_requests(warehouse, warehouse.read(PROMOTION_REQUESTS), criteria)
@@ -56,7 +56,7 @@ def recent_promotions(spark: SparkSession, data_dir: str, *, count: int = 10) ->
     return top_rows(audit, promotion.REQUEST_ORDER, count, into="recency")
 
 
-def promotion_decisions(spark: SparkSession, data_dir: str, *, criteria: Criteria = Criteria()) -> DataFrame:
+def promotion_decisions(spark: SparkSession, data_dir: str, *, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
     """Whether each registered version would be promoted over its model's current champion, and why."""
     tables = open_tables(spark, data_dir)
     known = promotion.standings(tables.read(MODEL_VERSIONS), tables.read(RUN_METRICS))
@@ -98,7 +98,8 @@ def reproducibility_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "tags['dataset_fingerprint'] AS dataset_fingerprint",
         "sort_array(map_entries(params)) AS settings",
     )
-    alike = Window.partitionBy("model_name", "dataset_fingerprint", "settings").orderBy(F.expr(VERSION_NUMBER), "version")
+    lowest_first = F.expr(VERSION_NUMBER), "version"
+    alike = Window.partitionBy("model_name", "dataset_fingerprint", "settings").orderBy(*lowest_first)
     agreement = "map_zip_with(metrics, baseline.metrics, (name, own, first) -> own <=> first)"
     return (
         versions.dropna(subset=["run_id", "dataset_fingerprint"])

@@ -24,7 +24,8 @@ _DECIDED = f"""(WITH RECURSIVE measured AS MATERIALIZED {_MEASURED}, queue AS MA
     LEFT JOIN (FROM measured WHERE list_contains(aliases, 'champion')) USING (model_name)
     UNION ALL
     SELECT model_name, turn + 1, IF(wins, version, champion), IF(wins, coalesce(test_accuracy, 0), accuracy)
-    FROM (SELECT *, version IS NOT NULL AND (forced OR {_PASSES}) AS wins FROM reigns JOIN queue USING (model_name, turn))
+    FROM (SELECT *, version IS NOT NULL AND (forced OR {_PASSES}) AS wins
+        FROM reigns JOIN queue USING (model_name, turn))
 )
 SELECT *, CASE WHEN version IS NULL THEN 'unknown_version' WHEN {_PASSES} THEN 'approved'
     WHEN forced THEN 'forced' ELSE 'rejected' END AS outcome
@@ -62,7 +63,8 @@ LEFT JOIN {_MEASURED} m ON a.model_name = m.model_name AND list_contains(aliases
 """
 
 METRICS_BY_RUN = f"""
-SELECT run_id, model_name, version, params['max_depth'] AS max_depth, tags['dataset_fingerprint'] AS dataset_fingerprint,
+SELECT run_id, model_name, version,
+    params['max_depth'] AS max_depth, tags['dataset_fingerprint'] AS dataset_fingerprint,
     {", ".join(f"max(metric_value) FILTER (metric_name = '{name}') AS {name}" for name in LOGGED_METRICS)}
 FROM {_CURRENT} LEFT JOIN (FROM model_versions
     QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY version::HUGEINT DESC, model_name DESC) = 1) USING (run_id)
@@ -78,7 +80,8 @@ compared AS (
     WINDOW alike AS (
         PARTITION BY model_name, tags['dataset_fingerprint'], list_sort(map_entries(params)) ORDER BY version::HUGEINT)
 )
-SELECT model_name, version, baseline_version, dataset_fingerprint, differing_metrics, differing_metrics = 0 AS reproduced
+SELECT model_name, version, baseline_version, dataset_fingerprint,
+    differing_metrics, differing_metrics = 0 AS reproduced
 FROM compared, LATERAL (
     SELECT count(DISTINCT metric_name)::INT AS differing_metrics
     FROM (SELECT metric_name FROM quality WHERE quality.run_id IN (compared.run_id, baseline_run)
@@ -89,7 +92,7 @@ WHERE version != baseline_version
 SIGNATURE_CHECK = f"""
 SELECT model_name, version, coalesce(array_to_string({MISSING_NAMES}, ','), '') AS missing,
     coalesce(array_to_string({UNEXPECTED_NAMES}, ','), '') AS unexpected,
-    coalesce(array_to_string(list_sort([name FOR name IN {NAMES} IF list_contains(mistyped, name)]), ','), '') AS wrong_type,
+    coalesce(array_to_string(list_sort(list_intersect({NAMES}, mistyped)), ','), '') AS wrong_type,
     signature IS NOT DISTINCT FROM [{{'name': name, 'type': 'float'}} FOR name IN {NAMES}] AS compatible
 FROM (SELECT *, list_distinct([entry.name FOR entry IN signature]) AS names,
     [entry.name FOR entry IN signature IF entry.type IS DISTINCT FROM 'float'] AS mistyped FROM model_versions)
@@ -105,10 +108,12 @@ WITH RECURSIVE tree AS (
     SELECT model_name, version, unnest([left_id, right_id]), depth + 1
     FROM levels JOIN tree USING (model_name, version, node_id) WHERE feature IS NOT NULL
 ), shapes AS (
-    SELECT model_name, version, max(depth) AS tree_depth, ((count(*) + 1) // 2)::INT AS n_leaves FROM levels GROUP BY ALL
+    SELECT model_name, version, max(depth) AS tree_depth, ((count(*) + 1) // 2)::INT AS n_leaves
+    FROM levels GROUP BY ALL
 ), gains AS (
     SELECT p.model_name, p.version, p.feature, sum(p.impurity / 2 - c.impurity) AS decrease, count(*) // 2 AS splits
-    FROM tree p JOIN tree c ON p.model_name = c.model_name AND p.version = c.version AND c.node_id IN (p.left_id, p.right_id)
+    FROM tree p JOIN tree c
+        ON p.model_name = c.model_name AND p.version = c.version AND c.node_id IN (p.left_id, p.right_id)
     GROUP BY ALL
 )
 SELECT model_name, version, feature,

@@ -14,13 +14,15 @@ from eventweir.queries.common_sql import (
 
 _CHAMPION_WALKS = served_walks("requests WHERE servable", "request_id", holder("champion"))
 _PREDICTION_ID = "md5(request_id || ':' || version || ':signal_tree') AS prediction_id"
-_SCORE = f"""version AS model_version, CASE WHEN version IS NOT NULL THEN {holder("champion", "run_id")} END AS model_run_id,
+_SCORE = f"""version AS model_version,
+    CASE WHEN version IS NOT NULL THEN {holder("champion", "run_id")} END AS model_run_id,
     probability, prediction"""
 
 RAW_ANSWERS = f"""
 WITH requests AS MATERIALIZED {RAW_REQUESTS}
 SELECT request_id, CASE WHEN NOT servable THEN 'invalid' WHEN version IS NULL THEN 'error' ELSE 'ok' END AS outcome,
-    {_PREDICTION_ID}, CASE WHEN version IS NOT NULL THEN json_extract_string(doc, '$.entity_id') END AS entity_id, {_SCORE}
+    {_PREDICTION_ID}, CASE WHEN version IS NOT NULL THEN json_extract_string(doc, '$.entity_id') END AS entity_id,
+    {_SCORE}
 FROM requests LEFT JOIN {_CHAMPION_WALKS} ON id = request_id
 """
 
@@ -34,7 +36,8 @@ FROM requests LEFT JOIN {_CHAMPION_WALKS} ON id = request_id
 
 REJECTED_REQUESTS = f"""
 SELECT request_id, CASE WHEN body IS NULL THEN 'empty_body' WHEN doc IS NULL THEN 'invalid_json'
-        WHEN list_sort(names) != list_sort({NAMES}) THEN 'wrong_feature_names' ELSE 'schema_validation_failed' END AS reason,
+        WHEN list_sort(names) != list_sort({NAMES}) THEN 'wrong_feature_names'
+        ELSE 'schema_validation_failed' END AS reason,
     CASE reason WHEN 'wrong_feature_names' THEN coalesce(array_to_string({MISSING_NAMES}, ','), '') END AS missing,
     CASE reason WHEN 'wrong_feature_names' THEN coalesce(array_to_string({UNEXPECTED_NAMES}, ','), '') END AS unexpected
 FROM {RAW_REQUESTS} WHERE NOT servable
@@ -52,8 +55,8 @@ LEFT JOIN {served_walks("online", "entity_id", holder("candidate"))} candidate O
 """
 
 PREDICTION_EVENTS = """
-SELECT 'predictions.v1' AS topic, IF(entity_id != '', entity_id, prediction_id) AS message_key, prediction_id, entity_id,
-    source, model_name, model_version, model_run_id, prediction, probability, created_at AS predicted_at,
+SELECT 'predictions.v1' AS topic, IF(entity_id != '', entity_id, prediction_id) AS message_key, prediction_id,
+    entity_id, source, model_name, model_version, model_run_id, prediction, probability, created_at AS predicted_at,
     '1.0.0' AS schema_version, trace_id
 FROM served_predictions
 """

@@ -118,4 +118,5 @@ def _with_targets(tables: Snapshot, *columns: str) -> DataFrame:
     """Each prediction with the `target` of its entity's newest label, null if there is none."""
     labels = tables.read(CURATED_LABELS).select("entity_id", "label_timestamp", "event_id", "target")
     targets = last_per_key(labels, ["entity_id"], ["label_timestamp", "event_id"]).select("entity_id", "target")
-    return lookup_join(tables.read(SERVED_PREDICTIONS).selectExpr("entity_id", *_MODEL, *columns), targets, ["entity_id"])
+    predictions = tables.read(SERVED_PREDICTIONS).selectExpr("entity_id", *_MODEL, *columns)
+    return lookup_join(predictions, targets, ["entity_id"])

@@ -3,7 +3,8 @@
 from eventweir.queries.common_sql import CONFUSION, LOG_LOSS, ROC_AUC, mid_rank
 
 _WITH_TARGETS = """(FROM served_predictions LEFT JOIN (SELECT entity_id, target FROM curated_labels
-    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY label_timestamp DESC, event_id DESC) = 1) USING (entity_id))"""
+    QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY label_timestamp DESC, event_id DESC) = 1
+) USING (entity_id))"""
 
 PREDICTIONS_PER_VERSION = """
 SELECT model_name, model_version, count(*) AS predictions, round(avg(latency_ms), 2) AS avg_latency_ms,
@@ -23,7 +24,8 @@ GROUP BY model_name, model_version
 LATENCY_HISTOGRAM = """
 SELECT source, upper_bound_ms, count(*) FILTER (latency_ms <= upper_bound_ms::DOUBLE) AS predictions,
     quantile_cont(latency_ms, 0.5) AS p50_ms, quantile_cont(latency_ms, 0.95) AS p95_ms
-FROM served_predictions, unnest(['5', '10', '25', '50', '100', '250', '500', '1000', '2500', '+Inf']) bounds(upper_bound_ms)
+FROM served_predictions,
+    unnest(['5', '10', '25', '50', '100', '250', '500', '1000', '2500', '+Inf']) bounds(upper_bound_ms)
 GROUP BY ALL
 """
 

@@ -39,11 +39,14 @@ FROM {MESSAGE_OUTCOMES} GROUP BY ALL
 """
 
 # Deduplication may keep any one of the messages that share a topic and event id.
-VALID_MESSAGES = f"SELECT topic, event_id, entity_id, kafka_partition, kafka_offset FROM {MESSAGES} WHERE status = 'valid'"
+VALID_MESSAGES = f"""
+SELECT topic, event_id, entity_id, kafka_partition, kafka_offset FROM {MESSAGES} WHERE status = 'valid'
+"""
 
 STREAMED_RECORDS = f"""
 WITH counted AS (
-    FROM {MESSAGES} WHERE status = 'valid' QUALIFY row_number() OVER (PARTITION BY topic, event_id ORDER BY {ARRIVAL}) = 1
+    FROM {MESSAGES} WHERE status = 'valid'
+    QUALIFY row_number() OVER (PARTITION BY topic, event_id ORDER BY {ARRIVAL}) = 1
 ), firsts AS MATERIALIZED (
     FROM counted QUALIFY row_number() OVER (PARTITION BY topic, entity_id ORDER BY {ARRIVAL}) = 1
 )
@@ -54,7 +57,8 @@ FROM firsts f JOIN firsts l USING (entity_id) WHERE f.topic = 'features.v1' AND
 """
 
 LABELLED_READINGS = """
-SELECT l.event_id AS label_event_id, l.entity_id, label_timestamp, target, f.event_id AS feature_event_id, event_timestamp
+SELECT l.event_id AS label_event_id, l.entity_id, label_timestamp, target,
+    f.event_id AS feature_event_id, event_timestamp
 FROM curated_labels l JOIN curated_features f ON l.entity_id = f.entity_id
     AND event_timestamp BETWEEN label_timestamp - INTERVAL 1 HOUR AND label_timestamp
     AND f.loaded_at BETWEEN l.loaded_at - INTERVAL 24 HOURS AND l.loaded_at + INTERVAL 24 HOURS

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cache
+from threading import Lock
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -18,19 +19,19 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # These make jobs faster or quieter; no result depends on them.
-DEFAULT_SETTINGS = {
+SPARK_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults, overridden by `settings`."""
-    builder = SparkSession.builder.appName("eventweir").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("eventweir").config(map={**SPARK_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -68,10 +69,22 @@ def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any
     return map_concurrently(spark, lambda step: step(), steps)
 
 
+@contextmanager
+def unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a short block, unless the session has chosen one itself."""
+    with _SETTINGS_LOCK, ExitStack() as restore:
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+            restore.callback(spark.conf.unset, key)
+        yield
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. The lineage stays, so lost blocks are recomputed."""
-    rows.persist()
+    # Without this, a small batch keeps all its shuffle partitions and is written as that many tiny files.
+    with unless_set(rows.sparkSession, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true"):
+        rows.persist()
     try:
         yield rows
     finally:

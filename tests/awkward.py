@@ -100,7 +100,8 @@ class AwkwardTables:
     def _payload(self, event: Row) -> str | None:
         name = self._pick(*event)
         wrong = self._pick(None, 5, "", "1", [], {}, {"M_BB": None}, build.features(m_bb="x", m_jj=[]), "é" * 65)
-        changed = [{**event, name: wrong}, {**event, name.upper(): 1}, {key: event[key] for key in event if key != name}]
+        lacking = {key: value for key, value in event.items() if key != name}
+        changed = [{**event, name: wrong}, {**event, name.upper(): 1}, lacking]
         text = json.dumps(self._rarely(0.25, event, *changed), ensure_ascii=self._pick(True, False))
         return self._rarely(0.1, text, None, "", text[:-1], f"{text} x", f"[{text}]", "null")
 

@@ -64,7 +64,8 @@ def test_a_run_fills_every_zone_under_the_keys_that_its_record_gives(spark, ware
         ("known", "b", "earlier", 28),
         ("new", "a", "manual__01:00+00:00", 28),
     ]
-    assert values(online_store.as_columns(online_store.read_store(warehouse.snapshot())), "event_id", "m_bb") == [("new", 2.5)]
+    online = online_store.as_columns(online_store.read_store(warehouse.snapshot()))
+    assert values(online, "event_id", "m_bb") == [("new", 2.5)]
     keys = lake_object_keys(spark, warehouse.root).first()
     assert keys.features_key == "features/dt=2025-03-11/run_id=manual__01_00_00_00.parquet"
     for zone in ("bronze", "silver"):
@@ -88,7 +89,7 @@ def test_the_gate_holds_a_bad_batch_back_until_a_wider_window_is_exactly_at_the_
     assert values(warehouse.read(RUN_RECORDS), "run_id", "status") == [("first", "failed"), ("second", "success")]
 
 
-def test_a_run_that_dies_before_its_commit_shows_nothing_and_its_restart_adds_no_duplicates(warehouse_with, monkeypatch):
+def test_a_run_that_dies_before_its_commit_shows_nothing_and_can_be_restarted(warehouse_with, monkeypatch):
     warehouse = warehouse_with(landing_features=[reading("f")], landing_labels=[label("l")])
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
         patched.setattr(curation, "add_records", fail)
@@ -100,7 +101,8 @@ def test_a_run_that_dies_before_its_commit_shows_nothing_and_its_restart_adds_no
     run(warehouse, "only", 1)
     assert [warehouse.read(table).count() for table in (*CURATED_TABLES, TRAINING_RECORDS)] == [1, 1, 1]
     assert len(list(lake(warehouse).glob("silver/**/part-*"))) == silver_files
-    assert values(warehouse.read(RUN_RECORDS), "status", "error_message") == [("success", "RuntimeError: made up for the test")]
+    (record,) = warehouse.read(RUN_RECORDS).collect()
+    assert (record.status, record.error_message) == ("success", "RuntimeError: made up for the test")
 
 
 def test_a_run_that_dies_after_its_commit_only_makes_up_for_gold(spark, warehouse_with, monkeypatch):
@@ -112,7 +114,8 @@ def test_a_run_that_dies_after_its_commit_only_makes_up_for_gold(spark, warehous
 
     record = run(warehouse, "only", 2)
     assert watermarks(warehouse) == {hour(1)}
-    assert (record["status"], record["training_records_new"], warehouse.read(CURATED_FEATURES).count()) == ("success", 1, 1)
+    assert (record["status"], record["training_records_new"]) == ("success", 1)
+    assert warehouse.read(CURATED_FEATURES).count() == 1
     assert set(lake(warehouse).glob("bronze/**/part-*")) == bronze_files
     assert spark.read.parquet(str(lake(warehouse) / "gold/training")).count() == 1
 
@@ -171,7 +174,8 @@ def test_an_adopted_history_gives_each_dataset_its_watermark_and_continues_the_l
         landing_labels=[label("l")],
     )
     record = run(warehouse, "new", 2)
-    assert (record["extracted_features"], record["extracted_labels"], watermarks(warehouse)) == (0, 1, {hour(5), hour(2)})
+    assert (record["extracted_features"], record["extracted_labels"]) == (0, 1)
+    assert watermarks(warehouse) == {hour(5), hour(2)}
     assert values(warehouse.read(RUN_UPDATES), "write_id") == [41, 42]
     assert values(warehouse.read(RUN_RECORDS), "run_id") == ["new", "old"]
 

@@ -34,7 +34,8 @@ def assert_quantiles(found: list, shares: list[float], ordered: list, error: flo
 
 
 def test_daily_profile(spark, folder):
-    exact = f"""SELECT dataset, coalesce(day::VARCHAR, 'all'), count(*), count(DISTINCT entity_id), count(DISTINCT event_id)
+    exact = f"""SELECT dataset, coalesce(day::VARCHAR, 'all'),
+            count(*), count(DISTINCT entity_id), count(DISTINCT event_id)
         FROM (SELECT *, ingested_at::DATE AS day FROM {LANDED}) GROUP BY dataset, ROLLUP (day)"""
     found = sorted(estimates.approx_daily_profile(spark, folder).collect())
     for row, expected in zip(found, sorted(run_sql(exact, folder)[1]), strict=True):
@@ -46,7 +47,8 @@ def test_repeating_rows_in_another_order_does_not_change_the_distinct_counts(spa
     source = f"'{folder}/landing_labels.parquet'"
     repeated = f"FROM (FROM {source} UNION ALL FROM {source}) ORDER BY md5(event_id)"
     duckdb.sql(repeated).write_parquet(f"{write_export(tmp_path)}/landing_labels.parquet")
-    profiles = (estimates.approx_daily_profile(spark, path).where("dataset = 'labels'") for path in (folder, str(tmp_path)))
+    exports = folder, str(tmp_path)
+    profiles = (estimates.approx_daily_profile(spark, export).where("dataset = 'labels'") for export in exports)
     once, twice = (values(profile, "period", "entities", "event_ids") for profile in profiles)
     assert once == twice
 

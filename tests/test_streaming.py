@@ -88,11 +88,13 @@ def test_ingest_handles_each_message_once_across_batches_redelivery_and_a_stop(w
     first = [message(5, feature_event("x", "first")), message(6, garbage), message(7, feature_event("landed", "other"))]
     feed.add(*first, *first)
     job.drain()
-    feed.add(*first, message(8, feature_event("x", "second")), message(2, feature_event("gap")), message(8, label_event("x")))
+    later = [message(8, feature_event("x", "second")), message(2, feature_event("gap")), message(8, label_event("x"))]
+    feed.add(*first, *later)
     drain_with_a_stop(job, batch_id=1)
 
     tables = warehouse.snapshot()
-    assert values(tables.read(LANDING_FEATURES), "event_id", "entity_id") == [("gap", "a"), ("landed", "a"), ("x", "first")]
+    landed = values(tables.read(LANDING_FEATURES), "event_id", "entity_id")
+    assert landed == [("gap", "a"), ("landed", "a"), ("x", "first")]
     assert values(tables.read(LANDING_LABELS), "event_id", "ingested_at") == [("x", NOW)]
     assert values(ingest.read_dead_letters(tables), "dlq_topic", "reason", "raw_value_base64", "failed_at") == [
         ("features.dlq", "invalid_json", base64.b64encode(garbage).decode(), NOW)
@@ -152,7 +154,8 @@ def test_dedup_remembers_an_id_across_a_stop_and_forgets_it_after_the_horizon(wa
 
 def test_dedup_emits_one_valid_message_per_event_of_the_sample(spark, data_root):
     folder = str(data_root / "sf0.001")
-    emitted, (_, valid) = streams.stream_dedup_events(spark, folder).collect(), run_sql(streams_sql.VALID_MESSAGES, folder)
+    emitted = streams.stream_dedup_events(spark, folder).collect()
+    _, valid = run_sql(streams_sql.VALID_MESSAGES, folder)
     assert set(emitted) <= set(valid)
     assert sorted(row[:2] for row in emitted) == sorted({row[:2] for row in valid})
 
@@ -160,13 +163,15 @@ def test_dedup_emits_one_valid_message_per_event_of_the_sample(spark, data_root)
 def test_pairing_waits_across_a_stop_and_never_revises(warehouse_with, feed_of):
     warehouse, feed = warehouse_with(), feed_of(TOPIC_MESSAGES)
     job = pairing_job(warehouse, feed.stream)
-    feed.add(message(0, feature_event("f1", "a")), message(1, feature_event("f2", "b")), message(2, label_event("l2", "b")))
+    first = [feature_event("f1", "a"), feature_event("f2", "b"), label_event("l2", "b")]
+    feed.add(*(message(number, event) for number, event in enumerate(first)))
     drain_with_a_stop(job, batch_id=0)
-    reused_id = feature_event("f1", "c")
-    later = [feature_event("f0", "a"), label_event("l1", "a"), label_event("l0", "b"), reused_id, label_event("l3", "c")]
+    reused_id = [feature_event("f1", "c"), label_event("l3", "c")]
+    later = [feature_event("f0", "a"), label_event("l1", "a"), label_event("l0", "b"), *reused_id]
     feed.add(*(message(10**8 + number, event) for number, event in enumerate(later)))
     job.drain()
-    records = values(warehouse.read(STREAMED_RECORDS), "entity_id", "feature_event_id", "label_event_id", "size(features)")
+    columns = "entity_id", "feature_event_id", "label_event_id", "size(features)"
+    records = values(warehouse.read(STREAMED_RECORDS), *columns)
     assert records == [("a", "f1", "l1", 28), ("b", "f2", "l2", 28)]
 
 

@@ -40,12 +40,14 @@ def scored_sample(spark, sample) -> list:
 
 
 def test_a_run_registers_the_next_version_as_candidate_and_leaves_the_champion(spark, warehouse_with):
-    registered = [build.version(9, "champion"), build.version(10, "candidate"), build.version(50, "candidate", model_name="b")]
+    other_model = build.version(50, "candidate", model_name="other")
+    registered = [build.version(9, "champion"), build.version(10, "candidate"), other_model]
     warehouse = warehouse_with(**learnable(800), model_versions=registered)
     result = training.train(warehouse, replace(SMALL_TREE, as_of=hour(699), max_rows=600, git_sha="abc"))
 
     versions = warehouse.read(MODEL_VERSIONS)
-    assert values(versions, "version", "aliases") == [("10", []), ("11", ["candidate"]), ("50", ["candidate"]), ("9", ["champion"])]
+    aliases = dict(values(versions, "version", "aliases"))
+    assert aliases == {"9": ["champion"], "10": [], "11": ["candidate"], "50": ["candidate"]}
     assert load_model(versions, "signal_tree", "candidate", strict_signature=True).tree.nodes == result.tree.nodes
     assert values(warehouse.read(RUN_METRICS), "metric_name") == sorted(LOGGED_METRICS)
     assert (result.dataset.min_event_timestamp, result.dataset.max_event_timestamp) == (hour(100), hour(699))
@@ -82,13 +84,15 @@ def test_a_single_class_gives_one_leaf_and_no_roc_auc(warehouse_with):
 
 def synthetic_frame(spark, rows: int, levels: int):
     drawn = (f"float(pmod(xxhash64(id, '{name}'), {levels}) / {levels}) AS {name}" for name in FEATURE_NAMES)
-    return spark.range(rows).selectExpr("id", *drawn).selectExpr("*", "tinyint(m_bb + m_jj * m_lv + jet1_pt / 3 > 0.9) AS target")
+    frame = spark.range(rows).selectExpr("id", *drawn)
+    return frame.selectExpr("*", "tinyint(m_bb + m_jj * m_lv + jet1_pt / 3 > 0.9) AS target")
 
 
 def test_a_fit_ignores_row_order_and_a_cut_tree_equals_a_shallower_fit(spark):
     frame, settings = synthetic_frame(spark, 30_000, levels=10_000), TreeSettings(max_depth=5)
     deep = fit_tree(frame, 30_000, "id", settings, seed=1)
-    shallow = fit_tree(frame.repartition(3).sortWithinPartitions("m_jj"), 30_000, "id", replace(settings, max_depth=3), seed=1)
+    reordered = frame.repartition(3).sortWithinPartitions("m_jj")
+    shallow = fit_tree(reordered, 30_000, "id", replace(settings, max_depth=3), seed=1)
     assert deep.cut_to(3).nodes == shallow.nodes
     assert deep.depth == 5 and min(node.n_rows for node in deep.nodes) >= settings.min_samples_leaf
 
@@ -163,7 +167,8 @@ def test_the_sample_is_split_whole_and_in_proportion(spark, sample, scored_sampl
     _, frame = run_sql(f"SELECT label_event_id, entity_id, target FROM ({datasets_sql.TRAINING_ROWS})", sample)
     assert values(split, "label_event_id", "entity_id", "target") == sorted(frame)
     sizes, class_sizes = Counter(values(split, "target", "split")), Counter(target for _, _, target in frame)
-    assert all(abs(sizes[target, name] - 0.15 * class_sizes[target]) <= 1 for target in (0, 1) for name in ("validation", "test"))
+    for target, count in class_sizes.items():
+        assert sizes[target, "validation"] == sizes[target, "test"] == pytest.approx(0.15 * count, abs=0.5)
     assert values(split, "label_event_id", "split") == sorted((row.label_event_id, row.split) for row in scored_sample)
 
 
@@ -174,7 +179,8 @@ def test_a_leaf_scores_the_share_of_positives_among_its_train_rows(scored_sample
             train_targets[row.leaf_id].append(row.target)
     assert min(map(len, train_targets.values())) >= 200
     shares = {leaf: np.mean(targets) for leaf, targets in train_targets.items()}
-    assert all(row.probability == shares[row.leaf_id] and row.prediction == (row.probability >= 0.5) for row in scored_sample)
+    assert all(row.probability == shares[row.leaf_id] for row in scored_sample)
+    assert all(row.prediction == (row.probability >= 0.5) for row in scored_sample)
 
 
 def test_reported_metrics_are_those_of_the_scored_rows(spark, sample, scored_sample):
@@ -183,7 +189,7 @@ def test_reported_metrics_are_those_of_the_scored_rows(spark, sample, scored_sam
         cells = Counter((row.target, row.prediction) for row in held_out)
         positives, negatives = (np.array([row.probability for row in held_out if row.target == t]) for t in (1, 0))
         given = np.clip(np.concatenate([positives, 1 - negatives]), 2.0**-52, 1 - 2.0**-52)
-        assert (reported.tn, reported.fp, reported.fn, reported.tp) == (cells[0, 0], cells[0, 1], cells[1, 0], cells[1, 1])
+        assert cells == {(0, 0): reported.tn, (0, 1): reported.fp, (1, 0): reported.fn, (1, 1): reported.tp}
         assert reported.roc_auc == pytest.approx(np.mean(np.sign(positives[:, None] - negatives) + 1) / 2)
         assert reported.log_loss == pytest.approx(-np.log(given).mean())
         assert reported.roc_auc >= 0.70 and reported.frame_rows == len(scored_sample)
@@ -210,7 +216,7 @@ def test_pinned_training_repeats_after_the_tables_have_grown(spark, sample):
 
 
 @pytest.mark.parametrize("champion_accuracy, approved, champion_after", [(0.7, True, "2"), (0.99, False, "1")])
-def test_a_retrained_tree_must_keep_up_with_the_champion(spark, warehouse_with, champion_accuracy, approved, champion_after):
+def test_a_new_tree_must_keep_up_with_the_champion(spark, warehouse_with, champion_accuracy, approved, champion_after):
     logged = build.metrics("run-1", test_accuracy=champion_accuracy)
     warehouse = warehouse_with(**learnable(600), model_versions=[build.version(1, "champion")], run_metrics=logged)
     row = learning.retrain_and_promote(spark, warehouse.root, settings=SMALL_TREE).first()

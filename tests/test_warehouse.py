@@ -96,7 +96,9 @@ def test_compaction_keeps_the_rows_and_cannot_be_committed_twice(warehouse):
 
 def test_an_incremental_read_does_not_list_older_segments(warehouse):
     for number in (1, 2):
-        warehouse.transact(lambda own: own.append_local(LANDING_LABELS, [label(f"l{number}", ingested_at=hour(number))]))
+        transaction = Transaction(warehouse)
+        transaction.append_local(LANDING_LABELS, [label(f"l{number}", ingested_at=hour(number))])
+        transaction.commit()
     newer = warehouse.snapshot().read(LANDING_LABELS, after=hour(1))
     assert (values(newer, "event_id"), len(newer.inputFiles())) == (["l2"], 1)
 

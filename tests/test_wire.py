@@ -108,7 +108,8 @@ def test_times_are_converted_to_utc(spark):
 def test_feature_values_are_exact_and_in_declared_order(spark):
     exact = {name: math.pi * 10.0 ** (index * 9 - 120) for index, name in enumerate(FEATURE_NAMES)}
     backwards = dict(reversed(exact.items()))
-    rows = check(spark, [feature_event(features=f) for f in (exact, backwards, {**backwards, "m_bb": str(exact["m_bb"])})])
+    quoted = {**backwards, "m_bb": str(exact["m_bb"])}
+    rows = check(spark, [feature_event(features=given) for given in (exact, backwards, quoted)])
     assert [row.vector for row in rows] == [list(exact.values())] * 3
 
 
