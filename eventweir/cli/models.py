@@ -43,8 +43,8 @@ def add_commands(add: AddCommand) -> None:
     command.add_argument("requests", help="a Parquet table of requests")
     command.add_argument("--model-name", default=SERVED_MODEL)
     command.add_argument("--alias", default=CHAMPION)
-    command.add_argument("--sources", nargs="+", choices=SOURCES, default=SOURCES)
-    command.add_argument("--allow-signature-drift", action="store_true")
+    command.add_argument("--sources", nargs="+", choices=SOURCES, help="default: all requests")
+    command.add_argument("--lenient", action="store_true", help="go on despite a drifted signature or a missing model")
 
     add("forward", _forward).add_argument("--kafka", metavar="SERVERS", required=True)
 
@@ -86,7 +86,7 @@ def _score(spark: SparkSession, arguments: Arguments) -> int:
         arguments.model_name,
         arguments.alias,
         sources=arguments.sources,
-        strict_signature=not arguments.allow_signature_drift,
+        strict=not arguments.lenient,
     )
     return report(counts)
 

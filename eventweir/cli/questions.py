@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import argparse
 from contextlib import suppress
 from datetime import datetime
 
@@ -15,7 +16,9 @@ from eventweir.sources.warehouse import open_tables
 
 def add_commands(add: AddCommand) -> None:
     query = add("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those listed below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in all_queries().items())
     query.add_argument("keywords", nargs="*", type=_keyword, metavar="KEY=VALUE", help="such as now=2025-03-15")
 
     sql = add("sql", _sql)

@@ -20,7 +20,22 @@ FEATURE_NAMES = (
     "lepton_phi",
     "missing_energy_magnitude",
     "missing_energy_phi",
-    *(f"jet{jet}_{quantity}" for jet in (1, 2, 3, 4) for quantity in ("pt", "eta", "phi", "b_tag")),
+    "jet1_pt",
+    "jet1_eta",
+    "jet1_phi",
+    "jet1_b_tag",
+    "jet2_pt",
+    "jet2_eta",
+    "jet2_phi",
+    "jet2_b_tag",
+    "jet3_pt",
+    "jet3_eta",
+    "jet3_phi",
+    "jet3_b_tag",
+    "jet4_pt",
+    "jet4_eta",
+    "jet4_phi",
+    "jet4_b_tag",
     "m_jj",
     "m_jjj",
     "m_lv",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.times import MICROSECOND, interval, to_micros
 from eventweir.operators.keyed import last_per_key, stack
-from eventweir.operators.skew import HotKeys, find_hot_keys, lookup_join, range_slices, scatter
+from eventweir.operators.skew import HotKeys, find_hot_keys, lookup_join, range_slices, require_same_key_types, scatter
 from eventweir.sources.files import materialize
 
 # History sorts before probes of the same time, which makes "at or before" inclusive.
@@ -38,6 +38,7 @@ def as_of_join(
     Both sides are sorted into one timeline per key, along which the last history row is carried
     forward: one shuffle, and no more rows than went in. The timeline of a hot key is cut into slices.
     """
+    require_same_key_types(probes, history, keys)
     facts = history.where(" AND ".join(f"{name} IS NOT NULL" for name in (*keys, history_time))).select(
         *keys,
         F.col(history_time).alias("_time"),
@@ -51,9 +52,7 @@ def as_of_join(
     if hot is not None:
         timeline, pieces = _sliced_timeline(facts, questions, keys, hot), [*keys, "slice"]
 
-    # Ids tend to share their first bytes. With a hash in front, the sort rarely has to compare them.
-    per_piece = Window.partitionBy(F.xxhash64(*pieces), *pieces)
-    so_far = per_piece.orderBy(*_TIMELINE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*pieces).orderBy(*_TIMELINE_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     matched = timeline.withColumn("match", F.last("match", ignorenulls=True).over(so_far)).where("_is_probe")
     match = F.col("match")
     if ttl is not None:
@@ -113,7 +112,8 @@ def _sliced_timeline(facts: DataFrame, questions: DataFrame, keys: Sequence[str]
 
     The sliced order starts with the key's hash and is cut only within hot keys, so other keys stay whole.
     """
-    questions = questions.withColumn("_tie", scatter(questions).cast(facts.schema["_tie"].dataType))
+    tie = F.when(hot.holds, scatter(questions)).cast(facts.schema["_tie"].dataType)
+    questions = questions.withColumn("_tie", tie)
     facts, questions = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (facts, questions))
     slices = range_slices(stack([facts, questions]).where(hot.holds), ["_key_hash", *_TIMELINE_ORDER], hot.rows)
 

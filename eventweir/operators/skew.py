@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType
 
+from eventweir.errors import SchemaMismatch
 from eventweir.functions.expressions import computed_once
 from eventweir.functions.times import ISO_JSON_TIMES
 from eventweir.session import estimated_bytes, shuffle_width
@@ -89,6 +90,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     So the rows of hot keys are not shuffled at all: they meet a broadcast of their keys' table rows, of
     which there are at most `MAX_HOT_KEYS`. `how` is any join that keeps no unmatched table rows.
     """
+    require_same_key_types(rows, table, keys)
     keys, hot = list(keys), find_hot_keys(rows, keys)
     if hot is None:
         return rows.join(table, keys, how)
@@ -96,6 +98,13 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return in_place.union(rows.where(~hot.holds).join(table, keys, how))
 
 
+def require_same_key_types(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> None:
+    """Hot keys are known by their hashes, and equal values of different types hash differently."""
+    left_types, right_types = dict(left.dtypes), dict(right.dtypes)
+    if differing := [key for key in keys if left_types[key] != right_types[key]]:
+        raise SchemaMismatch(f"the two sides of a join have different types for {', '.join(differing)}")
+
+
 def scatter(rows: DataFrame) -> Column:
     """A number that tells apart rows which tie in a sort order, so that ranges can divide them.
 

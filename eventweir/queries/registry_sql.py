@@ -98,9 +98,10 @@ FROM (SELECT *, list_distinct([entry.name FOR entry IN signature]) AS names,
     [entry.name FOR entry IN signature IF entry.type IS DISTINCT FROM 'float'] AS mistyped FROM model_versions)
 """
 
+# Impurities are scaled to large whole numbers, because subtracting them as doubles loses small decreases.
 TREE_IMPORTANCES = f"""
 WITH RECURSIVE tree AS (
-    SELECT *, 2 * n_positive * (n_rows - n_positive) / n_rows AS impurity
+    SELECT *, 2000000000000000::HUGEINT * n_positive * (n_rows - n_positive) // n_rows AS impurity
     FROM (SELECT model_name, version, unnest(nodes, recursive := true) FROM model_versions)
 ), levels AS (
     SELECT model_name, version, 0 AS node_id, 0 AS depth FROM model_versions
@@ -111,9 +112,11 @@ WITH RECURSIVE tree AS (
     SELECT model_name, version, max(depth) AS tree_depth, ((count(*) + 1) // 2)::INT AS n_leaves
     FROM levels GROUP BY ALL
 ), gains AS (
-    SELECT p.model_name, p.version, p.feature, sum(p.impurity / 2 - c.impurity) AS decrease, count(*) // 2 AS splits
-    FROM tree p JOIN tree c
-        ON p.model_name = c.model_name AND p.version = c.version AND c.node_id IN (p.left_id, p.right_id)
+    SELECT p.model_name, p.version, p.feature, sum((p.impurity - l.impurity - r.impurity) // 2) AS decrease,
+        count(*) AS splits
+    FROM tree p
+    JOIN tree l ON p.model_name = l.model_name AND p.version = l.version AND p.left_id = l.node_id
+    JOIN tree r ON p.model_name = r.model_name AND p.version = r.version AND p.right_id = r.node_id
     GROUP BY ALL
 )
 SELECT model_name, version, feature,

@@ -56,7 +56,7 @@ class LabelJoin:
             rows.withColumnRenamed("event_id", _ID_COLUMNS[table]).select(table.schema.names)
             for rows, table in ((readings, WAITING_READINGS), (labels, WAITING_LABELS))
         )
-        handle = commit_each_batch(self.warehouse, self._take_in, [LABELLED_READINGS])
+        handle = commit_each_batch(self.warehouse, self._take_in, [LABELLED_READINGS, WAITING_READINGS, WAITING_LABELS])
         return StreamJob(self.warehouse, name, arrivals, handle)
 
     def close(self) -> None:

@@ -32,7 +32,7 @@ def request_rates_job(warehouse: Warehouse, requests: DataFrame, *, name: str =
     """Count per minute the requests that can be served, lack online features or are invalid."""
 
     def work(transaction: Transaction, batch: DataFrame) -> None:
-        found = scoring.find_features(batch, online_store.read_store(transaction.snapshot))
+        found = scoring.find_features(batch, online_store.read_store(transaction.snapshot), scoring.SOURCES)
         transaction.append(REQUEST_COUNTS, _per_minute(found, "received_at", ["source", "outcome"]))
 
     return StreamJob(warehouse, name, requests, commit_each_batch(warehouse, work, [REQUEST_COUNTS]))

@@ -175,12 +175,23 @@ class AwkwardTables:
             signature=self._pick(view, view[::-1], [], view[2:] + untyped, view + view[:1]),
             nodes=self._rarely(
                 0.3,
-                build.stump(threshold=self._pick(0.1, 1.0), left=self._pick(0, 2), right=self._pick(1, 4)),
+                self._tree(depth=5)[::-1],
                 [{"node_id": 0, "n_rows": 2, "n_positive": 1}],
                 build.stump(left=2, right=2),
             ),
         )
 
+    def _tree(self, depth: int, node_id: int = 0) -> list[Row]:
+        """A lopsided tree whose first node is its root."""
+        if not depth:
+            rows = self._pick(1, 2, 10**10)
+            return [{"node_id": node_id, "n_rows": rows, "n_positive": self._pick(0, rows // 2, rows)}]
+        left, right = (self._tree(self._pick(0, depth - 1, depth - 1), 2 * node_id + side) for side in (1, 2))
+        counts = {name: left[0][name] + right[0][name] for name in ("n_rows", "n_positive")}
+        test = {"feature": self._pick("m_bb", *FEATURE_NAMES[:2]), "threshold": self._pick(-50.0, 0.1, 1.0)}
+        children = {"left_id": left[0]["node_id"], "right_id": right[0]["node_id"]}
+        return [{"node_id": node_id, **counts, **test, **children}, *left, *right]
+
     def _metrics(self, run_id: str) -> list[Row]:
         levels = (0.6, 0.66, 0.7, 0.695, 0.705, 0.8, math.nan)
         return [

@@ -84,7 +84,7 @@ def damaged(draw: random.Random) -> tuple[str, bytes]:
 
 def test_damaged_payloads_get_the_plain_verdict(spark):
     draw = random.Random(0)
-    cases = [damaged(draw) for _ in range(20_000)]
+    cases = [damaged(draw) for _ in range(30_000)]
     rows = (message(offset, payload, topic=topic) for offset, (topic, payload) in enumerate(cases))
     checked = check_messages(local_rows(spark, rows, TOPIC_MESSAGES.ddl).repartition(8))
     found = checked.select("topic", "payload", "status", "error_count").collect()
