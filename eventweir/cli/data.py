@@ -42,7 +42,8 @@ def _init(spark: SparkSession, arguments: Arguments) -> int:
     for table in EXPORTED_TABLES:
         source.verify(table)
     warehouse = Warehouse(spark, arguments.folder).adopt(source, EXPORTED_TABLES)
-    return report({"warehouse": warehouse.root, "adopted": [name for name, found in source.tables.items() if found]})
+    adopted = [table.name for table in EXPORTED_TABLES if source.segments(table)]
+    return report({"warehouse": warehouse.root, "adopted": adopted})
 
 
 def _curate(spark: SparkSession, arguments: Arguments) -> int:

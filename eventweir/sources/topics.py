@@ -1,21 +1,25 @@
-"""Streams of messages: live from Kafka, or replayed in order from a table."""
+"""Streams: live messages from Kafka, or the rows of a table played back."""
 
 from __future__ import annotations
 
 import math
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventweir.errors import EventweirError
+from eventweir.operators.keyed import stack
 from eventweir.operators.skew import scatter
 from eventweir.sources import files
-from eventweir.tables import DATASETS
+from eventweir.sources.warehouse import Snapshot
+from eventweir.tables import DATASETS, Table
 
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("broker_timestamp", "kafka_partition", "kafka_offset")
 
 DEFAULT_BATCH_ROWS_PER_CORE = 1_000_000
+_BATCH_BYTES_PER_CORE = 128 * 2**20
 _MIN_ROWS_PER_FILE = 2_000
 
 
@@ -85,6 +89,15 @@ def replay(
     return reader.parquet(staged["path"])
 
 
+def stream_in_place(tables: Snapshot, table: Table) -> DataFrame:
+    """Stream a table's own files, a batch of them at a time and in no particular order of rows."""
+    spark, paths = tables.spark, [segment.path for segment in tables.segments(table)]
+    reader = spark.readStream.schema(table.ddl)
+    reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    # A file stream takes a single file only if it is named by a pattern.
+    return stack(reader.parquet(f"{folder}/{{{name}}}") for folder, name in map(posixpath.split, paths))
+
+
 def _write_in_order(rows: DataFrame, order: Sequence[str], file_count: int, path: str) -> None:
     ranged = rows.withColumn("_tie", scatter(rows)).repartitionByRange(file_count, *order, "_tie")
     written = files.write_parquet(ranged.drop("_tie"), path).rows.inputFiles()

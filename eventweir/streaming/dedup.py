@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import to_instant
+from eventweir.operators.skew import scatter
 from eventweir.operators.wire import valid_events
 from eventweir.sources.warehouse import Warehouse
 from eventweir.streaming.runner import StreamJob, commit_each_batch
 from eventweir.tables import Table
 
 DEFAULT_HORIZON = timedelta(days=31)
+_SALTS = 4096
 
 DISTINCT_EVENTS = Table(
     "distinct_events", "topic string, event_id string, entity_id string, kafka_partition int, kafka_offset bigint"
@@ -26,17 +28,15 @@ def dedup_job(
     """Append each event when it first arrives, and remember its id for at least `horizon` of broker time.
 
     The watermark follows broker time, so an event's own time, however wrong, neither drops nor repeats
-    it. Spark's stateful deduplication does nothing before its shuffle, so copies are first dropped per
-    input partition: a flood of one id is then spread over as many tasks as read it.
+    it. Spark's stateful deduplication does nothing before its shuffle, so copies are first dropped
+    within salted groups: of a flood of one id, only one copy per salt reaches the task that owns the id.
     """
-    events = valid_events(messages).select(
-        *DISTINCT_EVENTS.schema.names,
-        to_instant(F.col("broker_timestamp")).alias("arrived"),
-        F.spark_partition_id().alias("origin"),
-    )
+    arrived = to_instant(F.col("broker_timestamp")).alias("arrived")
+    events = valid_events(messages).select(*DISTINCT_EVENTS.schema.names, arrived)
     first_copies = (
-        events.withWatermark("arrived", f"{int(horizon.total_seconds())} seconds")
-        .dropDuplicatesWithinWatermark(["topic", "event_id", "origin"])
+        events.withColumn("salt", F.pmod(scatter(events), _SALTS))
+        .withWatermark("arrived", f"{int(horizon.total_seconds())} seconds")
+        .dropDuplicatesWithinWatermark(["topic", "event_id", "salt"])
         .dropDuplicatesWithinWatermark(["topic", "event_id"])
     )
     handle = commit_each_batch(

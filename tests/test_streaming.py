@@ -37,7 +37,7 @@ from eventweir.tables import (
 )
 from tests import builders as build
 from tests.builders import NOW, feature_event, hour, label, label_event, message, reading, values
-from tests.comparison import run_sql
+from tests.comparison import assert_matches_sql, run_sql
 
 
 class Feed:
@@ -72,6 +72,13 @@ def test_a_replay_hands_over_all_rows_in_order(spark, warehouse_with):
     assert sum(batches, []) == list(range(120))
 
 
+def test_a_large_table_is_streamed_without_a_copy_where_order_does_not_matter(spark, data_root, monkeypatch):
+    monkeypatch.setattr(streams, "MAX_COPIED_BYTES", 0)
+    monkeypatch.delattr(streams, "replay")
+    folder = str(data_root / "sf0.001")
+    assert_matches_sql(streams.stream_online_features(spark, folder), streams_sql.STREAMED_STORE, folder)
+
+
 def test_kafka_records_take_the_shape_of_the_message_table(spark):
     records = spark.sql("""SELECT binary('k') AS key, binary('v') AS value, 'labels.v1' AS topic, 3 AS partition,
         4L AS offset, TIMESTAMP '2025-03-11 02:00:00+01:00' AS timestamp""")
