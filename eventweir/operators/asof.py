@@ -1,23 +1,19 @@
-"""Point-in-time joins that never form the pairs of a key's rows."""
+"""A point-in-time join that never forms the pairs of a key's rows."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.functions.times import MICROSECOND, interval, to_micros
+from eventweir.functions.times import interval
 from eventweir.operators.keyed import last_per_key, stack
-from eventweir.operators.skew import HotKeys, find_hot_keys, lookup_join, range_slices, require_same_key_types, scatter
-from eventweir.sources.files import materialize
+from eventweir.operators.skew import HotKeys, find_hot_keys, range_slices, require_same_key_types, scatter
 
 # History sorts before probes of the same time, which makes "at or before" inclusive.
 _TIMELINE_ORDER = ("_time", "_is_probe", "_tie")
-# Each level of blocks in `banded_as_of_join` is 2 ** _LEVEL_BITS times as wide as the one below.
-_LEVEL_BITS = 5
 
 
 def as_of_join(
@@ -60,53 +56,6 @@ def as_of_join(
     return matched.select(*probes.columns, match.alias("match"))
 
 
-def banded_as_of_join(
-    probes: DataFrame,
-    history: DataFrame,
-    *,
-    keys: Sequence[str],
-    probe_id: str,
-    probe_time: str,
-    history_time: str,
-    tie_breaker: str,
-    ttl: timedelta,
-    band_time: str,
-    band: timedelta,
-) -> DataFrame:
-    """An inner `as_of_join` among the history rows whose `band_time` is within `band` of the probe's.
-
-    Nearly always the plain match lies in the band and is the answer. For the other probes, the band is
-    tiled exactly by aligned blocks of a few sizes, each history row is filed under the one block of each
-    size that holds it, and the best of the plain matches within those blocks is the answer.
-    """
-
-    def match_within(asking: DataFrame, known: DataFrame, *blocks: str) -> DataFrame:
-        times = {"probe_time": probe_time, "history_time": history_time, "ttl": ttl}
-        matched = as_of_join(asking, known, keys=[*keys, *blocks], tie_breaker=tie_breaker, **times)
-        return matched.where("match IS NOT NULL")
-
-    plain = materialize(match_within(probes, history))
-    in_band = F.abs(F.col("match")[band_time] - F.col(band_time)) <= interval(band)
-    unsettled = plain.where(~in_band).drop("match")
-    if unsettled.isEmpty():
-        return plain
-
-    radius = band // MICROSECOND
-    levels = math.ceil((2 * radius + 1).bit_length() / _LEVEL_BITS)
-    each_level = F.explode(F.lit([level * _LEVEL_BITS for level in range(levels)]))
-    filed = (
-        _near_probes(history, unsettled, keys, history_time, probe_time, ttl)
-        .withColumn("_level", each_level)
-        .withColumn("_block", F.call_function("shiftright", to_micros(F.col(band_time)), F.col("_level")))
-    )
-    tiles = _tile_bands(unsettled.withColumn("_level", each_level), band_time, radius)
-    candidates = match_within(tiles, filed, "_level", "_block").select(
-        *plain.columns, F.col("match")[history_time].alias("_time"), F.col("match")[tie_breaker].alias("_tie")
-    )
-    best = last_per_key(candidates, [probe_id], ["_time", "_tie"]).select(plain.columns)
-    return stack([plain.where(in_band), best])
-
-
 def _sliced_timeline(facts: DataFrame, questions: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """The timeline with a `slice`; each slice of a hot key opens with a copy of the last fact before it.
 
@@ -125,32 +74,3 @@ def _sliced_timeline(facts: DataFrame, questions: DataFrame, keys: Sequence[str]
         .withColumn("slice", F.explode(F.sequence(F.col("slice") + 1, "_reach")))
     )
     return stack([slices.assign(stack([facts, questions])), opening_facts]).drop("_key_hash", "_reach")
-
-
-def _near_probes(
-    history: DataFrame, probes: DataFrame, keys: Sequence[str], history_time: str, probe_time: str, ttl: timedelta
-) -> DataFrame:
-    """The history rows in the same or the previous `ttl`-long period as some probe of their key."""
-    length = max(1, ttl // MICROSECOND)
-    asked, known = (to_micros(F.col(time)) for time in (probe_time, history_time))
-    period_start = asked - F.pmod(asked, length)
-    wanted = probes.select(*keys, F.explode(F.array(period_start, period_start - length)).alias("_period"))
-    dated = history.withColumn("_period", known - F.pmod(known, length))
-    return materialize(lookup_join(dated, wanted.distinct(), [*keys, "_period"], "left_semi").select(history.columns))
-
-
-def _tile_bands(probe_levels: DataFrame, band_time: str, radius: int) -> DataFrame:
-    """A row for each `_block` of the level that lies inside the probe's band while its parent does not."""
-    centre = to_micros(F.col(band_time))
-    width = 2**_LEVEL_BITS
-    return (
-        probe_levels.withColumns({"_low": centre - radius, "_high": centre + radius + 1})
-        .withColumns({"_first": F.expr("-shiftright(-_low, _level)"), "_end": F.expr("shiftright(_high, _level)")})
-        .where("_first < _end")
-        .withColumn("_leading", F.expr(f"least(pmod(-_first, {width}), _end - _first)"))
-        .withColumn("_trailing", F.expr(f"least(pmod(_end, {width}), _end - _first - _leading)"))
-        .where("_leading + _trailing > 0")
-        .withColumn("_step", F.explode(F.expr("sequence(-_trailing, _leading - 1)")))
-        .withColumn("_block", F.expr("IF(_step < 0, _end, _first) + _step"))
-        .select(*probe_levels.columns, "_block")
-    )

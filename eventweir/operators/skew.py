@@ -56,15 +56,17 @@ class Slices:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Sample the key columns for hot keys; null counts as a key. None if there are none, or too few rows."""
+    """Sample for keys that are large both in themselves and for one task of a shuffle. Null counts as a key."""
     key_columns = rows.select(*keys)
     if estimated_bytes(key_columns) < _split_rows(rows) * _BYTES_PER_KEY:
         return None
     fraction = min(1.0, _SAMPLES_PER_PIECE / _split_rows(rows))
     key_hash = f"xxhash64({', '.join(keys)})"
-    sample = key_columns.sample(fraction, _SAMPLE_SEED)
-    frequent = sample.groupBy(F.expr(key_hash)).count().where(F.col("count") >= fraction * _split_rows(rows))
-    hot = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect())
+    sample = key_columns.sample(fraction, _SAMPLE_SEED).selectExpr(f"{key_hash} AS key_hash")
+    frequent = sample.rollup("key_hash").count().where(F.col("count") >= fraction * _split_rows(rows))
+    counts = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
+    fair_share = counts.pop(None, 0) / _max_pieces(rows)
+    hot = {value: count for value, count in counts.items() if count >= fair_share}
     if not hot:
         return None
     hashes = ", ".join(f"{value}L" for value in hot)
@@ -75,7 +77,8 @@ def range_slices(rows: DataFrame, order: Sequence[str], row_count: int | None =
     """Cut the order of `rows` into ranges of about equal size, a few for each task of a shuffle."""
     positions = rows.select(*order)
     row_count = positions.count() if row_count is None else row_count
-    fraction = min(1.0, _SAMPLES_PER_PIECE * _pieces(rows, row_count) / max(row_count, 1))
+    pieces = max(2, min(row_count // _split_rows(rows), _max_pieces(rows)))
+    fraction = min(1.0, _SAMPLES_PER_PIECE * pieces / max(row_count, 1))
     sample = f"sort_array(collect_list(struct({', '.join(order)})))"
     picked = F.expr(f"filter({sample}, (_, index) -> (index + 1) % {_SAMPLES_PER_PIECE} = 0)")
     sampled = positions.sample(fraction, _SAMPLE_SEED).agg(F.to_json(picked, ISO_JSON_TIMES), F.size(picked))
@@ -124,5 +127,5 @@ def _split_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SPLIT_ROWS_SETTING, str(DEFAULT_SPLIT_ROWS)))
 
 
-def _pieces(rows: DataFrame, row_count: int) -> int:
-    return max(2, min(row_count // _split_rows(rows), _PIECES_PER_TASK * shuffle_width(rows.sparkSession)))
+def _max_pieces(rows: DataFrame) -> int:
+    return _PIECES_PER_TASK * shuffle_width(rows.sparkSession)

@@ -2,6 +2,7 @@
 
 The folder is a warehouse or holds one `<table>.parquet` per table, and is only ever read. A query that
 runs a job does so in a new warehouse below `spark.checkpoint.dir`, which adopts the tables it needs.
+One that leaves files takes a new `output_dir` for them, and otherwise uses that scratch space too.
 Dates are keyword arguments; their defaults suit an export taken at `workspace.EXPORT_TIME`.
 
 Beside each module, `<module>_sql` states in DuckDB's SQL what its queries must return, for the tests.

@@ -17,9 +17,8 @@ from eventweir.operators.keyed import stack
 from eventweir.plans import curation
 from eventweir.plans.training_records import build_gold
 from eventweir.plans.watermarks import read_watermarks
-from eventweir.queries.workspace import EXPORT_TIME, MANUAL_RUN, both_datasets, scratch_warehouse
+from eventweir.queries.workspace import EXPORT_TIME, MANUAL_RUN, both_datasets, output_folder, scratch_warehouse
 from eventweir.session import cached, local_rows, map_concurrently
-from eventweir.sources.files import scratch_folder
 from eventweir.sources.lake import BRONZE, SILVER, Lake
 from eventweir.sources.warehouse import Transaction, open_tables
 from eventweir.tables import CURATED_TABLES, DATASETS, LABELS, LANDING_TABLES, TRAINING_RECORDS, Dataset
@@ -56,9 +55,11 @@ def batch_curation_job(
     )
 
 
-def bronze_extract(spark: SparkSession, data_dir: str, *, upper_bound: datetime = DAILY_BOUNDS[-1]) -> DataFrame:
+def bronze_extract(
+    spark: SparkSession, data_dir: str, *, upper_bound: datetime = DAILY_BOUNDS[-1], output_dir: str | None = None
+) -> DataFrame:
     """Extract what landed since the watermarks to bronze, run that again, and show that bronze has it once."""
-    tables, lake = open_tables(spark, data_dir), Lake(spark, scratch_folder(spark, "lake"))
+    tables, lake = open_tables(spark, data_dir), Lake(spark, output_folder(spark, output_dir))
     watermarks, run_id = read_watermarks(tables), curation.scheduled_run_id(upper_bound)
 
     def extract_twice(dataset: Dataset) -> DataFrame:
@@ -75,12 +76,12 @@ def silver_rebuild(
     spark: SparkSession,
     data_dir: str,
     *,
-    lake_dir: str | None = None,
     days: Sequence[date] | None = None,
     now: datetime = EXPORT_TIME,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Rebuild silver from the valid rows of every landed day, or only of `days`, and read the zone back."""
-    tables, lake = open_tables(spark, data_dir), Lake(spark, lake_dir or scratch_folder(spark, "lake"))
+    tables, lake = open_tables(spark, data_dir), Lake(spark, output_folder(spark, output_dir))
     closing_day = closing_time(F.col("ingested_at"), timedelta(days=1)).cast("date")
 
     def rebuild(dataset: Dataset) -> DataFrame:

@@ -15,7 +15,7 @@ from eventweir.functions.times import time_literal
 from eventweir.operators import training_sets
 from eventweir.plans import training
 from eventweir.plans.training import DEFAULT_SETTINGS, TrainingSettings
-from eventweir.queries.workspace import EXPORT_TIME, read
+from eventweir.queries.workspace import EXPORT_TIME, output_folder, read
 from eventweir.session import local_rows
 from eventweir.sources import files
 from eventweir.sources.warehouse import open_tables
@@ -34,10 +34,12 @@ def label_spine_newest(
     return newest.select("label_event_id", "recency", "entity_id", "event_timestamp", "target")
 
 
-def training_frame(spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def training_frame(
+    spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
     """Write the leak-free training table, every label with its complete point-in-time features, and read it."""
     readings, labels = map(open_tables(spark, data_dir).read, CURATED_TABLES)
-    folder = files.scratch_folder(spark, "frame")
+    folder = output_folder(spark, output_dir)
     frame = training.write_frame(readings, labels, settings, f"{folder}/rows")
     files.write_json(spark, f"{folder}/report.json", {"rows": frame.count, "dropped_labels": frame.dropped_labels})
     return frame.rows
@@ -48,6 +50,7 @@ def dataset_version(
     data_dir: str,
     *,
     pins: Sequence[datetime] = (datetime(2025, 3, 6), datetime(2025, 3, 12), EXPORT_TIME),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The fingerprint and profile of the training frame as of each pinned time, each also written as JSON."""
     readings, labels = map(open_tables(spark, data_dir).read, CURATED_TABLES)
@@ -56,7 +59,7 @@ def dataset_version(
     frame = READINGS.retrieve(training_sets.label_spine(labels, max(pins)), "event_timestamp", history)
     versions = training_sets.dataset_versions(frame.where("match.complete"), [_up_to(pin) for pin in pins])
 
-    folder = files.scratch_folder(spark, "dataset-versions")
+    folder = output_folder(spark, output_dir)
     for pin, version in zip(pins, versions):
         files.write_json(spark, f"{folder}/{pin:%Y%m%dT%H%M%S}.json", {"as_of": pin, **version.as_json()})
     return local_rows(
@@ -68,7 +71,11 @@ def dataset_version(
 
 
 def dataset_gate(
-    spark: SparkSession, data_dir: str, *, pins: Sequence[datetime] = (datetime(2025, 3, 2), EXPORT_TIME)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pins: Sequence[datetime] = (datetime(2025, 3, 2), EXPORT_TIME),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """All problems of the labels up to each pinned time, with and without those that lack features."""
     readings, labels = map(open_tables(spark, data_dir).read, CURATED_TABLES)
@@ -77,7 +84,7 @@ def dataset_gate(
     subsets = [_up_to(dataset["as_of"]) & (is_complete() | (not dataset["complete_only"])) for dataset in datasets]
     reports = training_sets.gate_reports(examples.select("*", *feature_columns()), subsets)
 
-    folder, rows = files.scratch_folder(spark, "dataset-gate"), []
+    folder, rows = output_folder(spark, output_dir), []
     for number, (dataset, report) in enumerate(zip(datasets, reports), start=1):
         document = {**dataset, **report.as_json()}
         files.write_json(spark, f"{folder}/report-{number}.json", document)
@@ -91,10 +98,12 @@ def dataset_gate(
     )
 
 
-def stratified_split(spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS) -> DataFrame:
+def stratified_split(
+    spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS, output_dir: str | None = None
+) -> DataFrame:
     """Write the train, validation and test sets of the training frame, and show which row went where."""
     split = training.split_frame(training_frame(spark, data_dir, settings=settings), settings)
-    written = training.write_split(split, files.scratch_folder(spark, "split"))
+    written = training.write_split(split, output_folder(spark, output_dir))
     return written.rows.select("label_event_id", "entity_id", "target", "split")
 
 

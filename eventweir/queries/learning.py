@@ -23,9 +23,8 @@ from eventweir.plans import training
 from eventweir.plans.staged_training import StagedTraining
 from eventweir.plans.training import DEFAULT_SETTINGS, TrainingSettings
 from eventweir.queries.datasets import PINNED_TIME
-from eventweir.queries.workspace import scratch_warehouse
+from eventweir.queries.workspace import output_folder, scratch_warehouse
 from eventweir.session import local_rows, run_concurrently
-from eventweir.sources.files import scratch_folder
 from eventweir.sources.warehouse import open_tables
 from eventweir.tables import CURATED_TABLES, DATASETS, MODEL_VERSIONS, RUN_METRICS
 
@@ -83,7 +82,7 @@ def tree_fit_and_score(
 
 
 def learned_feature_importances(
-    spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS, output_dir: str | None = None
 ) -> DataFrame:
     """Fit a tree and rank the features by their share of its gain in purity; the ranking is written as CSV."""
     data = training.prepare_from(open_tables(spark, data_dir), settings)
@@ -96,7 +95,7 @@ def learned_feature_importances(
         ),
         "feature string, importance double, importance_rank int, top_15 boolean",
     )
-    ranking.coalesce(1).write.csv(scratch_folder(spark, "importances"), header=True)
+    ranking.coalesce(1).write.csv(f"{output_folder(spark, output_dir)}/importances.csv", header=True)
     return ranking.withColumn("frame_rows", F.lit(data.version.n_rows).cast("bigint"))
 
 

@@ -10,7 +10,7 @@ from eventweir.functions.histograms import BATCH_SIZE_BOUNDS, bucket_labels, cum
 from eventweir.operators import wire
 from eventweir.operators.keyed import first_per_key, stack
 from eventweir.operators.skew import spread
-from eventweir.queries.workspace import both_datasets, read
+from eventweir.queries.workspace import both_datasets, output_folder, read
 from eventweir.sources import files
 from eventweir.sources.topics import ARRIVAL_ORDER
 from eventweir.sources.warehouse import Snapshot, open_tables
@@ -107,9 +107,9 @@ def duplicate_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def landing_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_keep_first(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write both landing tables with one row per event id, the one that landed first, and list those rows."""
-    tables, folder = open_tables(spark, data_dir), files.scratch_folder(spark, "landing")
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, output_dir)
 
     def keep_first(dataset: Dataset) -> DataFrame:
         identified = tables.read(dataset.landing).where("event_id IS NOT NULL")

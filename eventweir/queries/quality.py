@@ -16,9 +16,8 @@ from eventweir.operators.keyed import stack
 from eventweir.operators.skew import lookup_join
 from eventweir.plans.catch_up import Schedule, gate_backlog
 from eventweir.plans.run_records import FAILED, SUCCESS
-from eventweir.queries.workspace import EXPORT_TIME, MANUAL_RUN, both_datasets
+from eventweir.queries.workspace import EXPORT_TIME, MANUAL_RUN, both_datasets, output_folder
 from eventweir.session import local_rows, map_concurrently
-from eventweir.sources.files import scratch_folder
 from eventweir.sources.lake import Lake
 from eventweir.sources.warehouse import open_tables
 from eventweir.tables import DATASETS, FEATURES, LABELS, Dataset
@@ -26,21 +25,27 @@ from eventweir.tables import DATASETS, FEATURES, LABELS, Dataset
 HOURLY_CATCH_UP = Schedule(EPOCH, first_bound=datetime(2025, 3, 11, 1), step=timedelta(hours=1), runs=72)
 
 
-def quarantine_features(spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME) -> DataFrame:
+def quarantine_features(
+    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Write valid and invalid landed readings apart, and list the invalid with every rule they broke."""
-    return _quarantine(spark, data_dir, FEATURES, now).select(
+    return _quarantine(spark, data_dir, FEATURES, now, output_dir).select(
         "event_id", "entity_id", "event_timestamp", "kafka_partition", "kafka_offset", "failures"
     )
 
 
-def quarantine_labels(spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME) -> DataFrame:
+def quarantine_labels(
+    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME, output_dir: str | None = None
+) -> DataFrame:
     """Write valid and invalid landed labels apart, and list the invalid with every rule they broke."""
-    return _quarantine(spark, data_dir, LABELS, now).select(
+    return _quarantine(spark, data_dir, LABELS, now, output_dir).select(
         "event_id", "entity_id", "target", "label_timestamp", "kafka_partition", "kafka_offset", "failures"
     )
 
 
-def validation_report(spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME) -> DataFrame:
+def validation_report(
+    spark: SparkSession, data_dir: str, *, now: datetime = EXPORT_TIME, output_dir: str | None = None
+) -> DataFrame:
     """How often each rule is broken in each landing table, also written as one JSON report."""
     tables = open_tables(spark, data_dir)
 
@@ -49,7 +54,7 @@ def validation_report(spark: SparkSession, data_dir: str, *, now: datetime = EXP
 
     reports = dict(zip((dataset.name for dataset in DATASETS), map_concurrently(spark, summarize, DATASETS)))
     documents = {name: report.as_json() for name, report in reports.items()}
-    Lake(spark, scratch_folder(spark, "lake")).write_report(MANUAL_RUN, documents)
+    Lake(spark, output_folder(spark, output_dir)).write_report(MANUAL_RUN, documents)
     return local_rows(
         spark,
         (
@@ -172,9 +177,11 @@ def feature_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _quarantine(spark: SparkSession, data_dir: str, dataset: Dataset, now: datetime) -> DataFrame:
+def _quarantine(
+    spark: SparkSession, data_dir: str, dataset: Dataset, now: datetime, output_dir: str | None
+) -> DataFrame:
     """Write a landing table to the subfolders `verdict=valid` and `verdict=quarantined`; read the second."""
-    tables, folder = open_tables(spark, data_dir), scratch_folder(spark, "quarantine")
+    tables, folder = open_tables(spark, data_dir), output_folder(spark, output_dir)
     tables.verify(dataset.landing)
     checked = rules.apply_rules(with_vector(tables.read(dataset.landing)), dataset, now).drop("vector")
     sorted_out = checked.withColumn("verdict", F.when(rules.is_invalid(), "quarantined").otherwise("valid"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 
@@ -17,6 +18,8 @@ from eventweir.sources.topics import ARRIVAL_ORDER, replay
 from eventweir.sources.warehouse import Warehouse, open_tables
 from eventweir.tables import DATASETS, TOPIC_MESSAGES, Dataset, Table
 
+log = logging.getLogger(__name__)
+
 EXPORT_TIME = datetime(2025, 3, 15)
 MANUAL_RUN = "manual__2025-03-15"
 
@@ -31,6 +34,13 @@ def scratch_warehouse(spark: SparkSession, data_dir: str, *tables: Table) -> War
     return Warehouse(spark, scratch_folder(spark, "warehouse")).adopt(open_tables(spark, data_dir), tables)
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a query leaves its files: in `output_dir`, or else in a new scratch folder."""
+    folder = str(output_dir or scratch_folder(spark, "output"))
+    log.info("writing to %s", folder)
+    return folder
+
+
 def replay_messages(spark: SparkSession, data_dir: str, batch_rows: int | None = None) -> DataFrame:
     """The message table as a stream, in the order in which the broker took the messages."""
     return replay(read(spark, data_dir, TOPIC_MESSAGES), ARRIVAL_ORDER, batch_rows=batch_rows)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import MICROSECOND, time_literal, time_text
-from eventweir.operators.asof import banded_as_of_join
+from eventweir.operators.banded_asof import banded_as_of_join
 from eventweir.operators.keyed import narrowed, stack
 from eventweir.session import map_concurrently
 from eventweir.sources.warehouse import Transaction, Warehouse

@@ -214,9 +214,9 @@ def test_entities_that_got_their_record_are_cleared_from_the_waiting_table(spark
 def test_rebuilding_one_silver_day_leaves_the_others_and_files_are_ordered(spark, tmp_path):
     rows = [label(f"l{number * 7 % 20:02d}", ingested_at=hour(24 + number % 2)) for number in range(20)]
     export, zone = write_export(tmp_path / "export", landing_labels=rows), tmp_path / "lake/silver/labels"
-    silver_rebuild(spark, export, lake_dir=str(tmp_path / "lake"))
+    silver_rebuild(spark, export, output_dir=tmp_path / "lake")
     before = set(zone.glob("**/part-*"))
-    assert silver_rebuild(spark, export, lake_dir=str(tmp_path / "lake"), days=[date(2025, 3, 13)]).count() == 20
+    assert silver_rebuild(spark, export, output_dir=tmp_path / "lake", days=[date(2025, 3, 13)]).count() == 20
     after = set(zone.glob("**/part-*"))
     assert {path.parts[-3] for path in before & after} == {"dt=2025-03-12"}
     for path in after:
