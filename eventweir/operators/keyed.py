@@ -8,10 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.session import estimated_bytes
+from eventweir.thresholds import LARGE_TABLE_BYTES, MAX_BROADCAST_BYTES, estimated_bytes
 
-LARGE_TABLE_BYTES = 256 * 2**20
-MAX_BROADCAST_BYTES = 128 * 2**20
 _BROADCAST_BYTES_PER_KEY = 64
 
 
@@ -41,11 +39,13 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     table. The batch's keys are measured instead, and if they fit a broadcast, filter the table as it is
     scanned. A small table, or one that meets a large batch, is left as it is.
     """
-    if estimated_bytes(table) < LARGE_TABLE_BYTES:
+    if estimated_bytes(table) < LARGE_TABLE_BYTES.of(table):
         return table
     wanted = batch.select(*keys).distinct()
     size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BROADCAST_BYTES_PER_KEY)).collect()[0][0]
-    return table if (size or 0) > MAX_BROADCAST_BYTES else table.join(F.broadcast(wanted), list(keys), "left_semi")
+    if (size or 0) > MAX_BROADCAST_BYTES.of(table):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -17,11 +17,9 @@ from pyspark.sql.types import ArrayType, AtomicType
 from eventweir.errors import SchemaMismatch
 from eventweir.functions.expressions import computed_once
 from eventweir.functions.times import ISO_JSON_TIMES
-from eventweir.session import estimated_bytes, shuffle_width
+from eventweir.session import shuffle_width
+from eventweir.thresholds import SPLIT_ROWS, estimated_bytes
 
-# Session setting: the number of rows below which a key or a range is not worth splitting.
-SPLIT_ROWS_SETTING = "spark.eventweir.splitRows"
-DEFAULT_SPLIT_ROWS = 20_000
 # A key outside the most frequent thousand holds under 0.1% of the rows and is processed unsplit.
 MAX_HOT_KEYS = 1_000
 _SAMPLES_PER_PIECE = 40
@@ -58,12 +56,12 @@ class Slices:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Sample for keys that are large both in themselves and for one task of a shuffle. Null counts as a key."""
     key_columns = rows.select(*keys)
-    if estimated_bytes(key_columns) < _split_rows(rows) * _BYTES_PER_KEY:
+    if estimated_bytes(key_columns) < SPLIT_ROWS.of(rows) * _BYTES_PER_KEY:
         return None
-    fraction = min(1.0, _SAMPLES_PER_PIECE / _split_rows(rows))
+    fraction = min(1.0, _SAMPLES_PER_PIECE / SPLIT_ROWS.of(rows))
     key_hash = f"xxhash64({', '.join(keys)})"
     sample = key_columns.sample(fraction, _SAMPLE_SEED).selectExpr(f"{key_hash} AS key_hash")
-    frequent = sample.rollup("key_hash").count().where(F.col("count") >= fraction * _split_rows(rows))
+    frequent = sample.rollup("key_hash").count().where(F.col("count") >= fraction * SPLIT_ROWS.of(rows))
     counts = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     fair_share = counts.pop(None, 0) / _max_pieces(rows)
     hot = {value: count for value, count in counts.items() if count >= fair_share}
@@ -77,7 +75,7 @@ def range_slices(rows: DataFrame, order: Sequence[str], row_count: int | None =
     """Cut the order of `rows` into ranges of about equal size, a few for each task of a shuffle."""
     positions = rows.select(*order)
     row_count = positions.count() if row_count is None else row_count
-    pieces = max(2, min(row_count // _split_rows(rows), _max_pieces(rows)))
+    pieces = max(2, min(row_count // SPLIT_ROWS.of(rows), _max_pieces(rows)))
     fraction = min(1.0, _SAMPLES_PER_PIECE * pieces / max(row_count, 1))
     sample = f"sort_array(collect_list(struct({', '.join(order)})))"
     picked = F.expr(f"filter({sample}, (_, index) -> (index + 1) % {_SAMPLES_PER_PIECE} = 0)")
@@ -123,9 +121,5 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() <= cores else rows
 
 
-def _split_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SPLIT_ROWS_SETTING, str(DEFAULT_SPLIT_ROWS)))
-
-
 def _max_pieces(rows: DataFrame) -> int:
     return _PIECES_PER_TASK * shuffle_width(rows.sparkSession)

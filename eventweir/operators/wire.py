@@ -83,7 +83,7 @@ def check_payloads(rows: DataFrame, payload: str, kind: str, schemas: Mapping[st
     """Check column `payload` against the schema that column `kind` names. No row is dropped.
 
     Adds `status`, `error_count` and one typed column per member, null unless the payload is valid. The
-    feature object gives two columns instead: `vector`, and `feature_names`, which invalid payloads have too.
+    feature object gives two columns instead: its `vector` if the payload is valid, else its `feature_names`.
     An object that repeats a member name has no defined meaning, and may be taken or refused.
     """
     members = {member.name: member for schema in schemas.values() for member in schema}
@@ -110,7 +110,8 @@ def check_payloads(rows: DataFrame, payload: str, kind: str, schemas: Mapping[st
         WHEN _errors > 0 THEN '{SCHEMA_FAILED}' ELSE '{VALID}' END AS status"""
     outputs = [F.expr(status), F.expr("_errors AS error_count"), *(accepted(member.name) for member in scalars)]
     if FEATURE_OBJECT.name in members:
-        outputs += [F.expr("IF(_errors = 0, _vector, NULL) AS vector"), F.expr("map_keys(_features) AS feature_names")]
+        outputs.append(F.expr("IF(_errors = 0, _vector, NULL) AS vector"))
+        outputs.append(F.expr("IF(_errors > 0, map_keys(_features), NULL) AS feature_names"))
 
     errors = F.when(F.col("_names").isNotNull(), by_kind(_count_errors)).when(F.col("_is_json"), 1)
     return parsed.withColumns(typed).withColumn("_errors", errors).select(*rows.columns, computed_once(*outputs))

@@ -40,11 +40,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark's planner would decide on a broadcast. It takes no job to find."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 @cache
 def parse_schema(ddl: str) -> StructType:
     """The schema that a column list such as `a int, b string` declares."""

@@ -5,18 +5,22 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from threading import Thread
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.errors import EventweirError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OBSERVATION_WAIT_SECONDS = 5
 
 
 @dataclass(frozen=True)
@@ -48,9 +52,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> Written:
     """Write rows to a Parquet folder and go on from the files, which cuts the lineage."""
-    seen = Observation()
-    rows.observe(seen, F.expr("count(*) AS rows")).write.parquet(path, mode)
-    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), seen.get["rows"])
+    (count,) = write_and_measure(rows, path, "parquet", mode, F.expr("count(*) AS rows"))
+    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), count)
+
+
+def write_and_measure(rows: DataFrame, path: str, file_format: str, mode: str, *measures: Column) -> Sequence[Any]:
+    """Write rows and return aggregates of them, taken on the way.
+
+    Spark reports such aggregates through its listener bus, which drops events when it is overloaded, and
+    would then be waited for forever. So if they are late, they are taken from the written files.
+    """
+    observation, observed = Observation(), []
+    rows.observe(observation, *measures).write.save(path, file_format, mode)
+    waiter = Thread(target=lambda: observed.append(tuple(observation.get.values())), daemon=True)
+    waiter.start()
+    waiter.join(OBSERVATION_WAIT_SECONDS)
+    if observed:
+        return observed[0]
+    return rows.sparkSession.read.load(path, file_format, rows.schema).agg(*measures).collect()[0]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -102,29 +121,28 @@ def publish_json(spark: SparkSession, path: str, document: Any) -> bool:
     """Make a document appear whole, unless `path` is taken. Of several racing writers one gets True.
 
     This rests on a rename that refuses to replace, as HDFS has. A local rename would replace, so a
-    hard link takes its place there.
+    hard link takes its place wherever the disk has them.
     """
     draft = Draft(spark, path.rpartition("/")[0], ".draft")
     write_json(spark, draft.path, document)
     file_system, source = _locate(spark, draft.path)
     _, target = _locate(spark, path)
     try:
-        if file_system.getUri().getScheme() != "file":
-            return not file_system.exists(target) and file_system.rename(source, target)
-        os.link(source.toUri().getPath(), target.toUri().getPath())
-        return True
-    except FileExistsError:
-        return False
+        if file_system.getUri().getScheme() == "file":
+            with suppress(OSError):
+                os.link(source.toUri().getPath(), target.toUri().getPath())
+                return True
+        return not file_system.exists(target) and file_system.rename(source, target)
     finally:
         draft.discard()
 
 
 def date_in_order(spark: SparkSession, uris: Sequence[str]) -> None:
-    """Give files rising modification times, which is the order in which a file stream takes them."""
-    for position, uri in enumerate(uris, start=1):
+    """Date files a second apart, up to now. A file stream takes them in the order of those times."""
+    for second, uri in enumerate(uris, start=int(time.time()) - len(uris) - 1):
         file_system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-        file_system.setTimes(location, position * 1000, -1)
-        if position == 1 and file_system.getFileStatus(location).getModificationTime() != 1000:
+        file_system.setTimes(location, second * 1000, -1)
+        if file_system.getFileStatus(location).getModificationTime() != second * 1000:
             raise EventweirError(f"the file system of {uri} cannot set modification times")
 
 

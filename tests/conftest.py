@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from eventweir.operators.skew import SPLIT_ROWS_SETTING
 from eventweir.session import build_session
 from eventweir.sources.warehouse import Warehouse, open_tables
 from eventweir.tables import EXPORTED_TABLES
+from eventweir.thresholds import LARGE_TABLE_BYTES, SMALL_TABLE_BYTES, SPLIT_ROWS
 from tests.builders import write_export
 
 
@@ -23,9 +23,11 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark: SparkSession) -> SparkSession:
-    """A session that treats a dozen rows as a hot key and broadcasts nothing, so small tables take the large paths."""
+    """A session in which a dozen rows are a hot key and every table is large, so tests take the large paths."""
     session = spark.newSession()
-    session.conf.set(SPLIT_ROWS_SETTING, "12")
+    session.conf.set(SPLIT_ROWS.setting, 12)
+    session.conf.set(SMALL_TABLE_BYTES.setting, 0)
+    session.conf.set(LARGE_TABLE_BYTES.setting, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from eventweir.queries import curation, curation_sql, streams, streams_sql
+from eventweir.plans import curation
+from eventweir.queries import curation_sql, streams, streams_sql
+from eventweir.queries.curation import batch_curation_job
 from eventweir.session import run_concurrently, unless_set
-from eventweir.sources.warehouse import Transaction
+from eventweir.streaming import ingest
 from tests.comparison import assert_matches_sql
 
 
@@ -26,23 +28,23 @@ def test_a_failing_step_is_raised_only_after_the_others_have_ended(spark):
 
 
 @pytest.mark.parametrize(
-    "query, statement",
+    "query, statement, module, step",
     [
-        (streams.stream_ingest_job, streams_sql.NEWLY_LANDED_EVENTS),
-        (curation.batch_curation_job, curation_sql.CURATION_RUNS),
+        (streams.stream_ingest_job, streams_sql.NEWLY_LANDED_EVENTS, ingest, "_land"),
+        (batch_curation_job, curation_sql.CURATION_RUNS, curation, "publish_curated"),
     ],
     ids=["ingest", "curation"],
 )
-def test_losing_all_cached_blocks_between_writes_changes_nothing(spark, data_root, monkeypatch, query, statement):
-    context, append, lost = spark.sparkContext._jsc, Transaction.append, []
+def test_losing_all_cached_blocks_midway_changes_nothing(spark, data_root, monkeypatch, query, statement, module, step):
+    context, run_step, lost = spark.sparkContext._jsc, getattr(module, step), []
 
-    def append_after_a_loss(transaction, table, rows):
+    def run_step_after_a_loss(*arguments):
         for rdd_id in list(context.getPersistentRDDs()):
             context.sc().env().blockManager().removeRdd(rdd_id)
             lost.append(rdd_id)
-        return append(transaction, table, rows)
+        return run_step(*arguments)
 
-    monkeypatch.setattr(Transaction, "append", append_after_a_loss)
+    monkeypatch.setattr(module, step, run_step_after_a_loss)
     folder = str(data_root / "sf0.001")
     assert_matches_sql(query(spark, folder), statement, folder)
     assert lost and not set(lost) & set(context.getPersistentRDDs())

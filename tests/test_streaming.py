@@ -72,11 +72,10 @@ def test_a_replay_hands_over_all_rows_in_order(spark, warehouse_with):
     assert sum(batches, []) == list(range(120))
 
 
-def test_a_large_table_is_streamed_without_a_copy_where_order_does_not_matter(spark, data_root, monkeypatch):
-    monkeypatch.setattr(streams, "MAX_COPIED_BYTES", 0)
+def test_a_large_table_is_streamed_without_a_copy_where_order_does_not_matter(splitting_spark, data_root, monkeypatch):
     monkeypatch.delattr(streams, "replay")
     folder = str(data_root / "sf0.001")
-    assert_matches_sql(streams.stream_online_features(spark, folder), streams_sql.STREAMED_STORE, folder)
+    assert_matches_sql(streams.stream_online_features(splitting_spark, folder), streams_sql.STREAMED_STORE, folder)
 
 
 def test_kafka_records_take_the_shape_of_the_message_table(spark):

@@ -195,6 +195,14 @@ def test_reported_metrics_are_those_of_the_scored_rows(spark, sample, scored_sam
         assert reported.roc_auc >= 0.70 and reported.frame_rows == len(scored_sample)
 
 
+def test_the_stages_give_the_tree_that_a_single_job_gives(spark, sample, scored_sample):
+    staged = learning.staged_training_job(spark, sample).first()
+    sizes = Counter(row.split for row in scored_sample)
+    hits = [row.prediction == row.target for row in scored_sample if row.split == "test"]
+    assert (staged.status, staged.train_rows, staged.test_rows) == ("registered", sizes["train"], sizes["test"])
+    assert staged.test_accuracy == pytest.approx(np.mean(hits))
+
+
 def test_angles_carry_no_learned_importance(spark, sample):
     ranking = learning.learned_feature_importances(spark, sample).orderBy("importance_rank").collect()
     assert ranking == sorted(ranking, key=lambda row: (-row.importance, row.feature))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pathlib import Path
+from threading import Event
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import Observation
 
 from eventweir.errors import EventweirError, SchemaMismatch
 from eventweir.session import map_concurrently
@@ -83,6 +85,13 @@ def test_racing_writers_lose_no_update(spark, warehouse):
     assert warehouse.snapshot().values == {"counter": 10}
 
 
+def test_a_disk_without_hard_links_still_refuses_a_taken_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files.os, "link", Mock(side_effect=PermissionError))
+    path = str(tmp_path / "document.json")
+    assert [files.publish_json(spark, path, number) for number in (1, 2)] == [True, False]
+    assert files.read_json(spark, path) == 1
+
+
 def test_compaction_keeps_the_rows_and_cannot_be_committed_twice(warehouse):
     for number in range(5):
         add(warehouse, number)
@@ -103,6 +112,14 @@ def test_an_incremental_read_does_not_list_older_segments(warehouse):
     assert (values(newer, "event_id"), len(newer.inputFiles())) == (["l2"], 1)
 
 
+def test_a_write_is_measured_from_its_files_if_spark_never_reports_on_it(warehouse, monkeypatch):
+    monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    monkeypatch.setattr(files, "OBSERVATION_WAIT_SECONDS", 0.1)
+    warehouse.transact(lambda own: own.append_local(LANDING_LABELS, [label("l")]))
+    (segment,) = warehouse.snapshot().segments(LANDING_LABELS)
+    assert (segment.rows, segment.last_arrival) == (1, "2025-03-11T01:00:00.000000")
+
+
 def test_adopted_files_survive_the_replacement_of_their_table(warehouse_with, tmp_path):
     warehouse = warehouse_with(landing_labels=[label("l")])
     warehouse.transact(lambda own: own.replace(LANDING_LABELS, own.read(LANDING_LABELS).limit(0)))
