@@ -71,11 +71,16 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(F.expr(f"{key_hash} IN ({hashes})"), int(sum(hot.values()) / fraction))
 
 
-def range_slices(rows: DataFrame, order: Sequence[str], row_count: int | None = None) -> Slices:
-    """Cut the order of `rows` into ranges of about equal size, a few for each task of a shuffle."""
+def range_slices(
+    rows: DataFrame, order: Sequence[str], row_count: int | None = None, min_rows: int | None = None
+) -> Slices:
+    """Cut the order of `rows` into ranges of about equal size, a few for each task of a shuffle.
+
+    Ranges are not made smaller than `min_rows`, which wide rows should set well below its default.
+    """
     positions = rows.select(*order)
     row_count = positions.count() if row_count is None else row_count
-    pieces = max(2, min(row_count // SPLIT_ROWS.of(rows), _max_pieces(rows)))
+    pieces = max(2, min(row_count // (min_rows or SPLIT_ROWS.of(rows)), _max_pieces(rows)))
     fraction = min(1.0, _SAMPLES_PER_PIECE * pieces / max(row_count, 1))
     sample = f"sort_array(collect_list(struct({', '.join(order)})))"
     picked = F.expr(f"filter({sample}, (_, index) -> (index + 1) % {_SAMPLES_PER_PIECE} = 0)")

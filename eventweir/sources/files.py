@@ -39,14 +39,15 @@ def fresh_path(folder: str, prefix: str) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder below the shared one that the cluster names in `spark.checkpoint.dir`.
 
-    Only a local session, where every task sees the same disk, may leave that setting unset.
+    Where that is unset, a cluster uses its SQL warehouse folder, which is shared too, and a local session,
+    whose tasks all see one disk, uses the folder in which Spark keeps its own working files.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise EventweirError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventweir-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        parent = spark.conf.get("spark.sql.warehouse.dir")
+        if spark.sparkContext.master.partition("[")[0] == "local":
+            parent = spark.conf.get("spark.local.dir", tempfile.gettempdir()).split(",")[0]
+        shared = f"{parent}/eventweir-{spark.sparkContext.applicationId}"
     return fresh_path(shared, purpose)
 
 
@@ -74,7 +75,12 @@ def write_and_measure(rows: DataFrame, path: str, file_format: str, mode: str, *
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, into the shared scratch folder, for a plan that reads them several times."""
-    return write_parquet(rows, scratch_folder(rows.sparkSession, "rows")).rows
+    return materialize_counted(rows).rows
+
+
+def materialize_counted(rows: DataFrame) -> Written:
+    """As `materialize`, with the number of rows."""
+    return write_parquet(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
