@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import cache
 from threading import Lock
 from typing import Any, TypeVar
@@ -27,6 +28,7 @@ SPARK_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _SETTINGS_LOCK = Lock()
+_BORROWED_SETTINGS: Counter[tuple[SparkSession, str]] = Counter()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -66,12 +68,24 @@ def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any
 
 @contextmanager
 def unless_set(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting a value for a short block, unless the session has chosen one itself."""
-    with _SETTINGS_LOCK, ExitStack() as restore:
-        if spark.conf.get(key, None) is None:
+    """Give a setting a value for a block, unless the session has chosen one itself.
+
+    Blocks may nest, and overlap across threads; the value holds until the last of them ends.
+    """
+    with _SETTINGS_LOCK:
+        borrowed = _BORROWED_SETTINGS[spark, key] > 0 or spark.conf.get(key, None) is None
+        if borrowed:
             spark.conf.set(key, value)
-            restore.callback(spark.conf.unset, key)
+            _BORROWED_SETTINGS[spark, key] += 1
+    try:
         yield
+    finally:
+        with _SETTINGS_LOCK:
+            if borrowed:
+                _BORROWED_SETTINGS[spark, key] -= 1
+                if not _BORROWED_SETTINGS[spark, key]:
+                    del _BORROWED_SETTINGS[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

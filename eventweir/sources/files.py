@@ -37,7 +37,12 @@ def fresh_path(folder: str, prefix: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder below the shared one that the cluster names in `spark.checkpoint.dir`.
+    """A new folder below the shared one."""
+    return fresh_path(shared_folder(spark), purpose)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate data that the cluster names in `spark.checkpoint.dir`.
 
     Where that is unset, a cluster uses its SQL warehouse folder, which is shared too, and a local session,
     whose tasks all see one disk, uses the folder in which Spark keeps its own working files.
@@ -48,7 +53,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
         if spark.sparkContext.master.partition("[")[0] == "local":
             parent = spark.conf.get("spark.local.dir", tempfile.gettempdir()).split(",")[0]
         shared = f"{parent}/eventweir-{spark.sparkContext.applicationId}"
-    return fresh_path(shared, purpose)
+    return shared
 
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> Written:
