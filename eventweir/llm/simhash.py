@@ -8,6 +8,7 @@ copies costs one entry.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import combinations, pairwise
@@ -35,13 +36,14 @@ class SimHash:
     """Fingerprints of `shingle_words`-word shingles link at `max_distance` differing bits or fewer.
 
     The other two settings change the work and never the result: the number of tables, and the size from which a
-    table's bucket is no longer scanned but searched by further lookups.
+    table's bucket is no longer scanned but searched by further lookups. By default that is the number of those
+    lookups, so that no probe ever costs more.
     """
 
     shingle_words: int = 3
     max_distance: int = 2
     segments: int = 2
-    crowded_bucket: int = 256
+    crowded_bucket: int | None = None
 
 
 def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -94,9 +96,9 @@ def close_pairs(fingerprints: DataFrame, settings: SimHash, scratch: Scratch) ->
     own = F.col("fingerprint")
     table = fingerprints.select(own, F.posexplode(_masks(mask for mask, _ in segments)).alias("segment", "mask"))
     table = table.select("segment", own.bitwiseAND(F.col("mask")).alias("value"), own.alias("other"))
-    sizes = table.groupBy("segment", "value").count()
-    crowded = scratch.keep(sizes.where(F.col("count") > settings.crowded_bucket).drop("count")).rows
-    bucket = crowded.columns
+    bucket, other_bits = ["segment", "value"], _BITS - _BITS // settings.segments
+    limit = settings.crowded_bucket or sum(math.comb(other_bits, flips) for flips in range(settings.max_distance + 1))
+    crowded = scratch.keep(table.groupBy(bucket).count().where(F.col("count") > limit).select(bucket))
 
     ball = [
         {"segment": number, "mask": _signed(mask), "flips": _signed(flips)}
@@ -107,11 +109,12 @@ def close_pairs(fingerprints: DataFrame, settings: SimHash, scratch: Scratch) ->
     # Of two different buckets only the greater looks up the lesser.
     probes = probes.selectExpr("*", "(fingerprint ^ flips) & mask AS value").where("value <= fingerprint & mask")
 
-    fetched = probes.drop("mask").join(table.join(crowded, bucket, "left_anti"), bucket)
-    verified = fetched.where(F.bit_count(own.bitwiseXOR(F.col("other"))) <= settings.max_distance)
-    completed = _completions(probes.join(crowded, bucket, "left_semi"), segments, settings.max_distance)
-    looked_up = completed.join(fingerprints.select(own.alias("other")), "other", "left_semi")
-    pairs = verified.unionByName(looked_up, allowMissingColumns=True)
+    fetched = probes.drop("mask").join(table.join(crowded.rows, bucket, "left_anti"), bucket)
+    pairs = fetched.where(F.bit_count(own.bitwiseXOR(F.col("other"))) <= settings.max_distance)
+    if crowded.count:
+        completed = _completions(probes.join(crowded.rows, bucket, "left_semi"), segments, settings.max_distance)
+        looked_up = completed.join(fingerprints.select(own.alias("other")), "other", "left_semi")
+        pairs = pairs.unionByName(looked_up, allowMissingColumns=True)
     return pairs.where("flips != 0 OR other < fingerprint").select("fingerprint", "other")
 
 
