@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
+from dataclasses import fields
 from datetime import datetime
 from typing import Any
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from eventweir.errors import EventweirError
 from eventweir.functions.times import naive_utc
 from eventweir.sources.files import to_json
+from eventweir.sources.topics import Topics
 from eventweir.sources.warehouse import Warehouse
 from eventweir.tables import Table, require_columns
 
@@ -37,6 +39,16 @@ def read_input(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return rows.select(table.schema.names)
 
 
+def add_topic_options(command: argparse.ArgumentParser) -> None:
+    for topic in fields(Topics):
+        option = f"--{topic.name.replace('_', '-')}-topic"
+        command.add_argument(option, default=topic.default, metavar="NAME", help=f"default: {topic.default}")
+
+
+def topic_names(arguments: Arguments) -> Topics:
+    return Topics(*(getattr(arguments, f"{topic.name}_topic") for topic in fields(Topics)))
+
+
 def utc_time(text: str) -> datetime:
     return naive_utc(datetime.fromisoformat(text))
 

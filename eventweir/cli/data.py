@@ -10,7 +10,7 @@ from eventweir.cli.common import AddCommand, Arguments, open_warehouse, report,
 from eventweir.functions.times import utc_now
 from eventweir.operators.rules import MAX_INVALID_FRACTION
 from eventweir.plans.archive_import import import_archives
-from eventweir.plans.backfill import DEFAULT_WINDOW_ROWS, backfill
+from eventweir.plans.backfill import DEFAULT_COMMITS, DEFAULT_WINDOW_ROWS, backfill
 from eventweir.plans.curation import curate, scheduled_run_id
 from eventweir.plans.run_records import SUCCESS
 from eventweir.sources.warehouse import Snapshot, Warehouse, open_tables
@@ -28,10 +28,11 @@ def add_commands(add: AddCommand) -> None:
     command = add("backfill", _backfill)
     command.add_argument("--end", type=utc_time, help="default: now")
     command.add_argument("--window-rows", type=int, default=DEFAULT_WINDOW_ROWS)
+    command.add_argument("--windows-per-commit", type=int, help=f"default: enough for {DEFAULT_COMMITS} commits")
 
     command = add("import", _import)
     command.add_argument("archives", help="a folder of .csv and .csv.gz files")
-    command.add_argument("--max-rows", type=int)
+    command.add_argument("--max-rows", type=int, help="only try this many readings, in tables of their own")
 
     add("unlisted", _unlisted)
 
@@ -60,7 +61,8 @@ def _curate(spark: SparkSession, arguments: Arguments) -> int:
 
 def _backfill(spark: SparkSession, arguments: Arguments) -> int:
     """Fill the online store from the curated readings, going on where the last backfill ended."""
-    spans = backfill(open_warehouse(spark, arguments), arguments.end or utc_now(), arguments.window_rows)
+    warehouse, end = open_warehouse(spark, arguments), arguments.end or utc_now()
+    spans = backfill(warehouse, end, arguments.window_rows, arguments.windows_per_commit)
     return report([asdict(span) for span in spans])
 
 

@@ -12,11 +12,10 @@ from eventweir.cli.common import AddCommand, Arguments, open_warehouse, read_inp
 from eventweir.models.fitting import CRITERIA, TreeSettings
 from eventweir.models.promotion import PROMOTED, Criteria, promote
 from eventweir.models.registry import CHAMPION, SERVED_MODEL, describe_registry
-from eventweir.plans.prediction_events import forward_events
+from eventweir.models.rollback import roll_back
 from eventweir.plans.scoring import SOURCES, score_requests
 from eventweir.plans.staged_training import STAGES, StagedTraining
 from eventweir.plans.training import TrainingSettings, train
-from eventweir.sources.topics import send_to_kafka
 from eventweir.sources.warehouse import open_tables
 from eventweir.tables import SCORE_REQUESTS
 
@@ -27,6 +26,8 @@ def add_commands(add: AddCommand) -> None:
     command = add("stage", _stage)
     command.add_argument("run_folder", help="where the stages of this run keep their files")
     command.add_argument("stage", choices=[*STAGES, "all"])
+    command.add_argument("--min-rows", type=int, help="the gate rejects a smaller training set")
+    command.add_argument("--max-class-share", type=float, help="the gate rejects a greater share of one target")
     _add_training_options(command)
 
     command = add("promote", _promote)
@@ -37,6 +38,10 @@ def add_commands(add: AddCommand) -> None:
     for criterion in fields(Criteria):
         command.add_argument(f"--{criterion.name.replace('_', '-')}", type=float, help=f"default: {criterion.default}")
 
+    command = add("rollback", _rollback)
+    command.add_argument("models", nargs="+", metavar="MODEL")
+    command.add_argument("--decided-by", required=True)
+
     add("registry", _registry)
 
     command = add("score", _score)
@@ -44,9 +49,7 @@ def add_commands(add: AddCommand) -> None:
     command.add_argument("--model-name", default=SERVED_MODEL)
     command.add_argument("--alias", default=CHAMPION)
     command.add_argument("--sources", nargs="+", choices=SOURCES, help="default: all requests")
-    command.add_argument("--lenient", action="store_true", help="go on despite a drifted signature or a missing model")
-
-    add("forward", _forward).add_argument("--kafka", metavar="SERVERS", required=True)
+    command.add_argument("--lenient", action="store_true", help="without a fitting model, answer with errors")
 
 
 def _train(spark: SparkSession, arguments: Arguments) -> int:
@@ -73,6 +76,12 @@ def _promote(spark: SparkSession, arguments: Arguments) -> int:
     return report(decision.asDict(), accepted=decision.outcome in PROMOTED)
 
 
+def _rollback(spark: SparkSession, arguments: Arguments) -> int:
+    """Restore the previous champion of some models, and score again what the withdrawn one answered."""
+    entries = roll_back(open_warehouse(spark, arguments), arguments.decided_by, arguments.models).collect()
+    return report([entry.asDict() for entry in entries], accepted=len(entries) == len(set(arguments.models)))
+
+
 def _registry(spark: SparkSession, arguments: Arguments) -> int:
     """Show every model's candidate and champion."""
     return report(describe_registry(open_tables(spark, arguments.folder)))
@@ -91,12 +100,6 @@ def _score(spark: SparkSession, arguments: Arguments) -> int:
     return report(counts)
 
 
-def _forward(spark: SparkSession, arguments: Arguments) -> int:
-    """Send the prediction events in the outbox to Kafka."""
-    sent = forward_events(open_warehouse(spark, arguments), lambda events: send_to_kafka(events, arguments.kafka))
-    return report({"sent": sent})
-
-
 def _add_training_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--as-of", type=utc_time, help="use only the labels up to this time")
     command.add_argument("--max-rows", type=int, help="use only this many of the newest labels; default: all")

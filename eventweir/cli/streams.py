@@ -3,16 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from eventweir.cli.common import AddCommand, Arguments, open_warehouse, read_input, report
+from eventweir.cli.common import (
+    AddCommand,
+    Arguments,
+    add_topic_options,
+    open_warehouse,
+    read_input,
+    report,
+    topic_names,
+)
 from eventweir.errors import EventweirError
+from eventweir.plans.prediction_events import forward_events
 from eventweir.sources import files, topics
 from eventweir.streaming import ingest, monitors
+from eventweir.streaming.dead_letters import PUBLISHED_DDL, forward_dead_letters, replay_dead_letters
 from eventweir.streaming.dedup import dedup_job
-from eventweir.streaming.label_join import LabelJoin
+from eventweir.streaming.label_join import LATE_LABELS, LabelJoin
 from eventweir.streaming.online_features import online_features_job
 from eventweir.streaming.pairing import pairing_job
 from eventweir.streaming.runner import StreamJob
@@ -26,7 +36,7 @@ STREAM_JOBS: dict[str, tuple[Sequence[Table], Callable[..., StreamJob]]] = {
     "pairing": ([TOPIC_MESSAGES], pairing_job),
     "label-join": (CURATED_TABLES, lambda warehouse, *streams: LabelJoin(warehouse).job(*streams)),
     "online-features": ([LANDING_FEATURES], online_features_job),
-    "scoring": ([SCORE_REQUESTS], lambda *inputs: scoring_job(*inputs, ServedModels(strict_signature=True))),
+    "scoring": ([SCORE_REQUESTS], lambda *inputs: scoring_job(*inputs, ServedModels())),
     "request-rates": ([SCORE_REQUESTS], monitors.request_rates_job),
     "latency": ([SERVED_PREDICTIONS], monitors.latency_job),
 }
@@ -38,22 +48,31 @@ def add_commands(add: AddCommand) -> None:
     source.add_argument("--kafka", metavar="SERVERS")
     source.add_argument("--replay", metavar="PARQUET", help="a table of captured messages")
     ingesting.add_argument("--batch-rows", type=int, default=1_000_000)
-    ingesting.add_argument("--id-horizon-days", type=float, help="look for repeated event ids only this far back")
     ingesting.add_argument("--name", default="ingest", help="under which the position is saved; one name per source")
 
     streaming = add("stream", _stream)
     streaming.add_argument("job", choices=STREAM_JOBS)
     streaming.add_argument("inputs", nargs="+", help="one folder; for label-join, that of readings and that of labels")
+    streaming.add_argument("--batch-bytes", type=int, default=topics.DEFAULT_BATCH_BYTES, help="of files per batch")
+    streaming.add_argument("--close", action="store_true", help="label-join: no more rows will come, so settle all")
 
     for command in (ingesting, streaming):
         command.add_argument("--every", metavar="INTERVAL", help="such as '30 seconds'; without it, stop at the end")
+        command.add_argument("--partitions", type=int, help="the width of shuffles; a stream keeps its first one")
+
+    forwarding = add("forward", _forward)
+    forwarding.add_argument("--kafka", metavar="SERVERS", required=True)
+    repairing = add("replay-dead-letters", _replay_dead_letters)
+    repairing.add_argument("published", help="a Parquet table with the topic, key and value of dead letters")
+    for command in (ingesting, forwarding, repairing):
+        add_topic_options(command)
 
 
 def _ingest(spark: SparkSession, arguments: Arguments) -> int:
     """Land the messages of both topics exactly once, and dead-letter the malformed ones."""
     warehouse = open_warehouse(spark, arguments)
     if arguments.kafka:
-        messages = topics.kafka_messages(spark, arguments.kafka, arguments.batch_rows)
+        messages = topics.kafka_messages(spark, arguments.kafka, arguments.batch_rows, topic_names(arguments))
     else:
         messages = topics.replay(
             read_input(spark, arguments.replay, TOPIC_MESSAGES),
@@ -62,9 +81,7 @@ def _ingest(spark: SparkSession, arguments: Arguments) -> int:
             folder=f"{warehouse.root}/replays/{arguments.name}",
             source=files.qualified(spark, arguments.replay),
         )
-    horizon = timedelta(days=arguments.id_horizon_days) if arguments.id_horizon_days else None
-    job = ingest.ingest_job(warehouse, messages, name=arguments.name, id_horizon=horizon)
-    job.start(arguments.every).awaitTermination()
+    _run(spark, ingest.ingest_job(warehouse, messages, name=arguments.name, topics=topic_names(arguments)), arguments)
     return report([row.asDict() for row in ingest.outcome_counts(warehouse.snapshot()).orderBy("topic").collect()])
 
 
@@ -73,7 +90,40 @@ def _stream(spark: SparkSession, arguments: Arguments) -> int:
     tables, build = STREAM_JOBS[arguments.job]
     if len(arguments.inputs) != len(tables):
         raise EventweirError(f"{arguments.job} takes a folder for each of {[table.name for table in tables]}")
-    streams = (spark.readStream.schema(table.ddl).parquet(folder) for table, folder in zip(tables, arguments.inputs))
-    query = build(open_warehouse(spark, arguments), *streams).start(arguments.every)
+    if arguments.close and (arguments.job != "label-join" or arguments.every):
+        raise EventweirError("only a label-join that runs to the end of its inputs can be closed")
+    warehouse = open_warehouse(spark, arguments)
+    streams = (
+        spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", arguments.batch_bytes).parquet(folder)
+        for table, folder in zip(tables, arguments.inputs)
+    )
+    summary = {"job": arguments.job, "last_batch": _run(spark, build(warehouse, *streams), arguments)}
+    if arguments.close:
+        LabelJoin(warehouse).close()
+    if arguments.job == "label-join":
+        summary["late_labels"] = warehouse.read(LATE_LABELS).count()
+    return report(summary)
+
+
+def _forward(spark: SparkSession, arguments: Arguments) -> int:
+    """Send the prediction events and the dead letters that are waiting to Kafka."""
+    warehouse, names = open_warehouse(spark, arguments), topic_names(arguments)
+    send = partial(topics.send_to_kafka, servers=arguments.kafka)
+    events = forward_events(warehouse, send, names)
+    return report({"prediction_events": events, "dead_letters": forward_dead_letters(warehouse, send, names)})
+
+
+def _replay_dead_letters(spark: SparkSession, arguments: Arguments) -> int:
+    """Land the dead letters whose only fault is to carry unknown fields."""
+    published = read_input(spark, arguments.published, Table("published", PUBLISHED_DDL))
+    outcomes = replay_dead_letters(open_warehouse(spark, arguments), published, topic_names(arguments))
+    return report(dict(outcomes.groupBy("outcome").count().collect()))
+
+
+def _run(spark: SparkSession, job: StreamJob, arguments: Arguments) -> int:
+    """Run a stream for as long as asked, and return the number of its last batch."""
+    if arguments.partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", arguments.partitions)
+    query = job.start(arguments.every)
     query.awaitTermination()
-    return report({"job": arguments.job, "last_batch": query.lastProgress["batchId"]})
+    return query.lastProgress["batchId"]

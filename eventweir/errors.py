@@ -13,6 +13,10 @@ class CommitConflict(EventweirError):
     """Another writer changed something that a transaction relied on."""
 
 
+class StampSealed(CommitConflict):
+    """A write to the landing tables outlasted its lease, and curation has moved on."""
+
+
 class NoTrainingData(EventweirError):
     """No label, or no label with complete features, qualifies for training."""
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -12,15 +11,15 @@ from pyspark.sql import functions as F
 
 from eventweir.errors import ModelUnavailable
 from eventweir.feature_view import READINGS
+from eventweir.functions.expressions import computed_once, constant
+from eventweir.functions.features import is_complete
 from eventweir.functions.times import utc_now
 from eventweir.models.tracking import current_metric_columns
-from eventweir.models.tree import Tree
+from eventweir.models.tree import Tree, reached_leaf
 from eventweir.session import local_rows
 from eventweir.sources.warehouse import Snapshot, Transaction
 from eventweir.tables import MODEL_VERSIONS, RUN_METRICS
 
-log = logging.getLogger(__name__)
-
 SERVED_MODEL = "signal_tree"
 CANDIDATE, CHAMPION = ALIASES = ("candidate", "champion")
 # Versions are whole numbers kept as text, so they must be cast before they are compared.
@@ -35,29 +34,47 @@ class Model:
     tree: Tree
 
 
-def load_model(versions: DataFrame, name: str, alias: str, *, strict_signature: bool = False) -> Model:
-    """The version of a model that holds an alias, or `ModelUnavailable`.
+def load_model(versions: DataFrame, name: str, alias: str) -> Model:
+    """The version of a model that holds an alias, to be served.
 
-    A tree reads its inputs by name, so it still scores correctly if its recorded signature has drifted
-    from the feature view. That is logged as a warning, unless `strict_signature` makes it an error.
+    Raises `ModelUnavailable` if there is none, or if its recorded signature has drifted from the feature view.
     """
     holders = versions.where((F.col("model_name") == name) & F.array_contains("aliases", alias)).take(1)
     if not holders:
         raise ModelUnavailable(f"{name} has no {alias}")
-    return _as_model(holders[0], strict_signature)
+    if holders[0].asDict(recursive=True)["signature"] != READINGS.signature:
+        raise ModelUnavailable(f"the signature of {name} version {holders[0].version} differs from {READINGS.tag}")
+    return _as_model(holders[0])
 
 
 def load_aliased_models(versions: DataFrame) -> dict[tuple[str, str], Model]:
     """The candidate and champion of every model, by model name and alias: at most two trees per model."""
     holders = versions.where(F.arrays_overlap("aliases", F.lit(list(ALIASES)))).collect()
     return {
-        (row.model_name, alias): _as_model(row, strict_signature=False)
+        (row.model_name, alias): _as_model(row)
         for row in holders
         for alias in ALIASES
         if alias in row.aliases
     }
 
 
+def with_probability(rows: DataFrame, versions: DataFrame, version: str, into: str) -> DataFrame:
+    """Score each row's `vector` with the tree that its `model_name` and its column `version` name.
+
+    Adds `model_known`, and `into`, which is null without such a tree or a complete vector. The trees in use, which
+    the registry bounds, enter the plan as one constant, so the rows are not shuffled.
+    """
+    named = rows.select("model_name", F.col(version).alias("version")).distinct()
+    models = [_as_model(row) for row in versions.join(named, named.columns, "left_semi").collect()]
+    numbers: dict[str, dict[str, int]] = {}
+    for number, model in enumerate(models):
+        numbers.setdefault(model.name, {})[model.version] = number
+    number = constant(numbers, "map<string, map<string, int>>")[F.col("model_name")][F.col(version)]
+    leaf = reached_leaf([model.tree for model in models], number, F.col("vector"))
+    probability = F.when(number.isNotNull() & is_complete(), leaf["probability"])
+    return rows.select("*", computed_once(number.isNotNull().alias("model_known"), probability.alias(into)))
+
+
 def register_candidate(
     transaction: Transaction, name: str, tree: Tree, run_id: str, params: Mapping[str, str], tags: Mapping[str, str]
 ) -> str:
@@ -115,11 +132,5 @@ def describe_registry(tables: Snapshot) -> dict[str, dict[str, Any]]:
     return state
 
 
-def _as_model(row: Row, strict_signature: bool) -> Model:
-    entry = row.asDict(recursive=True)
-    if entry["signature"] != READINGS.signature:
-        problem = f"the signature of {row.model_name} version {row.version} differs from {READINGS.tag}"
-        if strict_signature:
-            raise ModelUnavailable(problem)
-        log.warning("%s; its inputs are matched by name", problem)
-    return Model(row.model_name, row.version, row.run_id, Tree.from_records(entry["nodes"]))
+def _as_model(row: Row) -> Model:
+    return Model(row.model_name, row.version, row.run_id, Tree.from_records(row.asDict(recursive=True)["nodes"]))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import subprocess
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -44,6 +46,15 @@ class TrackedRun:
         return files.read_json(self.warehouse.spark, f"{self.folder}/{name}.json")
 
 
+def code_revision() -> str:
+    """The commit that is checked out where the library lies, or `unknown` if that is no checkout."""
+    try:
+        command = ["git", "-C", str(Path(__file__).parent), "rev-parse", "HEAD"]
+        return subprocess.run(command, capture_output=True, text=True, check=True, timeout=10).stdout.strip()
+    except (OSError, subprocess.SubprocessError):
+        return "unknown"
+
+
 def log_metrics(transaction: Transaction, metrics_by_run: Mapping[str, Mapping[str, float | None]]) -> None:
     """Append metrics to the metric table. One that is undefined, such as the AUC of one class, is NaN."""
     stamp = {"step": 0, "logged_at": utc_now()}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -72,7 +72,7 @@ class Tree:
         return {"tree_depth": self.depth, "n_leaves": self.n_leaves}
 
     def cut_to(self, max_depth: int) -> Tree:
-        """The upper levels. A tree is grown greedily, so this is what a fit limited to that depth gives."""
+        """The upper levels. A gini tree is grown greedily, so this is what a fit limited to that depth gives."""
         if max_depth >= self.depth:
             return self
         inner = [node for level in self.levels[:max_depth] for node in level]
@@ -93,30 +93,37 @@ class Tree:
         return dict(sorted(shares.items(), key=lambda share: (-share[1], share[0])))
 
     def leaf(self, vector: Column) -> Column:
-        """The `leaf_id` and `probability` of the leaf that a complete vector of 32-bit features reaches.
-
-        The nodes are a constant array that each row walks for `depth` steps; a leaf leads to itself.
-        Unlike nested conditions, the expression stays the same size however large the tree is.
-        """
-        index = {node.node_id: position for position, node in enumerate(self.nodes)}
-        steps = [
-            {
-                "feature": FEATURE_NAMES.index(node.feature or FEATURE_NAMES[0]),
-                "threshold": node.threshold,
-                "next": [index[node_id] for node_id in node.child_ids or (node.node_id, node.node_id)],
-            }
-            for node in self.nodes
-        ]
-        step_at = constant(steps, "array<struct<feature int, threshold double, next array<int>>>")
-
-        def descend(position: Column, _: Column) -> Column:
-            step = step_at[position]
-            return step["next"][F.when(vector[step["feature"]] <= step["threshold"], 0).otherwise(1)]
-
-        outcomes = [{"leaf_id": node.node_id, "probability": node.probability} for node in self.nodes]
-        reached = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), descend)
-        return constant(outcomes, "array<struct<leaf_id bigint, probability double>>")[reached]
+        """The `leaf_id` and `probability` of the leaf that a complete vector of 32-bit features reaches."""
+        return reached_leaf([self], F.lit(0), vector)
 
     def probability(self, vector: Column) -> Column:
         """The probability of target 1."""
         return self.leaf(vector)["probability"]
+
+
+def reached_leaf(trees: Sequence[Tree], number: Column, vector: Column) -> Column:
+    """As `Tree.leaf`, in the tree that each row picks by its `number`.
+
+    The nodes are a constant array that each row walks for a fixed number of steps; a leaf leads to itself.
+    Unlike nested conditions, the expression stays the same size however large the trees are.
+    """
+    nodes = [(owner, node) for owner, tree in enumerate(trees) for node in tree.nodes]
+    index = {(owner, node.node_id): position for position, (owner, node) in enumerate(nodes)}
+    steps = [
+        {
+            "feature": FEATURE_NAMES.index(node.feature or FEATURE_NAMES[0]),
+            "threshold": node.threshold,
+            "next": [index[owner, node_id] for node_id in node.child_ids or (node.node_id, node.node_id)],
+        }
+        for owner, node in nodes
+    ]
+    step_at = constant(steps, "array<struct<feature int, threshold double, next array<int>>>")
+
+    def descend(position: Column, _: Column) -> Column:
+        step = step_at[position]
+        return step["next"][F.when(vector[step["feature"]] <= step["threshold"], 0).otherwise(1)]
+
+    root = constant([index[owner, 0] for owner in range(len(trees))], "array<int>")[number]
+    reached = F.aggregate(F.array_repeat(F.lit(0), max((tree.depth for tree in trees), default=0)), root, descend)
+    outcomes = [{"leaf_id": node.node_id, "probability": node.probability} for _, node in nodes]
+    return constant(outcomes, "array<struct<leaf_id bigint, probability double>>")[reached]

@@ -8,9 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.thresholds import LARGE_TABLE_BYTES, MAX_BROADCAST_BYTES, estimated_bytes
-
-_BROADCAST_BYTES_PER_KEY = 64
+from eventweir.operators.bloom import KeyFilter
+from eventweir.thresholds import LARGE_TABLE_BYTES, estimated_bytes
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
@@ -27,8 +26,8 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *to
 
 
 def absent_from(rows: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows` whose key `existing` does not hold. Both have one row per key."""
-    taken = narrowed(existing.select(*keys), rows, keys)
+    """The `rows` whose key `existing` does not hold. They have one row per key; `existing` may have more."""
+    taken = narrowed(existing.select(*keys), rows, keys).distinct()
     return rows.join(taken, list(keys), "left_anti").select(rows.columns)
 
 
@@ -36,16 +35,13 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     """At least those rows of `table` whose key is in `batch`, as the other side of a join with that batch.
 
     An anti-join or left join cannot broadcast its left side, so a small batch would shuffle all of a large
-    table. The batch's keys are measured instead, and if they fit a broadcast, filter the table as it is
-    scanned. A small table, or one that meets a large batch, is left as it is.
+    table. A Bloom filter of the batch's keys, which is bounded whatever their number, thins the table as it is
+    scanned instead. A small table is not worth the extra jobs.
     """
     if estimated_bytes(table) < LARGE_TABLE_BYTES.of(table):
         return table
-    wanted = batch.select(*keys).distinct()
-    size = wanted.agg(F.sum(F.octet_length(F.concat_ws("", *keys)) + _BROADCAST_BYTES_PER_KEY)).collect()[0][0]
-    if (size or 0) > MAX_BROADCAST_BYTES.of(table):
-        return table
-    return table.join(F.broadcast(wanted), list(keys), "left_semi")
+    wanted = batch.select(*keys)
+    return KeyFilter(wanted, keys, wanted.count()).possible(table)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

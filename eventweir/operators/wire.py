@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.expressions import computed_once, sql_text, sql_texts
-from eventweir.functions.features import FEATURE_NAMES, feature_vector, is_complete
+from eventweir.functions.features import FEATURE_NAMES, declared_names, feature_vector, is_complete
 from eventweir.functions.json_values import as_number_map, as_target, as_text, as_time
 from eventweir.tables import DATASETS, FEATURES, LABELS, Dataset
 
@@ -74,6 +74,20 @@ def valid_events(messages: DataFrame) -> DataFrame:
     return check_messages(messages).where(F.col("status") == VALID)
 
 
+def without_unknown_fields(text: Column, topic: Column) -> Column:
+    """A JSON object less the members and feature names that its topic's schema lacks; null for any other text."""
+
+    def only(value: Column, names: Column) -> Column:
+        return F.map_filter(value.try_cast("map<string, variant>"), lambda name, _: F.array_contains(names, name))
+
+    def known_features(name: Column, value: Column) -> Column:
+        stripped = F.parse_json(F.to_json(only(value, declared_names())))
+        return F.coalesce(F.when(name == FEATURE_OBJECT.name, stripped), value)
+
+    members = (F.when(topic == name, F.lit([member.name for member in schema])) for name, schema in EVENT_SCHEMAS.items())
+    return F.to_json(F.transform_values(only(F.try_parse_json(text), F.coalesce(*members)), known_features))
+
+
 def failure_reason() -> Column:
     """The status of a checked row, followed by its error count if it has one."""
     return F.expr("concat_ws(': ', status, error_count || ' error(s)')")

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from eventweir.functions.features import FEATURE_NAMES, feature_columns
-from eventweir.operators.skew import spread
-from eventweir.session import cached, run_concurrently
+from eventweir.operators.ranking import running_total
+from eventweir.operators.skew import lookup_join, range_slices, spread
+from eventweir.session import cached, map_concurrently, shuffle_width
 from eventweir.sources.archives import parse_archive_lines, read_archive_lines
-from eventweir.sources.warehouse import Transaction, Warehouse, Written
+from eventweir.sources.warehouse import Transaction, Warehouse, Written, read_segments
 from eventweir.tables import Table
 
 ARCHIVE_READINGS = Table(
     "archive_readings", ", ".join(["file_name string, target bigint", *(f"{name} double" for name in FEATURE_NAMES)])
 )
 ARCHIVE_QUARANTINE = Table("archive_quarantine", "file_name string, line_text string")
+TRIAL_READINGS = Table("archive_trial_readings", ARCHIVE_READINGS.ddl)
+TRIAL_QUARANTINE = Table("archive_trial_quarantine", ARCHIVE_QUARANTINE.ddl)
 
 
 @dataclass(frozen=True)
@@ -24,22 +30,46 @@ class ImportResult:
 
 
 def import_archives(warehouse: Warehouse, folder: str, max_rows: int | None = None) -> ImportResult:
-    """Replace the imported readings with those of the archives in `folder`, and set bad lines aside.
+    """Import the archives in `folder` and set bad lines aside. Each replaces an earlier import of its file name.
 
-    `max_rows` stops after that many lines, for a trial import.
+    `max_rows` makes it a trial, which stops after that many good lines in the order of file names and lines. A trial
+    replaces only the last trial, in tables of its own.
     """
-    lines = read_archive_lines(warehouse.spark, folder)
-    if max_rows is not None:
-        lines = lines.limit(max_rows)
+    spark = warehouse.spark
+    lines = read_archive_lines(spark, folder)
+    if max_rows is None:
+        lines = lines.drop("position")
+    # One task has to unpack a whole gzip file, but it need not parse it too.
+    packed = any(path.endswith(".gz") for path in lines.inputFiles())
 
-    with cached(parse_archive_lines(spread(lines))) as parsed:
+    with cached(parse_archive_lines(lines.repartition(shuffle_width(spark)) if packed else spread(lines))) as parsed:
+        taken = parsed if max_rows is None else _leading(parsed, max_rows)
+        outputs = taken.where("good").select("file_name", "target", *feature_columns()), taken.where("NOT good")
 
         def store(transaction: Transaction) -> list[Written]:
-            readings = parsed.where("good").select("file_name", "target", *feature_columns())
-            return run_concurrently(
-                warehouse.spark,
-                lambda: transaction.replace(ARCHIVE_READINGS, readings),
-                lambda: transaction.replace(ARCHIVE_QUARANTINE, parsed.where("NOT good")),
-            )
+            if max_rows is not None:
+                return list(map(transaction.replace, (TRIAL_READINGS, TRIAL_QUARANTINE), outputs))
+            names = parsed.select("file_name").distinct()
+            tables = zip((ARCHIVE_READINGS, ARCHIVE_QUARANTINE), outputs)
+            return map_concurrently(spark, lambda output: _replace_files(transaction, *output, names), tables)
 
         return ImportResult(*warehouse.transact(store))
+
+
+def _leading(parsed: DataFrame, good_lines: int) -> DataFrame:
+    sliced = range_slices(parsed, ["position"]).assign(parsed)
+    counted = running_total(sliced, by=[], order=["position"], weight=F.col("good").cast("long"))
+    return counted.where(f"running - int(good) < {good_lines}")
+
+
+def _replace_files(transaction: Transaction, table: Table, rows: DataFrame, names: DataFrame) -> Written:
+    """Append `rows` in place of those with the file `names`. Only segments that hold any of these are rewritten."""
+    stored = transaction.read(table)
+    if transaction.segments(table):
+        files = stored.selectExpr("file_name", "element_at(split(_metadata.file_path, '/'), -2) AS folder").distinct()
+        folders = {row.folder for row in files.join(names, "file_name").select("folder").distinct().collect()}
+        outdated = [segment for segment in transaction.segments(table) if segment.path.rpartition("/")[2] in folders]
+        transaction.retire(table, outdated)
+        others = lookup_join(read_segments(transaction.spark, table, outdated), names, ["file_name"], "left_anti")
+        transaction.append(table, others)
+    return transaction.append(table, rows)

@@ -6,6 +6,7 @@ whose document exists is finished and is not run again.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import asdict
@@ -71,7 +72,9 @@ class StagedTraining:
         }
 
     def _validate(self) -> Document:
-        return training_sets.gate_report(self._frame()).as_json()
+        settings = self._settings()
+        limits = {"min_rows": settings.min_rows, "max_class_share": settings.max_class_share}
+        return training_sets.gate_report(self._frame(), **limits).as_json()
 
     def _split(self) -> Document:
         folder = files.fresh_path(self._folder, "sets")
@@ -79,10 +82,12 @@ class StagedTraining:
         return {"sets": f"{folder}/rows", "sizes": split.sizes}
 
     def _train(self) -> Document:
-        tree = training.fit(self._sets(), self._settings())
+        sets, settings, started = self._sets(), self._settings(), time.monotonic()
+        tree = training.fit(sets, settings)
+        fit_seconds = time.monotonic() - started
         path = f"{files.fresh_path(self._folder, 'model')}.json"
         files.write_json(self._spark, path, training.model_document(tree))
-        return {"model": path, **tree.shape}
+        return {"model": path, "fit_seconds": fit_seconds, **tree.shape}
 
     def _evaluate(self) -> Document:
         tree = self._saved_tree()
@@ -95,7 +100,7 @@ class StagedTraining:
         dataset = loaded["dataset_version"]
         run.log(settings=loaded["settings"], dataset_version=dataset, split_sizes=self.result("split")["sizes"])
         training.log_outcome(run, tree, evaluation)
-        metrics = training.quality_metrics(evaluation)
+        metrics = {**training.quality_metrics(evaluation), "fit_seconds": self.result("train")["fit_seconds"]}
         version = training.register(run, self._settings(), dataset["fingerprint"], tree, metrics)
         return {"run_id": run.run_id, "model_version": version, **metrics}
 

@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweir.models.promotion import PROMOTION_AUDIT
+from eventweir.models.rollback import RESCORED_PREDICTIONS
 from eventweir.operators.events import events_of, flatten
 from eventweir.plans import online_store
 from eventweir.plans.run_records import fold_updates
@@ -53,7 +53,7 @@ def all_queries() -> dict[str, Query]:
 
 def create_views(tables: Snapshot) -> list[str]:
     """Register the tables, and the curated readings as `curated_features_flat`, as temporary views."""
-    stored = (*EXPORTED_TABLES, TRAINING_RECORDS, PROMOTION_AUDIT, UNSCORED_REQUESTS, INGEST_LEDGER)
+    stored = (*EXPORTED_TABLES, TRAINING_RECORDS, RESCORED_PREDICTIONS, UNSCORED_REQUESTS, INGEST_LEDGER)
     views = {
         **{table.name: tables.read(table) for table in stored},
         "curated_features_flat": flatten(events_of(tables.read(FEATURES.curated), FEATURES)),

@@ -118,6 +118,12 @@ SELECT *, CASE WHEN payload IS NULL THEN 'empty_message_value' WHEN doc IS NULL
     WHEN error_count > 0 THEN 'schema_validation_failed' ELSE 'valid' END AS status
 FROM counted)"""
 
+# Whether a row of MESSAGES would be valid without its unknown members and feature names.
+_KNOWN_NUMBERS = f"""len([x FOR x IN json_extract(doc, {[f"$.features.{name}" for name in FEATURE_NAMES]})
+    IF {_is_number("x")}])"""
+REPAIRABLE = f"""coalesce(json_type(doc) = 'OBJECT' AND (topic = 'labels.v1' OR {_KNOWN_NUMBERS} = 28)
+    AND error_count = len([name FOR name IN json_keys(doc) IF NOT list_contains(allowed, name)])
+        + IF(topic = 'labels.v1', 0, {_FEATURE_ERRORS}), false)"""
 FAILURE_REASON = "coalesce(status || ': ' || error_count || ' error(s)', status)"
 ARRIVAL = "broker_timestamp, kafka_partition, kafka_offset"
 LANDED_IDS = """(SELECT 'features.v1' AS topic, event_id FROM landing_features
@@ -146,6 +152,12 @@ def holder(alias: str, column: str = "version") -> str:
         WHERE model_name = 'signal_tree' AND list_contains(aliases, '{alias}'))"""
 
 
+def loadable(alias: str) -> str:
+    """The served model's version that holds an alias, if its signature is that of the feature view."""
+    declared = [f"{name} float" for name in FEATURE_NAMES]
+    return holder(alias, f"CASE WHEN [field.name || ' ' || field.type FOR field IN signature] = {declared} THEN version END")
+
+
 def tree_walks(inputs: str) -> str:
     """The `probability` for each `id`, `model_name` and `version` of inputs that also have values `v`."""
     tested = f"v[list_position({NAMES}, feature)]"

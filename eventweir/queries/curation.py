@@ -15,6 +15,7 @@ from eventweir.operators import rules
 from eventweir.operators.events import events_of, flatten, with_vector
 from eventweir.operators.keyed import stack
 from eventweir.plans import curation
+from eventweir.plans.silver_rebuild import rebuild_silver
 from eventweir.plans.training_records import build_gold
 from eventweir.plans.watermarks import read_watermarks
 from eventweir.queries.workspace import EXPORT_TIME, MANUAL_RUN, both_datasets, output_folder, scratch_warehouse
@@ -82,18 +83,8 @@ def silver_rebuild(
 ) -> DataFrame:
     """Rebuild silver from the valid rows of every landed day, or only of `days`, and read the zone back."""
     tables, lake = open_tables(spark, data_dir), Lake(spark, output_folder(spark, output_dir))
-    closing_day = closing_time(F.col("ingested_at"), timedelta(days=1)).cast("date")
-
-    def rebuild(dataset: Dataset) -> DataFrame:
-        landed = tables.read(dataset.landing).withColumn("dt", closing_day)
-        if days is not None:
-            landed = landed.where(F.col("dt").isin(*days))
-        checked = rules.apply_rules(events_of(landed, dataset, "dt"), dataset, now, ["dt"])
-        silver = curation.to_silver(rules.valid_rows(checked))
-        lake.write_days(SILVER, dataset, "rebuild", silver)
-        return lake.read(SILVER, dataset, silver.schema)
-
-    return both_datasets(spark, rebuild).selectExpr("dataset", "dt", *_EVENT_COLUMNS, "target", *FEATURE_NAMES)
+    silver = both_datasets(spark, lambda dataset: rebuild_silver(tables, lake, dataset, now, days))
+    return silver.selectExpr("dataset", "dt", *_EVENT_COLUMNS, "target", *FEATURE_NAMES)
 
 
 def curated_insert_if_absent(

@@ -31,6 +31,7 @@ from eventweir.tables import (
     FEATURES,
     LABELS,
     LANDING_TABLES,
+    RUN_RECORDS,
     TRAINING_RECORDS,
     Dataset,
     Table,
@@ -89,31 +90,43 @@ def atomic_curated_publish(
 
 
 def overlapping_curation_runs(
-    spark: SparkSession, data_dir: str, *, bounds: Sequence[datetime] = DAILY_BOUNDS[::2], now: datetime = EXPORT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    bounds: Sequence[datetime] = DAILY_BOUNDS,
+    attempts: int = 2,
+    now: datetime = EXPORT_TIME,
 ) -> DataFrame:
-    """Start a curation run for every bound at the same moment, as when retries meet the schedule.
+    """Start the scheduled run of every bound, and retries of each under the same id, all at the same moment.
 
-    The quality gate is lifted, so that all runs race to commit. One row per table that they add to:
-    whoever wins, no key may be there twice, and the watermarks must end at the greatest bound.
+    One row per table that they add to. Whoever wins, no key may be there twice, the runs' records must account for
+    exactly the rows added, and the watermarks must end at the greatest bound whose batch passed the quality gate.
     """
     warehouse = scratch_warehouse(spark, data_dir, *LANDING_TABLES, *CURATED_TABLES)
+    before = warehouse.snapshot()
 
-    def run(bound: datetime) -> str:
-        run_id = curation.scheduled_run_id(bound)
-        return curation.curate(warehouse, run_id, bound, now=now, max_invalid_fraction=1.0)["status"]
+    def run(bound: datetime) -> None:
+        curation.curate(warehouse, curation.scheduled_run_id(bound), bound, now=now)
 
-    statuses = map_concurrently(spark, run, bounds)
+    map_concurrently(spark, run, [*bounds] * attempts)
     tables = warehouse.snapshot()
+    records = tables.read(RUN_RECORDS).collect()
+
+    def audit(table: Table, key: str, recorded: str) -> DataFrame:
+        return tables.read(table).selectExpr(
+            f"'{table.name}' AS table_name",
+            "count(*) AS total_rows",
+            f"count(DISTINCT {key}) AS distinct_keys",
+            f"count(*) - count(DISTINCT {key}) AS duplicate_rows",
+            f"count(*) - {before.read(table).count()} AS added_rows",
+            f"{sum(record[recorded] or 0 for record in records)}L AS recorded_rows",
+        )
 
-    def audit(table: Table, key: str) -> DataFrame:
-        counts = "count(*) AS total_rows", f"count(DISTINCT {key}) AS distinct_keys"
-        return tables.read(table).selectExpr(f"'{table.name}' AS table_name", *counts)
-
-    audits = stack([*(audit(table, "event_id") for table in CURATED_TABLES), audit(TRAINING_RECORDS, "entity_id")])
+    audits = [audit(dataset.curated, "event_id", f"curated_{dataset.name}_upserted") for dataset in DATASETS]
     watermarks = {f"{dataset.name}_watermark": time_literal(mark) for dataset, mark in read_watermarks(tables).items()}
-    committed = statuses.count(SUCCESS)
-    findings = {"duplicate_rows": F.expr("total_rows - distinct_keys"), "committed_runs": F.lit(committed)}
-    return audits.withColumns({**findings, **watermarks})
+    committed = sum(record.status == SUCCESS for record in records)
+    runs = {"committed_runs": F.lit(committed), "gated_runs": F.lit(len(records) - committed)}
+    return stack([*audits, audit(TRAINING_RECORDS, "entity_id", "training_records_new")]).withColumns(runs | watermarks)
 
 
 def stream_ingest_restart(spark: SparkSession, data_dir: str, *, batch_rows: int | None = None) -> DataFrame:

@@ -4,18 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventweir.errors import DatasetRejected
+from eventweir.errors import DatasetRejected, NoTrainingData
 from eventweir.functions.expressions import computed_once
 from eventweir.functions.features import vector_of_columns
 from eventweir.functions.times import time_literal
 from eventweir.models import promotion
 from eventweir.models.registry import load_aliased_models
+from eventweir.models.tracking import TrackedRun, current_metric_columns
 from eventweir.models.tree import Tree
 from eventweir.operators import training_sets
 from eventweir.operators.classification import EMPTY_EVALUATION, EVALUATION_DDL, predicted_class
@@ -65,6 +67,49 @@ def staged_training_job(
     )
 
 
+def training_provenance_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    git_sha: str | None = "0a1b2c3",
+    min_rows: int = 100,
+    max_class_share: float = 0.95,
+) -> DataFrame:
+    """Train directly and then in stages, and read back what each run recorded of its code, its data and its metrics.
+
+    The two rows must agree in all but their version. A run that has no data, or is stopped by the gate, has no row.
+    """
+    warehouse = scratch_warehouse(spark, data_dir, *CURATED_TABLES, MODEL_VERSIONS)
+    settings = replace(DEFAULT_SETTINGS, git_sha=git_sha, min_rows=min_rows, max_class_share=max_class_share)
+    paths = {
+        "direct": lambda: training.train(warehouse, settings).run.run_id,
+        "staged": lambda: StagedTraining(warehouse, f"{warehouse.root}/stages", settings).run_all()["register"]["run_id"],
+    }
+    runs = []
+    for path, train in paths.items():
+        try:
+            run = TrackedRun(warehouse, train())
+            runs.append({"path": path, "run_id": run.run_id, "frame_rows": run.logged("dataset_version")["n_rows"]})
+        except (DatasetRejected, NoTrainingData) as problem:
+            log.warning("the %s run registered nothing: %s", path, problem)
+    registered = local_rows(spark, runs, "path string, run_id string, frame_rows bigint").join(
+        warehouse.read(MODEL_VERSIONS), "run_id"
+    )
+    metrics = current_metric_columns(warehouse.read(RUN_METRICS), ["test_accuracy", "test_roc_auc"])
+    return registered.join(metrics, "run_id").selectExpr(
+        "path",
+        "version AS model_version",
+        "array_contains(aliases, 'candidate') AS is_candidate",
+        "frame_rows",
+        "tags.git_sha",
+        "tags.dataset_fingerprint",
+        "test_accuracy",
+        "test_roc_auc",
+        "tags.test_accuracy AS accuracy_tag",
+        "tags.test_roc_auc AS roc_auc_tag",
+    )
+
+
 def tree_fit_and_score(
     spark: SparkSession, data_dir: str, *, settings: TrainingSettings = DEFAULT_SETTINGS
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventweir.functions.features import feature_columns
 from eventweir.functions.times import MICROSECOND, interval, time_literal
+from eventweir.operators.keyed import narrowed
 from eventweir.operators.windows import balanced_windows
 from eventweir.plans import backfill, online_store
 from eventweir.plans.scoring import ENTITY
@@ -32,11 +33,12 @@ def online_backfill_job(
     *,
     ends: Sequence[datetime] = (FIRST_FILL, EXPORT_TIME),
     window_rows: int = backfill.DEFAULT_WINDOW_ROWS,
+    windows_per_commit: int | None = None,
 ) -> DataFrame:
     """Fill an empty store with one backfill per end time, each resuming from the last, and read it back."""
     warehouse = scratch_warehouse(spark, data_dir, CURATED_FEATURES)
     for end in ends:
-        backfill.backfill(warehouse, end, window_rows)
+        backfill.backfill(warehouse, end, window_rows, windows_per_commit)
     return online_store.as_columns(online_store.read_store(warehouse.snapshot()))
 
 
@@ -88,7 +90,8 @@ def online_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current features of the entity of every entity request; `found` is false unless they are complete."""
     tables = open_tables(spark, data_dir)
     requests = tables.read(SCORE_REQUESTS).where(F.col("source") == ENTITY).select("request_id", "entity_id")
-    answers = online_store.lookup(requests, online_store.current_features(tables.read(CURATED_FEATURES)))
+    readings = narrowed(tables.read(CURATED_FEATURES), requests, ["entity_id"])
+    answers = online_store.lookup(requests, online_store.current_features(readings))
     found = F.col("feature_event_id").isNotNull().alias("found")
     return answers.select("request_id", "entity_id", found, "feature_timestamp", *feature_columns())
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,12 +14,13 @@ from eventweir.functions.features import declared_names, missing_names, unexpect
 from eventweir.models import promotion
 from eventweir.models.promotion import DEFAULT_CRITERIA, Criteria
 from eventweir.models.registry import VERSION_NUMBER, resolve_aliases
+from eventweir.models.rollback import roll_back
 from eventweir.models.tracking import LOGGED_METRICS, current_metric_columns, current_metric_maps
 from eventweir.operators.keyed import last_per_key
 from eventweir.operators.ranking import top_rows
-from eventweir.queries.workspace import read, scratch_warehouse
+from eventweir.queries.workspace import EXPORT_TIME, read, scratch_warehouse
 from eventweir.sources.warehouse import open_tables
-from eventweir.tables import MODEL_VERSIONS, PROMOTION_REQUESTS, RUN_METRICS
+from eventweir.tables import MODEL_PROMOTIONS, MODEL_VERSIONS, PROMOTION_REQUESTS, RUN_METRICS, SERVED_PREDICTIONS
 
 SHOWN_REASON_LENGTH = 80
 
@@ -43,7 +47,7 @@ def recent_promotions(spark: SparkSession, data_dir: str, *, count: int = 10) ->
     """Apply the pending promotion requests, and show the last entries that they add to the audit table."""
     warehouse = scratch_warehouse(spark, data_dir, PROMOTION_REQUESTS, MODEL_VERSIONS, RUN_METRICS)
     promotion.apply_requests(warehouse, warehouse.read(PROMOTION_REQUESTS))
-    audit = warehouse.read(promotion.PROMOTION_AUDIT).selectExpr(
+    audit = warehouse.read(MODEL_PROMOTIONS).selectExpr(
         "request_id",
         "model_name",
         "version",
@@ -56,6 +60,24 @@ def recent_promotions(spark: SparkSession, data_dir: str, *, count: int = 10) ->
     return top_rows(audit, promotion.REQUEST_ORDER, count, into="recency")
 
 
+def champion_rollback_job(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    models: Sequence[str] | None = None,
+    decided_by: str = "operator",
+    now: datetime = EXPORT_TIME,
+) -> DataFrame:
+    """Roll each model back to its previous champion, and show how many of the withdrawn one's answers that changes."""
+    warehouse = scratch_warehouse(spark, data_dir, MODEL_PROMOTIONS, MODEL_VERSIONS, RUN_METRICS, SERVED_PREDICTIONS)
+    return roll_back(warehouse, decided_by, models, now=now).selectExpr(
+        "model_name",
+        "previous_champion_version AS withdrawn_version",
+        "version AS restored_version",
+        *("run_id", "from_alias", "to_alias", "promoted_at", "overridden", "rescored", "changed"),
+    )
+
+
 def promotion_decisions(spark: SparkSession, data_dir: str, *, criteria: Criteria = DEFAULT_CRITERIA) -> DataFrame:
     """Whether each registered version would be promoted over its model's current champion, and why."""
     tables = open_tables(spark, data_dir)

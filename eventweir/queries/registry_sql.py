@@ -1,7 +1,7 @@
 """What the queries on the model registry must return, in DuckDB's SQL."""
 
 from eventweir.models.tracking import LOGGED_METRICS
-from eventweir.queries.common_sql import MISSING_NAMES, NAMES, UNEXPECTED_NAMES, share
+from eventweir.queries.common_sql import IS_COMPLETE, MISSING_NAMES, NAMES, UNEXPECTED_NAMES, VALUES, share, tree_walks
 
 _CURRENT = """(FROM run_metrics QUALIFY row_number() OVER (
     PARTITION BY run_id, metric_name ORDER BY step DESC, logged_at DESC, metric_value DESC) = 1)"""
@@ -124,3 +124,25 @@ SELECT model_name, version, feature,
     coalesce(splits, 0)::INT AS splits, tree_depth, n_leaves
 FROM (FROM shapes, unnest({NAMES}) declared(feature)) LEFT JOIN gains USING (model_name, version, feature)
 """
+
+_RESCORED = tree_walks(f"SELECT prediction_id AS id, model_name, version, v FROM affected WHERE {IS_COMPLETE}")
+ROLLBACKS = f"""
+WITH measured AS MATERIALIZED {_MEASURED}, moves AS MATERIALIZED (
+    SELECT model_name, champion, version, measured.run_id, NOT {_PASSES} AS overridden
+    FROM model_promotions JOIN measured USING (model_name, version)
+    JOIN (SELECT model_name, version AS champion, coalesce(test_accuracy, 0) AS accuracy
+        FROM measured WHERE list_contains(aliases, 'champion')) USING (model_name)
+    WHERE version != champion
+    QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY promoted_at DESC, promotion_id DESC) = 1
+), affected AS MATERIALIZED (
+    SELECT prediction_id, model_name, version, prediction AS stored, {VALUES} AS v
+    FROM served_predictions JOIN moves USING (model_name) WHERE model_version = champion
+), counted AS (
+    SELECT a.model_name, count(*) AS rescored, count(*) FILTER (prediction != stored) AS changed
+    FROM affected a JOIN {_RESCORED} ON id = prediction_id GROUP BY ALL
+)
+SELECT model_name, champion AS withdrawn_version, version AS restored_version, run_id, 'candidate' AS from_alias,
+    'champion' AS to_alias, TIMESTAMP '2025-03-15' AS promoted_at, overridden, coalesce(rescored, 0) AS rescored,
+    coalesce(changed, 0) AS changed
+FROM moves LEFT JOIN counted USING (model_name)
+"""

@@ -8,11 +8,12 @@ from eventweir.queries.common_sql import (
     RAW_REQUESTS,
     UNEXPECTED_NAMES,
     holder,
+    loadable,
     newest_readings,
     served_walks,
 )
 
-_CHAMPION_WALKS = served_walks("requests WHERE servable", "request_id", holder("champion"))
+_CHAMPION_WALKS = served_walks("requests WHERE servable", "request_id", loadable("champion"))
 _PREDICTION_ID = "md5(request_id || ':' || version || ':signal_tree') AS prediction_id"
 _SCORE = f"""version AS model_version,
     CASE WHEN version IS NOT NULL THEN {holder("champion", "run_id")} END AS model_run_id,

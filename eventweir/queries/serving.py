@@ -7,15 +7,24 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventweir.functions.expressions import computed_once
+from eventweir.functions.features import VALUE_TOLERANCE, feature_vector
 from eventweir.functions.histograms import LATENCY_BOUNDS_MS, bucket_labels, cumulative_counts
-from eventweir.models.registry import CHAMPION
+from eventweir.models.registry import CHAMPION, with_probability
 from eventweir.operators import classification
 from eventweir.operators.keyed import last_per_key, stack
 from eventweir.operators.ranking import exact_quantiles
 from eventweir.operators.skew import lookup_join
 from eventweir.queries.workspace import EXPORT_TIME, read
 from eventweir.sources.warehouse import Snapshot, open_tables
-from eventweir.tables import CURATED_LABELS, LANDING_FEATURES, LANDING_ORDER, MODEL_VERSIONS, SERVED_PREDICTIONS
+from eventweir.tables import (
+    CURATED_LABELS,
+    LANDING_FEATURES,
+    LANDING_ORDER,
+    MODEL_PROMOTIONS,
+    MODEL_VERSIONS,
+    SERVED_PREDICTIONS,
+)
 
 _MODEL = ("model_name", "model_version")
 
@@ -52,6 +61,49 @@ def served_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stale_champion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prediction against the champion of its moment, by the promotion audit.
+
+    Its status is `current` if that champion served it, `stale` if a version did that had been replaced, since
+    `stale_since`, `unpromoted` if its version had never been champion, and `no_champion` before any promotion.
+    """
+    tables = open_tables(spark, data_dir)
+    promotions = F.sort_array(F.collect_list(F.struct("promoted_at", "promotion_id", "version")))
+    reigns = tables.read(MODEL_PROMOTIONS).groupBy("model_name").agg(promotions.alias("promotions"))
+    predictions = tables.read(SERVED_PREDICTIONS).select("prediction_id", *_MODEL, "created_at")
+    so_far = F.expr("filter(promotions, promotion -> promotion.promoted_at <= created_at) AS history")
+    placed = lookup_join(predictions, reigns, ["model_name"]).select("*", so_far)
+    status = """CASE WHEN champion IS NULL THEN 'no_champion' WHEN reigns_ago = 1 THEN 'current'
+        WHEN reigns_ago > 1 THEN 'stale' ELSE 'unpromoted' END"""
+    return placed.selectExpr(
+        "*",
+        "try_element_at(history, -1) AS champion",
+        "int(array_position(reverse(history.version), model_version)) AS reigns_ago",
+    ).selectExpr(
+        *predictions.columns,
+        "champion.promotion_id",
+        "champion.version AS champion_version",
+        f"{status} AS status",
+        "IF(reigns_ago > 1, get(history, size(history) - reigns_ago + 1).promoted_at, NULL) AS stale_since",
+    )
+
+
+def prediction_replay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored prediction scored again, from its stored features and by the version that served it.
+
+    Its status is `reproduced` or `differs`, unless that is an `unknown_model` or the features are `incomplete`.
+    """
+    tables = open_tables(spark, data_dir)
+    vector = feature_vector("features", element="float").alias("vector")
+    inputs = tables.read(SERVED_PREDICTIONS).select("*", computed_once(vector))
+    replayed = with_probability(inputs, tables.read(MODEL_VERSIONS), "model_version", into="replayed_probability")
+    answered = replayed.withColumn("replayed_prediction", classification.predicted_class(F.col("replayed_probability")))
+    agrees = f"replayed_prediction = prediction AND abs(replayed_probability - probability) <= {VALUE_TOLERANCE}D"
+    status = f"""CASE WHEN NOT model_known THEN 'unknown_model' WHEN replayed_probability IS NULL THEN 'incomplete'
+        WHEN {agrees} THEN 'reproduced' ELSE 'differs' END AS status"""
+    return answered.selectExpr("prediction_id", *_MODEL, status, "replayed_probability", "replayed_prediction")
+
+
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request source, the latencies in cumulative buckets beside their exact median and 95th percentile."""
     per_source = exact_quantiles(

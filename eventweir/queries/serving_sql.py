@@ -1,6 +1,6 @@
 """What the queries on served predictions must return, in DuckDB's SQL."""
 
-from eventweir.queries.common_sql import CONFUSION, LOG_LOSS, ROC_AUC, mid_rank
+from eventweir.queries.common_sql import CONFUSION, IS_COMPLETE, LOG_LOSS, ROC_AUC, VALUES, mid_rank, tree_walks
 
 _WITH_TARGETS = """(FROM served_predictions LEFT JOIN (SELECT entity_id, target FROM curated_labels
     QUALIFY row_number() OVER (PARTITION BY entity_id ORDER BY label_timestamp DESC, event_id DESC) = 1
@@ -54,3 +54,32 @@ FROM served_predictions LEFT JOIN (
     QUALIFY row_number() OVER (PARTITION BY trace_id ORDER BY ingested_at, kafka_partition, kafka_offset) = 1
 ) USING (trace_id)
 """
+
+_REPLAYS = tree_walks(f"SELECT prediction_id AS id, model_name, model_version AS version, v FROM stored WHERE {IS_COMPLETE}")
+REPLAYED_PREDICTIONS = f"""
+WITH stored AS MATERIALIZED (SELECT *, {VALUES} AS v FROM served_predictions)
+SELECT prediction_id, s.model_name, model_version,
+    CASE WHEN m.version IS NULL THEN 'unknown_model' WHEN r.id IS NULL THEN 'incomplete'
+        WHEN r.prediction = s.prediction AND abs(r.probability - s.probability) <= 0.000001 THEN 'reproduced'
+        ELSE 'differs' END AS status,
+    r.probability AS replayed_probability, r.prediction AS replayed_prediction
+FROM stored s LEFT JOIN model_versions m ON m.model_name = s.model_name AND m.version = s.model_version
+LEFT JOIN {_REPLAYS} r ON r.id = prediction_id
+"""
+
+CHAMPIONS_OF_THE_MOMENT = """
+WITH promotions AS (
+    SELECT *, row_number() OVER along AS turn, lead(promoted_at) OVER along AS replaced_at
+    FROM model_promotions WINDOW along AS (PARTITION BY model_name ORDER BY promoted_at, promotion_id)
+), histories AS (
+    SELECT prediction_id, s.model_name, model_version, created_at, arg_max(promotion_id, turn) AS promotion_id,
+        arg_max(version, turn) AS champion_version, max(replaced_at) FILTER (version = model_version) AS replaced_at
+    FROM served_predictions s LEFT JOIN promotions p ON s.model_name = p.model_name AND promoted_at <= created_at
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (replaced_at),
+    CASE WHEN champion_version IS NULL THEN 'no_champion' WHEN champion_version = model_version THEN 'current'
+        WHEN replaced_at IS NOT NULL THEN 'stale' ELSE 'unpromoted' END AS status,
+    CASE status WHEN 'stale' THEN replaced_at END AS stale_since
+FROM histories
+"""

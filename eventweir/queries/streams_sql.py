@@ -4,11 +4,13 @@ from eventweir.queries.common_sql import (
     ARRIVAL,
     FAILURE_REASON,
     LANDED,
+    LANDED_IDS,
     MESSAGE_OUTCOMES,
     MESSAGES,
+    REPAIRABLE,
     REQUESTS,
     columns,
-    holder,
+    loadable,
     served_walks,
 )
 
@@ -26,6 +28,26 @@ SELECT replace(topic, '.v1', '.dlq') AS dlq_topic, topic AS original_topic, kafk
 FROM {MESSAGES} WHERE status != 'valid'
 """
 
+REPLAYED_DEAD_LETTERS = f"""
+WITH messages AS MATERIALIZED {MESSAGES}, landed AS (
+    FROM {LANDED_IDS} UNION SELECT topic, event_id FROM messages WHERE status = 'valid'
+), letters AS (
+    SELECT topic, kafka_partition, kafka_offset, {REPAIRABLE} AS repairable,
+        CASE WHEN json_type(doc, '$.event_id') = 'VARCHAR' THEN event_id END AS event_id
+    FROM messages WHERE status != 'valid'
+)
+SELECT replace(d.topic, '.v1', '.dlq') AS dlq_topic, kafka_partition AS original_partition,
+    kafka_offset AS original_offset,
+    CASE WHEN NOT repairable THEN 'still_invalid'
+        WHEN l.event_id IS NULL AND 1 = row_number() OVER (
+            PARTITION BY d.topic, d.event_id, repairable ORDER BY kafka_partition, kafka_offset) THEN 'persisted'
+        ELSE 'duplicate_skipped' END AS outcome,
+    d.event_id,
+    CASE WHEN d.event_id IS NOT NULL
+        THEN l.event_id IS NOT NULL OR bool_or(repairable) OVER (PARTITION BY d.topic, d.event_id) END AS event_landed
+FROM letters d LEFT JOIN landed l ON d.topic = l.topic AND d.event_id = l.event_id
+"""
+
 INGEST_OUTCOMES = f"""
 SELECT topic, count(*) AS messages, count(*) FILTER (outcome = 'persisted') AS persisted,
     count(*) FILTER (outcome = 'duplicate_skipped') AS duplicate_skipped, count(*) FILTER (outcome = 'dlq') AS dlq
@@ -72,8 +94,8 @@ QUALIFY row_number() OVER (
     PARTITION BY entity_id ORDER BY event_timestamp DESC, event_id DESC, kafka_partition, kafka_offset) = 1
 """
 
-_SWAPPED_VERSION = f"""IF(received_at < TIMESTAMP '2025-03-14 12:00:00', {holder("champion")},
-    coalesce({holder("candidate")}, {holder("champion")}))"""
+_SWAPPED_VERSION = f"""IF(received_at < TIMESTAMP '2025-03-14 12:00:00', {loadable("champion")},
+    coalesce({loadable("candidate")}, {loadable("champion")}))"""
 
 PREDICTIONS_ACROSS_SWAP = f"""
 WITH requests AS MATERIALIZED (FROM {REQUESTS} WHERE servable)

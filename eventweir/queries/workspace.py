@@ -14,7 +14,7 @@ from eventweir.operators.keyed import stack
 from eventweir.plans import online_store
 from eventweir.session import map_concurrently
 from eventweir.sources.files import scratch_folder
-from eventweir.sources.topics import ARRIVAL_ORDER, replay
+from eventweir.sources.topics import ARRIVAL_ORDER, Replay, replay
 from eventweir.sources.warehouse import Warehouse, open_tables
 from eventweir.tables import DATASETS, TOPIC_MESSAGES, Dataset, Table
 
@@ -41,7 +41,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return folder
 
 
-def replay_messages(spark: SparkSession, data_dir: str, batch_rows: int | None = None) -> DataFrame:
+def replay_messages(spark: SparkSession, data_dir: str, batch_rows: int | None = None) -> Replay:
     """The message table as a stream, in the order in which the broker took the messages."""
     return replay(read(spark, data_dir, TOPIC_MESSAGES), ARRIVAL_ORDER, batch_rows=batch_rows)
 

@@ -17,7 +17,7 @@ _LEADING_NUMBERS = rf"^{_FIELD}(?:,{_FIELD}){{{len(ARCHIVE_FIELDS) - 1}}}(?=,|\z
 
 
 def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """`file_name` and `line_text` of every line of the plain and gzip files in `folder`.
+    """`file_name`, `line_text` and a sortable `position` for every line of the plain and gzip files in `folder`.
 
     A gzip file is read by one task. An archive too large for that can be stored in parts, in a
     subfolder called `file_name=<its name>`; then all archives of the folder must be stored that way.
@@ -25,7 +25,8 @@ def read_archive_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder)
     in_parts = "file_name" in lines.columns
     file_name = "string(file_name)" if in_parts else "url_decode(replace(_metadata.file_name, '+', '%2B'))"
-    return lines.selectExpr(f"{file_name} AS file_name", "value AS line_text")
+    position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS line)"
+    return lines.selectExpr(f"{file_name} AS file_name", "value AS line_text", f"{position} AS position")
 
 
 def parse_archive_lines(lines: DataFrame) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import errno
 import json
 import os
 import tempfile
-import time
 import uuid
-from collections.abc import Sequence
-from contextlib import suppress
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from datetime import date
-from threading import Thread
+from threading import Lock, Thread
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,11 @@ from eventweir.errors import EventweirError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 OBSERVATION_WAIT_SECONDS = 5
+# The file systems on which a rename is atomic and refuses to replace.
+ATOMIC_RENAME_SCHEMES = ("hdfs", "webhdfs", "swebhdfs", "ofs", "abfs", "abfss")
+
+_RELEASED_LATER: ContextVar[list[Draft] | None] = ContextVar("released_later", default=None)
+_PRIVATE_RENAME_LOCK = Lock()
 
 
 @dataclass(frozen=True)
@@ -62,14 +69,16 @@ def write_parquet(rows: DataFrame, path: str, mode: str = "errorifexists") -> Wr
     return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), count)
 
 
-def write_and_measure(rows: DataFrame, path: str, file_format: str, mode: str, *measures: Column) -> Sequence[Any]:
-    """Write rows and return aggregates of them, taken on the way.
+def write_and_measure(
+    rows: DataFrame, path: str, file_format: str, mode: str, *measures: Column, folders: list[str] | None = None
+) -> Sequence[Any]:
+    """Write rows, in `folders` by some columns if asked, and return aggregates of them, taken on the way.
 
     Spark reports such aggregates through its listener bus, which drops events when it is overloaded, and
     would then be waited for forever. So if they are late, they are taken from the written files.
     """
     observation, observed = Observation(), []
-    rows.observe(observation, *measures).write.save(path, file_format, mode)
+    rows.observe(observation, *measures).write.save(path, file_format, mode, folders)
     waiter = Thread(target=lambda: observed.append(tuple(observation.get.values())), daemon=True)
     waiter.start()
     waiter.join(OBSERVATION_WAIT_SECONDS)
@@ -85,7 +94,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_counted(rows: DataFrame) -> Written:
     """As `materialize`, with the number of rows."""
-    return write_parquet(rows, scratch_folder(rows.sparkSession, "rows"))
+    draft = Draft(rows.sparkSession, shared_folder(rows.sparkSession), "rows")
+    if (drafts := _RELEASED_LATER.get()) is not None:
+        drafts.append(draft)
+    return write_parquet(rows, draft.path)
+
+
+@contextmanager
+def releasing_materialized() -> Iterator[None]:
+    """Remove, at the end of a block that hands on no lazy result, whatever was materialized inside it."""
+    drafts: list[Draft] = []
+    outer = _RELEASED_LATER.set(drafts)
+    try:
+        yield
+    finally:
+        _RELEASED_LATER.reset(outer)
+        for draft in drafts:
+            draft.discard()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -129,32 +154,33 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 
 def publish_json(spark: SparkSession, path: str, document: Any) -> bool:
-    """Make a document appear whole, unless `path` is taken. Of several racing writers one gets True.
-
-    This rests on a rename that refuses to replace, as HDFS has. A local rename would replace, so a
-    hard link takes its place wherever the disk has them.
-    """
+    """Make a document appear whole, unless `path` is taken. Of several racing writers one gets True."""
     draft = Draft(spark, path.rpartition("/")[0], ".draft")
-    write_json(spark, draft.path, document)
-    file_system, source = _locate(spark, draft.path)
-    _, target = _locate(spark, path)
     try:
-        if file_system.getUri().getScheme() == "file":
-            with suppress(OSError):
-                os.link(source.toUri().getPath(), target.toUri().getPath())
-                return True
-        return not file_system.exists(target) and file_system.rename(source, target)
+        write_json(spark, f"{draft.path}/document", document)
+        return move_if_free(spark, f"{draft.path}/document", path)
     finally:
         draft.discard()
 
 
-def date_in_order(spark: SparkSession, uris: Sequence[str]) -> None:
-    """Date files a second apart, up to now. A file stream takes them in the order of those times."""
-    for second, uri in enumerate(uris, start=int(time.time()) - len(uris) - 1):
-        file_system, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
-        file_system.setTimes(location, second * 1000, -1)
-        if file_system.getFileStatus(location).getModificationTime() != second * 1000:
-            raise EventweirError(f"the file system of {uri} cannot set modification times")
+def move_if_free(spark: SparkSession, path: str, new_path: str) -> bool:
+    """Rename a file or a filled folder in one step. False if it is gone or the new name is taken.
+
+    An object store cannot do that, and would let two racing writers both win. It is refused, except below the
+    shared scratch folder, where every path belongs to a single process.
+    """
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    file_system.mkdirs(target.getParent())
+    scheme = _scheme(file_system, target.getParent())
+    if scheme == file_system.getUri().getScheme() == "file":
+        return _move_on_disk(source.toUri().getPath(), target.toUri().getPath())
+    if scheme in ATOMIC_RENAME_SCHEMES:
+        return _move_atomically(spark, source, target)
+    if not qualified(spark, new_path).startswith(f"{qualified(spark, shared_folder(spark))}/"):
+        raise EventweirError(f"{new_path} is on {scheme}, where a rename cannot keep two writers apart")
+    with _PRIVATE_RENAME_LOCK:
+        return file_system.exists(source) and not file_system.exists(target) and file_system.rename(source, target)
 
 
 class Draft:
@@ -169,6 +195,39 @@ class Draft:
         file_system.delete(location, True)
 
 
+def _scheme(file_system: Any, folder: Any) -> str:
+    """That of the file system which really holds a folder, behind any mount table."""
+    return file_system.resolvePath(folder).toUri().getScheme()
+
+
+def _move_on_disk(source: str, target: str) -> bool:
+    """A local rename would replace a file, though not a filled folder, so a hard link takes its place."""
+    try:
+        if os.path.isdir(source):
+            os.rename(source, target)
+        else:
+            os.link(source, target)
+            os.unlink(source)
+    except OSError as error:
+        if error.errno in (errno.EEXIST, errno.ENOTEMPTY, errno.ENOENT):
+            return False
+        raise
+    return True
+
+
+def _move_atomically(spark: SparkSession, source: Any, target: Any) -> bool:
+    """Unlike that of `FileSystem`, this rename never moves a folder into one that has its new name."""
+    hadoop, configuration = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    context = hadoop.FileContext.getFileContext(source.getFileSystem(configuration).getUri(), configuration)
+    try:
+        context.rename(source, target, spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 0))
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() in ("FileAlreadyExistsException", "FileNotFoundException"):
+            return False
+        raise
+    return True
+
+
 def _locate(spark: SparkSession, path: Any) -> tuple[Any, Any]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,32 +2,80 @@
 
 from __future__ import annotations
 
+import json
 import math
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventweir.errors import EventweirError
+from eventweir.functions.expressions import constant
+from eventweir.functions.times import ISO_JSON_TIMES
 from eventweir.operators.keyed import stack
-from eventweir.operators.skew import scatter
+from eventweir.operators.skew import spread
 from eventweir.sources import files
 from eventweir.sources.warehouse import Snapshot
-from eventweir.tables import DATASETS, Table
+from eventweir.tables import FEATURES, LABELS, Table
 
 MESSAGE_KEY = ("topic", "kafka_partition", "kafka_offset")
 ARRIVAL_ORDER = ("broker_timestamp", "kafka_partition", "kafka_offset")
 
-DEFAULT_BATCH_ROWS_PER_CORE = 1_000_000
-_BATCH_BYTES_PER_CORE = 128 * 2**20
-_MIN_ROWS_PER_FILE = 2_000
+DEFAULT_BATCH_BYTES = 16 * 2**30
+# Few enough for the Bloom filter of a batch's keys to keep nearly all history out of the shuffle.
+DEFAULT_BATCH_ROWS = 50_000_000
+_SAMPLES_PER_BATCH = 100
 
 
-def kafka_options(servers: str, batch_rows: int, min_tasks: int) -> dict[str, str]:
+@dataclass(frozen=True)
+class Topics:
+    """What the topics are called on the broker. Inside the library they always go by the default names."""
+
+    features: str = FEATURES.topic
+    labels: str = LABELS.topic
+    features_dlq: str = FEATURES.dead_letters.name
+    labels_dlq: str = LABELS.dead_letters.name
+    predictions: str = "predictions.v1"
+
+    def received(self, messages: DataFrame) -> DataFrame:
+        """The messages of these topics, under the names inside the library."""
+        if self == Topics():
+            return messages
+        names = dict(zip(asdict(self).values(), asdict(Topics()).values()))
+        return messages.where(F.col("topic").isin(*names)).withColumn("topic", _renamed("topic", names))
+
+    def on_broker(self, column: str = "topic") -> Column:
+        """The broker's name for the topic that a column names."""
+        return _renamed(column, dict(zip(asdict(Topics()).values(), asdict(self).values())))
+
+
+@dataclass(frozen=True)
+class Replay:
+    """A table played as a stream, without a copy of its rows.
+
+    Spark streams one small tick file per micro-batch, and so keeps the position. The order of those files does
+    not matter, because it is the number of the micro-batch that says which rows of the table to read.
+    """
+
+    ticks: DataFrame
+    length: int
+    batch: Callable[[int], DataFrame]
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Replay:
+        """Apply a step that keeps no state to every batch, as `DataFrame.transform` would to a stream."""
+        return Replay(self.ticks, self.length, lambda number: step(self.batch(number)))
+
+
+Stream = DataFrame | Replay
+
+
+def kafka_options(servers: str, batch_rows: int, min_tasks: int, topics: Topics = Topics()) -> dict[str, str]:
     """Options that read both topics from their start; `min_tasks` lets Spark cut up a busy partition."""
     return {
         "kafka.bootstrap.servers": servers,
-        "subscribe": ",".join(dataset.topic for dataset in DATASETS),
+        "subscribe": f"{topics.features},{topics.labels}",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": str(batch_rows),
         "minPartitions": str(min_tasks),
@@ -46,9 +94,9 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
-def kafka_messages(spark: SparkSession, servers: str, batch_rows: int) -> DataFrame:
+def kafka_messages(spark: SparkSession, servers: str, batch_rows: int, topics: Topics = Topics()) -> DataFrame:
     """Both topics as one stream. Needs Spark's Kafka connector on the class path."""
-    options = kafka_options(servers, batch_rows, spark.sparkContext.defaultParallelism)
+    options = kafka_options(servers, batch_rows, spark.sparkContext.defaultParallelism, topics)
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 
@@ -64,41 +112,73 @@ def replay(
     batch_rows: int | None = None,
     folder: str | None = None,
     source: str | None = None,
-) -> DataFrame:
-    """Stream all `rows` in micro-batches of about `batch_rows` that follow `order`.
+) -> Replay:
+    """Stream all `rows` in micro-batches of about `batch_rows` that follow `order`; by default in two or more.
 
-    By default a batch is sized to the cluster, and there are at least two. The rows are range-partitioned
-    into files, several per batch, so that a batch is written and read by many tasks. A `folder` that
-    holds a replay of the same `source` is streamed as it is, which lets a new process resume.
+    A batch is a range of that order. Its bounds on the first column reach the scan, which skips the rest of a table
+    that was written in about that order. A `folder` that holds the ranges of the same `source` is used as it is,
+    which lets a new process resume.
     """
     spark = rows.sparkSession
     folder = folder or files.scratch_folder(spark, "replay")
     marker = f"{folder}/replay.json"
     if not files.exists(spark, marker):
-        total = rows.count()
-        cores = spark.sparkContext.defaultParallelism
-        batches = max(1 if batch_rows else 2, math.ceil(total / (batch_rows or cores * DEFAULT_BATCH_ROWS_PER_CORE)))
-        files_per_batch = max(1, min(cores, total // batches // _MIN_ROWS_PER_FILE))
-        path = files.fresh_path(folder, "rows")
-        _write_in_order(rows, order, batches * files_per_batch, path)
-        files.publish_json(spark, marker, {"source": source, "path": path, "files_per_batch": files_per_batch})
-    staged = files.read_json(spark, marker)
-    if staged["source"] != source:
-        raise EventweirError(f"{folder} holds a replay of {staged['source']}, not of {source}")
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", staged["files_per_batch"])
-    return reader.parquet(staged["path"])
-
-
-def stream_in_place(tables: Snapshot, table: Table) -> DataFrame:
-    """Stream a table's own files, a batch of them at a time and in no particular order of rows."""
-    spark, paths = tables.spark, [segment.path for segment in tables.segments(table)]
-    reader = spark.readStream.schema(table.ddl)
-    reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+        cuts, ticks = _cuts(rows.select(*order), batch_rows), files.fresh_path(folder, "ticks")
+        for number in range(len(cuts) + 1):
+            files.write_json(spark, f"{ticks}/{number}.json", number)
+        files.publish_json(spark, marker, {"source": source, "ticks": ticks, "cuts": cuts})
+    planned = files.read_json(spark, marker)
+    if planned["source"] != source:
+        raise EventweirError(f"{folder} holds a replay of {planned['source']}, not of {source}")
+    bounds = [None, *planned["cuts"], None]
+
+    def batch(number: int) -> DataFrame:
+        return spread(_between(rows, order, *bounds[number : number + 2])) if number + 1 < len(bounds) else rows.limit(0)
+
+    return Replay(spark.readStream.option("maxFilesPerTrigger", 1).text(planned["ticks"]), len(bounds) - 1, batch)
+
+
+def together(*streams: Stream) -> Stream:
+    """Several live streams, or several replays, as one. A column that one of them lacks is null."""
+    if not isinstance(streams[0], Replay):
+        return stack(streams)
+    longest = max(streams, key=lambda stream: stream.length)
+    return Replay(longest.ticks, longest.length, lambda number: stack(stream.batch(number) for stream in streams))
+
+
+def stream_in_place(tables: Snapshot, table: Table, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+    """Stream a table's own files, about `batch_bytes` of them at a time and in no particular order of rows."""
+    paths = [segment.path for segment in tables.segments(table)]
+    reader = tables.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a single file only if it is named by a pattern.
     return stack(reader.parquet(f"{folder}/{{{name}}}") for folder, name in map(posixpath.split, paths))
 
 
-def _write_in_order(rows: DataFrame, order: Sequence[str], file_count: int, path: str) -> None:
-    ranged = rows.withColumn("_tie", scatter(rows)).repartitionByRange(file_count, *order, "_tie")
-    written = files.write_parquet(ranged.drop("_tie"), path).rows.inputFiles()
-    files.date_in_order(rows.sparkSession, sorted(written, key=lambda uri: (len(uri), uri)))
+def _cuts(positions: DataFrame, batch_rows: int | None) -> list[dict]:
+    """The positions at which the second and all later batches begin, from a sample of a fixed size per batch."""
+    total = positions.count()
+    batches = min(total, max(1 if batch_rows else 2, math.ceil(total / (batch_rows or DEFAULT_BATCH_ROWS))))
+    if batches < 2:
+        return []
+    sample = positions.sample(min(1.0, _SAMPLES_PER_BATCH * batches / total), seed=1)
+    ordered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
+    picked = F.expr(f"transform(sequence(1L, {batches - 1}), n -> get(sample, int(n * size(sample) div {batches})))")
+    return json.loads(ordered.select(F.to_json(picked, ISO_JSON_TIMES)).first()[0])
+
+
+def _between(rows: DataFrame, order: Sequence[str], start: dict | None, end: dict | None) -> DataFrame:
+    """The rows from one position up to another, nulls first. The conditions on the first column only serve the scan."""
+    position, first = F.struct(*order), order[0]
+
+    def literal(cut: dict) -> Column:
+        return F.from_json(F.lit(json.dumps(cut)), rows.select(*order).schema, ISO_JSON_TIMES)
+
+    if start is not None:
+        rows = rows.where((position >= literal(start)) & ((F.col(first) >= literal(start)[first]) | (first not in start)))
+    if end is not None:
+        rows = rows.where((position < literal(end)) & ((F.col(first) <= literal(end)[first]) | F.isnull(first)))
+    return rows
+
+
+def _renamed(column: str, names: Mapping[str, str]) -> Column:
+    return constant(dict(names), "map<string, string>")[F.col(column)]

@@ -2,44 +2,57 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.functions.times import to_instant
-from eventweir.operators.skew import scatter
+from eventweir.functions.times import MICROSECOND, interval, time_text
+from eventweir.operators.keyed import first_per_key, narrowed
 from eventweir.operators.wire import valid_events
-from eventweir.sources.warehouse import Warehouse
+from eventweir.session import cached
+from eventweir.sources.topics import ARRIVAL_ORDER, Stream
+from eventweir.sources.warehouse import Transaction, Warehouse
 from eventweir.streaming.runner import StreamJob, commit_each_batch
 from eventweir.tables import Table
 
 DEFAULT_HORIZON = timedelta(days=31)
-_SALTS = 4096
 
-DISTINCT_EVENTS = Table(
-    "distinct_events", "topic string, event_id string, entity_id string, kafka_partition int, kafka_offset bigint"
-)
+_EVENT_KEY = ["topic", "event_id"]
+_EVENT_DDL = """topic string, event_id string, entity_id string, kafka_partition int, kafka_offset bigint,
+    broker_timestamp timestamp_ntz"""
+DISTINCT_EVENTS = Table("distinct_events", _EVENT_DDL, arrival="broker_timestamp")
+# The same files again, for as long as they hold an id that must be remembered.
+REMEMBERED_EVENTS = Table("remembered_events", _EVENT_DDL, arrival="broker_timestamp")
+_LAST_BATCH_START = "dedup.last_batch_start"
 
 
 def dedup_job(
-    warehouse: Warehouse, messages: DataFrame, *, horizon: timedelta = DEFAULT_HORIZON, name: str = "dedup"
+    warehouse: Warehouse, messages: Stream, *, horizon: timedelta = DEFAULT_HORIZON, name: str = "dedup"
 ) -> StreamJob:
-    """Append each event when it first arrives, and remember its id for at least `horizon` of broker time.
+    """Append each event when it first arrives, and remember its id for `horizon` of broker time.
 
-    The watermark follows broker time, so an event's own time, however wrong, neither drops nor repeats
-    it. Spark's stateful deduplication does nothing before its shuffle, so copies are first dropped
-    within salted groups: of a flood of one id, only one copy per salt reaches the task that owns the id.
+    The horizon only makes the job forget. No time, of the event or of the broker and however wrong, keeps an id
+    that is not remembered from being emitted, as a watermark would.
     """
-    arrived = to_instant(F.col("broker_timestamp")).alias("arrived")
-    events = valid_events(messages).select(*DISTINCT_EVENTS.schema.names, arrived)
-    first_copies = (
-        events.withColumn("salt", F.pmod(scatter(events), _SALTS))
-        .withWatermark("arrived", f"{int(horizon.total_seconds())} seconds")
-        .dropDuplicatesWithinWatermark(["topic", "event_id", "salt"])
-        .dropDuplicatesWithinWatermark(["topic", "event_id"])
-    )
-    handle = commit_each_batch(
-        warehouse, lambda transaction, batch: transaction.append(DISTINCT_EVENTS, batch), [DISTINCT_EVENTS]
-    )
-    return StreamJob(warehouse, name, first_copies, handle)
+
+    def work(transaction: Transaction, events: DataFrame) -> None:
+        with cached(first_per_key(events, _EVENT_KEY, ARRIVAL_ORDER)) as first_copies:
+            earlier = narrowed(transaction.read(REMEMBERED_EVENTS), first_copies, _EVENT_KEY)
+            emitted = earlier.groupBy(_EVENT_KEY).agg(F.max("broker_timestamp").alias("emitted_at"))
+            remembered = F.col("broker_timestamp") <= F.col("emitted_at") + interval(horizon)
+            new = first_copies.join(emitted, _EVENT_KEY, "left").where(~remembered.eqNullSafe(True))
+            transaction.append(DISTINCT_EVENTS, new, also_to=REMEMBERED_EVENTS)
+            if batch_start := first_copies.agg(F.min("broker_timestamp")).first()[0]:
+                _forget(transaction, batch_start, horizon)
+
+    events = messages.transform(lambda rows: valid_events(rows).select(DISTINCT_EVENTS.schema.names))
+    return StreamJob(warehouse, name, events, commit_each_batch(warehouse, work, [DISTINCT_EVENTS, REMEMBERED_EVENTS]))
+
+
+def _forget(transaction: Transaction, batch_start: datetime, horizon: timedelta) -> None:
+    """Time counts as passed once two whole batches lie beyond it, so one stamp far ahead does not wipe the memory."""
+    if previous := transaction.get(_LAST_BATCH_START):
+        until = min(batch_start, datetime.fromisoformat(previous)) - horizon - MICROSECOND
+        transaction.retire_until(REMEMBERED_EVENTS, until)
+    transaction.set(_LAST_BATCH_START, time_text(batch_start))

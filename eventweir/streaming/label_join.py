@@ -4,21 +4,24 @@ Unlike the batch join, this gives up on a pair whose two sides are loaded furthe
 
 A stream-stream join would emit every pair of a hot entity's rows within the hour before the best could
 be picked. Here both sides wait in tables. A label is settled, by a point-in-time join, once no reading
-that could match it can still arrive; rows that can no longer match are then forgotten.
+that could match it can still arrive; rows that can no longer match are then forgotten. A label that comes
+out of order, after its load time was settled, may have lost its reading, and is set aside in `late_labels`.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.times import MICROSECOND, time_literal, time_text
 from eventweir.operators.banded_asof import banded_as_of_join
-from eventweir.operators.keyed import narrowed, stack
+from eventweir.operators.keyed import narrowed
 from eventweir.session import map_concurrently
+from eventweir.sources.topics import Stream, together
 from eventweir.sources.warehouse import Transaction, Warehouse
 from eventweir.streaming.runner import StreamJob, commit_each_batch
 from eventweir.tables import Table
@@ -33,6 +36,7 @@ WAITING_LABELS = Table(
     "label_event_id string, entity_id string, label_timestamp timestamp_ntz, target smallint, loaded_at timestamp_ntz",
     arrival="loaded_at",
 )
+LATE_LABELS = Table("late_labels", WAITING_LABELS.ddl)
 LABELLED_READINGS = Table(
     "labelled_readings",
     """label_event_id string, entity_id string, label_timestamp timestamp_ntz, target smallint,
@@ -50,14 +54,11 @@ class LabelJoin:
     max_age: timedelta = timedelta(hours=1)
     max_wait: timedelta = timedelta(hours=24)
 
-    def job(self, readings: DataFrame, labels: DataFrame, *, name: str = "label_join") -> StreamJob:
+    def job(self, readings: Stream, labels: Stream, *, name: str = "label_join") -> StreamJob:
         """Join two streams of curated rows, each of which arrives in order of `loaded_at`."""
-        arrivals = stack(
-            rows.withColumnRenamed("event_id", _ID_COLUMNS[table]).select(table.schema.names)
-            for rows, table in ((readings, WAITING_READINGS), (labels, WAITING_LABELS))
-        )
-        handle = commit_each_batch(self.warehouse, self._take_in, [LABELLED_READINGS, WAITING_READINGS, WAITING_LABELS])
-        return StreamJob(self.warehouse, name, arrivals, handle)
+        sides = (rows.transform(partial(_as_waiting, table)) for rows, table in zip((readings, labels), _ID_COLUMNS))
+        handle = commit_each_batch(self.warehouse, self._take_in, [LABELLED_READINGS, LATE_LABELS, *_ID_COLUMNS])
+        return StreamJob(self.warehouse, name, together(*sides), handle)
 
     def close(self) -> None:
         """Settle the labels that are still waiting, once both streams have ended for good."""
@@ -70,7 +71,12 @@ class LabelJoin:
 
     def _take_in(self, transaction: Transaction, arrivals: DataFrame) -> None:
         def wait(table: Table) -> datetime | None:
-            transaction.append(table, arrivals.where(F.col(_ID_COLUMNS[table]).isNotNull()))
+            rows = arrivals.where(F.col(_ID_COLUMNS[table]).isNotNull())
+            if table is WAITING_LABELS and (settled := transaction.get(_SETTLED_UNTIL)):
+                late = F.col("loaded_at") <= time_literal(datetime.fromisoformat(settled))
+                transaction.append(LATE_LABELS, rows.where(late))
+                rows = rows.where(~late)
+            transaction.append(table, rows)
             return _last_arrival(transaction, table)
 
         last_reading, last_label = map_concurrently(transaction.spark, wait, (WAITING_READINGS, WAITING_LABELS))
@@ -98,8 +104,8 @@ class LabelJoin:
         )
         transaction.append(LABELLED_READINGS, pairs.select("*", "match.feature_event_id", "match.event_timestamp"))
         transaction.set(_SETTLED_UNTIL, time_text(until))
-        _forget(transaction, WAITING_LABELS, until)
-        _forget(transaction, WAITING_READINGS, until - self.max_wait)
+        transaction.retire_until(WAITING_LABELS, until)
+        transaction.retire_until(WAITING_READINGS, until - self.max_wait)
 
 
 def _last_arrival(transaction: Transaction, table: Table) -> datetime | None:
@@ -107,6 +113,5 @@ def _last_arrival(transaction: Transaction, table: Table) -> datetime | None:
     return latest and datetime.fromisoformat(latest)
 
 
-def _forget(transaction: Transaction, table: Table, until: datetime) -> None:
-    spent = [segment for segment in transaction.segments(table) if not segment.may_hold_rows_after(until)]
-    transaction.retire(table, spent)
+def _as_waiting(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.withColumnRenamed("event_id", _ID_COLUMNS[table]).select(table.schema.names)

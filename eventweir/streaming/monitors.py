@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.histograms import LATENCY_BOUNDS_MS, bucket_quantile, cumulative_counts
 from eventweir.functions.times import from_micros, to_instant
-from eventweir.plans import online_store, scoring
+from eventweir.plans import scoring
 from eventweir.sources.warehouse import Snapshot, Transaction, Warehouse
 from eventweir.streaming.ingest import INGEST_LEDGER
 from eventweir.streaming.runner import StreamJob, commit_each_batch
@@ -20,6 +19,7 @@ from eventweir.tables import Table
 REQUEST_COUNTS = Table("request_counts", "window_start timestamp_ntz, source string, outcome string, count bigint")
 # The whole histogram of a window, written again whenever it changes.
 LATENCY_WINDOWS = Table("latency_windows", "window_start timestamp_ntz, counts array<bigint>")
+_STATE_PARTITIONS = 8
 
 
 def ingest_rates(tables: Snapshot) -> DataFrame:
@@ -32,7 +32,7 @@ def request_rates_job(warehouse: Warehouse, requests: DataFrame, *, name: str =
     """Count per minute the requests that can be served, lack online features or are invalid."""
 
     def work(transaction: Transaction, batch: DataFrame) -> None:
-        found = scoring.find_features(batch, online_store.read_store(transaction.snapshot), scoring.SOURCES)
+        found = scoring.find_features(batch, transaction.snapshot, scoring.SOURCES)
         transaction.append(REQUEST_COUNTS, _per_minute(found, "received_at", ["source", "outcome"]))
 
     return StreamJob(warehouse, name, requests, commit_each_batch(warehouse, work, [REQUEST_COUNTS]))
@@ -43,17 +43,12 @@ def request_rates(tables: Snapshot) -> DataFrame:
     return minutes.agg(F.expr("sum(count) AS requests"), F.expr("sum(count) / 60 AS per_second"))
 
 
-def latency_job(
-    warehouse: Warehouse, predictions: DataFrame, *, late_limit: timedelta | None = None, name: str = "latency"
-) -> StreamJob:
+def latency_job(warehouse: Warehouse, predictions: DataFrame, *, name: str = "latency") -> StreamJob:
     """Keep a latency histogram for the five minutes that start at every whole minute.
 
-    The state is ten numbers per minute whatever the traffic, so by default no window is ever closed.
-    `late_limit` closes those that lie further back, and rows for them are then ignored.
+    The state is ten numbers per minute whatever the traffic, so no window is ever closed.
     """
     timed = predictions.select(to_instant(F.col("created_at")).alias("served"), "latency_ms")
-    if late_limit is not None:
-        timed = timed.withWatermark("served", f"{int(late_limit.total_seconds())} seconds")
     histograms = (
         timed.groupBy(F.window("served", "5 minutes", "1 minute"))
         .agg(cumulative_counts("latency_ms", LATENCY_BOUNDS_MS).alias("counts"))
@@ -62,7 +57,7 @@ def latency_job(
     handle = commit_each_batch(
         warehouse, lambda transaction, changed: transaction.append(LATENCY_WINDOWS, changed), [LATENCY_WINDOWS]
     )
-    return StreamJob(warehouse, name, histograms, handle, output_mode="update")
+    return StreamJob(warehouse, name, histograms, handle, output_mode="update", state_partitions=_STATE_PARTITIONS)
 
 
 def latency_quantiles(tables: Snapshot) -> DataFrame:

@@ -10,7 +10,7 @@ from eventweir.operators.keyed import absent_from, first_per_key
 from eventweir.operators.wire import valid_events
 from eventweir.plans.training_records import pair_sides
 from eventweir.session import cached, run_concurrently
-from eventweir.sources.topics import ARRIVAL_ORDER
+from eventweir.sources.topics import ARRIVAL_ORDER, Stream
 from eventweir.sources.warehouse import Transaction, Warehouse
 from eventweir.streaming.runner import StreamJob, commit_each_batch
 from eventweir.tables import DATASETS, Table
@@ -32,7 +32,7 @@ UNPAIRED_EVENTS = Table(
 )
 
 
-def pairing_job(warehouse: Warehouse, messages: DataFrame, *, name: str = "pairing") -> StreamJob:
+def pairing_job(warehouse: Warehouse, messages: Stream, *, name: str = "pairing") -> StreamJob:
     """Append an entity's record once both its sides have arrived, however far apart.
 
     Waiting without a limit rules out a watermarked join. The state is two tables instead, committed with
@@ -51,9 +51,8 @@ def pairing_job(warehouse: Warehouse, messages: DataFrame, *, name: str = "pairi
                 ),
             )
 
-    events = valid_events(messages).select(
-        *_EVENT_KEY, *ARRIVAL_ORDER, "entity_id", "event_timestamp", "label_timestamp", "target", "vector"
-    )
+    columns = *_EVENT_KEY, *ARRIVAL_ORDER, "entity_id", "event_timestamp", "label_timestamp", "target", "vector"
+    events = messages.transform(lambda rows: valid_events(rows).select(*columns))
     return StreamJob(warehouse, name, events, commit_each_batch(warehouse, work, [SEEN_EVENTS, STREAMED_RECORDS]))
 
 

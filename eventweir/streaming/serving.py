@@ -5,16 +5,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.errors import ModelUnavailable
-from eventweir.functions.times import time_literal, utc_now
+from eventweir.functions.times import time_literal
 from eventweir.models.registry import CHAMPION, SERVED_MODEL, Model, load_model
-from eventweir.plans import online_store, scoring
+from eventweir.plans import scoring
 from eventweir.plans.prediction_events import PREDICTION_OUTBOX
 from eventweir.sources.warehouse import Transaction, Warehouse
 from eventweir.streaming.runner import StreamJob, commit_each_batch
@@ -27,25 +26,21 @@ class ServedModels:
     """Which model answers a request: that behind `alias`, or from each time in `swaps` on, another alias's.
 
     Aliases are looked up again for every batch, so a promotion takes effect without a restart. If an
-    alias cannot be loaded, the model last loaded for it serves on, or else the one it was to replace.
+    alias cannot be loaded, as when its signature has drifted, the model last loaded for it serves on, or else
+    the one it was to replace.
     """
 
     def __init__(
-        self,
-        model_name: str = SERVED_MODEL,
-        alias: str = CHAMPION,
-        swaps: Mapping[datetime, str] | None = None,
-        *,
-        strict_signature: bool = False,
+        self, model_name: str = SERVED_MODEL, alias: str = CHAMPION, swaps: Mapping[datetime, str] | None = None
     ) -> None:
-        self._load = partial(load_model, name=model_name, strict_signature=strict_signature)
+        self._model_name = model_name
         self._aliases_from = {datetime.min: alias, **(swaps or {})}
         self._loaded: dict[str, Model] = {}
 
     def refresh(self, versions: DataFrame) -> scoring.Routing:
         for alias in set(self._aliases_from.values()):
             try:
-                self._loaded[alias] = self._load(versions, alias=alias)
+                self._loaded[alias] = load_model(versions, self._model_name, alias)
             except (ModelUnavailable, PySparkException) as error:
                 log.warning("the %s was not loaded, so the previous model stays: %s", alias, error)
         return [
@@ -59,10 +54,7 @@ def scoring_job(warehouse: Warehouse, requests: DataFrame, models: ServedModels,
     """Answer raw and entity requests. A batch's predictions, events and refusals are one commit."""
 
     def work(transaction: Transaction, batch: DataFrame) -> None:
-        tables = transaction.snapshot
-        routing = models.refresh(tables.read(MODEL_VERSIONS))
-        found = scoring.find_features(batch, online_store.read_store(tables))
-        scoring.store_answers(transaction, scoring.answer(found, routing, utc_now()))
+        scoring.answer_and_store(transaction, batch, models.refresh(transaction.snapshot.read(MODEL_VERSIONS)))
 
     outputs = [SERVED_PREDICTIONS, PREDICTION_OUTBOX, scoring.UNSCORED_REQUESTS]
     return StreamJob(warehouse, name, requests, commit_each_batch(warehouse, work, outputs))

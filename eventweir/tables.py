@@ -16,7 +16,8 @@ from eventweir.session import parse_schema
 class Table:
     """A named table.
 
-    `arrival` is a time column by which incremental readers can skip whole writes. Files made elsewhere
+    `arrival` is a time column by which incremental readers can skip whole writes. With `dated_by`, another
+    time column, each write has a folder per day, by which readers of a period can skip. Files made elsewhere
     may lack the `optional` columns, which then read as null.
     """
 
@@ -25,6 +26,7 @@ class Table:
     arrival: str | None = None
     file_format: str = "parquet"
     optional: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def schema(self) -> StructType:
@@ -33,15 +35,19 @@ class Table:
 
 def require_columns(rows: DataFrame, ddl: str, what: str, optional: Container[str] = ()) -> None:
     """Raise `SchemaMismatch`, naming every declared column that `rows` lacks or types differently."""
+    if problems := column_problems(rows, ddl, optional):
+        raise SchemaMismatch(f"{what}: {'; '.join(problems.values())}")
+
+
+def column_problems(rows: DataFrame, ddl: str, optional: Container[str] = ()) -> dict[str, str]:
+    """What is wrong with each declared column that `rows` lacks or types differently."""
     found = dict(rows.dtypes)
     declared = {field.name: field.dataType.simpleString() for field in parse_schema(ddl)}
-    problems = [
-        f"{name} is {found[name]}, not {kind}" if name in found else f"{name} is missing"
+    return {
+        name: f"{name} is {found[name]}, not {kind}" if name in found else f"{name} is missing"
         for name, kind in declared.items()
         if found.get(name) != kind and (name in found or name not in optional)
-    ]
-    if problems:
-        raise SchemaMismatch(f"{what}: {'; '.join(problems)}")
+    }
 
 
 TOPIC_MESSAGES = Table(
@@ -69,6 +75,7 @@ CURATED_FEATURES = Table(
     "curated_features",
     """event_id string, entity_id string, event_timestamp timestamp_ntz, schema_version string,
     features map<string, double>, source_run_id string, loaded_at timestamp_ntz""",
+    dated_by="event_timestamp",
 )
 CURATED_LABELS = Table(
     "curated_labels",
@@ -90,9 +97,10 @@ SERVED_PREDICTIONS = Table(
     "served_predictions",
     """prediction_id string, entity_id string, source string, model_name string, model_version string,
     model_run_id string, features map<string, double>, prediction smallint, probability double,
-    latency_ms double, trace_id string, created_at timestamp_ntz, request_id bigint, feature_event_id string""",
+    latency_ms double, trace_id string, created_at timestamp_ntz, request_id bigint, feature_event_id string,
+    waited_ms double""",
     arrival="created_at",
-    optional=("request_id", "feature_event_id"),
+    optional=("request_id", "feature_event_id", "waited_ms"),
 )
 RUN_RECORDS = Table(
     "run_records",
@@ -120,6 +128,14 @@ PROMOTION_REQUESTS = Table(
     """request_id bigint, model_name string, version string, decided_by string, forced boolean,
     requested_at timestamp_ntz""",
 )
+MODEL_PROMOTIONS = Table(
+    "model_promotions",
+    """promotion_id bigint, model_name string, version string, run_id string, from_alias string, to_alias string,
+    previous_champion_version string, decided_by string, reason string, criteria map<string, double>,
+    candidate_metrics map<string, double>, champion_metrics map<string, double>, promoted_at timestamp_ntz,
+    request_id bigint, requested_at timestamp_ntz, overridden boolean""",
+    optional=("request_id", "requested_at", "overridden"),
+)
 
 # The tables that a folder of exported data may hold, each as `<name>.parquet`.
 EXPORTED_TABLES = (
@@ -135,6 +151,7 @@ EXPORTED_TABLES = (
     MODEL_VERSIONS,
     RUN_METRICS,
     PROMOTION_REQUESTS,
+    MODEL_PROMOTIONS,
 )
 
 
@@ -157,6 +174,11 @@ class Dataset:
     def dead_letters(self) -> Table:
         return Table(f"{self.name}.dlq", DEAD_LETTER_DDL, file_format="json")
 
+    @property
+    def unsent_dead_letters(self) -> Table:
+        """Those files of `dead_letters` that have yet to be sent to the dead-letter topic."""
+        return Table(f"{self.name}.dlq.unsent", DEAD_LETTER_DDL, file_format="json")
+
 
 FEATURES = Dataset("features", "features.v1", "event_timestamp", LANDING_FEATURES, CURATED_FEATURES)
 LABELS = Dataset("labels", "labels.v1", "label_timestamp", LANDING_LABELS, CURATED_LABELS)

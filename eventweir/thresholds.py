@@ -21,12 +21,8 @@ class Threshold:
 
 # A key or a range of fewer rows is not worth splitting.
 SPLIT_ROWS = Threshold("spark.eventweir.splitRows", 20_000)
-# A smaller table is not worth a step that spares it a shuffle or a copy.
-SMALL_TABLE_BYTES = Threshold("spark.eventweir.smallTableBytes", 8 * _MIB)
 # A larger table is filtered by the keys of a batch before the two are joined.
 LARGE_TABLE_BYTES = Threshold("spark.eventweir.largeTableBytes", 256 * _MIB)
-# The most that those keys, measured, may take up as a broadcast.
-MAX_BROADCAST_BYTES = Threshold("spark.eventweir.maxBroadcastBytes", 128 * _MIB)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -40,6 +40,7 @@ class AwkwardTables:
             "model_versions": [self._version(name, number) for name in MODELS for number in (2, 9, 10, 11)],
             "run_metrics": [row for number in range(8) for row in self._metrics(f"run-{number}")],
             "promotion_requests": [self._promotion_request(number) for number in range(60)],
+            "model_promotions": [self._promotion(number) for number in range(14)],
         }
 
     def _pick(self, *choices: Any) -> Any:
@@ -165,6 +166,7 @@ class AwkwardTables:
         aliases.update({("Signal_Tree", 2): ["candidate", "champion"], ("other", 11): ["Champion", "candidate"]})
         view = READINGS.signature
         untyped = [{"name": None, "type": None}, {"name": "m_bb", "type": None}, {"name": "x", "type": "int"}] * 2
+        signatures = view, view[::-1], [], view[2:] + untyped, view + view[:1]
         return build.version(
             number,
             *aliases.get((name, number), []),
@@ -172,7 +174,7 @@ class AwkwardTables:
             run_id=self._rarely(0.1, f"run-{self._random.randrange(9)}", None),
             params=self._pick({"max_depth": "8", "seed": "1"}, {"seed": "1", "max_depth": "8"}, {"seed": None}),
             tags=self._rarely(0.2, {"dataset_fingerprint": "ab", "git_sha": "c"}, {}, {"dataset_fingerprint": None}),
-            signature=self._pick(view, view[::-1], [], view[2:] + untyped, view + view[:1]),
+            signature=self._pick(*([view] * 5 if (name, number) == ("signal_tree", 9) else signatures)),
             nodes=self._rarely(
                 0.3,
                 self._tree(depth=5)[::-1],
@@ -210,3 +212,7 @@ class AwkwardTables:
             "forced": self._pick(False, False, True),
             "requested_at": self._time(14),
         }
+
+    def _promotion(self, number: int) -> Row:
+        version, name = self._pick(2, 9, 10, 77), self._pick(*MODELS[:2])
+        return build.promotion(number, version, 0, model_name=name, promoted_at=self._time(9, 14))

@@ -134,6 +134,21 @@ def version(number: int, *aliases: str, **overrides: Any) -> Row:
     }
 
 
+def promotion(promotion_id: int, version_number: int, at: float, **overrides: Any) -> Row:
+    return {
+        "promotion_id": promotion_id,
+        "model_name": "signal_tree",
+        "version": str(version_number),
+        "to_alias": "champion",
+        "decided_by": "someone",
+        "reason": "earlier",
+        "criteria": {},
+        "candidate_metrics": {},
+        "promoted_at": hour(at),
+        **overrides,
+    }
+
+
 def metrics(run_id: str, step: int = 0, **logged: float) -> list[Row]:
     return [
         {"run_id": run_id, "metric_name": name, "metric_value": value, "step": step, "logged_at": START}

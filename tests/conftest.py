@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from eventweir.session import build_session
 from eventweir.sources.warehouse import Warehouse, open_tables
 from eventweir.tables import EXPORTED_TABLES
-from eventweir.thresholds import LARGE_TABLE_BYTES, SMALL_TABLE_BYTES, SPLIT_ROWS
+from eventweir.thresholds import LARGE_TABLE_BYTES, SPLIT_ROWS
 from tests.builders import write_export
 
 
@@ -26,7 +26,6 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
     """A session in which a dozen rows are a hot key and every table is large, so tests take the large paths."""
     session = spark.newSession()
     session.conf.set(SPLIT_ROWS.setting, 12)
-    session.conf.set(SMALL_TABLE_BYTES.setting, 0)
     session.conf.set(LARGE_TABLE_BYTES.setting, 0)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     return session
@@ -34,6 +33,8 @@ def splitting_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gzip
 
-from eventweir.plans.archive_import import ARCHIVE_READINGS, import_archives
+from eventweir.plans.archive_import import ARCHIVE_QUARANTINE, ARCHIVE_READINGS, import_archives
 from eventweir.session import local_rows
 from eventweir.sources.archives import parse_archive_lines
 from tests.builders import values
@@ -46,5 +46,19 @@ def test_plain_and_gzip_files_are_imported_with_their_names(warehouse_with, tmp_
     assert values(result.bad_lines.rows, "file_name", "line_text") == [("a 100%+b.csv", "header"), ("c.csv.gz", "")]
 
     trial = import_archives(warehouse, str(folder), max_rows=2)
-    assert trial.readings.count + trial.bad_lines.count == 2
-    assert warehouse.read(ARCHIVE_READINGS).count() == trial.readings.count
+    assert (values(trial.readings.rows, "file_name"), trial.bad_lines.count) == (["a 100%+b.csv"] * 2, 0)
+    trial = import_archives(warehouse, str(folder), max_rows=3)
+    assert (trial.readings.count, values(trial.bad_lines.rows, "line_text")) == (3, ["header"])
+    assert values(warehouse.read(ARCHIVE_READINGS), "target") == [0, 1, 1]
+    assert warehouse.read(ARCHIVE_QUARANTINE).count() == 2
+
+
+def test_a_later_import_replaces_only_the_files_of_the_same_name(warehouse_with, tmp_path):
+    warehouse = warehouse_with()
+    for name, archives in {"one": {"a": ["1", "x"], "b": ["2", "y"]}, "two": {"b": ["3"], "c": ["4"]}}.items():
+        (tmp_path / name).mkdir()
+        for archive, targets in archives.items():
+            (tmp_path / name / f"{archive}.csv").write_text("\n".join(map(line, targets)))
+        import_archives(warehouse, str(tmp_path / name))
+    assert values(warehouse.read(ARCHIVE_READINGS), "file_name", "target") == [("a.csv", 1), ("b.csv", 3), ("c.csv", 4)]
+    assert values(warehouse.read(ARCHIVE_QUARANTINE), "file_name") == ["a.csv"]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,12 +15,12 @@ from eventweir.functions.times import EPOCH
 from eventweir.plans import curation, online_store, training_records
 from eventweir.plans.run_records import upsert_records
 from eventweir.plans.training_records import build_gold
-from eventweir.plans.watermarks import close_landing_write, open_landing_write, read_watermarks
+from eventweir.plans.watermarks import close_landing_write, open_landing_write, read_watermarks, write_landing
 from eventweir.queries.curation import silver_rebuild
 from eventweir.queries.drills import overlapping_curation_runs
 from eventweir.queries.quality import quarantine_labels
 from eventweir.queries.runs import lake_object_keys
-from eventweir.session import local_rows
+from eventweir.session import local_rows, map_concurrently
 from eventweir.sources.lake import run_key
 from eventweir.sources.warehouse import Warehouse, open_tables
 from eventweir.tables import (
@@ -28,6 +28,7 @@ from eventweir.tables import (
     CURATED_LABELS,
     CURATED_TABLES,
     LANDING_FEATURES,
+    LANDING_LABELS,
     RUN_RECORDS,
     RUN_UPDATES,
     TRAINING_RECORDS,
@@ -142,9 +143,13 @@ def test_runs_started_at_the_same_moment_leave_every_key_once(spark, tmp_path):
     export = write_export(
         tmp_path,
         landing_features=[reading(event, entity, ingested_at=time) for event, entity, time in landed],
-        landing_labels=[label(event, entity, ingested_at=time) for event, entity, time in landed],
+        landing_labels=[
+            *(label(event, entity, ingested_at=time) for event, entity, time in landed),
+            *[label("fails the gate", target=7, ingested_at=hour(4))] * 3,
+        ],
     )
-    audit = overlapping_curation_runs(spark, export, bounds=[hour(1), hour(3), hour(2)])
+    audit = overlapping_curation_runs(spark, export, bounds=[hour(1), hour(3), hour(4), hour(2)])
+    assert set(values(audit, "added_rows - recorded_rows", "gated_runs")) == {(0, 1)}
     assert values(audit, "table_name", "total_rows", "duplicate_rows", "committed_runs", "labels_watermark") == [
         ("curated_features", 12, 0, 3, hour(3)),
         ("curated_labels", 12, 0, 3, hour(3)),
@@ -155,17 +160,88 @@ def test_runs_started_at_the_same_moment_leave_every_key_once(spark, tmp_path):
 def test_a_landing_write_under_way_is_not_skipped_and_a_late_reading_finds_its_label(warehouse_with):
     warehouse = warehouse_with(landing_labels=[label("l")])
     stamp = open_landing_write(warehouse, "ingest", hour(2))
-    assert run(warehouse, "during", 3)["features_watermark_after"] == hour(2) - TICK
+    held_back = run(warehouse, "during", 3)
+    assert (held_back["features_watermark_after"], held_back["held_back_by"]) == (hour(2) - TICK, ["ingest"])
+    assert values(warehouse.read(RUN_UPDATES), "error_message") == [f"held back at {hour(2) - TICK} by ingest"]
 
     def land(transaction) -> None:
         transaction.append_local(LANDING_FEATURES, [reading("f", ingested_at=stamp)])
-        close_landing_write(transaction, "ingest")
+        close_landing_write(transaction, "ingest", stamp)
 
     warehouse.transact(land)
     assert run(warehouse, "after", 4)["training_records_new"] == 1
     assert open_landing_write(warehouse, "slow clock", hour(0)) == hour(4) + TICK
 
 
+def test_a_writer_that_failed_or_died_for_good_holds_nothing_back(warehouse_with):
+    warehouse = warehouse_with(landing_labels=[label("l", ingested_at=hour(2.5))])
+    with pytest.raises(RuntimeError):
+        write_landing(warehouse, "failed", fail, clock=lambda: hour(1))
+    open_landing_write(warehouse, "killed", hour(2), lease=timedelta(0))
+    record = run(warehouse, "after", 3)
+    assert (record["extracted_labels"], record["held_back_by"], watermarks(warehouse)) == (1, [], {hour(3)})
+
+
+def test_a_write_that_outlasts_its_lease_lands_after_the_watermark(warehouse_with):
+    warehouse, stamps = warehouse_with(), []
+
+    def land_slowly(transaction, stamp) -> None:
+        transaction.append_local(LANDING_LABELS, [label("slow", ingested_at=stamp)])
+        stamps.append(stamp)
+        if len(stamps) == 1:
+            run(warehouse, "meanwhile", 3)
+
+    write_landing(warehouse, "slow", land_slowly, clock=lambda: hour(1), lease=timedelta(0))
+    assert stamps == [hour(1), hour(3) + TICK]
+    assert (warehouse.read(LANDING_LABELS).count(), run(warehouse, "next", 4)["curated_labels_upserted"]) == (1, 1)
+
+
+def assert_one_attempt_stands(spark, warehouse: Warehouse, rows: int) -> None:
+    for folder in ("bronze/features", "bronze/labels", "silver/features", "silver/labels", "gold/training"):
+        assert spark.read.option("recursiveFileLookup", True).parquet(str(lake(warehouse) / folder)).count() == rows
+    counts = "status", "extracted_labels", "curated_features_upserted", "training_records_new"
+    assert values(warehouse.read(RUN_RECORDS), *counts) == [("success", rows, rows, rows)]
+    (report,) = lake(warehouse).glob("artifacts/*/run_id=*.json")
+    assert json.loads(report.read_text())["labels"]["valid_rows"] == rows
+    assert not list(lake(warehouse).glob("_attempt-*/**/part-*"))
+
+
+@pytest.fixture
+def two_hours(warehouse_with) -> Warehouse:
+    return warehouse_with(
+        landing_features=[reading("f1", "a"), reading("f2", "b", ingested_at=hour(2))],
+        landing_labels=[label("l1", "a"), label("l2", "b", ingested_at=hour(2))],
+    )
+
+
+def test_attempts_of_one_run_may_race(spark, two_hours):
+    records = map_concurrently(spark, lambda _: run(two_hours, "same", 2), range(3))
+    assert {(record["status"], record["training_records_new"]) for record in records} == {("success", 2)}
+    assert_one_attempt_stands(spark, two_hours, 2)
+
+
+def test_an_attempt_overtaken_by_its_retry_leaves_the_retry_its_folders_and_counts(spark, two_hours, monkeypatch):
+    record_run = curation.record_run
+
+    def let_the_retry_commit_first(transaction, record) -> None:
+        monkeypatch.undo()
+        run(two_hours, "same", 1)
+        record_run(transaction, record)
+
+    monkeypatch.setattr(curation, "record_run", let_the_retry_commit_first)
+    assert run(two_hours, "same", 2)["extracted_labels"] == 1
+    assert_one_attempt_stands(spark, two_hours, 1)
+
+
+def test_a_retry_publishes_for_a_winner_that_died_and_displaces_a_failed_attempt(spark, two_hours, monkeypatch):
+    for step, bound in (("eventweir.plans.curation.add_records", 1), ("eventweir.sources.lake.Lake.publish", 2)):
+        with monkeypatch.context() as patched, pytest.raises(RuntimeError):
+            patched.setattr(step, fail)
+            run(two_hours, "same", bound)
+    run(two_hours, "same", 2)
+    assert_one_attempt_stands(spark, two_hours, 2)
+
+
 def test_an_adopted_history_gives_each_dataset_its_watermark_and_continues_the_log(warehouse_with):
     earlier = {"write_id": 41, "run_id": "old", "dag_id": "curation", "status": "success", "started_at": hour(0)}
     warehouse = warehouse_with(
@@ -224,6 +300,20 @@ def test_rebuilding_one_silver_day_leaves_the_others_and_files_are_ordered(spark
         assert ids == sorted(ids)
 
 
+def test_a_silver_rebuild_replaces_what_curation_runs_wrote(spark, two_hours):
+    for run_id, bound in (("within_the_day", 1), ("at_its_end", 24)):
+        run(two_hours, run_id, bound)
+    rebuilt = silver_rebuild(spark, two_hours.root, output_dir=lake(two_hours))
+    assert values(rebuilt, "event_id", "dt") == [(name, date(2025, 3, 12)) for name in ("f1", "f2", "l1", "l2")]
+
+
+@pytest.mark.parametrize("days", [None, [date(2025, 3, 12)]], ids=["all days", "one day"])
+def test_a_silver_day_without_valid_rows_becomes_empty(spark, tmp_path, days):
+    export = write_export(tmp_path / "export", landing_labels=[label("l")])
+    assert silver_rebuild(spark, export, output_dir=tmp_path / "lake").count() == 1
+    assert silver_rebuild(spark, export, output_dir=tmp_path / "lake", days=days, now=hour(-100)).count() == 0
+
+
 def test_quarantine_stops_on_a_wrongly_typed_column(spark, warehouse_with, tmp_path):
     labels = warehouse_with(curated_labels=[label("l")]).read(CURATED_LABELS)
     labels.withColumn("target", labels.target.cast("string")).write.parquet(str(tmp_path / "landing_labels.parquet"))

@@ -56,7 +56,7 @@ def test_a_stopped_backfill_resumes_from_its_last_commit(warehouse_with, monkeyp
 
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
         patched.setattr(online_store, "merge", merge_only_once)
-        backfill(warehouse, hour(6), window_rows=2, commit_rows=4)
+        backfill(warehouse, hour(6), window_rows=2, windows_per_commit=2)
     assert (resume_point(warehouse.snapshot()), stored(warehouse)) == (hour(3), {"e0": "f3", "e1": "f1", "e2": "f2"})
 
     assert backfill(warehouse, hour(6), window_rows=100) == [Span(hour(3), hour(6))]
@@ -66,6 +66,14 @@ def test_a_stopped_backfill_resumes_from_its_last_commit(warehouse_with, monkeyp
     assert intervals == [(hour(0), hour(1)), (hour(1), hour(3)), (hour(3), hour(6))]
 
 
+def test_by_default_a_backfill_commits_whole_windows_as_it_goes(warehouse_with, monkeypatch):
+    monkeypatch.setattr("eventweir.plans.backfill.DEFAULT_COMMITS", 3)
+    warehouse = warehouse_with(curated_features=[reading(f"f{n}", event_timestamp=hour(n)) for n in range(10)])
+    assert backfill(warehouse, hour(2), window_rows=1) == [Span(hour(0), hour(1)), Span(hour(1), hour(2))]
+    assert backfill(warehouse, hour(9), window_rows=1) == [Span(hour(a), hour(b)) for a, b in ((2, 5), (5, 8), (8, 9))]
+    assert (warehouse.read(MATERIALIZED_INTERVALS).count(), stored(warehouse)) == (9, {"a": "f9"})
+
+
 def test_a_source_of_one_moment_is_backfilled(warehouse_with):
     warehouse = warehouse_with(curated_features=[reading("f")])
     assert backfill(warehouse, hour(-1)) == []

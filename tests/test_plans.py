@@ -7,11 +7,16 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from eventweir.operators.keyed import absent_from
+from eventweir.plans import online_store
 from eventweir.plans.curation import extract
+from eventweir.plans.silver_rebuild import landed_on
 from eventweir.queries import curation, estimates, messages, retrieval, runs, serving
-from eventweir.sources.warehouse import open_tables
-from eventweir.tables import FEATURES
-from tests.builders import hour
+from eventweir.queries.workspace import fill_online_store, replay_messages
+from eventweir.session import local_rows
+from eventweir.sources.warehouse import Warehouse, open_tables
+from eventweir.tables import CURATED_FEATURES, FEATURES
+from tests.builders import hour, reading, values
 
 
 @pytest.fixture
@@ -33,6 +38,42 @@ def test_both_bounds_of_an_extract_reach_the_scan(spark, sample, plan_of):
     assert re.search(r"PushedFilters: .*GreaterThan\(ingested_at.*LessThanOrEqual\(ingested_at", plan)
 
 
+def test_a_rebuild_of_one_day_and_a_replayed_batch_bound_their_scans(spark, sample, plan_of):
+    plan = plan_of(landed_on(open_tables(spark, sample), FEATURES, [hour(24).date()]))
+    assert re.search(r"PushedFilters: .*GreaterThan\(ingested_at.*LessThanOrEqual\(ingested_at", plan)
+    plan = plan_of(replay_messages(spark, sample, batch_rows=100).batch(1))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(broker_timestamp.*LessThanOrEqual\(broker_timestamp", plan)
+
+
+def test_history_is_filtered_in_its_scan_before_it_meets_a_batch(splitting_spark, tmp_path, plan_of):
+    splitting_spark.range(300_000).write.parquet(str(tmp_path / "history"))
+    new = absent_from(splitting_spark.range(290_000, 390_000), splitting_spark.read.parquet(str(tmp_path / "history")), ["id"])
+    steps = re.findall(r"(\w+)[\w ]* \(\d+\)", plan_of(new).partition("\n\n")[0])
+    assert "SortMergeJoin" in steps and "BroadcastHashJoin Filter Scan" in " ".join(steps)
+    assert new.count() == 90_000
+
+
+def test_a_lookup_scans_a_store_of_several_segments_once(splitting_spark, tmp_path, plan_of):
+    warehouse = Warehouse(splitting_spark, str(tmp_path))
+    for rows in ([reading(f"f{number}", f"e{number}") for number in range(20)], [reading("newer", "e1")]):
+        fill_online_store(warehouse, local_rows(splitting_spark, rows, CURATED_FEATURES.ddl))
+    tables, requests = warehouse.snapshot(), splitting_spark.range(1, 3).selectExpr("'e' || id AS entity_id")
+    answers = online_store.lookup(requests, online_store.read_store(tables, requests))
+    assert len(tables.segments(online_store.ONLINE_FEATURES)) == 2
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan_of(answers), re.MULTILINE)) == 1
+    assert values(answers, "feature_event_id") == ["f2", "newer"]
+
+
+def test_a_period_of_curated_readings_opens_only_its_days(warehouse_with):
+    warehouse = warehouse_with()
+    for run in "ab":
+        readings = [reading(f"{run}{day}", event_timestamp=hour(24 * day)) for day in range(4)]
+        warehouse.transact(lambda transaction: transaction.append_local(CURATED_FEATURES, readings))
+    period = warehouse.snapshot().read_period(CURATED_FEATURES, hour(25), hour(48))
+    assert {path.split("/")[-2] for path in period.inputFiles()} == {"day=2025-03-12", "day=2025-03-13"}
+    assert (values(period, "event_id"), warehouse.read(CURATED_FEATURES).count()) == (["a2", "b2"], 8)
+
+
 @pytest.mark.parametrize(
     "query",
     [

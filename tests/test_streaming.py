@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -16,11 +17,13 @@ from eventweir.plans.prediction_events import PREDICTION_OUTBOX
 from eventweir.plans.scoring import UNSCORED_REQUESTS
 from eventweir.queries import streams, streams_sql
 from eventweir.queries.drills import stop_after_write
-from eventweir.session import local_rows
+from eventweir.session import local_rows, run_concurrently
 from eventweir.sources import topics
+from eventweir.sources.files import materialize
 from eventweir.streaming import ingest, monitors
-from eventweir.streaming.dedup import DISTINCT_EVENTS, dedup_job
-from eventweir.streaming.label_join import LABELLED_READINGS, WAITING_LABELS, WAITING_READINGS, LabelJoin
+from eventweir.streaming.dead_letters import PUBLISHED_DDL, forward_dead_letters, replay_dead_letters
+from eventweir.streaming.dedup import DISTINCT_EVENTS, REMEMBERED_EVENTS, dedup_job
+from eventweir.streaming.label_join import LABELLED_READINGS, LATE_LABELS, WAITING_LABELS, WAITING_READINGS, LabelJoin
 from eventweir.streaming.online_features import online_features_job
 from eventweir.streaming.pairing import STREAMED_RECORDS, pairing_job
 from eventweir.streaming.runner import StreamJob
@@ -72,10 +75,34 @@ def test_a_replay_hands_over_all_rows_in_order(spark, warehouse_with):
     assert sum(batches, []) == list(range(120))
 
 
-def test_a_large_table_is_streamed_without_a_copy_where_order_does_not_matter(splitting_spark, data_root, monkeypatch):
-    monkeypatch.delattr(streams, "replay")
-    folder = str(data_root / "sf0.001")
-    assert_matches_sql(streams.stream_online_features(splitting_spark, folder), streams_sql.STREAMED_STORE, folder)
+def test_a_replay_copies_no_rows_and_keeps_those_with_null_or_equal_positions(spark, warehouse_with, tmp_path):
+    batches, rows = [], spark.range(12).selectExpr("nullif(id div 4, 0) AS time", "id % 2 AS tie", "id")
+    replayed = topics.replay(rows, ["time", "tie"], batch_rows=3, folder=str(tmp_path / "replay"))
+    StreamJob(warehouse_with(), "replay", replayed, lambda batch, _: batches.append(values(batch, "id"))).drain()
+    assert batches == [[0, 2], [1, 3, 4, 6], [5, 7], [8, 9, 10, 11]]
+    assert not list((tmp_path / "replay").rglob("*.parquet"))
+
+
+def test_a_table_of_several_files_is_streamed_in_several_batches_with_the_same_result(spark, data_root, tmp_path, monkeypatch):
+    folder, merge, batches = data_root / "sf0.001", online_store.merge, []
+    landed = spark.read.parquet(str(folder / "landing_features.parquet"))
+    landed.repartition(3).write.parquet(str(tmp_path / "landing_features.parquet"))
+    monkeypatch.setattr(online_store, "merge", lambda *arguments: batches.append(merge(*arguments)))
+    store = streams.stream_online_features(spark, str(tmp_path), batch_bytes=1)
+    assert_matches_sql(store, streams_sql.STREAMED_STORE, folder)
+    assert len(batches) == 3
+
+
+def test_what_a_batch_materializes_is_released_after_it(spark, warehouse_with):
+    written = []
+
+    def handle(batch: DataFrame, _: int) -> None:
+        (files,) = run_concurrently(spark, lambda: materialize(batch).inputFiles())
+        written.extend(Path(path.removeprefix("file:")) for path in files)
+        assert written[-1].exists()
+
+    StreamJob(warehouse_with(), "replay", topics.replay(spark.range(4), ["id"]), handle).drain()
+    assert written and not any(path.parent.exists() for path in written)
 
 
 def test_kafka_records_take_the_shape_of_the_message_table(spark):
@@ -108,12 +135,56 @@ def test_ingest_handles_each_message_once_across_batches_redelivery_and_a_stop(w
     assert sorted(ingest.outcome_counts(tables).collect()) == [("features.v1", 5, 2, 2, 1), ("labels.v1", 1, 1, 0, 0)]
 
 
-def test_with_a_horizon_only_recently_landed_ids_count_as_duplicates(warehouse_with, feed_of):
-    warehouse = warehouse_with(landing_labels=[label("old"), label("recent", ingested_at=hour(90))])
+def test_an_id_is_a_duplicate_however_long_ago_it_landed(warehouse_with, feed_of):
+    warehouse = warehouse_with(landing_labels=[label("old", ingested_at=hour(-(10**5))), label("recent")])
     feed = feed_of(TOPIC_MESSAGES)
     feed.add(message(0, label_event("old")), message(1, label_event("recent")))
-    ingest.ingest_job(warehouse, feed.stream, id_horizon=timedelta(days=1), clock=lambda: NOW).drain()
-    assert values(warehouse.read(LANDING_LABELS), "event_id") == ["old", "old", "recent"]
+    ingest.ingest_job(warehouse, feed.stream, clock=lambda: NOW).drain()
+    assert values(warehouse.read(LANDING_LABELS), "event_id") == ["old", "recent"]
+
+
+def test_dead_letters_go_to_renamed_topics_once_and_their_replay_lands_once(spark, warehouse_with, feed_of):
+    names = topics.Topics("in.f", "in.l", "dead.f", "dead.l")
+    warehouse, feed = warehouse_with(landing_features=[reading("landed")]), feed_of(TOPIC_MESSAGES)
+    events = [
+        feature_event("extra", debug={"a": 1}, features=build.features(m_bb="1.25", spin="up")),
+        feature_event("extra", "second", note=None),
+        feature_event("landed", note=1),
+        feature_event("short", note=1, features={"m_bb": 1}),
+        feature_event(7, note=1),
+        json.dumps(feature_event("trailing", note=1)).encode() + b"}",
+        None,
+    ]
+    readings = (message(offset, event, topic="in.f") for offset, event in enumerate(events))
+    feed.add(*readings, message(0, label_event("l", features=[1]), topic="in.l"), message(9, None))
+    ingest.ingest_job(warehouse, feed.stream, topics=names, clock=lambda: NOW).drain()
+
+    sent = []
+    with pytest.raises(ZeroDivisionError):
+        forward_dead_letters(warehouse, lambda _: 1 / 0, names)
+    assert [forward_dead_letters(warehouse, lambda rows: sent.extend(rows.collect()), names) for _ in range(2)] == [8, 0]
+    assert json.loads(next(row.value for row in sent if (row.topic, row.key) == ("dead.f", b"0:6"))) == {
+        "original_topic": "in.f",
+        "original_partition": 0,
+        "original_offset": 6,
+        "reason": "empty_message_value",
+        "raw_value_base64": "",
+        "failed_at": "2025-03-15T00:00:00.000000Z",
+    }
+
+    published = local_rows(spark, [row.asDict() for row in sent * 2], PUBLISHED_DDL)
+    assert sorted(replay_dead_letters(warehouse, published, names).drop("original_partition").collect()) == [
+        ("dead.f", 0, "persisted", "extra", True),
+        ("dead.f", 1, "duplicate_skipped", "extra", True),
+        ("dead.f", 2, "duplicate_skipped", "landed", True),
+        ("dead.f", 3, "still_invalid", "short", False),
+        *(("dead.f", offset, "still_invalid", None, None) for offset in (4, 5, 6)),
+        ("dead.l", 0, "persisted", "l", True),
+    ]
+    assert "persisted" not in values(replay_dead_letters(warehouse, published, names), "outcome")
+    landed = values(warehouse.read(LANDING_FEATURES), "event_id", "entity_id", "features.m_bb")
+    assert landed == [("extra", "a", 1.25), ("landed", "a", 0.5)]
+    assert ingest.read_dead_letters(warehouse.snapshot()).count() == 8
 
 
 def test_an_ingest_batch_that_fails_midway_lands_nothing_until_its_retry(warehouse_with, feed_of, monkeypatch):
@@ -156,6 +227,16 @@ def test_dedup_remembers_an_id_across_a_stop_and_forgets_it_after_the_horizon(wa
         arrive(at, event_id)
         job.drain()
     assert values(warehouse.read(DISTINCT_EVENTS), "kafka_offset", "event_id") == [(0, "x"), (30, "y"), (31, "x")]
+    assert values(warehouse.read(REMEMBERED_EVENTS), "kafka_offset") == [30, 31]
+
+
+def test_a_message_stamped_far_ahead_makes_dedup_neither_drop_nor_repeat(warehouse_with, feed_of):
+    warehouse, feed = warehouse_with(), feed_of(TOPIC_MESSAGES)
+    job = dedup_job(warehouse, feed.stream)
+    for at, event_ids in ((0, ["first"]), (40 * 24, ["ahead"]), (1, ["new", "first"]), (2, ["newer", "new", "ahead"])):
+        feed.add(*(message(at, label_event(event_id), broker_timestamp=hour(at)) for event_id in event_ids))
+        job.drain()
+    assert values(warehouse.read(DISTINCT_EVENTS), "event_id") == ["ahead", "first", "new", "newer"]
 
 
 def test_dedup_emits_one_valid_message_per_event_of_the_sample(spark, data_root):
@@ -198,6 +279,13 @@ def test_the_label_join_waits_for_a_late_reading_and_then_forgets(warehouse_with
     assert values(warehouse.read(WAITING_READINGS), "feature_event_id") == ["too late"]
     assert values(warehouse.read(WAITING_LABELS), "label_event_id") == ["other"]
 
+    labels.add(label("out of order"))
+    job.drain()
+    assert [values(warehouse.read(table), "label_event_id") for table in (LATE_LABELS, WAITING_LABELS)] == [
+        ["out of order"],
+        ["other"],
+    ]
+
 
 def test_online_features_do_not_depend_on_arrival_order(warehouse_with, feed_of):
     warehouse, feed = warehouse_with(), feed_of(LANDING_FEATURES)

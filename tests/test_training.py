@@ -9,12 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from eventweir.errors import DatasetRejected, EventweirError, NoTrainingData, SchemaMismatch
+from eventweir.errors import DatasetRejected, EventweirError, NoTrainingData
 from eventweir.functions.features import FEATURE_NAMES
-from eventweir.models.fitting import TreeSettings, fit_tree
+from eventweir.models.fitting import TreeSettings, fit_tasks, fit_tree
 from eventweir.models.registry import load_model
-from eventweir.models.tracking import LOGGED_METRICS
+from eventweir.models.tracking import LOGGED_METRICS, code_revision
 from eventweir.operators.training_sets import GateReport, dataset_version, gate_report
 from eventweir.plans import training
 from eventweir.plans.staged_training import StagedTraining
@@ -48,7 +49,7 @@ def test_a_run_registers_the_next_version_as_candidate_and_leaves_the_champion(s
     versions = warehouse.read(MODEL_VERSIONS)
     aliases = dict(values(versions, "version", "aliases"))
     assert aliases == {"9": ["champion"], "10": [], "11": ["candidate"], "50": ["candidate"]}
-    assert load_model(versions, "signal_tree", "candidate", strict_signature=True).tree.nodes == result.tree.nodes
+    assert load_model(versions, "signal_tree", "candidate").tree.nodes == result.tree.nodes
     assert values(warehouse.read(RUN_METRICS), "metric_name") == sorted(LOGGED_METRICS)
     assert (result.dataset.min_event_timestamp, result.dataset.max_event_timestamp) == (hour(100), hour(699))
     assert result.run.logged("split_sizes") == {"train": 420, "validation": 90, "test": 90}
@@ -148,8 +149,43 @@ def test_the_gate_allows_its_exact_limits_and_checks_the_columns(spark):
     assert GateReport(1000, 900, 100, {}).problems == {}
     assert list(GateReport(1000, 901, 99, {"m_bb": 1}).problems) == ["incomplete_features", "imbalanced"]
     assert list(GateReport(1000, 999, 0, {}).problems) == ["bad_target"]
-    with pytest.raises(SchemaMismatch, match="m_bb is missing"):
-        gate_report(synthetic_frame(spark, 1, 2).drop("m_bb"))
+    frame = synthetic_frame(spark, 1, 2).drop("m_bb").withColumn("m_jj", F.lit(None).cast("float"))
+    problems = gate_report(frame, min_rows=0, max_class_share=1).as_json()["problems"]
+    assert problems == {"bad_columns": "m_bb is missing", "incomplete_features": "values are missing in m_jj"}
+
+
+def test_a_staged_run_takes_its_gate_limits_and_records_its_provenance(warehouse_with, tmp_path):
+    warehouse = warehouse_with(**learnable(200))
+    done = StagedTraining(warehouse, str(tmp_path / "stages"), replace(SMALL_TREE, min_rows=200)).run_all()["register"]
+    tags, logged = warehouse.read(MODEL_VERSIONS).first().tags, dict(values(warehouse.read(RUN_METRICS), "metric_name", "metric_value"))
+    assert logged["fit_seconds"] > 0 and tags["git_sha"] == code_revision()
+    assert [tags["test_accuracy"], tags["test_roc_auc"]] == [f"{done['test_accuracy']:.4f}", f"{done['test_roc_auc']:.4f}"]
+
+
+def test_the_code_revision_is_unknown_without_git(monkeypatch):
+    monkeypatch.setenv("PATH", "")
+    assert code_revision() == "unknown"
+
+
+def test_both_ways_of_training_register_the_same_model_unless_the_gate_stops_one(spark, warehouse_with):
+    folder = warehouse_with(**learnable(700), model_versions=[build.version(9, "champion")]).root
+    direct, staged = sorted(learning.training_provenance_job(spark, folder).collect())
+    assert (direct[:5], staged[:3]) == (("direct", "10", False, 700, "0a1b2c3"), ("staged", "11", True))
+    assert direct[3:] == staged[3:] and direct.roc_auc_tag == f"{direct.test_roc_auc:.4f}"
+    gated = learning.training_provenance_job(spark, folder, min_rows=701)
+    assert values(gated, "path", "is_candidate") == [("direct", True)]
+
+
+def test_with_entropy_every_compared_depth_is_fitted(warehouse_with, monkeypatch):
+    fit, depths = training.fit, []
+    monkeypatch.setattr(training, "fit", lambda split, settings: depths.append(settings.tree.max_depth) or fit(split, settings))
+    settings = TrainingSettings(tree=TreeSettings("entropy", min_samples_leaf=10))
+    training.compare_depths(warehouse_with(**learnable(200)), settings, [1, 3])
+    assert depths == [1, 3]
+
+
+def test_a_fit_gets_more_tasks_with_more_rows():
+    assert [fit_tasks(10**power) for power in (3, 4, 6, 8, 10)] == [1, 2, 56, 556, 10_000]
 
 
 def test_a_fingerprint_follows_the_content_and_not_the_order(spark):

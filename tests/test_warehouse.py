@@ -12,6 +12,7 @@ from pyspark.sql import Observation
 from eventweir.errors import EventweirError, SchemaMismatch
 from eventweir.session import map_concurrently
 from eventweir.sources import files
+from eventweir.sources.scratch import Scratch
 from eventweir.sources.warehouse import Transaction, Warehouse, open_tables
 from eventweir.tables import LANDING_LABELS, Table
 from tests.builders import hour, label, values
@@ -85,11 +86,52 @@ def test_racing_writers_lose_no_update(spark, warehouse):
     assert warehouse.snapshot().values == {"counter": 10}
 
 
-def test_a_disk_without_hard_links_still_refuses_a_taken_name(spark, tmp_path, monkeypatch):
+def test_a_move_never_replaces_a_file_or_enters_a_folder(spark, tmp_path):
+    for name in ("a", "b"):
+        files.write_json(spark, f"{tmp_path}/{name}/document", name)
+    for suffix in ("", "/document"):
+        assert not files.move_if_free(spark, f"{tmp_path}/a{suffix}", f"{tmp_path}/b{suffix}")
+    assert [files.move_if_free(spark, f"{tmp_path}/a", f"{tmp_path}/{name}/a") for name in "cd"] == [True, False]
+    assert not files.move_if_free(spark, f"{tmp_path}/a/document", f"{tmp_path}/document")
+    assert [files.read_json(spark, f"{tmp_path}/{name}/document") for name in ("c/a", "b")] == ["a", "b"]
+
+
+def test_a_disk_without_hard_links_is_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(files.os, "link", Mock(side_effect=PermissionError))
-    path = str(tmp_path / "document.json")
-    assert [files.publish_json(spark, path, number) for number in (1, 2)] == [True, False]
-    assert files.read_json(spark, path) == 1
+    with pytest.raises(PermissionError):
+        files.publish_json(spark, str(tmp_path / "document.json"), 1)
+    assert not list(tmp_path.iterdir())
+
+
+def test_a_cluster_file_system_refuses_a_taken_name(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_scheme", lambda *_: "hdfs")
+    assert [files.publish_json(spark, f"{tmp_path}/document", number) for number in (1, 2)] == [True, False]
+    assert files.read_json(spark, f"{tmp_path}/document") == 1
+
+
+def test_an_object_store_is_refused_except_for_private_scratch_data(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "_scheme", lambda *_: "s3a")
+    with pytest.raises(EventweirError, match="cannot keep two writers apart"):
+        Warehouse(spark, str(tmp_path)).transact(lambda transaction: transaction.set("key", 1))
+    private = f"{files.scratch_folder(spark, 'test')}/document"
+    assert sum(map_concurrently(spark, lambda number: files.publish_json(spark, private, number), range(8))) == 1
+
+
+def test_compaction_merges_neighbours_in_time(warehouse):
+    for at, count in enumerate((1, 9, 5, 1, 1)):
+        rows = [label("l", ingested_at=hour(at))] * count
+        warehouse.transact(lambda transaction: transaction.append_local(LANDING_LABELS, rows))
+    warehouse.compact(LANDING_LABELS, max_segments=4)
+    assert [segment.rows for segment in warehouse.snapshot().segments(LANDING_LABELS)] == [1, 9, 7]
+
+
+def test_scratch_tables_go_when_they_are_released_or_their_block_ends(spark):
+    with Scratch(spark) as scratch:
+        tables = [scratch.keep(spark.range(count)).rows for count in (1, 2)]
+        folders = [Path(rows.inputFiles()[0].removeprefix("file:")).parent for rows in tables]
+        scratch.release(tables[0])
+        assert [folder.exists() for folder in folders] == [False, True]
+    assert not folders[1].exists()
 
 
 def test_compaction_keeps_the_rows_and_cannot_be_committed_twice(warehouse):
@@ -135,12 +177,21 @@ def test_a_schema_mismatch_names_every_problem(spark, tmp_path):
         open_tables(spark, str(tmp_path)).verify(LANDING_LABELS)
 
 
-def test_scratch_folders_lie_in_the_shared_folder_and_a_cluster_must_name_one():
-    cluster = Mock()
-    cluster.sparkContext.master = "yarn"
-    cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.conf.get.return_value = "/shared"
-    assert Path(files.scratch_folder(cluster, "rows")).parent == Path("/shared")
-    cluster.conf.get.return_value = None
-    with pytest.raises(EventweirError, match="spark.checkpoint.dir"):
-        files.scratch_folder(cluster, "rows")
+@pytest.mark.parametrize(
+    "master, shared, expected",
+    [
+        ("yarn", "hdfs:/shared", "hdfs:/shared/rows-"),
+        ("local[2]", "hdfs:/shared", "hdfs:/shared/rows-"),
+        ("yarn", None, "hdfs:/warehouse/"),
+        ("local-cluster[2,1,1024]", None, "hdfs:/warehouse/"),
+        ("local[2]", None, "/disk1/"),
+    ],
+)
+def test_scratch_folders_lie_in_the_shared_folder_and_on_a_cluster_never_on_a_local_disk(master, shared, expected):
+    session = Mock(**{"sparkContext.master": master, "sparkContext.getCheckpointDir.return_value": None})
+    session.conf = {
+        files.SHARED_FOLDER_SETTING: shared,
+        "spark.sql.warehouse.dir": "hdfs:/warehouse",
+        "spark.local.dir": "/disk1,/disk2",
+    }
+    assert files.scratch_folder(session, "rows").startswith(expected)
