@@ -14,7 +14,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from eventweir.llm.batches import as_lists, as_structs, chunks, lengths
 from eventweir.llm.documents import ids_and_texts
@@ -26,7 +26,8 @@ _STEM_CHARACTERS = (3, 5)
 _BYTE_VALUES = 256
 _REPEAT_SIZES = (1, 3)
 FEATURE_COUNT = _WORD_BUCKETS + _BYTE_VALUES + len(_REPEAT_SIZES)
-_FIT_TASKS = 6
+_SCREENED_FEATURES = 1024
+_FIT_TASKS = 4
 _FIT_ITERATIONS = 40
 _PENALTY = 0.3
 
@@ -82,34 +83,57 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, criteria: Sequence[str],
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     sample = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
     sample = sample.groupBy("doc_id", "votes").agg(F.min("text").alias("text")).repartition(_FIT_TASKS)
-    schema = StructType([sample.schema["votes"], StructField("features", VectorUDT())])
-    with cached(sample.mapInArrow(_vectors, schema)) as examples:
+    with cached(sample.mapInArrow(_examples, "votes array<double>, features array<int>, values array<double>")) as examples:
         fits = map_concurrently(docs.sparkSession, lambda index: _fit(examples, index), range(len(criteria)))
     return TextModel(*map(np.array, zip(*fits)))
 
 
 def _fit(examples: DataFrame, criterion: int) -> tuple[np.ndarray, float, float]:
     vote = F.col("votes")[criterion]
-    labelled = examples.where(vote != 0.5).select("features", (vote > 0.5).cast("double").alias("label"))
+    labelled = examples.where(vote != 0.5).select("features", "values", (vote > 0.5).cast("double").alias("label"))
     total, positive = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rate = (positive + 1) / (total + 2)
     if positive in (0, total):
         return np.zeros(FEATURE_COUNT), math.log(rate / (1 - rate)), rate
     # A lasso penalty on the scale of the sampling noise keeps the few features that tell, and no chance words.
     estimator = LogisticRegression(maxIter=_FIT_ITERATIONS, regParam=_PENALTY / math.sqrt(total), elasticNetParam=0.9)
-    model = estimator.fit(labelled)
-    return model.coefficients.toArray(), model.intercept, rate
-
-
-def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    screened, schema = _screen(labelled, total, positive), StructType().add("label", "double").add("features", VectorUDT())
+    model = estimator.fit(labelled.mapInArrow(lambda batches: _vectors(batches, screened), schema))
+    weights = np.zeros(FEATURE_COUNT)
+    weights[screened] = model.coefficients.toArray()
+    return weights, model.intercept, rate
+
+
+def _screen(labelled: DataFrame, total: int, positive: int) -> np.ndarray:
+    """The features that the fit may use: the make-up of a text, and the words that correlate most with the label."""
+    feature, value = F.col("features"), F.col("values")
+    entries = labelled.select("label", F.inline(F.arrays_zip("features", "values"))).where(feature < _WORD_BUCKETS)
+    covariance = F.sum(value * (F.col("label") - positive / total))
+    strength = F.round(F.try_divide(covariance**2, F.sum(value * value) - F.sum(value) ** 2 / total), 6)
+    words = entries.groupBy(feature).agg(strength.alias("strength")).orderBy(F.desc("strength"), feature)
+    return np.sort([*(row.features for row in words.take(_SCREENED_FEATURES)), *range(_WORD_BUCKETS, FEATURE_COUNT)])
+
+
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in (chunk for batch in batches for chunk in chunks(batch, "text")):
+        owners, features, values = text_features(chunk["text"])
+        counts = np.bincount(owners, minlength=len(chunk))
+        entries = {"features": as_lists(features.astype(np.int32), counts), "values": as_lists(values, counts)}
+        yield pa.record_batch({"votes": chunk["votes"], **entries})
+
+
+def _vectors(batches: Iterator[pa.RecordBatch], screened: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The examples as MLlib's sparse vectors over the screened features."""
+    places = np.full(FEATURE_COUNT, -1, np.int32)
+    places[screened] = np.arange(len(screened))
     for batch in batches:
-        for chunk in chunks(batch, "text"):
-            owners, features, values = text_features(chunk["text"])
-            counts = np.bincount(owners, minlength=len(chunk))
-            sparse = as_structs(
-                type=np.zeros(len(chunk), np.int8),
-                size=np.full(len(chunk), FEATURE_COUNT, np.int32),
-                indices=as_lists(features.astype(np.int32), counts),
-                values=as_lists(values, counts),
-            )
-            yield pa.record_batch({"votes": chunk["votes"], "features": sparse.cast(to_arrow_type(VectorUDT()))})
+        indices = places[batch["features"].flatten().to_numpy()]
+        owners = np.repeat(np.arange(len(batch)), lengths(batch["features"]))
+        counts = np.bincount(owners[indices >= 0], minlength=len(batch))
+        sparse = as_structs(
+            type=np.zeros(len(batch), np.int8),
+            size=np.full(len(batch), len(screened), np.int32),
+            indices=as_lists(indices[indices >= 0], counts),
+            values=as_lists(batch["values"].flatten().filter(indices >= 0), counts),
+        )
+        yield pa.record_batch({"label": batch["label"], "features": sparse.cast(to_arrow_type(VectorUDT()))})
