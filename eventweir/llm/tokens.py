@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -13,9 +14,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from eventweir.llm.batches import as_lists, chunk_ranges, lengths
+from eventweir.llm.words import string_hashes
 
-_MAX_KNOWN_WORDS = 200_000
-_BYTES_PER_CALL = 2**16
+_MAX_KNOWN_WORDS = 2**21
+_SLOTS = 2**23
+_BYTES_PER_CALL = 2**12
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,8 +36,7 @@ class DocumentEncoder:
     def __init__(self, path: str, end_id: int) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._end_id = end_id
-        self._known_words = pa.array([], pa.string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known: _KnownWords | None = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts back to back, and how many each has. The texts hold no nulls."""
@@ -49,13 +51,21 @@ class DocumentEncoder:
         return np.insert(encoded.flatten().to_numpy(), ends, self._end_id), np.diff(ends, prepend=0) + 1
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(words, self._known_words).fill_null(-1).to_numpy().copy()
-        new_words = words.filter(places < 0)
-        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
-        ids = pa.concat_arrays([self._known_ids, self._encode_each(new_words)])
-        if len(self._known_words) < _MAX_KNOWN_WORDS:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
-        return ids.take(places)
+        if self._known is None or len(self._known) > _MAX_KNOWN_WORDS:
+            self._known = _KnownWords()
+        return self._known.ids_of(words, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Many words are encoded as one text, which costs far less than a text for each, and parted by their offsets."""
+        ids, counts = [], [np.zeros(0, np.int64)]
+        widths = pc.utf8_length(words).to_numpy() + 1
+        for low, high in chunk_ranges(widths, _BYTES_PER_CALL):
+            text = " ".join(words[low:high].to_numpy(zero_copy_only=False))
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            token_starts = [start for start, _ in encoding.offsets]
+            counts.append(np.diff(np.searchsorted(token_starts, np.cumsum(widths[low:high])), prepend=0))
+            ids += encoding.ids
+        return as_lists(np.array(ids, np.uint32), np.concatenate(counts))
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         ids = [
@@ -79,3 +89,24 @@ class DocumentEncoder:
         spaced, *words = self._encode_each(pa.array([" One,\t2 \n\x0b\x0c\rthree ", "One,", "2", "three"])).to_pylist()
         marks_word_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
         return marks_word_ends and spaced == list(chain.from_iterable(words))
+
+
+class _KnownWords:
+    """Words and their ids in flat arrays. A hash gives the place to look; what stands there is then compared."""
+
+    def __init__(self) -> None:
+        self._places = np.zeros(_SLOTS, np.int32)
+        self._words = pa.array([""])
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        slots = string_hashes(words) % _SLOTS
+        places = self._places[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
+        self._places[slots[new]] = places[new] = len(self) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, encode(words.take(new))])
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        return self._ids.take(places)

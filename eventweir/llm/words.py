@@ -38,11 +38,12 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
-        return _hashes(self.distinct)[self.codes]
+        return string_hashes(self.distinct)[self.codes]
 
     def stem_hashes(self, characters: int) -> np.ndarray:
         """A hash of the first few characters of each word, which differs from that of a word spelled so."""
-        return mix(_hashes(pc.utf8_slice_codeunits(self.distinct, 0, characters)) + np.uint64(characters))[self.codes]
+        stems = pc.utf8_slice_codeunits(self.distinct, 0, characters)
+        return mix(string_hashes(stems) + np.uint64(characters))[self.codes]
 
     def starts(self, size: int) -> np.ndarray:
         """The positions from which `size` words follow within one text."""
@@ -78,6 +79,6 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(combined)
 
 
-def _hashes(strings: pa.Array) -> np.ndarray:
+def string_hashes(strings: pa.Array) -> np.ndarray:
     contents = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)
     return np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(contents))
