@@ -54,8 +54,12 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     own text, and a group without any id has a null `component_id`. Other columns are ignored.
     """
     members, groups = _grouped(docs, settings)
-    named = lookup_join(members, groups, ["root"])
-    return named.selectExpr("key.doc_id", "fingerprint", "keeper.doc_id AS component_id", "group_size")
+    return lookup_join(members, groups, ["root"]).selectExpr(
+        "key.doc_id",
+        "fingerprint",
+        "coalesce(keeper, key).doc_id AS component_id",
+        "coalesce(group_size, 1) AS group_size",
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
@@ -65,7 +69,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     then of the whole row decide.
     """
     members, groups = _grouped(docs, settings)
-    shared = lookup_join(members, groups.where("group_size > 1"), ["root"], "inner")
+    shared = lookup_join(members, groups, ["root"], "inner")
     fates = shared.groupBy("key").agg(F.bool_or(F.col("key") == F.col("keeper")).alias("stays"), F.count("*").alias("n"))
     judged = with_findings(docs, fates.where("NOT stays OR n > 1"), document_key())
     repeated = judged.where("stays").groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
@@ -130,7 +134,7 @@ def _completions(probes: DataFrame, segments: list[tuple[int, int]], max_distanc
 
 
 def _grouped(docs: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFrame]:
-    """Each row's `key`, `fingerprint` and `root`, and each root's `keeper` and `group_size`."""
+    """Each row's `key`, `fingerprint` and `root`, and the `keeper` and `group_size` of each root of several rows."""
     with Scratch(docs.sparkSession) as scratch:
         signed = scratch.keep(fingerprinted(docs, settings.shingle_words)).rows
         distinct = scratch.keep(signed.select("fingerprint").distinct()).rows
@@ -138,7 +142,8 @@ def _grouped(docs: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFrame]:
         rooted = lookup_join(signed, roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
         members = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     keeper = F.min(F.struct(F.col("key.doc_id").isNull(), "key"))["key"]
-    return members, members.groupBy("root").agg(keeper.alias("keeper"), F.count("*").alias("group_size"))
+    groups = members.groupBy("root").agg(keeper.alias("keeper"), F.count("*").alias("group_size"))
+    return members, materialize(groups.where("group_size > 1"))
 
 
 def _segments(settings: SimHash) -> list[tuple[int, int]]:
