@@ -101,11 +101,13 @@ class ChatTemplate:
 
     @cached_property
     def _markers(self) -> re.Pattern:
-        return re.compile("({})".format("|".join(map(re.escape, sorted((self.start, self.end), key=len, reverse=True)))))
+        longer_first = sorted((self.start, self.end), key=len, reverse=True)
+        return re.compile(f"({'|'.join(map(re.escape, longer_first))})")
 
     @cached_property
     def _references(self) -> re.Pattern:
-        return re.compile("&#({});".format("|".join(str(ord(first)) for first in ("&", "\n", self.start[0], self.end[0]))))
+        code_points = (str(ord(character)) for character in ("&", "\n", self.start[0], self.end[0]))
+        return re.compile(f"&#({'|'.join(code_points)});")
 
 
 def format_conversations(
@@ -122,7 +124,8 @@ def format_conversations(
     """
 
     def render(conversations: pa.Array) -> pa.Array:
-        rendered = [template.render([Turn(row["role"], row["text"]) for row in rows]) for rows in conversations.to_pylist()]
+        parts = ([Turn(row["role"], row["text"]) for row in rows] for rows in conversations.to_pylist())
+        rendered = list(map(template.render, parts))
         return pa.array(rendered, pa.struct({"text": pa.string(), "loss_spans": pa.list_(_SPAN)}))
 
     rows = _tidy(turns).withColumn("span", F.floor(F.col("turn") / turns_per_part))
@@ -143,8 +146,8 @@ def conversation_digests(
     be split, so the parts of a long conversation, and only those, are shuffled again to stream through one task.
     """
     rows = _tidy(turns)
-    extents = rows.groupBy("conv_id").agg(F.min("turn").alias("first"), F.max("turn").alias("last"), F.count("*").alias("n"))
-    long_ones = materialize_counted(extents.where(f"first < 0 OR last >= {turns_per_part} OR n > {turns_per_part}"))
+    is_long = F.expr(f"min(turn) < 0 OR max(turn) >= {turns_per_part} OR count(*) > {turns_per_part} AS is_long")
+    long_ones = materialize_counted(rows.groupBy("conv_id").agg(is_long).where("is_long"))
     divided = KeyFilter(long_ones.rows, ["conv_id"], long_ones.count)
     whole = format_conversations(divided.impossible(rows), template, turns_per_part)
     in_parts = format_conversations(divided.possible(rows), template, turns_per_part)

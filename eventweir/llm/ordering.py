@@ -31,5 +31,6 @@ def continue_counts(rows: DataFrame, blocks: Sequence[str], **totals: Column) ->
     so_far = Window.orderBy(*blocks)
     before = ((F.sum(name).over(so_far) - F.col(name)).alias(f"{name}_before") for name in totals)
     offsets = materialize_counted(summary.select(*blocks, *before))
-    joined = rows.join(F.broadcast(offsets.rows) if offsets.count <= _MAX_BROADCAST_BLOCKS else offsets.rows, list(blocks))
+    few = offsets.count <= _MAX_BROADCAST_BLOCKS
+    joined = rows.join(F.broadcast(offsets.rows) if few else offsets.rows, list(blocks))
     return joined.withColumns({name: F.col(name) + F.col(f"{name}_before") for name in totals}).select(rows.columns)

@@ -42,7 +42,8 @@ def pack_documents(docs: DataFrame, folder: str, encoder: DocumentEncoder, max_l
     spark = docs.sparkSession
     shared_encoder, schema = spark.sparkContext.broadcast(encoder), from_arrow_schema(_PIECES)
     pieces = in_id_order(docs).mapInArrow(lambda batches: _cut(batches, shared_encoder.value, max_length), schema)
-    pieces.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder, partitionBy="length", compression="zstd")
+    writer = pieces.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.parquet(folder, partitionBy="length", compression="zstd")
     buckets = spark.read.schema(schema).parquet(folder)
     return continue_counts(buckets, ["length", "block"], sequence_id=F.count("*")).drop("block")
 

@@ -77,7 +77,8 @@ def dedup_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """`docs` with the texts of `dedup_passages` and all else as it was, less the rows that lost every word."""
     surviving = _with_cuts(docs, search).where(~F.col("cut.text").eqNullSafe(""))
-    return surviving.select(F.col("row").withField("text", F.coalesce("cut.text", "row.text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.coalesce("cut.text", "row.text"))
+    return surviving.select(row.alias("row")).select("row.*")
 
 
 def _with_cuts(docs: DataFrame, search: PassageSearch) -> DataFrame:
@@ -112,8 +113,8 @@ def _with_first_occurrence(seeds: DataFrame, scratch: Scratch) -> DataFrame:
     The seeds are computed twice, which costs less than storing them all. The first occurrences are reduced in each
     task before the shuffle, and stored so that adaptive execution can split the join on a frequent seed.
     """
-    holders = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last"))
-    firsts = holders.where("first.doc_id < last")
+    extremes = F.min(F.struct("doc_id", "start")).alias("first"), F.max("doc_id").alias("last")
+    firsts = seeds.groupBy("seed").agg(*extremes).where("first.doc_id < last")
     firsts = scratch.keep(firsts.selectExpr("seed", "first.doc_id AS source_id", "first.start AS source_start"))
     candidates = KeyFilter(firsts.rows, ["seed"], firsts.count).possible(seeds)
     shared = scratch.keep(candidates.join(firsts.rows, "seed").drop("seed")).rows
@@ -128,7 +129,8 @@ def _chained(shared: DataFrame, search: PassageSearch) -> DataFrame:
     seeded = pairs.agg(F.collect_set(F.struct("start", "source_start")).alias("seeds"), F.least(*spans).alias("span"))
     chains_of = chunked_udf(partial(_chains, search=search), f"array<array<{_RUN}>>")
     promising = seeded.where(F.col("span") >= search.min_chain_words)
-    return promising.select("doc_id", "source_id", F.explode(chains_of("seeds.start", "seeds.source_start")).alias("runs"))
+    runs = F.explode(chains_of("seeds.start", "seeds.source_start"))
+    return promising.select("doc_id", "source_id", runs.alias("runs"))
 
 
 def _aligned(chained: DataFrame, coded: DataFrame, search: PassageSearch) -> DataFrame:
@@ -207,7 +209,8 @@ def _seeds(texts: pa.Array, search: PassageSearch) -> pa.Array:
     same = picked[1:] & picked[:-1] & (hashes[1:] == hashes[:-1])
     picked[1:-1] &= ~(same[1:] & same[:-1]) | (positions[1:-1] % search.window == 0)
     kept = np.flatnonzero(picked)
-    return as_lists(as_structs(seed=hashes[kept].view(np.int64), start=positions[kept].astype(np.int32)), words.total(kept))
+    seeds = as_structs(seed=hashes[kept].view(np.int64), start=positions[kept].astype(np.int32))
+    return as_lists(seeds, words.total(kept))
 
 
 def _chains(starts: pa.Array, source_starts: pa.Array, search: PassageSearch) -> pa.Array:
@@ -229,7 +232,7 @@ def _alignments(*columns: pa.Array, search: PassageSearch) -> pa.Array:
             if found.end - found.start >= search.min_words
         ]
 
-    passage = pa.struct({"start": pa.int32(), "end": pa.int32(), "source_start": pa.int32(), "similarity": pa.float64()})
+    passage = pa.struct({**dict.fromkeys(("start", "end", "source_start"), pa.int32()), "similarity": pa.float64()})
     return pa.array(map(passages, *(column.to_pylist() for column in columns)), pa.list_(passage))
 
 

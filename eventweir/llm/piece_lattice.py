@@ -6,17 +6,21 @@ proportion to those sums, which yields each whole path with exactly its share of
 
 Where two bytes meet that are neighbours in no piece, every path has a boundary. A text thus falls into segments,
 mostly words, and the forward pass is needed only once for each distinct segment of a batch.
+
+Both passes take a step per byte of the longest segment. So a segment beyond `MAX_SEGMENT_BYTES`, such as one letter
+repeated without end, is given a fixed boundary after every so many bytes. All of it is still encoded.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
 from eventweir.llm.batches import chunk_ranges, lengths, mix
 
+MAX_SEGMENT_BYTES = 2**13
 # Low enough that a byte is as good as never drawn where real pieces spell the same character.
 _BYTE_LOG_WEIGHT = -200.0
 _SEGMENT_BYTES_AT_ONCE = 2**19
@@ -50,30 +54,45 @@ class PieceLattice:
         """
         content, sizes = _bytes_of(texts), lengths(texts)
         text_starts = np.cumsum(sizes) - sizes
-        opens = np.ones(len(content) + 1, bool)
-        opens[1:-1] = ~self._neighbours[content[:-1], content[1:]]
-        opens[text_starts] = True
-        bounds = np.flatnonzero(opens)
-        segments = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (bounds, content))])
-        owners = np.repeat(np.arange(len(sizes)), np.diff(np.searchsorted(bounds, np.append(text_starts, len(content)))))
-        streams = (seeds - text_starts.astype(np.uint64) * _POSITION_STEP)[owners]
+        bounds = self._segment_bounds(content, text_starts)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(content)]
+        segments = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+        segments_per_text = np.diff(np.searchsorted(bounds, np.append(text_starts, len(content))))
+        streams = np.repeat(seeds - text_starts.astype(np.uint64) * _POSITION_STEP, segments_per_text)
 
         ending_at = np.full(len(content) + 1, -1, np.int32)
         for low, high in chunk_ranges(np.diff(bounds), _SEGMENT_BYTES_AT_ONCE):
-            coded = segments[low:high].dictionary_encode()
-            nodes, chances, last_states = self._filter_forward(coded.dictionary)
-            states, positions, stream = last_states[coded.indices.to_numpy()], bounds[low + 1 : high + 1], streams[low:high]
-            remaining = np.diff(bounds[low : high + 1])
-            while len(states):
-                draws = (mix(stream + positions.astype(np.uint64) * _POSITION_STEP) >> 40).astype(np.float32) / 2**24
-                size = (chances.take(states, axis=0) > draws[:, None]).argmax(axis=1) + 1
-                ending_at[positions] = self._ids[nodes[size - 1, states]]
-                going = np.flatnonzero(remaining > size)
-                states, positions, remaining = ((values - size)[going] for values in (states, positions, remaining))
-                stream = stream[going]
+            for ends, ids in self._sample_backward(segments[low:high], bounds[low + 1 : high + 1], streams[low:high]):
+                ending_at[ends] = ids
         ends = np.flatnonzero(ending_at >= 0)
         return ending_at[ends], np.diff(np.searchsorted(ends, np.cumsum(sizes), side="right"), prepend=0)
 
+    def _segment_bounds(self, content: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
+        opens = np.ones(len(content) + 1, bool)
+        opens[1:-1] = ~self._neighbours[content[:-1], content[1:]]
+        opens[text_starts] = True
+        bounds = np.flatnonzero(opens)
+        for endless in np.flatnonzero(np.diff(bounds) > MAX_SEGMENT_BYTES):
+            start, end = bounds[endless : endless + 2]
+            characters = np.flatnonzero(content[start:end] & 0xC0 != 0x80)
+            opens[start + characters[np.diff(characters // MAX_SEGMENT_BYTES, prepend=0) > 0]] = True
+        return np.flatnonzero(opens)
+
+    def _sample_backward(
+        self, segments: pa.Array, ends: np.ndarray, streams: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Draw the last piece of every segment, then the one before it, and so on. Yields their ends and ids."""
+        coded, remaining = segments.dictionary_encode(), lengths(segments)
+        nodes, chances, last_states = self._filter_forward(coded.dictionary)
+        states = last_states[coded.indices.to_numpy()]
+        while len(states):
+            draws = (mix(streams + ends.astype(np.uint64) * _POSITION_STEP) >> 40).astype(np.float32) / 2**24
+            sizes = (chances.take(states, axis=0) > draws[:, None]).argmax(axis=1) + 1
+            yield ends, self._ids[nodes[sizes - 1, states]]
+            going = np.flatnonzero(remaining > sizes)
+            states, ends, remaining = ((values - sizes)[going] for values in (states, ends, remaining))
+            streams = streams[going]
+
     def _filter_forward(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The lattices of `segments`, in which state `n` lies after their first `n` bytes in all.
 

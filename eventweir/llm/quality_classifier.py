@@ -59,7 +59,7 @@ class QualityClassifier:
         `<criterion>` is the posterior, `<criterion>_text` is from the text alone, `<criterion>_host` is the host's
         posterior rate, and `<criterion>_path` is that of the path, which served as the prior.
 
-        A null text is judged as an empty one. A null host or path is a site like any other. Ids are only passed on,
+        A null text is rated as an empty one. A null host or path is a site like any other. Ids are only passed on,
         so they may be null or repeat, and a repeated row counts again for its site. A posterior equal to the
         threshold passes, so that without any labels all documents are kept. Other columns are ignored.
         """
@@ -68,8 +68,8 @@ class QualityClassifier:
     def keep_accepted(self, docs: DataFrame, site: Site) -> DataFrame:
         """The rows that `classify` keeps, with all their columns as they were."""
         rejected = self._posteriors(docs, site).where(~F.col("kept")).select("key", "kept").distinct()
-        judged = with_findings(docs, rejected, document_key(site.host, site.path))
-        return judged.where(F.col("kept").isNull()).select("row.*")
+        rated = with_findings(docs, rejected, document_key(site.host, site.path))
+        return rated.where(F.col("kept").isNull()).select("row.*")
 
     def _posteriors(self, docs: DataFrame, site: Site) -> DataFrame:
         model = docs.sparkSession.sparkContext.broadcast(self.model)

@@ -45,7 +45,7 @@ class QualityRules:
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """One row for each row of `docs`, judged against the texts of `trusted`.
+    """One row for each row of `docs`, rated against the texts of `trusted`.
 
     The columns are `doc_id`; `n_words`; `word_chars`, the code points in words; `n_symbols`, those among
     `#*$%&|<>`; `n_dup_lines`, the lines with a word that equal an earlier line; `n_repeat_words`, the words in
@@ -57,8 +57,8 @@ def score_documents(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Q
     """
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_PATTERN))
-    judged = ids_and_texts(docs).select("*", lines.alias("lines"), _verdict(docs, trusted, rules).alias("verdict"))
-    return judged.select(
+    rated = ids_and_texts(docs).select("*", lines.alias("lines"), _verdict(docs, trusted, rules).alias("verdict"))
+    return rated.select(
         "doc_id",
         "verdict.n_words",
         (F.length(text) - _occurrences(text, _WHITE_SPACE)).alias("word_chars"),
@@ -70,8 +70,8 @@ def score_documents(docs: DataFrame, trusted: DataFrame, rules: QualityRules = Q
 
 def keep_passing(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows that `score_documents` keeps, with all their columns as they were. They are not shuffled."""
-    judged = docs.select(F.struct("*").alias("row"), computed_once(_verdict(docs, trusted, rules).alias("verdict")))
-    return judged.where("verdict.kept").select("row.*")
+    rated = docs.select(F.struct("*").alias("row"), computed_once(_verdict(docs, trusted, rules).alias("verdict")))
+    return rated.where("verdict.kept").select("row.*")
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, rules: QualityRules = QualityRules()) -> np.ndarray:
@@ -106,7 +106,7 @@ def bucket_counts(docs: DataFrame, rules: QualityRules = QualityRules()) -> np.n
 def _verdict(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Column:
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(docs, trusted, rules))
 
-    def judge(texts: pa.Array) -> pa.Array:
+    def rate(texts: pa.Array) -> pa.Array:
         words = Words.of(texts)
         evidence, ngrams = np.zeros((2, len(texts)))
         for buckets, starts in _bucketed(words, rules):
@@ -119,7 +119,7 @@ def _verdict(docs: DataFrame, trusted: DataFrame, rules: QualityRules) -> Column
         return as_structs(n_words=words.counts, n_repeat_words=repeats, base_failed=failed, kept=kept, score=score)
 
     fields = "n_words long, n_repeat_words long, base_failed boolean, kept boolean, score double"
-    return chunked_udf(judge, fields)(text_or_empty())
+    return chunked_udf(rate, fields)(text_or_empty())
 
 
 def _bucketed(words: Words, rules: QualityRules) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -58,23 +58,16 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, *, query_every: int =
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with the passages that it repeats from earlier ones, and its text without them."""
-    return dedup_passages(read_table(spark, data_dir, "documents"))
+    """Every document with the passages that it repeats from earlier ones, their ids, and its text without them."""
+    deduplicated = dedup_passages(read_table(spark, data_dir, "documents"))
+    return deduplicated.withColumn("source_doc_ids", F.sort_array(F.array_distinct("passages.source_id")))
 
 
 def packed_sequences(
     spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
-    """Pack all documents, and give the place and checksum of each piece. A piece fills its sequence, from offset 0."""
-    return pack(read_table(spark, data_dir, "documents"), tokenizer_dir, output_dir).select(
-        "doc_id",
-        "start",
-        _id_count().alias("length"),
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        F.lit(0).cast("long").alias("offset"),
-    )
+    """Pack all documents, and give the place and checksum of each piece."""
+    return pack(read_table(spark, data_dir, "documents"), tokenizer_dir, output_dir).drop("ids")
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str, *, seed: int = 0, tokenizer_dir: str | None = None) -> DataFrame:
@@ -114,7 +107,8 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
     """A classifier that asks two things of a document: to be of good `quality`, and to be `civil`, not toxic."""
-    return QualityClassifier.fit(docs, labels.selectExpr("doc_id", "quality", "1 - toxic AS civil"), ["quality", "civil"])
+    virtues = labels.selectExpr("doc_id", "quality", "1 - toxic AS civil")
+    return QualityClassifier.fit(docs, virtues, ["quality", "civil"])
 
 
 def document_site() -> Site:
@@ -123,9 +117,18 @@ def document_site() -> Site:
 
 
 def pack(docs: DataFrame, tokenizer_dir: str | None = None, output_dir: str | None = None) -> DataFrame:
-    """The training sequences of `docs`."""
+    """The training sequences of `docs`, with a checksum of their `ids`. A piece fills its sequence, from offset 0."""
     encoder = DocumentEncoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), _SEQUENCE_END_ID)
-    return pack_documents(docs, output_dir or scratch_folder(docs.sparkSession, "sequences"), encoder)
+    return pack_documents(docs, output_dir or scratch_folder(docs.sparkSession, "sequences"), encoder).select(
+        "doc_id",
+        "start",
+        _id_count().alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        F.lit(0).cast("long").alias("offset"),
+        "ids",
+    )
 
 
 def _id_count() -> Column:

@@ -4,7 +4,8 @@ TEXT_COUNTS = r"""
 WITH texts AS (
     SELECT row_number() OVER () AS row, doc_id, coalesce(text, '') AS text,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), placed AS (
     SELECT row, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts

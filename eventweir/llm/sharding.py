@@ -58,12 +58,14 @@ def write_shards(
     sliced = range_slices(placed, ["curve", "key"], min_rows=_MIN_ROWS_PER_RUN).assign(placed)
     order = ["curve", "key", F.xxhash64(F.to_json("row"))]
     ranked = running_total(sliced, by=[], order=order, weight=F.col("weight"))
-    ranked = ranked.withColumn("shard", F.expr(f"int(cast(running - weight AS decimal(20)) * {shards} div group_total)"))
+    shard = F.expr(f"int(cast(running - weight AS decimal(20)) * {shards} div group_total)")
+    ranked = ranked.withColumn("shard", shard)
     if weight is None:
         ranked = ranked.withColumn("slot", F.expr(f"running - 1 - (shard * group_total + {shards - 1}) div {shards}"))
     else:
-        ranked = running_total(ranked.drop("group_total"), by=["shard"], order=["running"], weight=F.lit(1), into="slot")
-        ranked = ranked.withColumn("slot", F.col("slot") - 1)
+        in_shards = ranked.drop("group_total").withColumnRenamed("running", "place")
+        ranked = running_total(in_shards, by=["shard"], order=["place"], weight=F.lit(1))
+        ranked = ranked.withColumn("slot", F.col("running") - 1)
     row = F.col("row")
     for name, value in {"curve": "curve", "slot": "slot", "shard": "shard", "run": "slice"}.items():
         row = row.withField(name, F.col(value))

@@ -70,10 +70,10 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     """
     members, groups = _grouped(docs, settings)
     shared = lookup_join(members, groups, ["root"], "inner")
-    fates = shared.groupBy("key").agg(F.bool_or(F.col("key") == F.col("keeper")).alias("stays"), F.count("*").alias("n"))
-    judged = with_findings(docs, fates.where("NOT stays OR n > 1"), document_key())
-    repeated = judged.where("stays").groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
-    return judged.where(F.col("stays").isNull()).select("row.*").union(repeated.select("row.*"))
+    fates = shared.groupBy("key").agg(F.expr("any(key = keeper) AS stays"), F.count("*").alias("n"))
+    marked = with_findings(docs, fates.where("NOT stays OR n > 1"), document_key())
+    repeated = marked.where("stays").groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
+    return marked.where(F.col("stays").isNull()).select("row.*").union(repeated.select("row.*"))
 
 
 def fingerprinted(docs: DataFrame, shingle_words: int = SimHash.shingle_words) -> DataFrame:

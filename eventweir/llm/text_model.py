@@ -30,6 +30,7 @@ _SCREENED_FEATURES = 1024
 _FIT_TASKS = 4
 _FIT_ITERATIONS = 40
 _PENALTY = 0.3
+_EXAMPLES = "votes array<double>, features array<int>, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -53,12 +54,11 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     The shares are those of hashed lower-case words and their stems, of byte values, and of words in repeated runs.
     """
     words = Words.of(pc.ascii_lower(texts))
-    sizes, numbers = lengths(texts), np.arange(len(texts))
-    content = np.frombuffer(b"".join(texts.cast(pa.binary()).to_numpy(zero_copy_only=False)), np.uint8)
-    byte_counts = np.bincount(np.repeat(numbers * _BYTE_VALUES, sizes) + content, minlength=len(texts) * _BYTE_VALUES)
+    contents = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    byte_counts = [np.bincount(np.frombuffer(content, np.uint8), minlength=_BYTE_VALUES) for content in contents]
     make_up = np.column_stack(
         [
-            byte_counts.reshape(-1, _BYTE_VALUES) / np.maximum(sizes, 1)[:, None],
+            byte_counts / np.maximum(lengths(texts), 1)[:, None],
             *(words.in_repeats(size) / np.maximum(words.counts, 1) for size in _REPEAT_SIZES),
         ]
     )
@@ -83,7 +83,7 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, criteria: Sequence[str],
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     sample = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
     sample = sample.groupBy("doc_id", "votes").agg(F.min("text").alias("text")).repartition(_FIT_TASKS)
-    with cached(sample.mapInArrow(_examples, "votes array<double>, features array<int>, values array<double>")) as examples:
+    with cached(sample.mapInArrow(_examples, _EXAMPLES)) as examples:
         fits = map_concurrently(docs.sparkSession, lambda index: _fit(examples, index), range(len(criteria)))
     return TextModel(*map(np.array, zip(*fits)))
 
@@ -97,7 +97,8 @@ def _fit(examples: DataFrame, criterion: int) -> tuple[np.ndarray, float, float]
         return np.zeros(FEATURE_COUNT), math.log(rate / (1 - rate)), rate
     # A lasso penalty on the scale of the sampling noise keeps the few features that tell, and no chance words.
     estimator = LogisticRegression(maxIter=_FIT_ITERATIONS, regParam=_PENALTY / math.sqrt(total), elasticNetParam=0.9)
-    screened, schema = _screen(labelled, total, positive), StructType().add("label", "double").add("features", VectorUDT())
+    screened = _screen(labelled, total, positive)
+    schema = StructType().add("label", "double").add("features", VectorUDT())
     model = estimator.fit(labelled.mapInArrow(lambda batches: _vectors(batches, screened), schema))
     weights = np.zeros(FEATURE_COUNT)
     weights[screened] = model.coefficients.toArray()

@@ -56,7 +56,7 @@ class DocumentEncoder:
         return self._known.ids_of(words, self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Many words are encoded as one text, which costs far less than a text for each, and parted by their offsets."""
+        """Many words are encoded as one text, which is far cheaper than a text for each, and parted by offsets."""
         ids, counts = [], [np.zeros(0, np.int64)]
         widths = pc.utf8_length(words).to_numpy() + 1
         for low, high in chunk_ranges(widths, _BYTES_PER_CALL):

@@ -80,5 +80,6 @@ def test_the_query_reaches_its_recall_with_exact_scores(spark, data_root):
     _, exact = run_sql(queries_sql.EXACT_NEIGHBOURS, data_root / "sf0.1", "embeddings")
     found = queries.nearest_embeddings(spark, str(data_root / "sf0.1")).collect()
     scores = {(query_id, vec_id): score for query_id, _, vec_id, score in exact}
-    errors = [abs(row.score - scores[row.query_id, row.vec_id]) for row in found if (row.query_id, row.vec_id) in scores]
+    hits = [row for row in found if (row.query_id, row.vec_id) in scores]
+    errors = [abs(row.score - scores[row.query_id, row.vec_id]) for row in hits]
     assert len(found) == len(exact) and len(errors) >= 0.9 * len(exact) and max(errors) < 1e-12

@@ -26,7 +26,8 @@ def edit_distance(first, second):
 
 def chain_score(chain, gap_cost):
     gaps = [(b.start - a.start - a.length, b.source_start - a.source_start - a.length) for a, b in pairwise(chain)]
-    return sum(run.length for run in chain) - gap_cost * sum(map(sum, gaps)) if min(map(min, gaps), default=0) >= 0 else 0
+    collinear = min(map(min, gaps), default=0) >= 0
+    return sum(run.length for run in chain) - gap_cost * sum(map(sum, gaps)) if collinear else 0
 
 
 def deduplicated(spark, texts):

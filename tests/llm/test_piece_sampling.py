@@ -63,6 +63,12 @@ def test_any_text_is_spelled_exactly_and_alike_in_any_batch():
     check()
 
 
+def test_an_endless_word_is_encoded_whole_and_in_real_pieces():
+    text = "é".encode() * 500_000
+    (ids,) = draws(PieceLattice([(301, text[:2], -1.0), (302, text[:4], -1.0)], range(256)), [text], [0])
+    assert set(ids) == {301, 302} and sum(piece_id - 300 for piece_id in ids) == 500_000
+
+
 def test_odd_documents_decode_to_themselves_here_and_in_the_library(spark, model):
     docs = documents(spark, ODD_DOCUMENTS)
     encoded = encode_sampled(docs, model)

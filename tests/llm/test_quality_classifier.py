@@ -95,12 +95,14 @@ def test_without_labels_everything_is_kept_and_an_empty_table_gives_nothing(spar
 
 def test_the_training_sample_is_bounded(spark):
     docs, labels = documents(spark, [(n, "a") for n in range(50)]), labels_of(spark, [(n, 1) for n in range(90)])
-    assert QualityClassifier.fit(docs, labels, ["good"], max_training_rows=8).model.base_rates == pytest.approx([9 / 10])
+    classifier = QualityClassifier.fit(docs, labels, ["good"], max_training_rows=8)
+    assert classifier.model.base_rates == pytest.approx([(8 + 1) / (8 + 2)])
 
 
 def test_held_out_labels_are_met(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
-    verdicts = queries.fit_quality_classifier(docs, labels.where("doc_id % 3 > 0")).classify(docs, queries.document_site())
+    classifier = queries.fit_quality_classifier(docs, labels.where("doc_id % 3 > 0"))
+    verdicts = classifier.classify(docs, queries.document_site())
     held_out = verdicts.selectExpr("doc_id", "int(kept) AS kept").join(labels.where("doc_id % 3 = 0"), "doc_id")
     kept = {row[:2]: row[2] for row in held_out.groupBy("quality", "toxic").avg("kept").collect()}
     assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05 and kept[1, 1] < 0.15

@@ -18,7 +18,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, run_sql, unordered
 def assert_runs_of_the_curve(rows):
     ordered = sorted(rows, key=lambda row: (row.shard, row.slot))
     sizes = Counter(row.shard for row in ordered)
-    assert [(row.shard, row.slot) for row in ordered] == [(shard, slot) for shard in sizes for slot in range(sizes[shard])]
+    assert [row.slot for row in ordered] == [slot for size in sizes.values() for slot in range(size)]
     assert [row.curve for row in ordered] == sorted(row.curve for row in rows)
     return sizes
 
@@ -32,7 +32,8 @@ def test_the_curve_visits_every_cell_once_in_unit_steps(dimensions, bits):
 
 
 def test_files_prune_on_every_dimension_however_skewed_its_values(spark, tmp_path):
-    grid = spark.range(64 * 64).selectExpr("id AS doc_id", "pow(1.5, id % 64) AS x", "format_string('%02d', id div 64) AS y")
+    columns = "id AS doc_id", "pow(1.5, id % 64) AS x", "format_string('%02d', id div 64) AS y"
+    grid = spark.range(64 * 64).selectExpr(*columns)
     sharded = write_shards(grid, str(tmp_path / "out"), ["x", "y"], 16)
     assert set(assert_runs_of_the_curve(sharded.collect()).values()) == {256}
     bounds = file_bounds(sharded, ["x", "y"])
@@ -44,7 +45,8 @@ def test_files_prune_on_every_dimension_however_skewed_its_values(spark, tmp_pat
 def test_odd_rows_keep_their_columns_and_their_places_on_any_partitioning(spark, tmp_path):
     results = []
     for partitions in (1, 5):
-        docs = documents(spark, ODD_DOCUMENTS, partitions).withColumns({"size": F.length("text"), "shard": F.lit("old")})
+        docs = documents(spark, ODD_DOCUMENTS, partitions)
+        docs = docs.withColumns({"size": F.length("text"), "shard": F.lit("old")})
         sharded = write_shards(docs, str(tmp_path / str(partitions)), ["size", "slice"], 5)
         own = docs.drop("shard")
         assert unordered(sharded.drop("curve", "slot", "shard", "run").collect()) == unordered(own.collect())

@@ -83,7 +83,8 @@ def test_components_of_a_long_path_a_hub_and_random_links(spark):
     links = [*zip(path, path[1:]), *((999, leaf) for leaf in range(500, 600)), (7000, 7000)]
     links += [(draw.randrange(1000, 1300), draw.randrange(1000, 1300)) for _ in range(150)] * 2
     with Scratch(spark) as scratch:
-        found = connected_components(local_rows(spark, (dict(zip("ab", link)) for link in links), "a long, b long"), scratch)
+        table = local_rows(spark, (dict(zip("ab", link)) for link in links), "a long, b long")
+        found = connected_components(table, scratch)
         roots = plain_roots({node for link in links for node in link}, links)
         assert unordered(found.collect()) == unordered(pair for pair in roots.items() if pair[0] != pair[1])
 
