@@ -76,7 +76,8 @@ def _previous_champions(versions: DataFrame, audit: DataFrame) -> DataFrame:
 
 
 def _rescored(predictions: DataFrame, moves: DataFrame, versions: DataFrame) -> DataFrame:
-    stored = {name: f"withdrawn_{name.removeprefix('model_')}" for name in ("model_version", "probability", "prediction")}
+    stored = {name: f"withdrawn_{name}" for name in ("probability", "prediction")}
+    stored["model_version"] = "withdrawn_version"
     affected = predictions.withColumnsRenamed(stored).join(moves, ["model_name", "withdrawn_version"])
     inputs = affected.select("*", computed_once(feature_vector("features", element="float").alias("vector")))
     scored = with_probability(inputs, versions, "restored_version", into="restored_probability")

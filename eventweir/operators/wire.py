@@ -84,7 +84,8 @@ def without_unknown_fields(text: Column, topic: Column) -> Column:
         stripped = F.parse_json(F.to_json(only(value, declared_names())))
         return F.coalesce(F.when(name == FEATURE_OBJECT.name, stripped), value)
 
-    members = (F.when(topic == name, F.lit([member.name for member in schema])) for name, schema in EVENT_SCHEMAS.items())
+    declared = {name: [member.name for member in schema] for name, schema in EVENT_SCHEMAS.items()}
+    members = (F.when(topic == name, F.lit(names)) for name, names in declared.items())
     return F.to_json(F.transform_values(only(F.try_parse_json(text), F.coalesce(*members)), known_features))
 
 

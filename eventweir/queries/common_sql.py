@@ -155,7 +155,8 @@ def holder(alias: str, column: str = "version") -> str:
 def loadable(alias: str) -> str:
     """The served model's version that holds an alias, if its signature is that of the feature view."""
     declared = [f"{name} float" for name in FEATURE_NAMES]
-    return holder(alias, f"CASE WHEN [field.name || ' ' || field.type FOR field IN signature] = {declared} THEN version END")
+    recorded = "[field.name || ' ' || field.type FOR field IN signature]"
+    return holder(alias, f"CASE WHEN {recorded} = {declared} THEN version END")
 
 
 def tree_walks(inputs: str) -> str:

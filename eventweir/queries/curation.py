@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.functions.features import FEATURE_NAMES
-from eventweir.functions.times import closing_time, time_literal
+from eventweir.functions.times import time_literal
 from eventweir.operators import rules
 from eventweir.operators.events import events_of, flatten, with_vector
 from eventweir.operators.keyed import stack
@@ -20,7 +20,7 @@ from eventweir.plans.training_records import build_gold
 from eventweir.plans.watermarks import read_watermarks
 from eventweir.queries.workspace import EXPORT_TIME, MANUAL_RUN, both_datasets, output_folder, scratch_warehouse
 from eventweir.session import cached, local_rows, map_concurrently
-from eventweir.sources.lake import BRONZE, SILVER, Lake
+from eventweir.sources.lake import BRONZE, Lake
 from eventweir.sources.warehouse import Transaction, open_tables
 from eventweir.tables import CURATED_TABLES, DATASETS, LABELS, LANDING_TABLES, TRAINING_RECORDS, Dataset
 

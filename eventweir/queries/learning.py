@@ -81,9 +81,10 @@ def training_provenance_job(
     """
     warehouse = scratch_warehouse(spark, data_dir, *CURATED_TABLES, MODEL_VERSIONS)
     settings = replace(DEFAULT_SETTINGS, git_sha=git_sha, min_rows=min_rows, max_class_share=max_class_share)
+    stages = StagedTraining(warehouse, f"{warehouse.root}/stages", settings)
     paths = {
         "direct": lambda: training.train(warehouse, settings).run.run_id,
-        "staged": lambda: StagedTraining(warehouse, f"{warehouse.root}/stages", settings).run_all()["register"]["run_id"],
+        "staged": lambda: stages.run_all()["register"]["run_id"],
     }
     runs = []
     for path, train in paths.items():

@@ -55,7 +55,9 @@ FROM served_predictions LEFT JOIN (
 ) USING (trace_id)
 """
 
-_REPLAYS = tree_walks(f"SELECT prediction_id AS id, model_name, model_version AS version, v FROM stored WHERE {IS_COMPLETE}")
+_REPLAYS = tree_walks(
+    f"SELECT prediction_id AS id, model_name, model_version AS version, v FROM stored WHERE {IS_COMPLETE}"
+)
 REPLAYED_PREDICTIONS = f"""
 WITH stored AS MATERIALIZED (SELECT *, {VALUES} AS v FROM served_predictions)
 SELECT prediction_id, s.model_name, model_version,

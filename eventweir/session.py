@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from functools import cache
+from pathlib import Path
 from threading import Lock
 from typing import Any, TypeVar
 
@@ -35,6 +36,9 @@ _BORROWED_SETTINGS: Counter[tuple[SparkSession, str]] = Counter()
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the library's defaults, overridden by `settings`."""
     builder = SparkSession.builder.appName("eventweir").config(map={**SPARK_SETTINGS, **(settings or {})})
+    if master and master.startswith("local"):
+        # Python workers then find the library from any working directory, even where it is not installed.
+        builder.config("spark.executorEnv.PYTHONPATH", str(Path(__file__).resolve().parents[1]))
     return (builder.master(master) if master else builder).getOrCreate()
 
 

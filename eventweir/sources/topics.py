@@ -133,7 +133,9 @@ def replay(
     bounds = [None, *planned["cuts"], None]
 
     def batch(number: int) -> DataFrame:
-        return spread(_between(rows, order, *bounds[number : number + 2])) if number + 1 < len(bounds) else rows.limit(0)
+        if number > len(planned["cuts"]):
+            return rows.limit(0)
+        return spread(_between(rows, order, bounds[number], bounds[number + 1]))
 
     return Replay(spark.readStream.option("maxFilesPerTrigger", 1).text(planned["ticks"]), len(bounds) - 1, batch)
 
@@ -174,7 +176,9 @@ def _between(rows: DataFrame, order: Sequence[str], start: dict | None, end: dic
         return F.from_json(F.lit(json.dumps(cut)), rows.select(*order).schema, ISO_JSON_TIMES)
 
     if start is not None:
-        rows = rows.where((position >= literal(start)) & ((F.col(first) >= literal(start)[first]) | (first not in start)))
+        rows = rows.where(position >= literal(start))
+        if first in start:
+            rows = rows.where(F.col(first) >= literal(start)[first])
     if end is not None:
         rows = rows.where((position < literal(end)) & ((F.col(first) <= literal(end)[first]) | F.isnull(first)))
     return rows

@@ -18,7 +18,7 @@ from eventweir.session import map_concurrently
 from eventweir.sources.files import materialize
 from eventweir.sources.topics import MESSAGE_KEY, Topics
 from eventweir.sources.warehouse import Snapshot, Transaction, Warehouse, read_segments
-from eventweir.streaming.ingest import land_new_events
+from eventweir.streaming.ingest import DUPLICATE_SKIPPED, PERSISTED, land_new_events
 from eventweir.tables import DATASETS, DEAD_LETTER_DDL, Dataset
 
 # The columns that Spark's Kafka sink takes and its Kafka source gives.
@@ -68,10 +68,12 @@ def replay_dead_letters(
 
         return map_concurrently(transaction.spark, land, DATASETS)
 
-    persisted = stack(write_landing(warehouse, "dead_letter_replay", work, clock)).selectExpr(*MESSAGE_KEY, "true AS won")
+    landed = stack(write_landing(warehouse, "dead_letter_replay", work, clock))
+    persisted = landed.selectExpr(*MESSAGE_KEY, "true AS won")
     named = letters.selectExpr(*MESSAGE_KEY, "dlq_topic", "status", "claimed_id AS event_id")
     fates = lookup_join(named, _landed_among(warehouse.snapshot(), named), ["topic", "event_id"])
-    outcome = f"CASE WHEN won THEN 'persisted' WHEN status = '{wire.VALID}' THEN 'duplicate_skipped' ELSE 'still_invalid' END"
+    outcome = f"""CASE WHEN won THEN '{PERSISTED}' WHEN status = '{wire.VALID}' THEN '{DUPLICATE_SKIPPED}'
+        ELSE 'still_invalid' END"""
     return fates.join(persisted, list(MESSAGE_KEY), "left").select(
         topics.on_broker("dlq_topic").alias("dlq_topic"),
         F.col("kafka_partition").alias("original_partition"),

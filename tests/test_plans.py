@@ -47,7 +47,8 @@ def test_a_rebuild_of_one_day_and_a_replayed_batch_bound_their_scans(spark, samp
 
 def test_history_is_filtered_in_its_scan_before_it_meets_a_batch(splitting_spark, tmp_path, plan_of):
     splitting_spark.range(300_000).write.parquet(str(tmp_path / "history"))
-    new = absent_from(splitting_spark.range(290_000, 390_000), splitting_spark.read.parquet(str(tmp_path / "history")), ["id"])
+    history = splitting_spark.read.parquet(str(tmp_path / "history"))
+    new = absent_from(splitting_spark.range(290_000, 390_000), history, ["id"])
     steps = re.findall(r"(\w+)[\w ]* \(\d+\)", plan_of(new).partition("\n\n")[0])
     assert "SortMergeJoin" in steps and "BroadcastHashJoin Filter Scan" in " ".join(steps)
     assert new.count() == 90_000

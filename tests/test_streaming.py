@@ -83,7 +83,7 @@ def test_a_replay_copies_no_rows_and_keeps_those_with_null_or_equal_positions(sp
     assert not list((tmp_path / "replay").rglob("*.parquet"))
 
 
-def test_a_table_of_several_files_is_streamed_in_several_batches_with_the_same_result(spark, data_root, tmp_path, monkeypatch):
+def test_several_files_make_several_batches_and_the_same_result(spark, data_root, tmp_path, monkeypatch):
     folder, merge, batches = data_root / "sf0.001", online_store.merge, []
     landed = spark.read.parquet(str(folder / "landing_features.parquet"))
     landed.repartition(3).write.parquet(str(tmp_path / "landing_features.parquet"))
@@ -162,7 +162,8 @@ def test_dead_letters_go_to_renamed_topics_once_and_their_replay_lands_once(spar
     sent = []
     with pytest.raises(ZeroDivisionError):
         forward_dead_letters(warehouse, lambda _: 1 / 0, names)
-    assert [forward_dead_letters(warehouse, lambda rows: sent.extend(rows.collect()), names) for _ in range(2)] == [8, 0]
+    counts = [forward_dead_letters(warehouse, lambda rows: sent.extend(rows.collect()), names) for _ in range(2)]
+    assert counts == [8, 0]
     assert json.loads(next(row.value for row in sent if (row.topic, row.key) == ("dead.f", b"0:6"))) == {
         "original_topic": "in.f",
         "original_partition": 0,

@@ -157,9 +157,10 @@ def test_the_gate_allows_its_exact_limits_and_checks_the_columns(spark):
 def test_a_staged_run_takes_its_gate_limits_and_records_its_provenance(warehouse_with, tmp_path):
     warehouse = warehouse_with(**learnable(200))
     done = StagedTraining(warehouse, str(tmp_path / "stages"), replace(SMALL_TREE, min_rows=200)).run_all()["register"]
-    tags, logged = warehouse.read(MODEL_VERSIONS).first().tags, dict(values(warehouse.read(RUN_METRICS), "metric_name", "metric_value"))
+    tags = warehouse.read(MODEL_VERSIONS).first().tags
+    logged = dict(values(warehouse.read(RUN_METRICS), "metric_name", "metric_value"))
     assert logged["fit_seconds"] > 0 and tags["git_sha"] == code_revision()
-    assert [tags["test_accuracy"], tags["test_roc_auc"]] == [f"{done['test_accuracy']:.4f}", f"{done['test_roc_auc']:.4f}"]
+    assert all(tags[name] == f"{done[name]:.4f}" for name in ("test_accuracy", "test_roc_auc"))
 
 
 def test_the_code_revision_is_unknown_without_git(monkeypatch):
@@ -178,7 +179,12 @@ def test_both_ways_of_training_register_the_same_model_unless_the_gate_stops_one
 
 def test_with_entropy_every_compared_depth_is_fitted(warehouse_with, monkeypatch):
     fit, depths = training.fit, []
-    monkeypatch.setattr(training, "fit", lambda split, settings: depths.append(settings.tree.max_depth) or fit(split, settings))
+
+    def noting_fit(split, settings):
+        depths.append(settings.tree.max_depth)
+        return fit(split, settings)
+
+    monkeypatch.setattr(training, "fit", noting_fit)
     settings = TrainingSettings(tree=TreeSettings("entropy", min_samples_leaf=10))
     training.compare_depths(warehouse_with(**learnable(200)), settings, [1, 3])
     assert depths == [1, 3]
