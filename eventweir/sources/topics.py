@@ -150,7 +150,7 @@ def together(*streams: Stream) -> Stream:
 
 def stream_in_place(tables: Snapshot, table: Table, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
     """Stream a table's own files, about `batch_bytes` of them at a time and in no particular order of rows."""
-    paths = [segment.path for segment in tables.segments(table)]
+    paths = [segment.path for segment in tables.segments(table)] or [files.scratch_folder(tables.spark, "no-rows")]
     reader = tables.spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", batch_bytes)
     # A file stream takes a single file only if it is named by a pattern.
     return stack(reader.parquet(f"{folder}/{{{name}}}") for folder, name in map(posixpath.split, paths))

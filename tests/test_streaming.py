@@ -93,6 +93,10 @@ def test_several_files_make_several_batches_and_the_same_result(spark, data_root
     assert len(batches) == 3
 
 
+def test_a_table_that_was_never_written_streams_no_rows(spark, warehouse_with):
+    assert streams.stream_latency_quantiles(spark, warehouse_with().root).isEmpty()
+
+
 def test_what_a_batch_materializes_is_released_after_it(spark, warehouse_with):
     written = []
 
