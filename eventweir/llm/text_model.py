@@ -9,17 +9,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
 
-from eventweir.llm.batches import as_lists, as_structs, chunks, lengths
+from eventweir.llm.batches import as_lists, chunks, lengths
 from eventweir.llm.documents import ids_and_texts
 from eventweir.llm.words import Words
-from eventweir.session import cached, map_concurrently
+from eventweir.session import cached
 
 _WORD_BUCKETS = 2**17
 _STEM_CHARACTERS = (3, 5)
@@ -27,10 +23,9 @@ _BYTE_VALUES = 256
 _REPEAT_SIZES = (1, 3)
 FEATURE_COUNT = _WORD_BUCKETS + _BYTE_VALUES + len(_REPEAT_SIZES)
 _SCREENED_FEATURES = 1024
-_FIT_TASKS = 4
-_FIT_ITERATIONS = 40
-_PENALTY = 0.3
-_EXAMPLES = "votes array<double>, features array<int>, values array<double>"
+_FIT_ITERATIONS = 300
+_LASSO, _RIDGE = 0.27, 0.03
+_EXAMPLES = "doc_id long, votes array<double>, features array<int>, values array<double>"
 
 
 @dataclass(frozen=True)
@@ -82,27 +77,26 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, criteria: Sequence[str],
     known = votes.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     sample = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
-    sample = sample.groupBy("doc_id", "votes").agg(F.min("text").alias("text")).repartition(_FIT_TASKS)
+    sample = sample.groupBy("doc_id", "votes").agg(F.min("text").alias("text"))
     with cached(sample.mapInArrow(_examples, _EXAMPLES)) as examples:
-        fits = map_concurrently(docs.sparkSession, lambda index: _fit(examples, index), range(len(criteria)))
+        fits = [_fit(examples, index) for index in range(len(criteria))]
     return TextModel(*map(np.array, zip(*fits)))
 
 
 def _fit(examples: DataFrame, criterion: int) -> tuple[np.ndarray, float, float]:
     vote = F.col("votes")[criterion]
-    labelled = examples.where(vote != 0.5).select("features", "values", (vote > 0.5).cast("double").alias("label"))
+    labelled = examples.where(vote != 0.5).withColumn("label", (vote > 0.5).cast("double"))
     total, positive = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rate = (positive + 1) / (total + 2)
     if positive in (0, total):
         return np.zeros(FEATURE_COUNT), math.log(rate / (1 - rate)), rate
-    # A lasso penalty on the scale of the sampling noise keeps the few features that tell, and no chance words.
-    estimator = LogisticRegression(maxIter=_FIT_ITERATIONS, regParam=_PENALTY / math.sqrt(total), elasticNetParam=0.9)
     screened = _screen(labelled, total, positive)
-    schema = StructType().add("label", "double").add("features", VectorUDT())
-    model = estimator.fit(labelled.mapInArrow(lambda batches: _vectors(batches, screened), schema))
+    rows = labelled.mapInArrow(lambda batches: _dense_rows(batches, screened), "doc_id long, label double, row binary")
+    # Both the rows and the columns of this table are bounded, so one task can solve it.
+    solution = rows.groupBy().applyInArrow(_solve, "weights array<double>, intercept double").first()
     weights = np.zeros(FEATURE_COUNT)
-    weights[screened] = model.coefficients.toArray()
-    return weights, model.intercept, rate
+    weights[screened] = solution.weights
+    return weights, solution.intercept, rate
 
 
 def _screen(labelled: DataFrame, total: int, positive: int) -> np.ndarray:
@@ -120,21 +114,42 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, features, values = text_features(chunk["text"])
         counts = np.bincount(owners, minlength=len(chunk))
         entries = {"features": as_lists(features.astype(np.int32), counts), "values": as_lists(values, counts)}
-        yield pa.record_batch({"votes": chunk["votes"], **entries})
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "votes": chunk["votes"], **entries})
 
 
-def _vectors(batches: Iterator[pa.RecordBatch], screened: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The examples as MLlib's sparse vectors over the screened features."""
-    places = np.full(FEATURE_COUNT, -1, np.int32)
+def _dense_rows(batches: Iterator[pa.RecordBatch], screened: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each example's values of the screened features, as 32-bit floats."""
+    places = np.full(FEATURE_COUNT, len(screened))
     places[screened] = np.arange(len(screened))
-    for batch in batches:
-        indices = places[batch["features"].flatten().to_numpy()]
-        owners = np.repeat(np.arange(len(batch)), lengths(batch["features"]))
-        counts = np.bincount(owners[indices >= 0], minlength=len(batch))
-        sparse = as_structs(
-            type=np.zeros(len(batch), np.int8),
-            size=np.full(len(batch), len(screened), np.int32),
-            indices=as_lists(indices[indices >= 0], counts),
-            values=as_lists(batch["values"].flatten().filter(indices >= 0), counts),
-        )
-        yield pa.record_batch({"label": batch["label"], "features": sparse.cast(to_arrow_type(VectorUDT()))})
+    for chunk in (chunk for batch in batches for chunk in chunks(batch, "features")):
+        matrix = np.zeros((len(chunk), len(screened) + 1), np.float32)
+        owners = np.repeat(np.arange(len(chunk)), lengths(chunk["features"]))
+        matrix[owners, places[chunk["features"].flatten().to_numpy()]] = chunk["values"].flatten().to_numpy()
+        rows = pa.array([row.tobytes() for row in matrix[:, :-1]], pa.binary())
+        yield pa.record_batch({"doc_id": chunk["doc_id"], "label": chunk["label"], "row": rows})
+
+
+def _solve(examples: pa.Table) -> pa.Table:
+    """Penalised logistic regression on standardised columns, by accelerated proximal gradient steps (FISTA).
+
+    A lasso penalty on the scale of the sampling noise keeps the few features that tell, and no chance words.
+    """
+    order = pc.sort_indices(examples["doc_id"]).to_pylist()
+    matrix = np.stack([np.frombuffer(examples["row"][row].as_buffer(), np.float32) for row in order])
+    labels, count = examples["label"].to_numpy()[order].astype(np.float32), len(order)
+    means = matrix.mean(axis=0)
+    matrix -= means
+    spreads = np.sqrt(np.einsum("ij,ij->j", matrix, matrix) / count)
+    spreads[np.ptp(matrix, axis=0) == 0] = np.inf
+    matrix /= spreads
+
+    step = 4 / max(float(np.linalg.norm(matrix.T @ matrix)) / count, 1.0)
+    lasso, ridge = (step * penalty / math.sqrt(count) for penalty in (_LASSO, _RIDGE))
+    current = ahead = np.zeros(matrix.shape[1] + 1, np.float32)
+    for iteration in range(_FIT_ITERATIONS):
+        errors = (1 + np.tanh((matrix @ ahead[:-1] + ahead[-1]) / 2)) / 2 - labels
+        moved = ahead - step * np.append(errors @ matrix, errors.sum()) / count
+        moved[:-1] = np.sign(moved[:-1]) * np.maximum(np.abs(moved[:-1]) - lasso, 0) / (1 + ridge)
+        current, ahead = moved, moved + iteration / (iteration + 3) * (moved - current)
+    weights = (current[:-1] / spreads).astype(float)
+    return pa.table({"weights": [weights], "intercept": [float(current[-1] - weights @ means)]})
