@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable
 from functools import cached_property
 from itertools import chain
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from eventweir.llm.batches import as_lists, chunk_ranges, lengths
 from eventweir.llm.words import string_hashes
 
-_MAX_KNOWN_WORDS = 2**21
+_MAX_KNOWN_BYTES = 96 * 2**20
 _SLOTS = 2**23
 _BYTES_PER_CALL = 2**12
 
@@ -51,7 +52,7 @@ class DocumentEncoder:
         return np.insert(encoded.flatten().to_numpy(), ends, self._end_id), np.diff(ends, prepend=0) + 1
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
-        if self._known is None or len(self._known) > _MAX_KNOWN_WORDS:
+        if self._known is None or self._known.size > _MAX_KNOWN_BYTES:
             self._known = _KnownWords()
         return self._known.ids_of(words, self._encode_words)
 
@@ -92,21 +93,34 @@ class DocumentEncoder:
 
 
 class _KnownWords:
-    """Words and their ids in flat arrays. A hash gives the place to look; what stands there is then compared."""
+    """Words and their ids in buffers that grow in place. A hash says where to look, and the word there is compared."""
 
     def __init__(self) -> None:
         self._places = np.zeros(_SLOTS, np.int32)
-        self._words = pa.array([""])
-        self._ids = pa.array([[]], pa.list_(pa.uint32()))
+        # Place 0, to which every free slot points, holds the empty word.
+        self._spellings, self._spelling_bounds = bytearray(), array("i", [0, 0])
+        self._ids, self._id_bounds = array("I"), array("i", [0, 0])
 
-    def __len__(self) -> int:
-        return len(self._words)
+    @property
+    def size(self) -> int:
+        """In bytes."""
+        return len(self._spellings) + 4 * (len(self._ids) + 2 * len(self._id_bounds))
 
     def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         slots = string_hashes(words) % _SLOTS
         places = self._places[slots]
-        new = np.flatnonzero(pc.not_equal(self._words.take(places), words))
-        self._places[slots[new]] = places[new] = len(self) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, encode(words.take(new))])
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        return self._ids.take(places)
+        new = np.flatnonzero(pc.not_equal(self._words().take(places), words))
+        self._places[slots[new]] = places[new] = len(self._id_bounds) - 1 + np.arange(len(new))
+        self._add(words.take(new), encode(words.take(new)))
+        bounds, ids = np.frombuffer(self._id_bounds, np.int32), np.frombuffer(self._ids, np.uint32)
+        return pa.ListArray.from_arrays(bounds, ids).take(places)
+
+    def _words(self) -> pa.Array:
+        buffers = map(pa.py_buffer, (self._spelling_bounds, self._spellings))
+        return pa.StringArray.from_buffers(len(self._spelling_bounds) - 1, *buffers)
+
+    def _add(self, words: pa.Array, ids: pa.Array) -> None:
+        self._spelling_bounds.extend((len(self._spellings) + np.cumsum(lengths(words))).tolist())
+        self._spellings += "".join(words.to_numpy(zero_copy_only=False)).encode()
+        self._id_bounds.extend((len(self._ids) + np.cumsum(lengths(ids))).tolist())
+        self._ids.frombytes(ids.flatten().to_numpy().tobytes())
