@@ -9,11 +9,13 @@ from typing import Iterator, Tuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2**20
 _BYTES_PER_ROW = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def chunk_ranges(sizes: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
@@ -45,9 +47,18 @@ def chunked_udf(kernel: Callable[..., pa.Array], data_type: str) -> Callable[...
             for low, high in chunk_ranges(_byte_sizes(columns[0])):
                 yield kernel(*(column[low:high] for column in columns))
 
+    _prefer_small_batches(SparkSession.active())
     return F.arrow_udf(run, data_type)
 
 
+def map_batches(
+    rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """`DataFrame.mapInArrow`, on small batches."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(step, schema)
+
+
 def as_lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     """`values` dealt in order into lists of the given lengths."""
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), values)
@@ -64,6 +75,15 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's default lets a batch of texts reach 64 MB, of which each task holds several copies outside the heap.
+
+    A session that has chosen no size gets a smaller one, and keeps it, since plans run after they are handed out.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * CHUNK_BYTES)
+
+
 def _byte_sizes(values: pa.Array) -> np.ndarray:
     counts = lengths(values)
     return counts * max(values.nbytes // max(counts.sum(), 1), 1) + _BYTES_PER_ROW

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from eventweir.errors import EventweirError
-from eventweir.llm.batches import chunked_udf, chunks
+from eventweir.llm.batches import chunked_udf, chunks, map_batches
 from eventweir.llm.documents import text_or_empty
 from eventweir.operators.bloom import KeyFilter
 from eventweir.sources.files import materialize_counted
@@ -160,7 +160,7 @@ def conversation_digests(
 
     reunited = in_parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     schema = from_arrow_schema(_DIGEST)
-    return whole.mapInArrow(digest, schema).union(reunited.mapInArrow(digest, schema))
+    return map_batches(whole, digest, schema).union(map_batches(reunited, digest, schema))
 
 
 def _digest(conv_id: int | None, parts: Iterator[dict], template: ChatTemplate) -> tuple:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from eventweir.llm.batches import chunks
+from eventweir.llm.batches import chunks, map_batches
 from eventweir.llm.ordering import continue_counts, in_id_order
 from eventweir.llm.tokens import DocumentEncoder
 
@@ -41,7 +41,7 @@ def pack_documents(docs: DataFrame, folder: str, encoder: DocumentEncoder, max_l
         raise ValueError("max_length must be a power of two")
     spark = docs.sparkSession
     shared_encoder, schema = spark.sparkContext.broadcast(encoder), from_arrow_schema(_PIECES)
-    pieces = in_id_order(docs).mapInArrow(lambda batches: _cut(batches, shared_encoder.value, max_length), schema)
+    pieces = map_batches(in_id_order(docs), lambda batches: _cut(batches, shared_encoder.value, max_length), schema)
     writer = pieces.write.option("parquet.block.size", _ROW_GROUP_BYTES)
     writer.parquet(folder, partitionBy="length", compression="zstd")
     buckets = spark.read.schema(schema).parquet(folder)

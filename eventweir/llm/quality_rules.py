@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventweir.functions.expressions import computed_once
-from eventweir.llm.batches import as_structs, chunked_udf, chunks
+from eventweir.llm.batches import as_structs, chunked_udf, chunks, map_batches
 from eventweir.llm.documents import ids_and_texts, text_or_empty
 from eventweir.llm.words import WORD_PATTERN, Words
 from eventweir.session import map_concurrently
@@ -95,7 +95,7 @@ def bucket_counts(docs: DataFrame, rules: QualityRules = QualityRules()) -> np.n
             firsts = np.arange(0, rules.buckets, row_width)
             yield pa.record_batch({"first": firsts, "counts": np.split(counts, firsts[1:])})
 
-    partial = docs.select(text_or_empty().alias("text")).mapInArrow(count, "first long, counts array<long>")
+    partial = map_batches(docs.select(text_or_empty().alias("text")), count, "first long, counts array<long>")
     cells = partial.repartition("first").select("first", F.posexplode("counts").alias("offset", "count"))
     totals = cells.groupBy("first", "offset").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(rules.buckets, np.int64)

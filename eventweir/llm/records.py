@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventweir.errors import EventweirError
-from eventweir.llm.batches import chunk_ranges, chunks
+from eventweir.llm.batches import chunk_ranges, chunks, map_batches
 from eventweir.llm.ordering import continue_counts, in_id_order
 from eventweir.llm.tokens import DocumentEncoder
 from eventweir.sources.files import exists, qualified
@@ -57,7 +57,7 @@ def write_records(docs: DataFrame, folder: str, encoder: DocumentEncoder) -> Dat
     if exists(spark, folder):
         raise FileExistsError(folder)
     uri, shared_encoder = qualified(spark, folder), spark.sparkContext.broadcast(encoder)
-    entries = in_id_order(docs).mapInArrow(lambda batches: _write_part(batches, uri, shared_encoder.value), _INDEX)
+    entries = map_batches(in_id_order(docs), lambda batches: _write_part(batches, uri, shared_encoder.value), _INDEX)
     with Scratch(spark) as scratch:
         index = continue_counts(scratch.keep(entries).rows, ["part"], record=F.count("*"), start=F.sum("n_tokens"))
         index.write.parquet(f"{folder}/index")
@@ -81,7 +81,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     """
     uri = qualified(index.sparkSession, folder)
     places = index.select("record", "start", "part", "offset", "length")
-    return places.mapInArrow(lambda batches: _read(batches, uri), "record long, start long, doc_id long, ids binary")
+    return map_batches(places, lambda batches: _read(batches, uri), "record long, start long, doc_id long, ids binary")
 
 
 def frame(payload: bytes) -> bytes:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventweir.llm.batches import as_lists, chunks, lengths
+from eventweir.llm.batches import as_lists, chunks, lengths, map_batches
 from eventweir.llm.documents import ids_and_texts
 from eventweir.llm.words import Words
 from eventweir.session import cached
@@ -26,6 +26,7 @@ _SCREENED_FEATURES = 1024
 _FIT_ITERATIONS = 300
 _LASSO, _RIDGE = 0.27, 0.03
 _EXAMPLES = "doc_id long, votes array<double>, features array<int>, values array<double>"
+_DENSE_ROWS = "doc_id long, label double, row binary"
 
 
 @dataclass(frozen=True)
@@ -78,7 +79,7 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, criteria: Sequence[str],
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_rows)
     sample = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
     sample = sample.groupBy("doc_id", "votes").agg(F.min("text").alias("text"))
-    with cached(sample.mapInArrow(_examples, _EXAMPLES)) as examples:
+    with cached(map_batches(sample, _examples, _EXAMPLES)) as examples:
         fits = [_fit(examples, index) for index in range(len(criteria))]
     return TextModel(*map(np.array, zip(*fits)))
 
@@ -91,7 +92,7 @@ def _fit(examples: DataFrame, criterion: int) -> tuple[np.ndarray, float, float]
     if positive in (0, total):
         return np.zeros(FEATURE_COUNT), math.log(rate / (1 - rate)), rate
     screened = _screen(labelled, total, positive)
-    rows = labelled.mapInArrow(lambda batches: _dense_rows(batches, screened), "doc_id long, label double, row binary")
+    rows = map_batches(labelled, lambda batches: _dense_rows(batches, screened), _DENSE_ROWS)
     # Both the rows and the columns of this table are bounded, so one task can solve it.
     solution = rows.groupBy().applyInArrow(_solve, "weights array<double>, intercept double").first()
     weights = np.zeros(FEATURE_COUNT)
