@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -68,7 +69,7 @@ def replay_dead_letters(
 
         return map_concurrently(transaction.spark, land, DATASETS)
 
-    landed = stack(write_landing(warehouse, "dead_letter_replay", work, clock))
+    landed = stack(write_landing(warehouse, f"dead_letter_replay-{uuid.uuid4().hex}", work, clock))
     persisted = landed.selectExpr(*MESSAGE_KEY, "true AS won")
     named = letters.selectExpr(*MESSAGE_KEY, "dlq_topic", "status", "claimed_id AS event_id")
     fates = lookup_join(named, _landed_among(warehouse.snapshot(), named), ["topic", "event_id"])
