@@ -3,10 +3,12 @@
 1. Seeds are k-mers of words, thinned to the least hash of each window, which both copies of a passage pick alike.
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus makes a million
    pairs of documents and not their square.
-3. The seeds of a pair are chained, and the chains aligned word by word (`chaining`).
-4. A passage can hide from that if its seeds first occur scattered over other documents. But all its seeds are then
-   shared, and such stretches are few. Whatever alignment leaves of them is compared window by window, so no
-   run of `min_words` words is left standing in two documents.
+3. The larger a corpus, the more seeds of a passage are common phrases that first occur scattered over unrelated
+   documents. Those are linked in twos, some words apart, like the randstrobes of Sahlin (2021). Such a link is far
+   rarer than either phrase, and is joined to its own first occurrence.
+4. The seeds of a pair are chained, and the chains aligned word by word (`chaining`).
+5. All seeds of a verbatim repeat are shared, and such stretches are few. Whatever alignment leaves of them is
+   compared window by window, so no run of `min_words` words is left standing in two documents.
 
 Seeds and word hashes are shuffled; texts only where something is cut from them.
 """
@@ -25,7 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.llm.batches import as_lists, as_structs, chunked_udf, lengths
+from eventweir.llm.batches import as_lists, as_structs, chunked_udf, lengths, mix
 from eventweir.llm.chaining import Run, align, chains, merge_seeds
 from eventweir.llm.documents import document_key, ids_and_texts, with_findings
 from eventweir.llm.words import WORD_PATTERN, Words, window_hashes
@@ -33,6 +35,7 @@ from eventweir.operators.bloom import KeyFilter
 from eventweir.sources.scratch import Scratch
 
 _WORD = re.compile(WORD_PATTERN)
+_SEEDS = "array<struct<seed long, start int>>"
 _RUN = "struct<start int, source_start int, length int>"
 _ALIGNED = "struct<start int, end int, source_start int, similarity double>"
 _PASSAGE = "struct<start int, end int, source_id long, source_start int, similarity double>"
@@ -43,7 +46,8 @@ class PassageSearch:
     """A passage has at least `min_words` words, and at most `1 - min_similarity` word edits for each of them.
 
     Any `seed_words + window - 1` unedited words in a row hold a seed. A chain pays `gap_cost` for each word
-    between its seeds, and is aligned if it spans `min_chain_words`. Words compare without the case of A to Z.
+    between its seeds, and is aligned if it spans `min_chain_words`. Linked seeds start a number of words apart that
+    is in `link_words`, which should be near enough for the two to chain. Words compare without the case of A to Z.
     """
 
     min_words: int = 50
@@ -52,6 +56,7 @@ class PassageSearch:
     window: int = 8
     gap_cost: float = 0.1
     min_chain_words: int = 15
+    link_words: range = range(16, 30)
 
     def __post_init__(self) -> None:
         if self.seed_words + self.window - 1 > self.min_words:
@@ -93,11 +98,13 @@ def _with_cuts(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _passages(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    seeds_of = chunked_udf(partial(_seeds, search=search), "array<struct<seed long, start int>>")
+    seeds_of = chunked_udf(partial(_seeds, search=search), _SEEDS)
     shared = _with_first_occurrence(texts.select("doc_id", F.inline(seeds_of("text"))), scratch)
-    chained = scratch.keep(_chained(shared, search))
+    linked = _linked(shared, search, scratch)
+    chained = scratch.keep(_chained(shared.unionByName(linked), search))
     stretches = scratch.keep(_shared_stretches(shared, search))
     scratch.release(shared)
+    scratch.release(linked)
 
     ids = chained.rows.selectExpr("explode(array(doc_id, source_id)) AS doc_id").union(stretches.rows.select("doc_id"))
     involved = KeyFilter(ids, ["doc_id"], 2 * chained.count + stretches.count).possible(texts)
@@ -122,8 +129,20 @@ def _with_first_occurrence(seeds: DataFrame, scratch: Scratch) -> DataFrame:
     return shared
 
 
+def _linked(shared: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """More rows like those of `shared`: scattered seeds, each with its place in the first occurrence of a link."""
+    seeds = F.sort_array(F.collect_set(F.struct("start", "source_id", "source_start"))).alias("seeds")
+    documents = shared.groupBy("doc_id").agg(seeds, F.expr("min(source_id) < max(source_id) AS mixed")).where("mixed")
+    ends_of = chunked_udf(partial(_link_ends, search=search), _SEEDS)
+    ends = ends_of("seeds.start", "seeds.source_id", "seeds.source_start")
+    links = scratch.keep(documents.select("doc_id", F.inline(ends))).rows
+    linked = _with_first_occurrence(links, scratch)
+    scratch.release(links)
+    return linked
+
+
 def _chained(shared: DataFrame, search: PassageSearch) -> DataFrame:
-    """A row per chain. Each seed of a document has one source, so a pair's seeds are fewer than its words."""
+    """A row per chain. Each seed and link of a document has one source, so its length bounds the seeds of a pair."""
     pairs = shared.where("source_id < doc_id").groupBy("doc_id", "source_id")
     spans = (F.max(name) - F.min(name) + search.seed_words for name in ("start", "source_start"))
     seeded = pairs.agg(F.collect_set(F.struct("start", "source_start")).alias("seeds"), F.least(*spans).alias("span"))
@@ -165,7 +184,7 @@ def _verbatim(
     cuts = aligned.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     rows = stretches.join(coded, "doc_id").withColumn("words", _word_range(F.col("start"), F.col("end")))
     rows = scratch.keep(rows.join(cuts, "key", "left")).rows
-    windows_of = chunked_udf(partial(_uncut_windows, size=search.min_words), "array<struct<seed long, start int>>")
+    windows_of = chunked_udf(partial(_uncut_windows, size=search.min_words), _SEEDS)
     windows = rows.select("key.*", F.inline(windows_of("words", "start", "cuts.start", "cuts.end")))
     repeats = _with_first_occurrence(windows, scratch).where("source_id < doc_id")
     origin = F.min_by("source_start", "start").alias("source_start")
@@ -213,6 +232,41 @@ def _seeds(texts: pa.Array, search: PassageSearch) -> pa.Array:
     return as_lists(seeds, words.total(kept))
 
 
+def _link_ends(starts: pa.Array, source_ids: pa.Array, source_starts: pa.Array, search: PassageSearch) -> pa.Array:
+    """Both ends of a link from each scattered seed of a document, as new seeds. `starts` ascend.
+
+    Among the scattered seeds of other sources within reach, a seed takes the one with which it hashes lowest. Two
+    copies of a passage choose alike, and an edit breaks only the links that it touches.
+    """
+    owners = np.repeat(np.arange(len(starts)), lengths(starts))
+    start, source_id, source_start = (column.flatten().to_numpy() for column in (starts, source_ids, source_starts))
+    hashes = mix(mix(source_id.view(np.uint64)) + source_start.astype(np.uint64))
+    places = (owners << 32) + start
+    scattered = _scattered(places, source_id, search)
+    reach = search.link_words.start, search.link_words.stop
+    low, high = (np.searchsorted(places[scattered], places[scattered] + words) for words in reach)
+    counts = high - low
+    first = np.repeat(scattered, counts)
+    second = scattered[np.arange(counts.sum()) + np.repeat(high - np.cumsum(counts), counts)]
+    pairs = np.column_stack([first, second])[source_id[first] != source_id[second]]
+    links = mix(mix(hashes[pairs[:, 0]]) + hashes[pairs[:, 1]])
+    order = np.argsort(links, kind="stable")
+    chosen = order[np.unique(pairs[order, 0], return_index=True)[1]]
+    ends, seeds = pairs[chosen].ravel(), np.column_stack([links[chosen], ~links[chosen]]).ravel().view(np.int64)
+    return as_lists(as_structs(seed=seeds, start=start[ends]), np.bincount(owners[ends], minlength=len(starts)))
+
+
+def _scattered(places: np.ndarray, source_ids: np.ndarray, search: PassageSearch) -> np.ndarray:
+    """The seeds, one per place and in order, around which their source has too few seeds for a whole passage."""
+    order = np.lexsort((places, source_ids))
+    breaks = (np.diff(source_ids[order]) != 0) | (np.diff(places[order]) > 2 * search.window)
+    firsts = np.flatnonzero(np.append(True, breaks))
+    sizes = np.diff(firsts, append=len(order))
+    spans = places[order[firsts + sizes - 1]] - places[order[firsts]] + search.seed_words + 2 * (search.window - 1)
+    short = np.sort(order[np.repeat(spans < search.min_words, sizes)])
+    return short[np.unique(places[short], return_index=True)[1]]
+
+
 def _chains(starts: pa.Array, source_starts: pa.Array, search: PassageSearch) -> pa.Array:
     def long_chains(seeds: zip) -> list[list[Run]]:
         found = chains(merge_seeds(seeds, search.seed_words, 2 * search.window), search.gap_cost)

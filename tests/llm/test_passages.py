@@ -104,6 +104,22 @@ def test_a_passage_is_found_although_each_of_its_seeds_first_occurs_elsewhere(sp
     assert list(cut) == [101] and [tuple(passage) for passage in cut[101].passages] == [(9, 69, 100, 5, 1.0)]
 
 
+def test_edited_passages_are_found_although_each_of_their_seeds_first_occurs_elsewhere(spark):
+    texts, draw = {}, random.Random(0)
+    for case in range(0, 40_000, 1000):
+        passage = numbered(f"p{case}_", 90)
+        texts |= {case + start: passage[start : start + 16] for start in range(0, 80, 4)}
+        edited = list(passage)
+        for place in sorted(draw.sample(range(10, 80, 3), 4), reverse=True):
+            edited[place : place + 1] = draw.choice([[], ["changed"], [passage[place], "added"]])
+        texts[case + 100] = numbered(f"a{case}_", 5) + passage
+        texts[case + 101] = numbered(f"b{case}_", 9) + edited + numbered(f"c{case}_", 3)
+    cut = {doc_id: row for doc_id, row in deduplicated(spark, texts).items() if row.passages}
+    assert sorted(cut) == list(range(101, 40_000, 1000))
+    assert all(passage.source_id == doc_id - 1 for doc_id, row in cut.items() for passage in row.passages)
+    assert all(row.removed_words >= 70 and len(words_of(row.text)) >= 12 for row in cut.values())
+
+
 def test_a_passage_in_most_documents_stays_in_the_first_only(splitting_spark):
     texts = {doc_id: numbered(f"own{doc_id}_", doc_id % 13 + 1) + numbered("p", 55) for doc_id in range(300)}
     found = deduplicated(splitting_spark, texts)
