@@ -8,7 +8,7 @@ numbered as in a binary heap, from 1; leaves are numbered through the whole fore
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,12 +62,11 @@ class Forest:
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield node + (tree - 1) * width
 
-    def leaves_for_recall(self, sample: np.ndarray, k: int, recall: float, trials: int) -> int:
-        """How many leaves it takes to find that share of the true neighbours of the first `trials` sample rows."""
+    def leaves_for_recall(self, trials: Iterable[tuple[np.ndarray, Iterable[Iterable[int]]]], recall: float) -> int:
+        """How many leaves it takes to find that share of true neighbours. A trial is a query and their leaves."""
         needed = []
-        for row, query in enumerate(sample[:trials]):
-            nearest = [other for other in np.argsort(-(sample @ query))[: k + 1] if other != row][:k]
-            missing = [set(leaves) for leaves in self.leaves(sample[nearest]).tolist()]
+        for query, neighbours in trials:
+            missing = [set(leaves) for leaves in neighbours]
             wanted = set().union(*missing)
             for visited, leaf in enumerate(self.nearest_leaves(query), start=1):
                 if not missing:

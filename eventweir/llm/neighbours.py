@@ -8,6 +8,7 @@ a query's leaves are scored exactly. Rows are dealt to blocks by hash, so a leaf
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.llm.batches import as_lists, chunked_udf, lengths
+from eventweir.llm.batches import as_lists, chunked_udf, chunks, lengths, map_batches
 from eventweir.llm.forest import Forest
 from eventweir.operators.skew import spread
 from eventweir.sources.files import Written, materialize_counted
@@ -29,9 +30,9 @@ _ROWS_PER_PRODUCT = 512
 class ForestSettings:
     """The forest is fitted on at most `sample_rows` distinct vectors, of which a leaf gets `leaf_rows` or more.
 
-    A search visits as many leaves as it takes to reach `recall` against brute force for `recall_trials` queries
-    within that sample. Neighbours in the whole table are nearer, and so easier to find. A task holds about
-    `block_values` numbers of the index, and as many of the queries; that changes no result.
+    A search visits as many leaves as it takes for `recall_trials` of its own queries to reach `recall` against brute
+    force over the whole index. So the effort follows both the density of the index and the difficulty of the queries.
+    A task holds about `block_values` numbers of the index, and as many of the queries; that changes no result.
     """
 
     trees: int = 64
@@ -53,7 +54,6 @@ class ForestIndex:
 
     settings: ForestSettings
     forest: Forest
-    sample: np.ndarray
     entries: Written
 
     @classmethod
@@ -67,7 +67,7 @@ class ForestIndex:
             return as_lists(forest.leaves(_seen_by(forest, block)).ravel(), np.full(len(block), settings.trees))
 
         entries = rows.withColumn("leaves", chunked_udf(leaves, "array<int>")("vector"))
-        return cls(settings, forest, sample, materialize_counted(entries))
+        return cls(settings, forest, materialize_counted(entries))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """`query_id`, `rank` from 1, `vec_id` and `score` for the `k` nearest rows found, other than the query's id.
@@ -76,14 +76,14 @@ class ForestIndex:
         repeat, a pair of them counts once, with its best score. An empty index or no queries give no rows.
         """
         settings, forest = self.settings, self.forest
-        visits = forest.leaves_for_recall(self.sample, k, settings.recall, settings.recall_trials)
+        visits = self.leaves_to_visit(queries, k)
 
         def leaves(block: pa.Array) -> pa.Array:
             chosen = [list(islice(forest.nearest_leaves(query), visits)) for query in _seen_by(forest, block)]
             return pa.array(chosen, pa.list_(pa.int32()))
 
         probes = spread(_usable(queries)).withColumn("leaves", chunked_udf(leaves, "array<int>")("vector"))
-        probes, width = materialize_counted(probes), self.sample.shape[1]
+        probes, width = materialize_counted(probes), forest.directions.shape[2]
         query_blocks = max(math.ceil(probes.count * (width + visits) / settings.block_values), 1)
         row_blocks = max(
             math.ceil(self.entries.count * (width + settings.trees) / settings.block_values),
@@ -99,6 +99,33 @@ class ForestIndex:
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
+    def leaves_to_visit(self, queries: DataFrame, k: int) -> int:
+        """The effort at which trial queries reach the recall of the settings. It costs one scan of the index."""
+        distinct = _usable(queries).groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
+        trials = distinct.orderBy(F.xxhash64("vector")).limit(self.settings.recall_trials).toArrow()
+        fields = "trial long, vec_id long, score double, leaves array<int>"
+        scored = map_batches(self.entries.rows, lambda batches: _brute_force(batches, trials, k), fields)
+        rank = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "vec_id"))
+        nearest = scored.withColumn("rank", rank).where(F.col("rank") <= k)
+        neighbours = nearest.groupBy("trial").agg(F.collect_list("leaves")).collect()
+        asked = _seen_by(self.forest, trials["vector"].combine_chunks())
+        return self.forest.leaves_for_recall(((asked[row], leaves) for row, leaves in neighbours), self.settings.recall)
+
+
+def _brute_force(batches: Iterator[pa.RecordBatch], trials: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """For each chunk of the index, the `k` rows nearest to each trial query, other than its own."""
+    trial_vectors = trials["vector"].combine_chunks()
+    for rows in (chunk for batch in batches for chunk in chunks(batch, "vector")):
+        width = max(lengths(vectors).max(initial=1) for vectors in (trial_vectors, rows["vector"]))
+        scores = _unit(_matrix(trial_vectors, width)) @ _unit(_matrix(rows["vector"], width)).T
+        scores[trials["vec_id"].to_numpy()[:, None] == rows["vec_id"].to_numpy()] = -np.inf
+        count = min(k, len(rows))
+        best = np.argpartition(-scores, count - 1, axis=1)[:, :count].ravel()
+        trial = np.repeat(np.arange(len(trials)), count)
+        score, found = scores[trial, best], rows.take(best)
+        columns = {"trial": trial, "vec_id": found["vec_id"], "score": score, "leaves": found["leaves"]}
+        yield pa.record_batch(columns).filter(np.isfinite(score))
+
 
 def _rerank(queries: pa.Table, rows: pa.Table, leaf_count: int, k: int) -> pa.Table:
     """Each query's `k` best ids among the rows of one block that lie in its leaves."""

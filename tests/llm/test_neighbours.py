@@ -35,7 +35,8 @@ def test_the_queue_starts_with_the_own_leaves_and_reaches_all():
 def test_clustered_data_needs_few_candidates():
     points = clustered(8000)
     forest = Forest.fit(points, trees=32, leaf_rows=8, seed=0)
-    chosen = list(islice(forest.nearest_leaves(points[-1]), forest.leaves_for_recall(points, 5, 0.98, 50)))
+    trials = [(query, forest.leaves(points[np.argsort(-points @ query)[1:6]])) for query in points[:50]]
+    chosen = list(islice(forest.nearest_leaves(points[-1]), forest.leaves_for_recall(trials, 0.98)))
     assert np.isin(forest.leaves(points), chosen).any(axis=1).mean() < 0.15
 
 
@@ -51,6 +52,15 @@ def test_rows_outside_the_sample_are_found_and_blocks_change_nothing(spark):
     assert np.mean([row.vec_id in np.argsort(-points @ points[row.query_id])[1:6] for row in few]) >= 0.95
 
 
+def test_queries_unlike_the_index_get_more_effort_and_reach_the_recall(spark):
+    points, strangers = clustered(3000), np.random.default_rng(1).standard_normal((400, 24))
+    table, asked = vectors(spark, enumerate(points.tolist())), vectors(spark, enumerate(strangers.tolist(), 5000))
+    index = ForestIndex.build(table, ForestSettings(trees=8))
+    assert index.leaves_to_visit(asked, 5) > 2 * index.leaves_to_visit(table, 5)
+    exact, found = np.argsort(-strangers @ points.T)[:, :5], index.search(asked, 5).collect()
+    assert sum(row.vec_id in exact[row.query_id - 5000] for row in found) >= 0.95 * exact.size
+
+
 def test_odd_vectors_ties_and_repeated_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [3e300, 4e300]), (3, [3.0, 4.0]), (3, [3.0, 4.0]), (3, [-1.0, 0.0])]
