@@ -66,6 +66,25 @@ def merge_seeds(seeds: Iterable[tuple[int, int]], seed_words: int, max_step: int
     return sorted(Run(first, first + diagonal, last - first + seed_words) for diagonal, first, last in spans)
 
 
+def seeds_along(
+    text: Sequence[int], source: Sequence[int], chain: Sequence[Run], seed_words: int
+) -> list[tuple[int, int]]:
+    """The two positions of the shared k-mers, in order. Those that repeat are matched as near the chain as can be."""
+    kmers, source_kmers = (zip(*(words[skip:] for skip in range(seed_words))) for words in (text, source))
+    held: dict[tuple, list[int]] = {}
+    for place, kmer in enumerate(source_kmers):
+        held.setdefault(kmer, []).append(place)
+    nearest: dict[int, tuple[int, int]] = {}
+    for start, kmer in enumerate(kmers):
+        if places := held.get(kmer):
+            run = chain[max(bisect_right(chain, start, key=lambda run: run.start) - 1, 0)]
+            expected = start + run.source_start - run.start
+            at = bisect_right(places, expected)
+            distance, place = min((abs(place - expected), place) for place in places[max(at - 1, 0) : at + 1])
+            nearest[place] = min(nearest.get(place, (distance, start)), (distance, start))
+    return sorted((start, place) for place, (_, start) in nearest.items())
+
+
 def chains(runs: Sequence[Run], gap_cost: float) -> Iterator[list[Run]]:
     """Divide sorted runs into chains that advance in both texts, the best chain first.
 

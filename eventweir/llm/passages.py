@@ -1,22 +1,28 @@
 """Substring deduplication: find passages that a document shares with an earlier one, even edited, and cut them.
 
+A quick search cuts the bulk of the copies:
+
 1. Seeds are k-mers of words, thinned to the least hash of each window, which both copies of a passage pick alike.
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus makes a million
    pairs of documents and not their square.
-3. The larger a corpus, the more seeds of a passage are common phrases that first occur scattered over unrelated
-   documents. Those are linked in twos, some words apart, like the randstrobes of Sahlin (2021). Such a link is far
-   rarer than either phrase, and is joined to its own first occurrence.
-4. The seeds of a pair are chained, and the chains aligned word by word (`chaining`).
-5. All seeds of a verbatim repeat are shared, and such stretches are few. Whatever alignment leaves of them is
+3. The seeds of a pair are chained, and the chains aligned word by word (`chaining`).
+4. All seeds of a verbatim repeat are shared, and such stretches are few. Whatever alignment leaves of them is
    compared window by window, so no run of `min_words` words is left standing in two documents.
 
+Edits can break all thinned seeds, and a first occurrence can be a mere fragment. So a full search takes what is uncut:
+
+5. Every k-mer is a seed. A rare one is joined to all its earlier occurrences.
+6. A common one is linked to each seed about a passage's length away, so that no fragment holds both. A link is joined
+   to its first holder and, if it is still uncut after that, to every other earlier holder.
+7. Around each chain of such a pair, even a single seed, all k-mers that the two share are chained and aligned.
+
 Seeds and word hashes are shuffled; texts only where something is cut from them.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,11 +33,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventweir.llm.batches import as_lists, as_structs, chunked_udf, lengths, mix
-from eventweir.llm.chaining import Run, align, chains, merge_seeds
+from eventweir.llm.batches import as_lists, as_structs, chunked_udf, chunks, lengths, map_batches
+from eventweir.llm.chaining import Run, align, chains, merge_seeds, seeds_along
 from eventweir.llm.documents import document_key, ids_and_texts, with_findings
 from eventweir.llm.words import WORD_PATTERN, Words, window_hashes
 from eventweir.operators.bloom import KeyFilter
+from eventweir.session import shuffle_width
 from eventweir.sources.scratch import Scratch
 
 _WORD = re.compile(WORD_PATTERN)
@@ -39,15 +46,22 @@ _SEEDS = "array<struct<seed long, start int>>"
 _RUN = "struct<start int, source_start int, length int>"
 _ALIGNED = "struct<start int, end int, source_start int, similarity double>"
 _PASSAGE = "struct<start int, end int, source_id long, source_start int, similarity double>"
+_MARKED_SEEDS = "array<struct<seed long, start int, state byte>>"
+_BUCKETS = "bucket long, hashes array<int>, doc_ids array<long>, states array<byte>"
+# The states of a seed: far inside a cut, inside one but within a link's reach of its edge, or inside none.
+_DEEP, _EDGE, _UNCUT = range(3)
+# A seed with more occurrences meets its holders through links, which makes far fewer pairs.
+_RARE_OCCURRENCES = 16
+_BUCKETS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class PassageSearch:
     """A passage has at least `min_words` words, and at most `1 - min_similarity` word edits for each of them.
 
-    Any `seed_words + window - 1` unedited words in a row hold a seed. A chain pays `gap_cost` for each word
-    between its seeds, and is aligned if it spans `min_chain_words`. Linked seeds start a number of words apart that
-    is in `link_words`, which should be near enough for the two to chain. Words compare without the case of A to Z.
+    It begins and ends with `seed_words` unedited words. Any `seed_words + window - 1` of those in a row hold a seed
+    of the quick search. Two documents are compared if their shared seeds span `min_chain_words`, and a chain pays
+    `gap_cost` for each word between its seeds. Words compare without the case of A to Z.
     """
 
     min_words: int = 50
@@ -56,12 +70,17 @@ class PassageSearch:
     window: int = 8
     gap_cost: float = 0.1
     min_chain_words: int = 15
-    link_words: range = range(16, 30)
 
     def __post_init__(self) -> None:
         if self.seed_words + self.window - 1 > self.min_words:
             raise ValueError("a passage of min_words must be long enough to hold a whole window of seeds")
 
+    @property
+    def link_words(self) -> range:
+        """How many words apart linked seeds start: as the two ends of the shortest passage do, up to twice that."""
+        least = max(self.min_words - self.seed_words, 1)
+        return range(least, 2 * least)
+
 
 def dedup_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row for each row of `docs`: `doc_id`, `text` without its repeated passages, `removed_words`, `passages`.
@@ -88,7 +107,8 @@ def cut_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch
 
 def _with_cuts(docs: DataFrame, search: PassageSearch) -> DataFrame:
     with Scratch(docs.sparkSession) as scratch:
-        found = _passages(ids_and_texts(docs).where(F.col("doc_id").isNotNull()), search, scratch)
+        texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull())
+        found = _full_search(texts, _quick_search(texts, search, scratch), search, scratch)
         passage = F.struct("start", "end", "source_id", "source_start", "similarity")
         by_document = found.groupBy("key").agg(F.sort_array(F.collect_set(passage)).alias("passages"))
         rows = with_findings(docs, by_document, document_key())
@@ -97,21 +117,131 @@ def _with_cuts(docs: DataFrame, search: PassageSearch) -> DataFrame:
     return rows.select("row", "passages", F.explode(F.array(cut)).alias("cut"))
 
 
-def _passages(texts: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    seeds_of = chunked_udf(partial(_seeds, search=search), _SEEDS)
-    shared = _with_first_occurrence(texts.select("doc_id", F.inline(seeds_of("text"))), scratch)
-    linked = _linked(shared, search, scratch)
-    chained = scratch.keep(_chained(shared.unionByName(linked), search))
-    stretches = scratch.keep(_shared_stretches(shared, search))
-    scratch.release(shared)
-    scratch.release(linked)
+def _quick_search(texts: DataFrame, search: PassageSearch, results: Scratch) -> DataFrame:
+    with Scratch(texts.sparkSession) as scratch:
+        seeds_of = chunked_udf(partial(_seeds, search=search), _SEEDS)
+        shared = _with_first_occurrence(texts.select("doc_id", F.inline(seeds_of("text"))), scratch)
+        chained = scratch.keep(_chained(shared.withColumn("uncut", F.lit(True)), search, search.min_chain_words))
+        stretches = scratch.keep(_shared_stretches(shared, search))
+        scratch.release(shared)
+
+        ids = _both_ids(chained.rows).union(stretches.rows.select("doc_id"))
+        coded = scratch.keep(_coded(texts, ids, 2 * chained.count + stretches.count)).rows
+        aligned = scratch.keep(_aligned(chained.rows, coded, search)).rows
+        return results.keep(aligned.unionByName(_verbatim(stretches.rows, coded, aligned, search, scratch))).rows
+
+
+def _full_search(texts: DataFrame, found: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """`found`, and the passages around the shared seeds that it leaves uncut."""
+    seeds = _open_seeds(texts, found, search, scratch)
+    rare = seeds.where("NOT common")
+    later = rare.where(F.col("state") > _DEEP).selectExpr("seed", "doc_id", "start", f"state = {_UNCUT} AS uncut")
+    direct = later.join(rare.selectExpr("seed", "doc_id AS source_id", "start AS source_start"), "seed").drop("seed")
+
+    links = _shared_links(seeds, search, scratch)
+    with_first = _linked(links.where("uncut"), links.where("doc_id = first_id"), search)
+    found = _with_further_passages(texts, found, direct.unionByName(with_first), search, scratch)
+    scratch.release(seeds)
+
+    head, tail = (_is_cut(F.col(end), F.col(end) + search.seed_words) for end in ("ends.head", "ends.tail"))
+    left = links.where("uncut").join(_cuts(found).select("key.*", "cuts"), ["doc_id", "content"], "left")
+    with_others = _linked(left.where(~(head & tail)), links.where("doc_id > first_id"), search)
+    return _with_further_passages(texts, found, with_others, search, scratch)
+
+
+def _open_seeds(texts: DataFrame, found: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """Every occurrence, with its `state`, of the seeds that a holder after the first has uncut or at a cut's edge.
+
+    They are few among all k-mers, so they are first picked out from buckets of hashes, which are shuffled as arrays.
+    """
+    rows = with_findings(texts, _cuts(found), document_key())
+    rows = rows.selectExpr("key.*", "row.text", "cuts.start AS starts", "cuts.end AS ends")
+    marked = partial(_marked_seeds, search=search, buckets=_BUCKETS_PER_TASK * shuffle_width(texts.sparkSession))
+    buckets = map_batches(rows, partial(_bucketed, marked=marked), _BUCKETS).groupBy("bucket")
+    chosen = scratch.keep(buckets.applyInArrow(_open_in_bucket, "seed long, common boolean, wanted boolean"))
+    seeds = rows.select("doc_id", "content", F.inline(chunked_udf(marked, _MARKED_SEEDS)("text", "starts", "ends")))
+    seeds = scratch.keep(KeyFilter(chosen.rows, ["seed"], chosen.count).possible(seeds).join(chosen.rows, "seed")).rows
+    scratch.release(chosen.rows)
+    return seeds
+
+
+def _shared_links(seeds: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
+    """Every occurrence of the links of which a holder after the first, `first_id`, has an end `uncut`.
+
+    `ends` has the starts of the two seeds, and hashes of the seeds `before` and `after` them that could stand in.
+    """
+    order = Window.partitionBy("doc_id", "content").orderBy("start")
+
+    def neighbour(step: int) -> Column:
+        seed, start, state = (F.lead(name, step).over(order) for name in ("seed", "start", "state"))
+        return F.when((start == F.col("start") + step) & (state >= F.col("state")), F.hash(seed))
+
+    heads = seeds.repartition("doc_id").distinct().withColumns({"before": neighbour(-1), "after": neighbour(1)})
+    # A source lacks the words that its copy put in, so its links may be shorter than those that are looked up.
+    least = max(int(search.min_words * search.min_similarity) - search.seed_words, 1)
+    reach = order.rangeBetween(least, search.link_words[-1])
+    tails = F.collect_list(F.struct("seed", "start", "state", "common", "wanted", "after")).over(reach)
+    both = heads.withColumn("tails", tails).withColumn("tail", F.explode("tails"))
+    links = both.where("(common OR tail.common) AND (wanted OR tail.wanted)").selectExpr(
+        "xxhash64(seed, tail.seed) AS link",
+        "doc_id",
+        "content",
+        f"greatest(state, tail.state) = {_UNCUT} AND tail.start - start >= {search.link_words[0]} AS uncut",
+        "struct(start AS head, tail.start AS tail, before, tail.after) AS ends",
+    )
+    extremes = F.min("doc_id").alias("first_id"), F.max(F.when(F.col("uncut"), F.col("doc_id"))).alias("last")
+    firsts = scratch.keep(links.groupBy("link").agg(*extremes).where("first_id < last").drop("last"))
+    shared = scratch.keep(KeyFilter(firsts.rows, ["link"], firsts.count).possible(links).join(firsts.rows, "link")).rows
+    scratch.release(firsts.rows)
+    return shared
+
+
+def _linked(links: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
+    """Both seeds of each of the `links`, with their places in each earlier document among the `holders`.
+
+    Two shared lines have a link for every two of their seeds. A link is passed over if the pair shares a wider one.
+    """
+    sources = holders.groupBy("link", F.col("doc_id").alias("source_id")).agg(F.min("ends").alias("source"))
+    room = f"greatest(ends.tail - ends.head, source.tail - source.head) < {search.link_words[-1]}"
+    wider = "ends.before = source.before OR ends.after = source.after"
+    pairs = links.join(sources, "link").where(f"source_id < doc_id AND ({room} AND ({wider})) IS NOT TRUE")
+    seeds = ", ".join(f"struct(ends.{end} AS start, source.{end} AS source_start)" for end in ("head", "tail"))
+    return pairs.selectExpr("doc_id", "source_id", "uncut", f"inline(array({seeds}))")
+
+
+def _with_further_passages(
+    texts: DataFrame, found: DataFrame, shared: DataFrame, search: PassageSearch, scratch: Scratch
+) -> DataFrame:
+    """`found`, and the passages around the `shared` seeds that go beyond it, each from its earliest source."""
+    chained = scratch.keep(_chained(shared, search, search.seed_words))
+    if not chained.count:
+        return found
+    coded = scratch.keep(_coded(texts, _both_ids(chained.rows), 2 * chained.count)).rows
+    aligned = _aligned(chained.rows, coded, search, reseed=True).join(_cuts(found), "key", "left")
+    further = aligned.where(~_is_cut(F.col("start"), F.col("end"))).groupBy("key", "start", "end")
+    earliest = further.agg(F.min(F.struct("source_id", "source_start", "similarity")).alias("source"))
+    added = scratch.keep(earliest.select("key", "start", "end", "source.*")).rows
+    scratch.release(coded)
+    return found.unionByName(added)
+
+
+def _cuts(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+
+
+def _is_cut(start: Column, end: Column) -> Column:
+    """Whether a range of words lies wholly inside one of the column `cuts`, which may be null."""
+    return F.exists("cuts", lambda cut: (cut["start"] <= start) & (end <= cut["end"])).eqNullSafe(True)
+
+
+def _both_ids(chained: DataFrame) -> DataFrame:
+    return chained.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
 
-    ids = chained.rows.selectExpr("explode(array(doc_id, source_id)) AS doc_id").union(stretches.rows.select("doc_id"))
-    involved = KeyFilter(ids, ["doc_id"], 2 * chained.count + stretches.count).possible(texts)
-    coded = involved.select("doc_id", document_key(), chunked_udf(_word_hashes, "binary")("text").alias("words"))
-    coded = scratch.keep(coded).rows
-    aligned = scratch.keep(_aligned(chained.rows, coded, search)).rows
-    return aligned.unionByName(_verbatim(stretches.rows, coded, aligned, search, scratch))
+
+def _coded(texts: DataFrame, ids: DataFrame, count: int) -> DataFrame:
+    """The word hashes of the documents among about `count` ids."""
+    involved = KeyFilter(ids, ["doc_id"], count).possible(texts)
+    return involved.select("doc_id", document_key(), chunked_udf(_word_hashes, "binary")("text").alias("words"))
 
 
 def _with_first_occurrence(seeds: DataFrame, scratch: Scratch) -> DataFrame:
@@ -129,42 +259,35 @@ def _with_first_occurrence(seeds: DataFrame, scratch: Scratch) -> DataFrame:
     return shared
 
 
-def _linked(shared: DataFrame, search: PassageSearch, scratch: Scratch) -> DataFrame:
-    """More rows like those of `shared`: scattered seeds, each with its place in the first occurrence of a link."""
-    seeds = F.sort_array(F.collect_set(F.struct("start", "source_id", "source_start"))).alias("seeds")
-    documents = shared.groupBy("doc_id").agg(seeds, F.expr("min(source_id) < max(source_id) AS mixed")).where("mixed")
-    ends_of = chunked_udf(partial(_link_ends, search=search), _SEEDS)
-    ends = ends_of("seeds.start", "seeds.source_id", "seeds.source_start")
-    links = scratch.keep(documents.select("doc_id", F.inline(ends))).rows
-    linked = _with_first_occurrence(links, scratch)
-    scratch.release(links)
-    return linked
-
-
-def _chained(shared: DataFrame, search: PassageSearch) -> DataFrame:
-    """A row per chain. Each seed and link of a document has one source, so its length bounds the seeds of a pair."""
+def _chained(shared: DataFrame, search: PassageSearch, shortest: int) -> DataFrame:
+    """A row per chain of at least `shortest` words, for the pairs of documents that share an `uncut` seed."""
     pairs = shared.where("source_id < doc_id").groupBy("doc_id", "source_id")
-    spans = (F.max(name) - F.min(name) + search.seed_words for name in ("start", "source_start"))
-    seeded = pairs.agg(F.collect_set(F.struct("start", "source_start")).alias("seeds"), F.least(*spans).alias("span"))
-    chains_of = chunked_udf(partial(_chains, search=search), f"array<array<{_RUN}>>")
-    promising = seeded.where(F.col("span") >= search.min_chain_words)
+    span, source_span = (F.max(name) - F.min(name) + search.seed_words for name in ("start", "source_start"))
+    enough = F.bool_or("uncut") & (span >= search.min_chain_words) & (source_span >= shortest)
+    seeded = pairs.agg(F.collect_set(F.struct("start", "source_start")).alias("seeds"), enough.alias("enough"))
+    chains_of = chunked_udf(partial(_chains, search=search, shortest=shortest), f"array<array<{_RUN}>>")
+    promising = seeded.where("enough")
     runs = F.explode(chains_of("seeds.start", "seeds.source_start"))
     return promising.select("doc_id", "source_id", runs.alias("runs"))
 
 
-def _aligned(chained: DataFrame, coded: DataFrame, search: PassageSearch) -> DataFrame:
-    """The passages along the chains. A chain fetches only its own words, and `min_words` more on either side."""
+def _aligned(chained: DataFrame, coded: DataFrame, search: PassageSearch, reseed: bool = False) -> DataFrame:
+    """The passages along the chains. A chain fetches only its own words, and `min_words` more on either side.
+
+    To `reseed`, it fetches twice as many, which reach the other end of any link, and all their seeds are chained anew.
+    """
+    margin = 2 * search.min_words if reseed else search.min_words
 
     def excerpt(field: str) -> Column:
         last = F.element_at("runs", -1)
-        start = F.greatest(F.col("runs")[0][field] - search.min_words, F.lit(0))
-        words = _word_range(start, last[field] + last["length"] + search.min_words)
+        start = F.greatest(F.col("runs")[0][field] - margin, F.lit(0))
+        words = _word_range(start, last[field] + last["length"] + margin)
         return F.struct(start.alias("start"), words.alias("words"))
 
     sources = coded.selectExpr("doc_id AS source_id", "words")
     quoted = chained.join(sources, "source_id").select(*chained.columns, excerpt("source_start").alias("source"))
     both = quoted.join(coded, "doc_id").withColumn("text", excerpt("start"))
-    alignments_of = chunked_udf(partial(_alignments, search=search), f"array<{_ALIGNED}>")
+    alignments_of = chunked_udf(partial(_alignments, search=search, reseed=reseed), f"array<{_ALIGNED}>")
     found = alignments_of("text.words", "text.start", "source.words", "source.start", "runs")
     return both.select("key", "source_id", F.inline(found))
 
@@ -181,9 +304,8 @@ def _verbatim(
     stretches: DataFrame, coded: DataFrame, aligned: DataFrame, search: PassageSearch, scratch: Scratch
 ) -> DataFrame:
     """The passages made of windows of `min_words` that alignment did not cut, here or in an earlier document."""
-    cuts = aligned.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
     rows = stretches.join(coded, "doc_id").withColumn("words", _word_range(F.col("start"), F.col("end")))
-    rows = scratch.keep(rows.join(cuts, "key", "left")).rows
+    rows = scratch.keep(rows.join(_cuts(aligned), "key", "left")).rows
     windows_of = chunked_udf(partial(_uncut_windows, size=search.min_words), _SEEDS)
     windows = rows.select("key.*", F.inline(windows_of("words", "start", "cuts.start", "cuts.end")))
     repeats = _with_first_occurrence(windows, scratch).where("source_id < doc_id")
@@ -232,57 +354,70 @@ def _seeds(texts: pa.Array, search: PassageSearch) -> pa.Array:
     return as_lists(seeds, words.total(kept))
 
 
-def _link_ends(starts: pa.Array, source_ids: pa.Array, source_starts: pa.Array, search: PassageSearch) -> pa.Array:
-    """Both ends of a link from each scattered seed of a document, as new seeds. `starts` ascend.
-
-    Among the scattered seeds of other sources within reach, a seed takes the one with which it hashes lowest. Two
-    copies of a passage choose alike, and an edit breaks only the links that it touches.
-    """
-    owners = np.repeat(np.arange(len(starts)), lengths(starts))
-    start, source_id, source_start = (column.flatten().to_numpy() for column in (starts, source_ids, source_starts))
-    hashes = mix(mix(source_id.view(np.uint64)) + source_start.astype(np.uint64))
-    places = (owners << 32) + start
-    scattered = _scattered(places, source_id, search)
-    reach = search.link_words.start, search.link_words.stop
-    low, high = (np.searchsorted(places[scattered], places[scattered] + words) for words in reach)
-    counts = high - low
-    first = np.repeat(scattered, counts)
-    second = scattered[np.arange(counts.sum()) + np.repeat(high - np.cumsum(counts), counts)]
-    pairs = np.column_stack([first, second])[source_id[first] != source_id[second]]
-    links = mix(mix(hashes[pairs[:, 0]]) + hashes[pairs[:, 1]])
-    order = np.argsort(links, kind="stable")
-    chosen = order[np.unique(pairs[order, 0], return_index=True)[1]]
-    ends, seeds = pairs[chosen].ravel(), np.column_stack([links[chosen], ~links[chosen]]).ravel().view(np.int64)
-    return as_lists(as_structs(seed=seeds, start=start[ends]), np.bincount(owners[ends], minlength=len(starts)))
-
-
-def _scattered(places: np.ndarray, source_ids: np.ndarray, search: PassageSearch) -> np.ndarray:
-    """The seeds, one per place and in order, around which their source has too few seeds for a whole passage."""
-    order = np.lexsort((places, source_ids))
-    breaks = (np.diff(source_ids[order]) != 0) | (np.diff(places[order]) > 2 * search.window)
-    firsts = np.flatnonzero(np.append(True, breaks))
-    sizes = np.diff(firsts, append=len(order))
-    spans = places[order[firsts + sizes - 1]] - places[order[firsts]] + search.seed_words + 2 * (search.window - 1)
-    short = np.sort(order[np.repeat(spans < search.min_words, sizes)])
-    return short[np.unique(places[short], return_index=True)[1]]
-
-
-def _chains(starts: pa.Array, source_starts: pa.Array, search: PassageSearch) -> pa.Array:
+def _marked_seeds(
+    texts: pa.Array, cut_starts: pa.Array, cut_ends: pa.Array, search: PassageSearch, buckets: int
+) -> pa.Array:
+    """Every k-mer of each text, and its state. The upper half of a seed is the number of its bucket."""
+    words = Words.of(pc.ascii_lower(texts))
+    states, reach = np.full(len(words.owners), _UNCUT, np.int8), search.link_words.stop
+    for own, cuts in zip(_split(states, words.counts), _zipped(cut_starts, cut_ends)):
+        for start, end in cuts:
+            inside = own[start : end - search.seed_words + 1]
+            inside[inside == _UNCUT] = _EDGE
+            inside[reach if start else 0 : -reach if end < len(own) else None] = _DEEP
+    hashes, places = words.ngrams(search.seed_words)
+    counts = np.maximum(words.counts - search.seed_words + 1, 0)
+    starts = (places - np.repeat(np.cumsum(words.counts) - words.counts, counts)).astype(np.int32)
+    seeds = (hashes % np.uint64(buckets << 32)).view(np.int64)
+    return as_lists(as_structs(seed=seeds, start=starts, state=states[places]), counts)
+
+
+def _bucketed(batches: Iterator[pa.RecordBatch], marked: Callable[..., pa.Array]) -> Iterator[pa.RecordBatch]:
+    """The seeds of each chunk of texts, in one row per bucket."""
+    for chunk in (chunk for batch in batches for chunk in chunks(batch, "text")):
+        lists = marked(chunk["text"], chunk["starts"], chunk["ends"])
+        seeds, _, states = (field.to_numpy() for field in lists.flatten().flatten())
+        doc_ids = np.repeat(chunk["doc_id"].to_numpy(), lengths(lists))
+        sizes = np.bincount(seeds >> 32)
+        order = np.argsort((seeds >> 32).astype(np.min_scalar_type(len(sizes))), kind="stable")
+        columns = {"hashes": seeds.astype(np.int32), "doc_ids": doc_ids, "states": states}
+        dealt = {name: as_lists(values[order], sizes[sizes > 0]) for name, values in columns.items()}
+        yield pa.record_batch({"bucket": np.flatnonzero(sizes), **dealt})
+
+
+def _open_in_bucket(rows: pa.Table) -> pa.Table:
+    """The seeds that a holder after the first has uncut, which are `wanted`, or at the edge of a cut."""
+    hashes, doc_ids, states = (pc.list_flatten(rows[name]).to_numpy() for name in ("hashes", "doc_ids", "states"))
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    repeated = order[np.append(same, False) | np.append(False, same)]
+    doc_ids, states = doc_ids[repeated], states[repeated]
+    hashes, firsts, counts = np.unique(hashes[repeated], return_index=True, return_counts=True)
+    later = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, firsts), counts)
+    state = np.maximum.reduceat(np.where(later, states, _DEEP), firsts)
+    seeds = (rows["bucket"][0].as_py() << 32) + hashes.view(np.uint32).astype(np.int64)
+    found = pa.table({"seed": seeds, "common": counts > _RARE_OCCURRENCES, "wanted": state == _UNCUT})
+    return found.filter(state > _DEEP)
+
+
+def _chains(starts: pa.Array, source_starts: pa.Array, search: PassageSearch, shortest: int) -> pa.Array:
     def long_chains(seeds: zip) -> list[list[Run]]:
         found = chains(merge_seeds(seeds, search.seed_words, 2 * search.window), search.gap_cost)
-        return [runs for runs in found if runs[-1].start + runs[-1].length - runs[0].start >= search.min_chain_words]
+        return [runs for runs in found if runs[-1].start + runs[-1].length - runs[0].start >= shortest]
 
     run = pa.struct([(name, pa.int32()) for name in Run._fields])
     return pa.array([long_chains(seeds) for seeds in _zipped(starts, source_starts)], pa.list_(pa.list_(run)))
 
 
-def _alignments(*columns: pa.Array, search: PassageSearch) -> pa.Array:
+def _alignments(*columns: pa.Array, search: PassageSearch, reseed: bool) -> pa.Array:
     def passages(text: bytes, start: int, source: bytes, source_start: int, runs: list[dict]) -> list[tuple]:
         chain = [Run(run["start"] - start, run["source_start"] - source_start, run["length"]) for run in runs]
-        words = (np.frombuffer(hashes, "<u4").tolist() for hashes in (text, source))
+        words = [np.frombuffer(hashes, "<u4").tolist() for hashes in (text, source)]
+        guides = _chains_around(*words, chain, search) if reseed else [chain]
         return [
             (start + found.start, start + found.end, source_start + found.source_start, found.similarity)
-            for found in align(*words, chain, search.min_similarity)
+            for guide in guides
+            for found in align(*words, guide, search.min_similarity)
             if found.end - found.start >= search.min_words
         ]
 
@@ -290,6 +425,13 @@ def _alignments(*columns: pa.Array, search: PassageSearch) -> pa.Array:
     return pa.array(map(passages, *(column.to_pylist() for column in columns)), pa.list_(passage))
 
 
+def _chains_around(text: list[int], source: list[int], chain: list[Run], search: PassageSearch) -> list[list[Run]]:
+    seeds = list(seeds_along(text, source, chain, search.seed_words))
+    if not seeds or seeds[-1][0] + search.seed_words - seeds[0][0] < search.min_chain_words:
+        return []
+    return list(chains(merge_seeds(seeds, search.seed_words, 2 * search.window), search.gap_cost))
+
+
 def _uncut_windows(words: pa.Array, offsets: pa.Array, cut_starts: pa.Array, cut_ends: pa.Array, size: int) -> pa.Array:
     """The windows of `size` words in each stretch that do not lie wholly inside one cut."""
     counts, offsets = lengths(words) // 4, offsets.to_numpy()

@@ -35,6 +35,11 @@ def deduplicated(spark, texts):
     return {row.doc_id: row for row in rows}
 
 
+def with_changes(passage, places, name="changed"):
+    """The passages and their corrupted copies are made up for the tests."""
+    return [f"{name}_{word}" if place in places else word for place, word in enumerate(passage)]
+
+
 def test_the_fenwick_tree_gives_prefix_maxima():
     draw, tree, slots = random.Random(0), FenwickMax(37, (0,)), [(0,)] * 38
     for _ in range(300):
@@ -120,6 +125,34 @@ def test_edited_passages_are_found_although_each_of_their_seeds_first_occurs_els
     assert all(row.removed_words >= 70 and len(words_of(row.text)) >= 12 for row in cut.values())
 
 
+@pytest.mark.parametrize("quotes", [1, 2, 40])
+def test_earlier_fragments_do_not_hide_the_first_full_holder(spark, quotes):
+    texts, expected = {}, {}
+    for size in range(30, 50):
+        case, passage = 1000 * size, numbered(f"p{size}_", 55)
+        texts |= {case + quote: passage[-size:] if quote % 2 else passage[:size] for quote in range(quotes)}
+        texts |= {case + 100: passage, case + 101: with_changes(passage, [27])}
+        expected[case + 101] = [(0, 55, case + 100, 0, 54 / 55)]
+    found = deduplicated(spark, texts)
+    assert {doc_id: list(map(tuple, row.passages)) for doc_id, row in found.items() if row.passages} == expected
+
+
+def test_a_passage_of_common_seeds_is_found_behind_unlike_holders_of_both_its_ends(spark):
+    passage = numbered("p", 55)
+    texts = {doc_id: with_changes(passage, range(12, 43), f"own{doc_id}") for doc_id in range(20)}
+    texts |= {doc_id: passage[5:50] for doc_id in range(20, 40)}
+    found = deduplicated(spark, texts | {100: passage, 101: with_changes(passage, [27])})
+    assert {doc_id: row.removed_words for doc_id, row in found.items() if row.passages} == {101: 55}
+
+
+@pytest.mark.parametrize("quotes", [1, 20])
+def test_a_cut_from_a_partial_holder_is_completed_from_the_full_one(spark, quotes):
+    passage = numbered("p", 80)
+    texts = {doc_id: passage[60:] for doc_id in range(quotes)}
+    found = deduplicated(spark, texts | {99: passage[:72], 100: passage, 101: with_changes(passage, [40])})
+    assert {doc_id: row.removed_words for doc_id, row in found.items() if row.passages} == {100: 72, 101: 80}
+
+
 def test_a_passage_in_most_documents_stays_in_the_first_only(splitting_spark):
     texts = {doc_id: numbered(f"own{doc_id}_", doc_id % 13 + 1) + numbered("p", 55) for doc_id in range(300)}
     found = deduplicated(splitting_spark, texts)
