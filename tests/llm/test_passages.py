@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
 
@@ -153,6 +153,35 @@ def test_a_cut_from_a_partial_holder_is_completed_from_the_full_one(spark, quote
     assert {doc_id: row.removed_words for doc_id, row in found.items() if row.passages} == {100: 72, 101: 80}
 
 
+def test_passages_with_evenly_spread_edits_are_all_found(spark):
+    texts, cases = {}, list(product((60, 100), range(6, 11), range(20)))
+    for case, (size, step, trial) in enumerate(cases):
+        passage = numbered(f"p{case}_", size)
+        texts |= {2 * case: passage, 2 * case + 1: with_changes(passage, range(trial % step, size, step))}
+    found = deduplicated(spark, texts)
+    assert [case for case, (size, _, _) in enumerate(cases) if found[2 * case + 1].removed_words < size - 10] == []
+    assert not any(found[2 * case].passages for case in range(len(cases)))
+
+
+@pytest.mark.parametrize("quotes", [0, 20])
+def test_at_80_to_90_percent_the_search_cuts_all_that_aligning_the_two_texts_would(spark, quotes):
+    texts, expected, draw = {}, {}, random.Random(0)
+    for case, (size, share, _) in enumerate(product((60, 100), (0.1, 0.15, 0.2), range(25))):
+        passage, first = numbered(f"p{case}_", size), 1000 * case
+        edited = list(passage)
+        for place in sorted(draw.sample(range(size), round(share * size)), reverse=True):
+            edited[place : place + 1] = draw.choice([[], ["changed"], [passage[place], "added"]])
+        texts |= enumerate([passage[start : start + 30] for start in range(0, size, 25)] * quotes, first)
+        texts |= {first + 100: passage, first + 101: edited}
+        seeds = [(a, b) for a in range(len(edited) - 4) for b in range(size) if edited[a : a + 5] == passage[b : b + 5]]
+        best = [part for runs in chains(merge_seeds(seeds, 5, 16), 0.1) for part in align(edited, passage, runs, 0.8)]
+        expected[first + 101] = {word for start, end, *_ in best if end - start >= 50 for word in range(start, end)}
+    found = deduplicated(spark, texts)
+    cut = {doc_id: {word for part in found[doc_id].passages for word in range(*part[:2])} for doc_id in expected}
+    assert sum(map(bool, expected.values())) > len(expected) / 2
+    assert [doc_id for doc_id in expected if expected[doc_id] - cut[doc_id]] == []
+
+
 def test_a_passage_in_most_documents_stays_in_the_first_only(splitting_spark):
     texts = {doc_id: numbered(f"own{doc_id}_", doc_id % 13 + 1) + numbered("p", 55) for doc_id in range(300)}
     found = deduplicated(splitting_spark, texts)
