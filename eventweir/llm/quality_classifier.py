@@ -22,6 +22,7 @@ from eventweir.operators.skew import lookup_join
 from eventweir.sources.files import materialize
 
 MAX_TRAINING_ROWS = 10_000
+MAX_WORD_FEATURES = 1024
 
 
 @dataclass(frozen=True)
@@ -48,10 +49,20 @@ class QualityClassifier:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, criteria: Sequence[str], max_training_rows: int = MAX_TRAINING_ROWS
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        criteria: Sequence[str],
+        max_training_rows: int = MAX_TRAINING_ROWS,
+        max_word_features: int = MAX_WORD_FEATURES,
     ) -> QualityClassifier:
-        """Learn the `criteria`, columns of `labels` in which 1 is good, from at most `max_training_rows` texts."""
-        return cls(tuple(criteria), fit_text_model(docs, labels, criteria, max_training_rows))
+        """Learn the `criteria`, columns of `labels` in which 1 is good, from at most `max_training_rows` texts.
+
+        Each criterion weighs only the `max_word_features` buckets of words and stems, of 131,072, that correlate
+        most with its label; other words give no evidence. One task holds the fit, in four bytes for each row and
+        feature, and as many for each pair of features.
+        """
+        return cls(tuple(criteria), fit_text_model(docs, labels, criteria, max_training_rows, max_word_features))
 
     def classify(self, docs: DataFrame, site: Site) -> DataFrame:
         """One row for each row of `docs`: `doc_id`, `host`, `path`, `kept`, and four probabilities per criterion.

@@ -22,7 +22,6 @@ _STEM_CHARACTERS = (3, 5)
 _BYTE_VALUES = 256
 _REPEAT_SIZES = (1, 3)
 FEATURE_COUNT = _WORD_BUCKETS + _BYTE_VALUES + len(_REPEAT_SIZES)
-_SCREENED_FEATURES = 1024
 _FIT_ITERATIONS = 300
 _LASSO, _RIDGE = 0.27, 0.03
 _EXAMPLES = "doc_id long, votes array<double>, features array<int>, values array<double>"
@@ -67,8 +66,10 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return *np.divmod(cells[order], FEATURE_COUNT), np.sqrt(shares[order])
 
 
-def fit_text_model(docs: DataFrame, labels: DataFrame, criteria: Sequence[str], max_rows: int) -> TextModel:
-    """Fit on the `max_rows` labelled documents whose ids hash lowest.
+def fit_text_model(
+    docs: DataFrame, labels: DataFrame, criteria: Sequence[str], max_rows: int, max_words: int
+) -> TextModel:
+    """Fit on the `max_rows` labelled documents whose ids hash lowest, and `max_words` word buckets per criterion.
 
     `labels` has `doc_id` and a 0/1 or boolean column per criterion. The rows of one id vote; a tie or a null gives
     no label. Where the labels of a criterion are all alike or absent, every text gets their smoothed rate.
@@ -80,18 +81,18 @@ def fit_text_model(docs: DataFrame, labels: DataFrame, criteria: Sequence[str],
     sample = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id")
     sample = sample.groupBy("doc_id", "votes").agg(F.min("text").alias("text"))
     with cached(map_batches(sample, _examples, _EXAMPLES)) as examples:
-        fits = [_fit(examples, index) for index in range(len(criteria))]
+        fits = [_fit(examples, index, max_words) for index in range(len(criteria))]
     return TextModel(*map(np.array, zip(*fits)))
 
 
-def _fit(examples: DataFrame, criterion: int) -> tuple[np.ndarray, float, float]:
+def _fit(examples: DataFrame, criterion: int, max_words: int) -> tuple[np.ndarray, float, float]:
     vote = F.col("votes")[criterion]
     labelled = examples.where(vote != 0.5).withColumn("label", (vote > 0.5).cast("double"))
     total, positive = labelled.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rate = (positive + 1) / (total + 2)
     if positive in (0, total):
         return np.zeros(FEATURE_COUNT), math.log(rate / (1 - rate)), rate
-    screened = _screen(labelled, total, positive)
+    screened = _screen(labelled, total, positive, max_words)
     rows = map_batches(labelled, lambda batches: _dense_rows(batches, screened), _DENSE_ROWS)
     # Both the rows and the columns of this table are bounded, so one task can solve it.
     solution = rows.groupBy().applyInArrow(_solve, "weights array<double>, intercept double").first()
@@ -100,14 +101,14 @@ def _fit(examples: DataFrame, criterion: int) -> tuple[np.ndarray, float, float]
     return weights, solution.intercept, rate
 
 
-def _screen(labelled: DataFrame, total: int, positive: int) -> np.ndarray:
+def _screen(labelled: DataFrame, total: int, positive: int, max_words: int) -> np.ndarray:
     """The features that the fit may use: the make-up of a text, and the words that correlate most with the label."""
     feature, value = F.col("features"), F.col("values")
     entries = labelled.select("label", F.inline(F.arrays_zip("features", "values"))).where(feature < _WORD_BUCKETS)
     covariance = F.sum(value * (F.col("label") - positive / total))
     strength = F.round(F.try_divide(covariance**2, F.sum(value * value) - F.sum(value) ** 2 / total), 6)
     words = entries.groupBy(feature).agg(strength.alias("strength")).orderBy(F.desc("strength"), feature)
-    return np.sort([*(row.features for row in words.take(_SCREENED_FEATURES)), *range(_WORD_BUCKETS, FEATURE_COUNT)])
+    return np.sort([*(row.features for row in words.take(max_words)), *range(_WORD_BUCKETS, FEATURE_COUNT)])
 
 
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

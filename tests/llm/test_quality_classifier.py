@@ -99,6 +99,18 @@ def test_the_training_sample_is_bounded(spark):
     assert classifier.model.base_rates == pytest.approx([(8 + 1) / (8 + 2)])
 
 
+def test_a_larger_feature_bound_learns_the_words_that_the_default_leaves_out(spark):
+    # Made-up words, of which the odd ones mark a good text and the even ones a bad one.
+    vocabulary = [np.random.default_rng(number).bytes(6).hex() for number in range(1200)]
+    docs = documents(spark, [(n, " ".join(vocabulary[n % 600 :: 600])) for n in range(600)])
+    labels = labels_of(spark, [(n, n % 2) for n in range(600)])
+    default, wide = (
+        np.count_nonzero(QualityClassifier.fit(docs, labels, ["good"], **bound).model.weights[0, : 2**17])
+        for bound in ({}, {"max_word_features": 4096})
+    )
+    assert 0 < default <= 1024 < wide <= 4096
+
+
 def test_held_out_labels_are_met(spark, data_root):
     docs, labels = (read_table(spark, str(data_root / "sf0.1"), name) for name in ("documents", "labels"))
     classifier = queries.fit_quality_classifier(docs, labels.where("doc_id % 3 > 0"))
