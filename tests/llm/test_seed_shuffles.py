@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 
 from eventweir.llm import passages
+from eventweir.llm.chaining import Run, align
 from eventweir.llm.seed_buckets import packed, unpacked
+from eventweir.llm.shared_words import may_align
 from eventweir.sources.scratch import Scratch
 from eventweir.thresholds import PORTION_DOCUMENTS
 from tests.llm.test_passages import deduplicated, numbered, with_changes
@@ -28,6 +32,12 @@ def table_sizes(monkeypatch, column):
     return sizes
 
 
+def screened(texts, sources, cuts=None, offset=0):
+    coded = (pa.array([np.array(words, "<u4").tobytes() for words in side]) for side in (texts, sources))
+    cuts = pa.array(cuts or [None] * len(texts), pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()})))
+    return may_align(*coded, pa.array([offset] * len(texts)), cuts, 50, 0.8).to_pylist()
+
+
 def test_packed_records_come_back_with_any_ids():
     records = np.array([(1, 2**63 - 1), (2, -(2**63)), (2**32 - 1, 0)], RECORD)
     rows = pa.table(packed(np.array([300, 2, 300]), records))
@@ -56,3 +66,31 @@ def test_links_and_pairs_are_taken_in_portions_and_nothing_is_lost(spark, monkey
     found = deduplicated(session, texts)
     assert {doc_id: list(map(tuple, row.passages)) for doc_id, row in found.items() if row.passages} == expected
     assert len(links) > 1 and len(chains) > 3
+
+
+def test_texts_that_share_only_a_header_and_a_footer_are_not_all_aligned_with_each_other(spark, monkeypatch):
+    chains = table_sizes(monkeypatch, "runs")
+    texts = {doc_id: numbered("head", 8) + numbered(f"own{doc_id}_", 50) + numbered("foot", 8) for doc_id in range(60)}
+    assert not any(row.passages for row in deduplicated(spark, texts).values())
+    assert sum(chains) <= len(texts)
+
+
+def test_counting_shared_words_turns_away_no_text_that_aligns():
+    draw, texts, sources = random.Random(0), [], []
+    for _ in range(600):
+        source = [draw.getrandbits(32) for _ in range(draw.randint(1, 90))]
+        weights = [draw.choice([3, 12, 20]), 1, 1, 1]
+        texts.append([word for old in source for word in draw.choices([[old], [], [1], [old, 2]], weights)[0]])
+        sources.append(source)
+    sources.append([draw.getrandbits(32) for _ in range(50)])
+    texts.append(sources[-1][:20] + [1] * 10 + sources[-1][30:])
+    found = [align(text, source, [Run(0, 0, 90)], 0.8) for text, source in zip(texts, sources)]
+    aligns = np.array([any(part.end - part.start >= 50 for part in parts) for parts in found])
+    passes = np.array(screened(texts, sources))
+    assert aligns[-1] and passes[aligns].all() and 50 < aligns.sum() <= passes.sum() < len(texts) / 2
+
+
+def test_shared_words_count_only_if_they_reach_beyond_a_cut():
+    texts, sources = [[7] * 10 + [1] * 60 + [8] * 10] * 6, [[1] * 70] * 6
+    cuts = [[(110, 170)], [(111, 170)], [(0, 900)], [(110, 169)], [(0, 140), (140, 200)], [(0, 90), (500, 600)]]
+    assert screened(texts, sources, cuts, offset=100) == [False, True, False, True, True, True]
