@@ -74,6 +74,14 @@ def test_by_default_a_backfill_commits_whole_windows_as_it_goes(warehouse_with,
     assert (warehouse.read(MATERIALIZED_INTERVALS).count(), stored(warehouse)) == (9, {"a": "f9"})
 
 
+def test_a_backfill_rewrites_the_store_once_however_often_it_commits(warehouse_with):
+    readings = [reading(f"f{number}", f"e{number}", event_timestamp=hour(number)) for number in range(8)]
+    warehouse = warehouse_with(curated_features=readings)
+    assert len(backfill(warehouse, hour(7), window_rows=2)) == 4
+    assert (len(warehouse.unlisted_segments()), len(warehouse.snapshot().segments(ONLINE_FEATURES))) == (4, 1)
+    assert stored(warehouse) == {f"e{number}": f"f{number}" for number in range(8)}
+
+
 def test_a_source_of_one_moment_is_backfilled(warehouse_with):
     warehouse = warehouse_with(curated_features=[reading("f")])
     assert backfill(warehouse, hour(-1)) == []
