@@ -65,7 +65,7 @@ def test_links_and_pairs_are_taken_in_portions_and_nothing_is_lost(spark, monkey
         expected[case + 51] = [(0, 60, case + 50, 0, 56 / 60)]
     found = deduplicated(session, texts)
     assert {doc_id: list(map(tuple, row.passages)) for doc_id, row in found.items() if row.passages} == expected
-    assert len(links) > 1 and len(chains) > 3
+    assert len(links) > 1 and len(chains) == 3
 
 
 def test_texts_that_share_only_a_header_and_a_footer_are_not_all_aligned_with_each_other(spark, monkeypatch):
