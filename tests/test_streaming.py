@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventweir.models.promotion import promote
 from eventweir.models.registry import CANDIDATE
@@ -17,6 +18,7 @@ from eventweir.plans.prediction_events import PREDICTION_OUTBOX
 from eventweir.plans.scoring import UNSCORED_REQUESTS
 from eventweir.queries import streams, streams_sql
 from eventweir.queries.drills import stop_after_write
+from eventweir.queries.workspace import replay_messages
 from eventweir.session import local_rows, run_concurrently
 from eventweir.sources import topics
 from eventweir.sources.files import materialize
@@ -139,6 +141,40 @@ def test_ingest_handles_each_message_once_across_batches_redelivery_and_a_stop(w
     assert sorted(ingest.outcome_counts(tables).collect()) == [("features.v1", 5, 2, 2, 1), ("labels.v1", 1, 1, 0, 0)]
 
 
+def test_a_batch_replayed_after_a_stop_is_not_parsed_again(spark, warehouse_with, tmp_path):
+    warehouse, handed_over = warehouse_with(), []
+    rows = [message(0, feature_event()), message(1, feature_event()), message(2, None), message(0, label_event())]
+    export = build.write_export(tmp_path / "broker", topic_messages=[*rows, *rows, message(3, b"", topic="other")])
+    replayed = replay_messages(spark, export, batch_rows=100)
+
+    def readable_once(batch: DataFrame) -> DataFrame:
+        handed_over.append(batch)
+        unreadable = F.raise_error("a payload was read again").cast("binary")
+        return batch if len(handed_over) == 1 else batch.withColumn("payload", unreadable)
+
+    drain_with_a_stop(ingest.ingest_job(warehouse, replayed.transform(readable_once)), batch_id=0)
+    counts = sorted(ingest.outcome_counts(warehouse.snapshot()).collect())
+    assert (len(handed_over), counts) == (2, [("features.v1", 3, 1, 1, 1), ("labels.v1", 1, 1, 0, 0)])
+
+
+@pytest.mark.parametrize(
+    "again, landed",
+    [
+        ([], ["x"]),
+        ([message(5, label_event("x")), message(2, label_event("gap")), message(6, label_event("x"))], ["gap", "x"]),
+        ([message(5, label_event("x")), message(6, label_event("null"), kafka_offset=None)], ["null", "x"]),
+    ],
+    ids=["empty", "further offsets", "null offset"],
+)
+def test_a_batch_number_that_comes_again_with_other_messages_loses_none(spark, warehouse_with, again, landed):
+    warehouse, batches = warehouse_with(), iter([[message(5, label_event("x"))], again])
+    one_batch = topics.replay(spark.range(1), ["id"])
+    changing = one_batch.transform(lambda _: local_rows(spark, next(batches), TOPIC_MESSAGES.ddl))
+    drain_with_a_stop(ingest.ingest_job(warehouse, changing), batch_id=0)
+    assert values(warehouse.read(LANDING_LABELS), "event_id") == landed
+    assert warehouse.read(ingest.INGEST_LEDGER).count() == max(1, len(again))
+
+
 def test_an_id_is_a_duplicate_however_long_ago_it_landed(warehouse_with, feed_of):
     warehouse = warehouse_with(landing_labels=[label("old", ingested_at=hour(-(10**5))), label("recent")])
     feed = feed_of(TOPIC_MESSAGES)
