@@ -8,11 +8,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrame
 
 from eventweir.errors import SchemaMismatch
 from eventweir.functions.features import FEATURE_NAMES
 from eventweir.functions.times import EPOCH
+from eventweir.operators import rules
 from eventweir.plans import curation, online_store, training_records
+from eventweir.plans.curation import publish_curated
 from eventweir.plans.run_records import upsert_records
 from eventweir.plans.training_records import build_gold
 from eventweir.plans.watermarks import close_landing_write, open_landing_write, read_watermarks, write_landing
@@ -27,6 +30,7 @@ from eventweir.tables import (
     CURATED_FEATURES,
     CURATED_LABELS,
     CURATED_TABLES,
+    LABELS,
     LANDING_FEATURES,
     LANDING_LABELS,
     RUN_RECORDS,
@@ -90,6 +94,64 @@ def test_the_gate_holds_a_bad_batch_back_until_a_wider_window_is_exactly_at_the_
     assert values(warehouse.read(RUN_RECORDS), "run_id", "status") == [("first", "failed"), ("second", "success")]
 
 
+def test_a_run_does_not_read_back_the_curated_files_that_it_wrote(spark, two_hours, monkeypatch):
+    opened, cached_before = [], set(spark.sparkContext._jsc.getPersistentRDDs())
+
+    def noting_files(step):
+        def noted(transaction, *arguments):
+            committed = {path for table in CURATED_TABLES for path in transaction.snapshot.read(table).inputFiles()}
+            frames = [argument for argument in arguments if isinstance(argument, DataFrame)]
+            opened.append({path for rows in frames for path in rows.inputFiles()} - committed)
+            return step(transaction, *arguments)
+
+        return noted
+
+    monkeypatch.setattr(curation, "add_records", noting_files(curation.add_records))
+    monkeypatch.setattr(online_store, "merge", noting_files(online_store.merge))
+    records = [run(two_hours, f"run{bound}", bound) for bound in (1, 2)]
+    assert [(record["training_records_new"], record["materialized_entities"]) for record in records] == [(1, 1)] * 2
+    assert opened == [set()] * 4
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+@pytest.mark.parametrize("cache_lost", [False, True], ids=["cached", "cache lost"])
+def test_only_inserted_events_reach_the_records_and_the_online_store(spark, warehouse_with, monkeypatch, cache_lost):
+    odd = [reading(None, "no id"), reading("no entity", None), *[reading("twice", "c")] * 2, reading("known", "d")]
+    warehouse = warehouse_with(
+        landing_features=[reading("new", "a", features=features(m_bb=0.1)), *odd],
+        landing_labels=[label(f"l{entity}", entity) for entity in "abcd"],
+        curated_features=[reading("known", "b", features={"m_bb": 2.5, "extra": 1.0})],
+    )
+
+    def publish_and_lose_the_cache(*arguments):
+        inserted = publish_curated(*arguments)
+        spark.catalog.clearCache()
+        return inserted
+
+    if cache_lost:
+        monkeypatch.setattr(curation, "publish_curated", publish_and_lose_the_cache)
+    first = curation.curate(warehouse, "odd", hour(1), now=NOW, max_invalid_fraction=1.0)
+    empty = run(warehouse, "empty", 2)
+    counts = "invalid_features", "curated_features_upserted", "training_records_new", "materialized_entities"
+    assert [[record[name] for name in counts] for record in (first, empty)] == [[4, 1, 2, 1], [0, 0, 0, 0]]
+    records = values(warehouse.read(TRAINING_RECORDS), "feature_event_id", "features.m_bb", "features.m_jj")
+    assert records == [("known", 2.5, None), ("new", 0.1, 0.5)]
+    assert values(online_store.read_store(warehouse.snapshot()), "entity_id", "event_id") == [("a", "new")]
+
+
+@pytest.mark.parametrize("repeated_id, copies, samples", [("x", 2, 0), (None, 2, 0), ("x", 60, 1), (None, 60, 1)])
+def test_the_rules_sample_a_batch_only_if_an_id_is_hot(
+    splitting_spark, tmp_path, monkeypatch, repeated_id, copies, samples
+):
+    rows = [*(label(f"l{number}") for number in range(200)), *[label(repeated_id)] * copies]
+    landed = open_tables(splitting_spark, write_export(tmp_path, landing_labels=rows)).read(LANDING_LABELS)
+    sample, sampled = type(landed).sample, []
+    monkeypatch.setattr(type(landed), "sample", lambda *arguments: sampled.append(arguments) or sample(*arguments))
+    refused = rules.quarantined_rows(rules.apply_rules(landed, LABELS, NOW))
+    assert values(refused, "failures") == ["event_id:unique" if repeated_id else "event_id:not_null"] * copies
+    assert len(sampled) == samples
+
+
 def test_a_run_that_dies_before_its_commit_shows_nothing_and_can_be_restarted(warehouse_with, monkeypatch):
     warehouse = warehouse_with(landing_features=[reading("f")], landing_labels=[label("l")])
     with monkeypatch.context() as patched, pytest.raises(RuntimeError):
